@@ -25,9 +25,13 @@ def struct_of(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def schema_of(types: Mapping[str, str]) -> str:
+    """A reader's schema with the given column types."""
+    return ", ".join(f"{quoted(name)} {type_}" for name, type_ in types.items())
+
+
 def struct_type(types: Mapping[str, str]) -> str:
-    """The type of a struct with the given field types; also usable as a reader's schema."""
-    return f"struct<{', '.join(f'{quoted(name)}: {type_}' for name, type_ in types.items())}>"
+    return f"struct<{schema_of(types)}>"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

@@ -17,7 +17,7 @@ from wakeline.functions.paths import (
     table_folder,
     table_of,
 )
-from wakeline.functions.sql import struct_type
+from wakeline.functions.sql import schema_of
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD, usable_changes
 from wakeline.operators.latest import last_per_key
 from wakeline.operators.rows import row_key
@@ -99,7 +99,7 @@ class Capture:
         """What the feed's files hold, as stacked rows with ``folder``, ``op`` and ``commit_ts``."""
         tables, landing = self.source.tables, self.landing
         typed = {name: kind.value for name, kind in columns_of(tables).items()}
-        schema = struct_type({OP_FIELD: "string", COMMIT_FIELD: "timestamp_ntz", **typed})
+        schema = schema_of({OP_FIELD: "string", COMMIT_FIELD: "timestamp_ntz", **typed})
         folders = [f"{landing.path}/{table_folder(self.schema, t.name)}" for t in tables]
         records = self.source.spark.read.schema(schema).parquet(*map(literal_path, folders))
         return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import utc_now
-from wakeline.functions.sql import one_of, struct_type, text
+from wakeline.functions.sql import one_of, schema_of, text
 from wakeline.operators.rows import stack
 from wakeline.operators.timeline import Timeline, running_max, running_sum
 from wakeline.sources.dataset import SCHEMAS
@@ -56,7 +56,7 @@ class RunHistory:
 
     def read(self) -> DataFrame:
         self.folder.create()
-        reader = self.folder.spark.read.schema(struct_type(SCHEMAS["task_runs"]))
+        reader = self.folder.spark.read.schema(schema_of(SCHEMAS["task_runs"]))
         return reader.json(literal_path(self.folder.path))
 
 

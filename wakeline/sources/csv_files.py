@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import whole_seconds_text
-from wakeline.functions.sql import quoted, struct_type
+from wakeline.functions.sql import quoted, schema_of
 from wakeline.operators.cleaning import Export
 from wakeline.session import for_each
 from wakeline.sources.folder import Folder, literal_path
@@ -27,7 +27,7 @@ def read_csv(
     A header other than the table's columns is an error. Cells with ``line_breaks`` stop Spark
     from splitting a file, so a large export should come as many files or be read without them.
     """
-    reader = spark.read.schema(struct_type(dict.fromkeys(table.columns, "string")))
+    reader = spark.read.schema(schema_of(dict.fromkeys(table.columns, "string")))
     options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
     return reader.options(**options).csv(literal_path(path))
 

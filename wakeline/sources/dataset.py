@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.sql import struct_type
+from wakeline.functions.sql import schema_of
 from wakeline.sources.folder import literal_path
 from wakeline.tables import ALL_TABLES, TableSpec
 
@@ -56,12 +56,12 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(struct_type(SCHEMAS[name]))
+        reader = self.spark.read.schema(schema_of(SCHEMAS[name]))
         return reader.parquet(literal_path(self.path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up new files at any depth."""
-        reader = self.spark.readStream.schema(struct_type(SCHEMAS[name]))
+        reader = self.spark.readStream.schema(schema_of(SCHEMAS[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but accepts a pattern matching it.
