@@ -2,10 +2,19 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from wakeline.functions.sql import quoted, struct_type, text
+from wakeline.functions.sql import by_table, quoted, struct_type, text
 from wakeline.tables import Kind, TableSpec
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
+
+def parse_document(document: str, types: Mapping[str, str], misfit: str | None = None) -> str:
+    """Strict JSON as a struct, whose field ``misfit`` holds the text if it does not fit."""
+    options = _STRICT
+    if misfit:
+        types = {**types, misfit: "string"}
+        options += f", 'columnNameOfCorruptRecord', {text(misfit)}"
+    return f"from_json({document}, {text(struct_type(types))}, map({options}))"
 
 
 def parse_fields(document: str, fields: Mapping[str, Kind]) -> str:
@@ -15,12 +24,19 @@ def parse_fields(document: str, fields: Mapping[str, Kind]) -> str:
     loses digits and spells 12345678.9 with an exponent.
     """
     types = {name: "variant" if kind.is_number else "string" for name, kind in fields.items()}
-    return f"from_json({document}, {text(struct_type(types))}, {_STRICT})"
+    return parse_document(document, types)
 
 
-def field_text(parsed: str, name: str) -> str:
+def field_text(field: str, kind: Kind) -> str:
     """A parsed field as text: null if it is absent or null, or the document is no JSON object."""
-    return f"CAST({parsed}.{quoted(name)} AS STRING)"
+    if not kind.is_number:
+        return field
+    return f"""IF(is_variant_null({field}), NULL, btrim(to_json({field}), '"'))"""
+
+
+def text_field(document: str, name: str) -> str:
+    """One top-level field of a document, as text."""
+    return f"{parse_fields(document, {name: Kind.TEXT})}.{quoted(name)}"
 
 
 def is_object(variant: str) -> str:
@@ -36,5 +52,4 @@ def text_object(names: Iterable[str], within: str | None = None) -> str:
 
 def row_object(tables: Sequence[TableSpec]) -> str:
     """A stacked row as a ``text_object`` of just its own table's columns."""
-    cases = " ".join(f"WHEN {text(t.name)} THEN {text_object(t.columns)}" for t in tables)
-    return f"CASE src_table {cases} END"
+    return by_table(tables, lambda table: text_object(table.columns))

@@ -1,6 +1,8 @@
 """Safe building blocks for expressions written as SQL text."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+
+from wakeline.tables import TableSpec
 
 
 def quoted(name: str) -> str:
@@ -21,6 +23,12 @@ def any_of(conditions: Iterable[str]) -> str:
     return "(" + (" OR ".join(conditions) or "false") + ")"
 
 
+def by_table(tables: Iterable[TableSpec], value: Callable[[TableSpec], str]) -> str:
+    """The expression that ``value`` gives for a stacked row's own table."""
+    cases = " ".join(f"WHEN {text(table.name)} THEN {value(table)}" for table in tables)
+    return f"CASE src_table {cases} END"
+
+
 def struct_of(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
@@ -39,8 +47,8 @@ def names_where(conditions: Mapping[str, str]) -> str:
     none = "CAST(array() AS array<string>)"
     if not conditions:
         return none
-    marks = ", ".join(f"IF({conditions[name]}, {text(name)}, '')" for name in sorted(conditions))
-    return f"IF({any_of(conditions.values())}, array_remove(array({marks}), ''), {none})"
+    marks = ", ".join(f"IF({conditions[name]}, {text(name)}, NULL)" for name in sorted(conditions))
+    return f"IF({any_of(conditions.values())}, array_compact(array({marks})), {none})"
 
 
 def evaluated_once(columns: Mapping[str, str]) -> str:
@@ -51,3 +59,12 @@ def evaluated_once(columns: Mapping[str, str]) -> str:
     """
     fields = ", ".join(f"{text(name)}, {value}" for name, value in columns.items())
     return f"inline(array(named_struct({fields})))"
+
+
+def unfused(value: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused, a projection over dozens of columns becomes one method, too long for the JVM to compile
+    and half as fast. Spark does not fuse lambdas, and splits the code into short methods instead.
+    """
+    return f"transform(array({value}), same -> same)[0]"

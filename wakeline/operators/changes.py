@@ -5,16 +5,15 @@ the whole source row and the time of its commit. Only the op ``D`` deletes; any
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions.documents import field_text, parse_fields
-from wakeline.functions.sql import evaluated_once, one_of
+from wakeline.functions.documents import field_text, parse_fields, text_field
+from wakeline.functions.sql import evaluated_once, one_of, quoted, text
 from wakeline.functions.values import read_time
 from wakeline.operators.latest import last_per_key
-from wakeline.operators.rows import REJECTION, USABLE, columns_at_fault, of_tables, typed_rows
-from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of
+from wakeline.operators.rows import REJECTION, USABLE, of_tables, typed_rows
+from wakeline.tables import BY_ROW, Kind, TableSpec, columns_of, names_of
 
 # The two fields that the capture puts in front of every row of a change file.
 OP_FIELD = "Op"
@@ -39,18 +38,23 @@ def typed_changes(
     ``columns`` narrows the work to those columns, beside the keys and numbers that decide whether
     an event is usable. Events of other tables stay, with nothing but nulls.
     """
-    kinds = columns_of(tables)
     if columns is not None:
-        wanted = {*columns, *(key for table in tables for key in table.keys)}
-        kinds = {name: kind for name, kind in kinds.items() if name in wanted or kind.is_number}
-    fields = parse_fields("payload", {COMMIT_FIELD: Kind.TIME, **kinds})
-    return typed_rows(
-        events.selectExpr("*", f"{fields} AS _fields"),
-        tables,
-        {name: field_text("_fields", name) for name in kinds},
-        keep,
-        derived={"commit_ts": read_time(field_text("_fields", COMMIT_FIELD))},
-    )
+        wanted = list(columns)
+        tables = [table.narrowed([*wanted, *table.numbers]) for table in tables]
+    layouts = [table.with_columns({COMMIT_FIELD: Kind.TIME}) for table in tables]
+
+    # Each table gets a struct of its own, so an event pays only for the fields of its table.
+    def parsed(layout: TableSpec) -> str:
+        fields = parse_fields("payload", layout.columns)
+        return f"IF(src_table = {text(layout.name)}, {fields}, NULL) AS _{layout.name}"
+
+    def source(name: str, kind: Kind) -> str:
+        fields = [f"_{layout.name}.{quoted(name)}" for layout in layouts if name in layout.columns]
+        return field_text(f"coalesce({', '.join(fields)})", kind)
+
+    sources = {name: source(name, kind) for name, kind in columns_of(layouts).items()}
+    cells = events.selectExpr("*", *map(parsed, layouts))
+    return typed_rows(cells, tables, sources, keep, {"commit_ts": read_time(sources[COMMIT_FIELD])})
 
 
 def usable_changes(
@@ -68,8 +72,7 @@ def usable_changes(
 
 def keyed_changes(events: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """The tables' events that have a ``row_key``, whatever their other values."""
-    keys_only = [replace(t, columns={key: t.columns[key] for key in t.keys}) for t in tables]
-    return usable_changes(events, keys_only, columns=[])
+    return usable_changes(events, [table.narrowed([]) for table in tables], columns=[])
 
 
 def screened_changes(
@@ -83,18 +86,16 @@ def screened_changes(
     return typed_changes(events, tables, columns, keep=events.columns).selectExpr(
         "* EXCEPT (has_bad_number, unreadable_columns)",
         f"IF({known}, {REJECTION}, 'unknown_table') AS reason",
-        f"{columns_at_fault(tables)} AS columns_at_fault",
     )
 
 
 def with_commit_time(events: DataFrame) -> DataFrame:
     """Add just ``commit_ts`` to events of any table."""
-    fields = parse_fields("payload", {COMMIT_FIELD: Kind.TIME})
-    stated = events.selectExpr("*", f"{field_text(fields, COMMIT_FIELD)} AS _stated")
+    stated = events.selectExpr("*", f"{text_field('payload', COMMIT_FIELD)} AS _stated")
     return stated.selectExpr(*events.columns, evaluated_once({"commit_ts": read_time("_stated")}))
 
 
-def load_winners(changes: DataFrame, keys: Sequence[str] = ROW_ID) -> DataFrame:
+def load_winners(changes: DataFrame, keys: Sequence[str] = BY_ROW) -> DataFrame:
     """The one change per key that counts in each load."""
     return last_per_key(changes, [*keys, "loaded_at"], ["commit_ts", "event_id"])
 
@@ -103,7 +104,7 @@ def final_changes(
     events: DataFrame, tables: Sequence[TableSpec], columns: Iterable[str] | None = None
 ) -> DataFrame:
     """The change that load-by-load merging applies last to each key, deletes included."""
-    return last_per_key(usable_changes(events, tables, columns), ROW_ID, LOAD_ORDER)
+    return last_per_key(usable_changes(events, tables, columns), BY_ROW, LOAD_ORDER)
 
 
 def live_rows(

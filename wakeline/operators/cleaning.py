@@ -14,7 +14,7 @@ from wakeline.functions.sql import quoted, struct_of, text
 from wakeline.functions.values import csv_cell
 from wakeline.operators.joins import join_parent
 from wakeline.operators.rows import REJECTION, USABLE, stack, typed_rows
-from wakeline.tables import ROW_ID, TableSpec, columns_of
+from wakeline.tables import BY_ROW, ROW_ID, TableSpec, columns_of
 
 # The lines of each table's CSV export, every column as text.
 Export = Mapping[TableSpec, DataFrame]
@@ -30,18 +30,18 @@ def typed_lines(
     wanted = set(columns_of(export) if columns is None else columns)
 
     def typed(table: TableSpec, lines: DataFrame) -> DataFrame:
-        names = [name for name in table.columns if name in wanted or name in table.keys]
+        narrowed = table.narrowed(wanted)
         cells = lines.selectExpr(
             f"{text(table.name)} AS src_table",
             f"{struct_of(table.columns)} AS _line",
-            *(f"{csv_cell(quoted(name))} AS {quoted(name)}" for name in names),
+            *(f"{csv_cell(quoted(name))} AS {quoted(name)}" for name in narrowed.columns),
         )
-        sources = {name: quoted(name) for name in names}
+        sources = {name: quoted(name) for name in narrowed.columns}
         if not keep_unusable_text:
-            return typed_rows(cells, [table], sources, keep=[])
+            return typed_rows(cells, [narrowed], sources, keep=[])
         payload = f"IF({USABLE}, NULL, {text_object(table.columns, within='_line')}) AS payload"
-        rows = typed_rows(cells, [table], sources, keep=["_line"])
-        return rows.selectExpr("* EXCEPT (_line)", payload)
+        rows = typed_rows(cells, [narrowed], sources, keep=["_line"])
+        return rows.selectExpr("* EXCEPT (_line, unreadable_columns, columns_at_fault)", payload)
 
     return stack(typed(table, lines) for table, lines in export.items())
 
@@ -53,7 +53,7 @@ def rows_by_key(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     pre-aggregated shuffle where counting distinct rows would take two.
     """
     row = struct_of(columns_of(tables))
-    extremes = lines.where(USABLE).groupBy(*ROW_ID).agg(
+    extremes = lines.where(USABLE).groupBy(*BY_ROW).agg(
         F.expr(f"min({row}) AS _least"),
         F.expr(f"max({row}) AS _greatest"),
         F.expr("count(*) AS line_count"),

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from wakeline.functions.sql import names_where, quoted, struct_of
-from wakeline.tables import ROW_ID, TableSpec, columns_of
+from wakeline.tables import BY_ROW, ROW_ID, TableSpec, columns_of
 
 # The change that turns a pair's old row into its new one; null if they are equal.
 PAIR_OP = (
@@ -18,7 +18,7 @@ def pair_rows(old: DataFrame, new: DataFrame, tables: Sequence[TableSpec]) -> Da
     """One row per key on either side: the structs ``old`` and ``new``, and the ``op`` between."""
     row = struct_of(columns_of(tables))
     pairs = old.selectExpr(*ROW_ID, f"{row} AS old").join(
-        new.selectExpr(*ROW_ID, f"{row} AS new"), list(ROW_ID), "full"
+        new.selectExpr(*ROW_ID, f"{row} AS new"), BY_ROW, "full"
     )
     return pairs.selectExpr("*", f"{PAIR_OP} AS op")
 

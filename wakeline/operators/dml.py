@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.joins import join_parent
 from wakeline.operators.rows import stack
-from wakeline.tables import ROW_ID, TableSpec
+from wakeline.tables import BY_ROW, ROW_ID, TableSpec
 
 
 def insert_absent(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Insert the candidates, at most one per key, whose key is not stored."""
-    absent = candidates.join(stored.select(*ROW_ID), list(ROW_ID), "left_anti")
+    absent = candidates.join(stored.select(*ROW_ID), BY_ROW, "left_anti")
     return absent.withColumn("op", F.lit("I"))
 
 
 def update_by_key(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Overwrite the columns that ``updates`` has, with nulls too; unknown keys are ignored."""
     overwritten = [name for name in updates.columns if name not in ROW_ID]
-    return stored.drop(*overwritten).join(updates, list(ROW_ID)).withColumn("op", F.lit("U"))
+    return stored.drop(*overwritten).join(updates, BY_ROW).withColumn("op", F.lit("U"))
 
 
 def update_where(stored: DataFrame, condition: str, assignments: Mapping[str, str]) -> DataFrame:

@@ -5,7 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions.sql import any_of, evaluated_once, names_where, one_of, quoted, text
+from wakeline.functions.sql import (
+    any_of,
+    by_table,
+    evaluated_once,
+    names_where,
+    one_of,
+    quoted,
+    unfused,
+)
 from wakeline.functions.values import read_as
 from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of
 
@@ -13,6 +21,8 @@ from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of
 USABLE = "(row_key IS NOT NULL AND NOT has_bad_number)"
 REJECTION = "CASE WHEN has_bad_number THEN 'bad_number' WHEN row_key IS NULL THEN 'null_key' END"
 
+_MAX_FUSED_READINGS = 8
+
 
 def typed_rows(
     cells: DataFrame,
@@ -23,30 +33,37 @@ def typed_rows(
 ) -> DataFrame:
     """Turn text cells into stacked rows, dropping none.
 
-    ``sources`` gives the text expression for each wanted column and must cover the keys; a row
-    reads only the columns of its own ``src_table``. The result has the ``keep`` columns, any
-    ``derived`` ones, the typed columns, ``row_key`` (null unless the key is whole),
-    ``has_bad_number`` and ``unreadable_columns``.
+    ``sources`` gives the text of each of the tables' columns, null in the rows of tables without
+    it. The result has ``src_table``, the ``keep`` columns, any ``derived`` ones, the typed columns,
+    ``row_key`` (null unless the key is whole), ``has_bad_number``, ``unreadable_columns`` and the
+    ``columns_at_fault`` for a row's ``REJECTION``.
     """
-    derived = derived or {}
-    kinds = {name: kind for name, kind in columns_of(tables).items() if name in sources}
-    readings = [f"{value} AS {quoted(name)}" for name, value in derived.items()]
-    unreadable = {}
-    for name, kind in kinds.items():
-        owned = _owned(name, tables)
-        readings.append(f"IF({owned}, {read_as(kind, sources[name])}, NULL) AS {quoted(name)}")
-        if kind is not Kind.TEXT:
-            given = quoted(f"_given_{name}")
-            readings.append(f"coalesce({owned} AND {sources[name]} IS NOT NULL, false) AS {given}")
-            unreadable[name] = f"({given} AND {quoted(name)} IS NULL)"
-    results = {
-        **{name: quoted(name) for name in [*derived, *kinds]},
-        "row_key": row_key(tables),
-        "has_bad_number": any_of(unreadable[n] for n in unreadable if kinds[n].is_number),
-        "unreadable_columns": names_where(unreadable),
-    }
+    kinds = columns_of(tables)
+    values = {**(derived or {}), **{c: read_as(kind, sources[c]) for c, kind in kinds.items()}}
+    given = {c: quoted(f"_given_{c}") for c, kind in kinds.items() if kind is not Kind.TEXT}
+    unreadable = {c: f"({flag} AND {quoted(c)} IS NULL)" for c, flag in given.items()}
+    bad_numbers = {c: condition for c, condition in unreadable.items() if kinds[c].is_number}
+    if len(given) > _MAX_FUSED_READINGS:
+        key = tables[0].keys[0]
+        values[key] = unfused(values[key])
+
     keep = list(dict.fromkeys([*keep, "src_table"]))
-    return cells.selectExpr(*keep, *readings).selectExpr(*keep, evaluated_once(results))
+    results = {name: quoted(name) for name in values}
+    results |= {"row_key": row_key(tables), "has_bad_number": any_of(bad_numbers.values())}
+    at_fault = f"IF(has_bad_number, {names_where(bad_numbers)}, {names_where(_null_keys(tables))})"
+    return (
+        cells.selectExpr(
+            *keep,
+            *(f"{value} AS {quoted(name)}" for name, value in values.items()),
+            *(f"{sources[name]} IS NOT NULL AS {flag}" for name, flag in given.items()),
+        )
+        .selectExpr(*keep, *given.values(), evaluated_once(results))
+        .selectExpr(
+            *map(quoted, [*keep, *results]),
+            f"{names_where(unreadable)} AS unreadable_columns",
+            f"{at_fault} AS columns_at_fault",
+        )
+    )
 
 
 def row_key(tables: Sequence[TableSpec]) -> str:
@@ -55,19 +72,7 @@ def row_key(tables: Sequence[TableSpec]) -> str:
     def joined(table: TableSpec) -> str:
         return " || '|' || ".join(f"CAST({quoted(key)} AS STRING)" for key in table.keys)
 
-    cases = " ".join(f"WHEN {text(table.name)} THEN {joined(table)}" for table in tables)
-    return f"CASE src_table {cases} END"
-
-
-def columns_at_fault(tables: Sequence[TableSpec]) -> str:
-    """The sorted names of the columns behind a row's ``REJECTION``."""
-    numbers = [name for name, kind in columns_of(tables).items() if kind.is_number]
-    bad_numbers = {name: f"array_contains(unreadable_columns, {text(name)})" for name in numbers}
-    null_keys = {}
-    for key in {key for table in tables for key in table.keys}:
-        keyed_by_it = one_of("src_table", [table.name for table in tables if key in table.keys])
-        null_keys[key] = f"({keyed_by_it} AND {quoted(key)} IS NULL)"
-    return f"IF(has_bad_number, {names_where(bad_numbers)}, {names_where(null_keys)})"
+    return by_table(tables, joined)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -102,5 +107,15 @@ def unstack(rows: DataFrame, table: TableSpec, *extra: str) -> DataFrame:
     return of_tables(rows, [table]).select(*ROW_ID, *table.columns, *extra)
 
 
-def _owned(column: str, tables: Sequence[TableSpec]) -> str:
-    return one_of("src_table", [table.name for table in tables if column in table.columns])
+def has_column(name: str, tables: Sequence[TableSpec]) -> str:
+    """Whether a stacked row's own table has the column."""
+    return one_of("src_table", [table.name for table in tables if name in table.columns])
+
+
+def _null_keys(tables: Sequence[TableSpec]) -> dict[str, str]:
+    """For each key column, whether it is null in a row of a table that is keyed by it."""
+    conditions = {}
+    for key in {key for table in tables for key in table.keys}:
+        keyed_by_it = one_of("src_table", [table.name for table in tables if key in table.keys])
+        conditions[key] = f"({keyed_by_it} AND {quoted(key)} IS NULL)"
+    return conditions

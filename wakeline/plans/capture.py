@@ -26,7 +26,7 @@ from wakeline.session import for_each
 from wakeline.sources.change_files import write_change_files
 from wakeline.sources.folder import Folder, OwnFolder, literal_path
 from wakeline.sources.store import TableStore
-from wakeline.tables import ROW_ID, TableSpec, columns_of
+from wakeline.tables import BY_ROW, ROW_ID, TableSpec, columns_of
 
 _FEED = "capture.feed"
 _CAPTURED_VERSION = "capture.source_version"
@@ -119,7 +119,7 @@ class Capture:
 def full_load_snapshot(events: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """The tables as the full load in a raw log shows them; a key read twice counts as last read."""
     loaded = usable_changes(events.where(is_full_load("src_file")), tables)
-    return last_per_key(loaded, ROW_ID, ["event_id"]).select(*ROW_ID, *columns_of(tables))
+    return last_per_key(loaded, BY_ROW, ["event_id"]).select(*ROW_ID, *columns_of(tables))
 
 
 def replicated_tables(

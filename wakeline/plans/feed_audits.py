@@ -24,7 +24,7 @@ from wakeline.operators.timeline import Timeline, following, previous, running_m
 from wakeline.plans.export_checks import SKETCH_BITS
 from wakeline.session import literal_rows, materialize
 from wakeline.sources.topic import TOPIC_PREFIX, table_changes
-from wakeline.tables import ALL_TABLES, ROW_ID, TableSpec
+from wakeline.tables import ALL_TABLES, BY_ROW, ROW_ID, TableSpec
 
 # Up to a minute until the capture cuts a file, and up to ten until the next load.
 EXPECTED_LAG = timedelta(minutes=11)
@@ -70,7 +70,7 @@ def schema_drift(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) ->
 def impossible_ops(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """Events that cannot follow their key's previous one, a sign of lost or resent changes."""
     changes = usable_changes(events, tables, columns=[], dated=True)
-    sequence = Timeline.of(changes, ROW_ID, COMMIT_ORDER).measure(
+    sequence = Timeline.of(changes, BY_ROW, COMMIT_ORDER).measure(
         present=previous("op <> 'D'"), previous_event_id=previous("event_id")
     )
     finding = """CASE WHEN op NOT IN ('I', 'U', 'D') THEN 'unknown_op'
@@ -85,7 +85,7 @@ def late_changes(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) ->
     """Changes loaded after a newer change of their row; ``still_last`` ones have overwritten it."""
     changes = usable_changes(events, tables, columns=[], dated=True).drop("op")
     # Commit times rise within a load, so a greater one so far must be from an earlier load.
-    sequence = Timeline.of(changes, ROW_ID, LOAD_ORDER).measure(
+    sequence = Timeline.of(changes, BY_ROW, LOAD_ORDER).measure(
         newer_commit_ts=running_max("commit_ts"), next_event_id=following("event_id")
     )
     return sequence.rows.where("newer_commit_ts > commit_ts").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import moment, seconds_between
-from wakeline.functions.sql import quoted, struct_of, text
+from wakeline.functions.sql import by_table, quoted, struct_of
 from wakeline.operators.asof import join_as_of
 from wakeline.operators.changes import COMMIT_ORDER, usable_changes
 from wakeline.operators.components import component_roots
@@ -15,7 +15,7 @@ from wakeline.operators.joins import join_parent
 from wakeline.operators.latest import last_per_key
 from wakeline.operators.timeline import Timeline, following, previous, running_sum
 from wakeline.session import literal_rows, materialize
-from wakeline.tables import ALL_TABLES, CUSTOMERS, ORDERS, ROW_ID, TableSpec
+from wakeline.tables import ALL_TABLES, BY_ROW, CUSTOMERS, ORDERS, ROW_ID, TableSpec
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
@@ -75,39 +75,34 @@ def status_transitions(events: DataFrame) -> DataFrame:
 
 def column_changes(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """Per non-key column, how often it was filled, cleared or replaced between two row images."""
-    names = list(dict.fromkeys(name for table in tables for name in table.values))
-    images = usable_changes(events, tables, names, dated=True).selectExpr(
-        *ROW_ID, *COMMIT_ORDER, f"IF(op = 'D', NULL, {struct_of(names)}) AS new"
-    )
-    pairs = Timeline.of(images, ROW_ID, COMMIT_ORDER).measure(old=previous("new")).rows
 
-    def move(name: str) -> str:
-        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        return (
-            f"{text(name)}, CASE WHEN {old} <=> {new} THEN NULL WHEN {old} IS NULL THEN 'filled'"
-            f" WHEN {new} IS NULL THEN 'cleared' ELSE 'replaced' END"
-        )
+    def own_values(table: TableSpec) -> str:
+        return f"array({', '.join(f'string({quoted(name)})' for name in table.values)})"
 
-    # Beside a row for each column that changed, every pair gives one row without a column.
-    moves = f"stack({len(names) + 1}, {', '.join(map(move, names))}, '', 'compared')"
+    images = usable_changes(events, tables, dated=True).selectExpr(
+        *ROW_ID, *COMMIT_ORDER, f"IF(op = 'D', NULL, {by_table(tables, own_values)}) AS new"
+    )
+    pairs = Timeline.of(images, BY_ROW, COMMIT_ORDER).measure(old=previous("new")).rows
+    moves = """zip_with(old, new, (was, now) ->
+                   CASE WHEN was <=> now THEN NULL WHEN was IS NULL THEN 'filled'
+                        WHEN now IS NULL THEN 'cleared' ELSE 'replaced' END)"""
     counts = (
-        pairs.where("old IS NOT NULL AND new IS NOT NULL")
-        .selectExpr(*ROW_ID, f"{moves} AS (column_name, move)")
-        .where("move IS NOT NULL")
-        .selectExpr("src_table", "column_name", "move", "IF(column_name = '', NULL, row_key) AS key")
+        pairs.selectExpr(*ROW_ID, f"posexplode({moves}) AS (place, move)")
+        .groupBy("src_table", "place")
+        .agg(
+            F.expr("count(*) AS compared"),
+            F.expr("count_if(move = 'filled') AS filled"),
+            F.expr("count_if(move = 'cleared') AS cleared"),
+            F.expr("count_if(move = 'replaced') AS replaced"),
+            F.expr("count(DISTINCT IF(move IS NULL, NULL, row_key)) AS keys_changed"),
+        )
     )
-    unchanged = literal_rows(
+    declared = literal_rows(
         events.sparkSession,
-        dict.fromkeys(counts.columns, "string"),
-        [(table.name, name, None, None) for table in tables for name in table.values],
-    )
-    kinds = ("compared", "filled", "cleared", "replaced")
-    totals = counts.union(unchanged).groupBy("src_table", "column_name").agg(
-        *(F.expr(f"count_if(move = '{kind}') AS {kind}") for kind in kinds),
-        F.expr("count(DISTINCT key) AS keys_changed"),
+        {"src_table": "string", "place": "int", "column_name": "string"},
+        [(table.name, *column) for table in tables for column in enumerate(table.values)],
     )
-    compared = F.expr("sum(compared) OVER (PARTITION BY src_table)")
-    return totals.withColumn("compared", compared).where("column_name <> ''")
+    return declared.join(counts, ["src_table", "place"], "left").fillna(0).drop("place")
 
 
 def with_address_at_purchase(orders: DataFrame, events: DataFrame) -> DataFrame:

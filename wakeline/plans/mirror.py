@@ -22,7 +22,16 @@ from wakeline.plans.raw_log import (
 from wakeline.plans.run_history import MERGE_TASK, SKIPPED, SUCCEEDED, RunHistory
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import Snapshot, Transaction
-from wakeline.tables import ALL_TABLES, ROW_ID, Kind, TableSpec, columns_of, names_of, sql_types
+from wakeline.tables import (
+    ALL_TABLES,
+    BY_ROW,
+    ROW_ID,
+    Kind,
+    TableSpec,
+    columns_of,
+    names_of,
+    sql_types,
+)
 
 _POSITION = "mirror.position"
 
@@ -33,7 +42,7 @@ _BOOKKEEPING = {
     **version_columns("struct<version: bigint, run_time: timestamp_ntz>"),
 }
 STORAGE = KeyedTables(
-    ROW_ID, lambda rows: merge_versions(rows, ROW_ID, ["_synced_at"]), removed=NEVER_STORED
+    BY_ROW, lambda rows: merge_versions(rows, BY_ROW, ["_synced_at"]), removed=NEVER_STORED
 )
 
 
@@ -225,7 +234,7 @@ class Mirror:
             "IF(reason IS NULL, NULL, event_id) AS _alone",
             f"{moment(run_time) if run_time else 'loaded_at'} AS _synced_at",
         )
-        winners = last_per_key(changes, [*ROW_ID, "_synced_at", "_alone"], COMMIT_ORDER)
+        winners = last_per_key(changes, [*BY_ROW, "_synced_at", "_alone"], COMMIT_ORDER)
         versions = as_versions(winners.selectExpr("*", "event_id AS _event_id"), _rank(change))
         parts = change.write_routed(
             versions.select(*{**sql_types(tables), **_BOOKKEEPING, **QUARANTINE_COLUMNS}),

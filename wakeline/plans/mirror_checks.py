@@ -15,7 +15,7 @@ from wakeline.operators.latest import last_per_key, rank_of
 from wakeline.operators.rows import USABLE, of_tables
 from wakeline.operators.timeline import Timeline, previous, running_sum
 from wakeline.session import literal_rows
-from wakeline.tables import ALL_TABLES, ROW_ID, TableSpec, columns_of, names_of
+from wakeline.tables import ALL_TABLES, BY_ROW, ROW_ID, TableSpec, columns_of, names_of
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def net_changes(
         f"{rank_of(LOAD_ORDER)} AS rank",
         f"loaded_at >= {moment(since)} AS recent",
     )
-    versions = changes.groupBy(*ROW_ID).agg(
+    versions = changes.groupBy(*BY_ROW).agg(
         F.expr("max_by(image, rank) FILTER (WHERE NOT recent) AS old"),
         F.expr("max_by(image, rank) FILTER (WHERE recent) AS new"),
         F.expr("bool_or(recent) AS touched"),
@@ -110,7 +110,7 @@ def rebuild_drift(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -
     changes = usable_changes(events, tables).selectExpr(
         "*", f"struct(event_id, {_live_image(tables)} AS image) AS outcome"
     )
-    winners = changes.groupBy(*ROW_ID).agg(
+    winners = changes.groupBy(*BY_ROW).agg(
         F.expr(f"max_by(outcome, {rank_of(LOAD_ORDER)}) AS running"),
         F.expr(f"max_by(outcome, {rank_of(COMMIT_ORDER)}) AS rebuild"),
     )
@@ -128,9 +128,9 @@ def daily_live_rows(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES)
     day = "CAST(loaded_at AS DATE) AS load_date"
     changes = usable_changes(events, tables, columns=[]).selectExpr("*", day)
     # From here on a key has at most one row per day, so a plain window is safe.
-    was_live = "lag(op <> 'D', 1, false) OVER (PARTITION BY src_table, row_key ORDER BY load_date)"
+    was_live = "lag(op <> 'D', 1, false) OVER (PARTITION BY row_key, src_table ORDER BY load_date)"
     moves = (
-        last_per_key(changes, [*ROW_ID, "load_date"], LOAD_ORDER)
+        last_per_key(changes, [*BY_ROW, "load_date"], LOAD_ORDER)
         .selectExpr("src_table", "load_date", "op <> 'D' AS live", f"{was_live} AS was_live")
         .groupBy("src_table", "load_date")
         .agg(
@@ -151,11 +151,11 @@ def run_metrics(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) ->
         "row_key", F.expr(f"IF({USABLE}, row_key, NULL)")
     )
     # A load's skipped events of a table collapse into a single row with a null key.
-    winners = changes.groupBy(*ROW_ID, "loaded_at").agg(
+    winners = changes.groupBy(*BY_ROW, "loaded_at").agg(
         F.expr("count(*) AS events"),
         F.expr(f"max_by(op <> 'D', {rank_of(['commit_ts', 'event_id'])}) AS stores"),
     )
-    history = Timeline.of(winners, ROW_ID, ["loaded_at"]).measure(
+    history = Timeline.of(winners, BY_ROW, ["loaded_at"]).measure(
         times_stored=running_sum("int(stores)"), was_live=previous("stores")
     )
     effects = history.rows.selectExpr(

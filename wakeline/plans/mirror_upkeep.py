@@ -18,7 +18,7 @@ from wakeline.plans.mirror import STORAGE, EventCount, Mirror, UnreadableNumbers
 from wakeline.plans.raw_log import QUARANTINE_COLUMNS
 from wakeline.plans.run_history import FAILED, SUCCEEDED
 from wakeline.session import literal_rows, materialize
-from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of
+from wakeline.tables import BY_ROW, ROW_ID, Kind, TableSpec, columns_of, names_of
 
 # More undeclared fields than this means that payloads use data as field names.
 MAX_NEW_COLUMNS = 500
@@ -67,7 +67,7 @@ def repair(mirror: Mirror, export: Export, run_time: datetime) -> DataFrame:
     live = mirror.rows(*names_of(tables), at=state).where("NOT _deleted")
     mentioned = lines.select(*ROW_ID).distinct().selectExpr("*", "true AS mentioned")
     pairs = pair_rows(live, agreed_rows(rows_by_key(lines, tables)), tables)
-    plan = pairs.join(mentioned, list(ROW_ID), "left").selectExpr(
+    plan = pairs.join(mentioned, BY_ROW, "left").selectExpr(
         *ROW_ID,
         "op",
         "inline(array(coalesce(new, old)))",
@@ -134,7 +134,7 @@ def add_columns(mirror: Mirror, additions: Mapping[str, Mapping[str, Kind]]) ->
             events = mirror.log.events(at=change).where(f"src_table = {text(name)}")
             parsed = events.selectExpr("event_id", f"{parse_fields('payload', columns)} AS fields")
             values = [
-                f"{read_as(kind, field_text('fields', column))} AS {quoted(column)}"
+                f"{read_as(kind, field_text(f'fields.{quoted(column)}', kind))} AS {quoted(column)}"
                 for column, kind in columns.items()
             ]
             backfill = parsed.selectExpr("event_id AS _event_id", *values)

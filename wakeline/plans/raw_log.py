@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import interval_end, moment
-from wakeline.functions.documents import field_text, parse_fields
+from wakeline.functions.documents import text_field
 from wakeline.functions.paths import DEFAULT_SCHEMA, is_loadable, table_of
 from wakeline.functions.sql import one_of, text
 from wakeline.operators.changes import OP_FIELD, load_winners, screened_changes, usable_changes
@@ -18,7 +18,7 @@ from wakeline.sources.change_files import list_change_files, read_change_files
 from wakeline.sources.folder import Folder
 from wakeline.sources.keyed import append_part, append_rows
 from wakeline.sources.store import Part, Snapshot, TableStore, Transaction
-from wakeline.tables import ALL_TABLES, ROW_ID, Kind, TableSpec, names_of
+from wakeline.tables import ALL_TABLES, BY_ROW, TableSpec, names_of
 
 LOAD_INTERVAL = timedelta(minutes=10)
 RETENTION = timedelta(days=7)
@@ -109,7 +109,7 @@ class RawLog:
         A record belongs to the load at the first clock mark after its arrival, whenever that load
         actually runs, so stops and restarts do not show in the log.
         """
-        op = field_text(parse_fields("payload", {OP_FIELD: Kind.TEXT}), OP_FIELD)
+        op = text_field("payload", OP_FIELD)
         events = (
             records.where(is_loadable("file_path", self.schema))
             .withColumn("src_table", table_of("file_path", self.schema))
@@ -246,7 +246,7 @@ def compact_events(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES)
     They are chosen without their payloads, which are fetched at the end.
     """
     winners = load_winners(usable_changes(events, tables, columns=[]))
-    needed = winners.groupBy(*ROW_ID).agg(
+    needed = winners.groupBy(*BY_ROW).agg(
         F.expr("max_by(event_id, IF(op = 'D', NULL, loaded_at)) AS image"),
         F.expr("max_by(event_id, loaded_at) AS last"),
     )

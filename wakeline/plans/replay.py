@@ -9,17 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import is_object
 from wakeline.operators.dml import assign, insert_absent, update_by_key
 from wakeline.operators.latest import first_per_key, last_per_key
 from wakeline.operators.rows import REJECTION, USABLE, of_tables, stack
 from wakeline.plans.prepare import BATCH_FOLDER
 from wakeline.plans.source_tables import REPLAY_CURSOR, SourceTables
 from wakeline.session import literal_rows, materialize
-from wakeline.sources.batch_files import BATCH_NO, batch_entries, read_batch_files
+from wakeline.sources.batch_files import BATCH_NO, batch_entries, parse_batches, read_batch_files
 from wakeline.sources.keyed import append_rows
 from wakeline.sources.store import Transaction
-from wakeline.tables import ORDER_TABLES, ORDERS, ROW_ID, columns_of
+from wakeline.tables import BY_ROW, ORDER_TABLES, ORDERS, ROW_ID, columns_of
 
 SKIPPED_ENTRIES = "skipped_entries"
 
@@ -51,10 +50,10 @@ class AppliedBatches:
 
 def last_ready_batch(files: DataFrame, cursor: int, max_batches: int | None = None) -> int:
     """The end of the unbroken run of readable batches after ``cursor``; the cursor if none."""
-    ahead = files.selectExpr(f"{BATCH_NO} AS n", "body").where(f"n > {cursor}")
+    ahead = files.where(f"{BATCH_NO} > {cursor}")
     if max_batches is not None:
-        ahead = ahead.where(f"n <= {cursor + max_batches}")
-    ready = ahead.where(is_object("try_parse_json(body)")).select("n")
+        ahead = ahead.where(f"{BATCH_NO} <= {cursor + max_batches}")
+    ready = parse_batches(ahead).where("content IS NOT NULL").selectExpr("batch_no AS n")
     # The first gap is the smallest number that follows a ready one and is not ready itself.
     marks = ready.union(literal_rows(files.sparkSession, {"n": "bigint"}, [[cursor]])).selectExpr(
         "stack(2, n, true, n + 1, false) AS (n, ready)"
@@ -77,11 +76,11 @@ def apply_batches(
     entries = materialize(batch_entries(in_range, tables, keep_unusable_text=True))
     usable = entries.where(USABLE).select(*_LISTED_ORDER, *ROW_ID, *columns_of(tables))
 
-    firsts = first_per_key(usable.where(f"batch_no > {cursor}"), ROW_ID, _LISTED_ORDER)
+    firsts = first_per_key(usable.where(f"batch_no > {cursor}"), BY_ROW, _LISTED_ORDER)
     inserted = materialize(insert_absent(source.read(*tables, at=change), assign(firsts, _AS_NEW)))
 
     due = of_tables(usable, [ORDERS]).where(f"batch_no < {last}")
-    overwrites = last_per_key(due, ROW_ID, _LISTED_ORDER).selectExpr(
+    overwrites = last_per_key(due, BY_ROW, _LISTED_ORDER).selectExpr(
         *ROW_ID, *_FINALISED, "batch_no + 1 AS due_at"
     )
     orders = stack([source.read(ORDERS, at=change), of_tables(inserted, [ORDERS])])
@@ -96,7 +95,7 @@ def apply_batches(
     )
     source.apply(change, changes, steps=2 * (last - cursor))
     skipped = entries.where(f"batch_no > {cursor} AND NOT {USABLE}").selectExpr(
-        *_LISTED_ORDER, "src_table", f"{REJECTION} AS reason", "payload"
+        *_LISTED_ORDER, "src_table", f"{REJECTION} AS reason", "columns_at_fault", "payload"
     )
     append_rows(change, SKIPPED_ENTRIES, skipped)
     change.properties[REPLAY_CURSOR] = last
@@ -126,7 +125,7 @@ def order_change_feed(files: DataFrame) -> DataFrame:
     """The order events, with ``step`` and ``op``, of replaying each order's first entry."""
     last = last_ready_batch(files, cursor=0)
     entries = batch_entries(files.where(f"{BATCH_NO} <= {last}"), [ORDERS]).where(USABLE)
-    events = first_per_key(entries, ROW_ID, _LISTED_ORDER).selectExpr(
+    events = first_per_key(entries, BY_ROW, _LISTED_ORDER).selectExpr(
         "*", "stack(2, batch_no, 'I', batch_no + 1, 'U') AS (step, op)"
     )
     values = [

@@ -10,7 +10,7 @@ from wakeline.operators.diff import snapshot_diff
 from wakeline.operators.latest import last_per_key
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import Part, Snapshot, TableStore, Transaction
-from wakeline.tables import ALL_TABLES, ROW_ID, TableSpec, names_of, sql_types
+from wakeline.tables import ALL_TABLES, BY_ROW, TableSpec, names_of, sql_types
 
 LOADED_VERSION = "source.loaded_version"
 LAST_COMMIT_TIME = "source.last_commit_time"
@@ -19,7 +19,7 @@ REPLAY_CURSOR = "replay.cursor"
 # ``cause`` is the key whose delete took a row with it.
 _CHANGE_COLUMNS = {"op": "string", "commit_ts": "timestamp_ntz", "cause": "string"}
 _STORAGE = KeyedTables(
-    ROW_ID, lambda rows: last_per_key(rows, ROW_ID, ["commit_ts"]), removed="op = 'D'"
+    BY_ROW, lambda rows: last_per_key(rows, BY_ROW, ["commit_ts"]), removed="op = 'D'"
 )
 
 

@@ -19,7 +19,7 @@ from wakeline.sources.csv_files import as_lines, read_csv, write_csv
 from wakeline.sources.dataset import Dataset
 from wakeline.streaming.mirrors import CommitOrderMirror, PerLoadMirror
 from wakeline.streaming.sync import Feed, sync
-from wakeline.tables import ITEMS, ORDER_TABLES, ORDERS, ROW_ID, columns_of
+from wakeline.tables import BY_ROW, ITEMS, ORDER_TABLES, ORDERS, ROW_ID, columns_of
 
 STRICT_RUN_TIMES = (FULL_LOAD_END, EXPORT_TIME, datetime(2024, 3, 12), LOG_END)
 
@@ -54,7 +54,7 @@ def csv_to_mirror_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Dataset(spark, data_dir).export(ORDER_TABLES)
     chain = run_chain(spark, export, scratch_folder(spark, "chain"), Split(batch_size=50))
     batches = chain.preparation.rows(chain.source).select(*ROW_ID, "batch_no")
-    mirrored = chain.mirror.rows().join(batches, list(ROW_ID), "left")
+    mirrored = chain.mirror.rows().join(batches, BY_ROW, "left")
     return mirrored.select(*ROW_ID, "batch_no", *columns_of(ORDER_TABLES), "_deleted")
 
 

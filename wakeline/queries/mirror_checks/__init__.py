@@ -10,7 +10,7 @@ from wakeline.plans import mirror_checks, run_history
 from wakeline.queries import EXPORT_TIME
 from wakeline.session import materialize
 from wakeline.sources.dataset import Dataset
-from wakeline.tables import ALL_TABLES, ORDERS, ROW_ID
+from wakeline.tables import ALL_TABLES, BY_ROW, ORDERS, ROW_ID
 
 DEMO_PREFIX = "demo"
 
@@ -23,7 +23,7 @@ def check_events_by_table_op(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live and soft-deleted rows per mirror table."""
     changes = usable_changes(Dataset(spark, data_dir).events(), ALL_TABLES, columns=[])
-    return mirror_checks.live_counts(merge_loads(load_winners(changes), ROW_ID, values=[]))
+    return mirror_checks.live_counts(merge_loads(load_winners(changes), BY_ROW, values=[]))
 
 
 def check_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

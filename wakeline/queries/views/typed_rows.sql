@@ -58,23 +58,62 @@ SELECT
         AS bad_times,
     row_key IS NOT NULL AND len(bad_numbers) = 0 AS usable,
     struct_pack(
-        order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
-        order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+        order_id := order_id,
+        customer_id := customer_id,
+        order_status := order_status,
+        order_purchase_timestamp := order_purchase_timestamp,
+        order_approved_at := order_approved_at,
+        order_delivered_carrier_date := order_delivered_carrier_date,
+        order_delivered_customer_date := order_delivered_customer_date,
+        order_estimated_delivery_date := order_estimated_delivery_date
     ) AS order_row,
     struct_concat(order_row, struct_pack(
-        order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
-        payment_sequential, payment_type, payment_installments, payment_value
+        order_item_id := order_item_id,
+        product_id := product_id,
+        seller_id := seller_id,
+        shipping_limit_date := shipping_limit_date,
+        price := price,
+        freight_value := freight_value,
+        payment_sequential := payment_sequential,
+        payment_type := payment_type,
+        payment_installments := payment_installments,
+        payment_value := payment_value
     )) AS order_tables_row,
     struct_pack(
-        customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
-        seller_id, seller_zip_code_prefix, seller_city, seller_state,
-        product_id, product_category_name, product_name_lenght, product_description_lenght,
-        product_photos_qty, product_weight_g, product_length_cm, product_height_cm,
-        product_width_cm, product_category_name_english,
-        order_id, order_status, order_purchase_timestamp, order_approved_at,
-        order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
-        order_item_id, shipping_limit_date, price, freight_value,
-        payment_sequential, payment_type, payment_installments, payment_value
+        customer_id := customer_id,
+        customer_unique_id := customer_unique_id,
+        customer_zip_code_prefix := customer_zip_code_prefix,
+        customer_city := customer_city,
+        customer_state := customer_state,
+        seller_id := seller_id,
+        seller_zip_code_prefix := seller_zip_code_prefix,
+        seller_city := seller_city,
+        seller_state := seller_state,
+        product_id := product_id,
+        product_category_name := product_category_name,
+        product_name_lenght := product_name_lenght,
+        product_description_lenght := product_description_lenght,
+        product_photos_qty := product_photos_qty,
+        product_weight_g := product_weight_g,
+        product_length_cm := product_length_cm,
+        product_height_cm := product_height_cm,
+        product_width_cm := product_width_cm,
+        product_category_name_english := product_category_name_english,
+        order_id := order_id,
+        order_status := order_status,
+        order_purchase_timestamp := order_purchase_timestamp,
+        order_approved_at := order_approved_at,
+        order_delivered_carrier_date := order_delivered_carrier_date,
+        order_delivered_customer_date := order_delivered_customer_date,
+        order_estimated_delivery_date := order_estimated_delivery_date,
+        order_item_id := order_item_id,
+        shipping_limit_date := shipping_limit_date,
+        price := price,
+        freight_value := freight_value,
+        payment_sequential := payment_sequential,
+        payment_type := payment_type,
+        payment_installments := payment_installments,
+        payment_value := payment_value
     ) AS whole_row
 FROM (
     SELECT

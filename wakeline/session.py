@@ -16,6 +16,10 @@ from wakeline.sources.folder import Folder, OwnFolder, literal_path, temporary_f
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Spark reads a file below this size in one or two tasks, however costly its rows are to parse.
+SMALL_INPUT_BYTES = 16 << 20
+_SPREAD_BYTES_PER_TASK = 1 << 20
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -33,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_if_small(rows: DataFrame, stored_bytes: int, by: str) -> DataFrame:
+    """Deal a small input out to the idle cores; a larger one has enough splits of its own."""
+    tasks = stored_bytes // _SPREAD_BYTES_PER_TASK
+    return rows.repartition(tasks, by) if tasks > 1 and stored_bytes < SMALL_INPUT_BYTES else rows
+
+
 def _scratch_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

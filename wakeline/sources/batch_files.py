@@ -10,45 +10,54 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.documents import field_text, row_object
+from wakeline.functions.documents import parse_document, row_object
 from wakeline.functions.sql import evaluated_once, struct_type, text
-from wakeline.operators.rows import USABLE, typed_rows
-from wakeline.sources.folder import Folder, literal_path
-from wakeline.tables import ORDER_TABLES, TableSpec, columns_of, names_of
+from wakeline.operators.rows import USABLE, has_column, typed_rows
+from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
+from wakeline.tables import ORDER_TABLES, ORDERS, TableSpec, columns_of, names_of
 
 # A positive number, padded with zeros to five digits and no further.
 _BATCH_NAME = text(r"^batch_(?!00000)(\d{5}|[1-9]\d{5,17})\.json\z")
 BATCH_NO = f"try_cast(regexp_extract(file_name, {_BATCH_NAME}, 1) AS BIGINT)"
 
+# Enough to tell whether a body can be read.
+_ANY_CONTENT = (ORDERS.narrowed([]),)
+
 
 def read_batch_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The folder's files as ``(file_name, body)``."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**EVERY_FILE) if streaming else spark.read
     files = reader.text(literal_path(folder), wholetext=True)
     return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
 
 
-def batch_schema(tables: Sequence[TableSpec]) -> str:
-    """The declared type of a batch: one array of text rows for each table."""
+def batch_schema(tables: Sequence[TableSpec]) -> dict[str, str]:
+    """The declared fields of a batch: one array of text rows for each table."""
     entry = struct_type(dict.fromkeys(columns_of(tables), "string"))
-    return struct_type({table.name: f"array<{entry}>" for table in tables})
+    return {table.name: f"array<{entry}>" for table in tables}
 
 
-def parse_batches(files: DataFrame, tables: Sequence[TableSpec] = ORDER_TABLES) -> DataFrame:
+def parse_batches(files: DataFrame, tables: Sequence[TableSpec] = _ANY_CONTENT) -> DataFrame:
     """Give each file its ``batch_no`` (null for other names) and ``content`` (null if unreadable).
 
-    Going through a variant confines a wrongly shaped array or entry to itself.
+    A body that does not fit the schema is read again as a variant, which is slower and limited in
+    size but confines a wrongly shaped array or entry to itself.
     """
-    content = f"try_variant_get(try_parse_json(body), '$', {text(batch_schema(tables))})"
-    return files.selectExpr("*", f"{BATCH_NO} AS batch_no").selectExpr(
-        "file_name", "batch_no", evaluated_once({"content": content})
-    )
+    schema = batch_schema(tables)
+    fitting = f"struct({', '.join(f'parsed.{name}' for name in schema)})"
+    salvaged = f"try_variant_get(try_parse_json(parsed._misfit), '$', {text(struct_type(schema))})"
+    content = f"IF(parsed IS NOT NULL AND parsed._misfit IS NULL, {fitting}, {salvaged})"
+    return files.selectExpr(
+        "file_name",
+        f"{BATCH_NO} AS batch_no",
+        f"{parse_document('body', schema, misfit='_misfit')} AS parsed",
+    ).selectExpr("file_name", "batch_no", evaluated_once({"content": content}))
 
 
 def unusable_files(files: DataFrame) -> DataFrame:
     """The files that give no entries, as ``(file_name, problem)``."""
     problem = "IF(batch_no IS NULL, 'not_a_batch', 'not_a_json_object') AS problem"
-    parsed = parse_batches(files, ORDER_TABLES[:1])
+    parsed = parse_batches(files)
     return parsed.where("batch_no IS NULL OR content IS NULL").selectExpr("file_name", problem)
 
 
@@ -67,12 +76,13 @@ def batch_entries(
         .selectExpr("batch_no", "src_table", "posexplode(entries) AS (place, entry)")
         .selectExpr("*", "place + 1 AS entry_no")
     )
-    sources = {name: field_text("entry", name) for name in columns_of(tables)}
+    sources = {c: f"IF({has_column(c, tables)}, entry.{c}, NULL)" for c in columns_of(tables)}
     place = ["batch_no", "src_table", "entry_no"]
     if not keep_unusable_text:
         return typed_rows(entries, tables, sources, keep=place)
     rows = typed_rows(entries, tables, sources, keep=[*place, "entry"])
-    return rows.selectExpr("* EXCEPT (entry)", f"IF({USABLE}, NULL, to_json(entry)) AS payload")
+    payload = f"IF({USABLE}, NULL, to_json(entry)) AS payload"
+    return rows.selectExpr("* EXCEPT (entry, unreadable_columns)", payload)
 
 
 def write_batch_files(rows: DataFrame, folder: str) -> int:

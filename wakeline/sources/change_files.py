@@ -17,7 +17,7 @@ from wakeline.functions.clock import from_micros
 from wakeline.functions.paths import is_loadable, table_folder, table_of
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
 from wakeline.session import for_each
-from wakeline.sources.folder import Folder, literal_path, temporary_folder
+from wakeline.sources.folder import EVERY_FILE, Folder, literal_path, temporary_folder
 from wakeline.tables import TableSpec
 
 # File names have to be handed to the Parquet reader as a list; this bounds that list.
@@ -54,8 +54,7 @@ def list_change_files(landing: Folder, schema: str, streaming: bool = False) ->
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        .options(maxFilesPerTrigger=FILES_PER_READ, maxFileAge="36500d")
+        .options(**EVERY_FILE, pathGlobFilter="*.parquet", maxFilesPerTrigger=FILES_PER_READ)
         .load(literal_path(landing.path))
         .selectExpr("path", f"{_below(landing, 'path')} AS src_file")
     )

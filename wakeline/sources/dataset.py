@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import schema_of
-from wakeline.sources.folder import literal_path
+from wakeline.session import spread_if_small
+from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
 from wakeline.tables import ALL_TABLES, TableSpec
 
 SCHEMAS = {
@@ -60,17 +61,18 @@ class Dataset:
         return reader.parquet(literal_path(self.path(name)))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up new files at any depth."""
-        reader = self.spark.readStream.schema(schema_of(SCHEMAS[name]))
+        """The table as a stream that picks up new files at any depth, however old they are."""
+        reader = self.spark.readStream.schema(schema_of(SCHEMAS[name])).options(**EVERY_FILE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but accepts a pattern matching it.
-        pattern = f"{literal_path(str(self.folder))}/{{{name}.parquet}}"
-        return reader.option("recursiveFileLookup", True).parquet(pattern)
+        return reader.parquet(f"{literal_path(str(self.folder))}/{{{name}.parquet}}")
 
-    def events(self) -> DataFrame:
-        """The raw log."""
-        return self.read("cdc_events")
+    def events(self, streaming: bool = False) -> DataFrame:
+        """The raw log, for a job that parses its payloads."""
+        events = self.stream("cdc_events") if streaming else self.read("cdc_events")
+        size = Folder(self.spark, self.folder).file_size("cdc_events.parquet")
+        return spread_if_small(events, size, by="event_id") if size else events
 
     def export(self, tables: Sequence[TableSpec] = ALL_TABLES) -> dict[TableSpec, DataFrame]:
         """The lines of each table's CSV export, every column as text."""

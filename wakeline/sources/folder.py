@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Options for a file stream, which by default skips subfolders and files that land a week late.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def literal_path(path: str) -> str:
     """The path as a reader's argument, where these characters would otherwise be wildcards."""
@@ -46,6 +49,11 @@ class Folder:
         """Bytes stored at or below the entry."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def file_size(self, name: str) -> int | None:
+        """The entry's bytes if it is a single file."""
+        status = self._files.getFileStatus(self._at(name))
+        return status.getLen() if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

@@ -8,8 +8,8 @@ itself, or the value's ``payload`` where the value also carries a schema.
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import from_micros
-from wakeline.functions.documents import field_text, is_object
-from wakeline.functions.sql import evaluated_once, struct_type, text
+from wakeline.functions.documents import is_object
+from wakeline.functions.sql import evaluated_once, quoted, struct_type, text
 from wakeline.functions.values import read_as
 from wakeline.tables import TableSpec
 
@@ -86,7 +86,7 @@ def table_changes(messages: DataFrame, table: TableSpec, prefix: str = TOPIC_PRE
 
     def typed(row: str) -> str:
         values = ", ".join(
-            f"{text(name)}, {read_as(kind, field_text(row, name))}"
+            f"{text(name)}, {read_as(kind, f'{row}.{quoted(name)}')}"
             for name, kind in table.columns.items()
         )
         return f"named_struct({values}) AS {row}"

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field, replace
 from enum import Enum
 
 ROW_ID = ("src_table", "row_key")
+# The same for grouping and joining. Spark sorts fastest when the first column tells rows apart.
+BY_ROW = ["row_key", "src_table"]
 
 
 class Kind(Enum):
@@ -43,6 +45,10 @@ class TableSpec:
         """The columns outside the primary key."""
         return [name for name in self.columns if name not in self.keys]
 
+    @property
+    def numbers(self) -> list[str]:
+        return [name for name, kind in self.columns.items() if kind.is_number]
+
     @property
     def required(self) -> tuple[str, ...]:
         return self.keys + self.not_null
@@ -50,6 +56,11 @@ class TableSpec:
     def with_columns(self, added: Mapping[str, Kind]) -> "TableSpec":
         return replace(self, columns={**self.columns, **added})
 
+    def narrowed(self, names: Iterable[str]) -> "TableSpec":
+        """The table with just its keys and those of the named columns that it has."""
+        wanted = {*self.keys, *names}
+        return replace(self, columns={c: kind for c, kind in self.columns.items() if c in wanted})
+
 
 CUSTOMERS = TableSpec(
     "customers",
