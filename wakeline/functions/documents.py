@@ -27,11 +27,19 @@ def parse_fields(document: str, fields: Mapping[str, Kind]) -> str:
     return parse_document(document, types)
 
 
-def field_text(field: str, kind: Kind) -> str:
-    """A parsed field as text: null if it is absent or null, or the document is no JSON object."""
-    if not kind.is_number:
+def field_text(field: str, kind: Kind, document: str, name: str) -> str:
+    """The parsed field ``name`` of a document as text.
+
+    It is null if the field is absent or null, or the document is no JSON object.
+    """
+    if kind.is_number:
+        return f"""IF(is_variant_null({field}), NULL, btrim(to_json({field}), '"'))"""
+    if kind is Kind.TIME:
         return field
-    return f"""IF(is_variant_null({field}), NULL, btrim(to_json({field}), '"'))"""
+    # The rare text that looks like a respelt number is read again, the slow and exact way.
+    respelt = f"contains({field}, 'E') AND instr({field}, '.') IN (2, 3)"
+    exact = f"try_variant_get(try_parse_json({document}), {text(f'$.{name}')}, 'string')"
+    return f"coalesce(IF({respelt}, {exact}, NULL), {field})"
 
 
 def text_field(document: str, name: str) -> str:

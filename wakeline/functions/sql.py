@@ -11,8 +11,13 @@ def quoted(name: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. ``${`` is broken up, or Spark would put a setting in its place."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    return f"array({', '.join(map(text, values))})"
 
 
 def one_of(value: str, choices: Iterable[str]) -> str:

@@ -50,7 +50,7 @@ def typed_changes(
 
     def source(name: str, kind: Kind) -> str:
         fields = [f"_{layout.name}.{quoted(name)}" for layout in layouts if name in layout.columns]
-        return field_text(f"coalesce({', '.join(fields)})", kind)
+        return field_text(f"coalesce({', '.join(fields)})", kind, "payload", name)
 
     sources = {name: source(name, kind) for name, kind in columns_of(layouts).items()}
     cells = events.selectExpr("*", *map(parsed, layouts))

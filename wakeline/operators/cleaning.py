@@ -71,27 +71,34 @@ def clean_rows(export: Export) -> DataFrame:
 
 
 def dropped_lines(lines: DataFrame, by_key: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    """What cleaning drops, as ``(src_table, row_key, reason, line_count, payload)``.
-
-    The line counts and the kept rows add up to the lines read.
-    """
-    identity = "src_table || '|' || row_key AS _identity"
-    as_json = f"{row_object(tables)} AS payload"
+    """What cleaning drops, as from ``as_dropped``; with the kept rows, it adds up to all lines."""
+    identity = "row_key || '|' || src_table AS _identity"
     conflicting = join_parent(
-        lines.where(USABLE).selectExpr(*ROW_ID, as_json, identity),
+        lines.where(USABLE).selectExpr("*", identity),
         by_key.where("conflict").selectExpr(identity),
         "_identity",
         "left_semi",
-        spread_by=["payload"],
+        spread_by=list(columns_of(tables)),
     )
-    unusable = lines.where(f"NOT {USABLE}")
     repeated = by_key.where("NOT conflict AND line_count > 1")
     return stack(
         [
-            unusable.selectExpr(*ROW_ID, f"{REJECTION} AS reason", "1L AS line_count", "payload"),
-            conflicting.selectExpr(*ROW_ID, "'conflict' AS reason", "1L AS line_count", "payload"),
-            repeated.selectExpr(
-                *ROW_ID, "'repeat' AS reason", "line_count - 1 AS line_count", as_json
+            lines.where(f"NOT {USABLE}").selectExpr(
+                *ROW_ID, f"{REJECTION} AS reason", "1L AS line_count", "payload"
             ),
+            as_dropped(conflicting, tables, "conflict"),
+            as_dropped(repeated, tables, "repeat", line_count="line_count - 1"),
         ]
     )
+
+
+def as_dropped(
+    rows: DataFrame, tables: Sequence[TableSpec], reason: str, line_count: str = "1L"
+) -> DataFrame:
+    """Stacked rows as ``(src_table, row_key, reason, line_count, payload)``."""
+    return rows.selectExpr(
+        *ROW_ID,
+        f"{text(reason)} AS reason",
+        f"{line_count} AS line_count",
+        f"{row_object(tables)} AS payload",
+    )

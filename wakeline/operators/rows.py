@@ -15,7 +15,8 @@ from wakeline.functions.sql import (
     unfused,
 )
 from wakeline.functions.values import read_as
-from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of
+from wakeline.session import literal_rows
+from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of, parents_of
 
 # A row can be stored if it has a whole key and all its numbers could be read.
 USABLE = "(row_key IS NOT NULL AND NOT has_bad_number)"
@@ -107,6 +108,36 @@ def unstack(rows: DataFrame, table: TableSpec, *extra: str) -> DataFrame:
     return of_tables(rows, [table]).select(*ROW_ID, *table.columns, *extra)
 
 
+def per_table(figures: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Figures by ``src_table``, with a row of nulls for each table that has none."""
+    names = literal_rows(figures.sparkSession, {"src_table": "string"}, [[t.name] for t in tables])
+    return names.join(figures, "src_table", "left")
+
+
+def foreign_keys(rows: DataFrame, tables: Sequence[TableSpec], *extra: str) -> DataFrame:
+    """One row per non-null foreign key: ``ROW_ID``, ``column_name`` and the ``parent_key``.
+
+    Its column ``parent`` joins it to ``as_parents``, for all foreign keys at once.
+    """
+    listed = [
+        f"'{column}', '{parent}', IF(src_table = '{parent}', NULL, {column})"
+        for column, parent in parents_of(tables).items()
+    ]
+    long = f"stack({len(listed)}, {', '.join(listed)}) AS (column_name, parent_table, parent_key)"
+    return (
+        of_tables(rows, [table for table in tables if table.parents])
+        .selectExpr(*ROW_ID, long, *extra)
+        .where("parent_key IS NOT NULL")
+        .selectExpr("* EXCEPT (parent_table)", "parent_key || '|' || parent_table AS parent")
+    )
+
+
+def as_parents(rows: DataFrame, tables: Sequence[TableSpec], *extra: str) -> DataFrame:
+    """The rows that foreign keys can point to, identified by ``parent``."""
+    parents = [table for table in tables if table.name in parents_of(tables).values()]
+    return of_tables(rows, parents).selectExpr("row_key || '|' || src_table AS parent", *extra)
+
+
 def has_column(name: str, tables: Sequence[TableSpec]) -> str:
     """Whether a stacked row's own table has the column."""
     return one_of("src_table", [table.name for table in tables if name in table.columns])

@@ -95,6 +95,13 @@ class Capture:
             change.properties[_CAPTURED_VERSION] = versions[-1]
         return len(commits)
 
+    def catch_up(self) -> None:
+        """Take the full load if there is none yet, and else ``poll``."""
+        if self.started:
+            self.poll()
+        else:
+            self.full_load()
+
     def read_feed(self) -> DataFrame:
         """What the feed's files hold, as stacked rows with ``folder``, ``op`` and ``commit_ts``."""
         tables, landing = self.source.tables, self.landing

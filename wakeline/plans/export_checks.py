@@ -97,9 +97,10 @@ def column_profile(export: Export) -> DataFrame:
 
 def unbalanced_orders(rows: DataFrame) -> DataFrame:
     """The orders, from stacked items and payments, whose payments miss the items' total."""
+    is_item, is_payment = f"src_table = '{ITEMS.name}'", f"src_table = '{PAYMENTS.name}'"
     totals = rows.groupBy("order_id").agg(
-        F.expr(f"sum({ITEM_AMOUNT}) FILTER (WHERE src_table = '{ITEMS.name}') AS owed"),
-        F.expr(f"sum(nvl(payment_value, 0BD)) FILTER (WHERE src_table = '{PAYMENTS.name}') AS paid"),
+        F.expr(f"sum({ITEM_AMOUNT}) FILTER (WHERE {is_item}) AS owed"),
+        F.expr(f"sum(coalesce(payment_value, 0BD)) FILTER (WHERE {is_payment}) AS paid"),
     )
     return totals.where("NOT (owed <=> paid)").selectExpr(
         "order_id",

@@ -31,11 +31,11 @@ EXPECTED_LAG = timedelta(minutes=11)
 
 _LOAD_DATE = "CAST(loaded_at AS DATE) AS load_date"
 _LAG = f"{seconds_between('commit_ts', 'loaded_at')} AS lag"
-_SKETCHES_PER_MERGE = 256
+_TASKS_PER_SKETCH = 256
 
 
 def schema_drift(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """Per table and field, declared or merely seen: how many events have it, and from when to when."""
+    """Per table and field, declared or merely seen: how many events have it, and when."""
     load_range = [
         F.expr("min(first_loaded_at) AS first_loaded_at"),
         F.expr("max(last_loaded_at) AS last_loaded_at"),
@@ -165,24 +165,30 @@ def estimated_hot_keys(
 ) -> DataFrame:
     """Every key with at least ``share`` of the events, and none with under half of that.
 
-    One pass with a frequent-items sketch, whose counts are off by under a fifth of the share. No
-    keys are shuffled; the tasks' sketches are merged in two levels.
+    One pass with frequent-items sketches, one for each group of tasks, so only the sketches are
+    shuffled. Their summed counts are off by under a quarter of the share.
     """
     threshold, tracked = 0.75 * share, int(16 / share)
     keys = keyed_changes(events, tables).selectExpr(
         "src_table || '|' || row_key AS key",
-        f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge_group",
+        f"spark_partition_id() DIV {_TASKS_PER_SKETCH} AS task_group",
     )
-    partial = keys.groupBy("merge_group").agg(
-        F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(key, {tracked}) AS sketch")
+    sketches = keys.groupBy("task_group").agg(
+        F.expr(f"approx_top_k(key, {tracked}, {tracked}) AS frequent"),
+        F.expr("struct(string(NULL) AS item, count(*) AS count) AS all_keys"),
     )
-    merged = partial.selectExpr(
-        "sum(total) AS total", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # The total rides along as the count of a null key, and so is the first of the largest counts.
+    largest = (
+        sketches.selectExpr("inline(frequent || array(all_keys))")
+        .groupBy("item")
+        .agg(F.expr("sum(count) AS events"))
+        .orderBy(F.desc("events"))
+        .limit(int(2 / share))
+        .selectExpr("max(events) AS total", "collect_list(struct(item, events)) AS counts")
     )
-    top = f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))"
     return (
-        merged.selectExpr("total", top)
-        .where(f"count >= total * {threshold}D")
-        .selectExpr("split(item, '[|]', 2) AS key", "count")
-        .selectExpr("key[0] AS src_table", "key[1] AS row_key", "count AS events")
+        largest.selectExpr("total", "inline(counts)")
+        .where(f"item IS NOT NULL AND events >= total * {threshold}D")
+        .selectExpr("split(item, '[|]', 2) AS key", "events")
+        .selectExpr("key[0] AS src_table", "key[1] AS row_key", "events")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import moment, seconds_between
-from wakeline.functions.sql import text
+from wakeline.functions.sql import text_array
 from wakeline.operators.changes import with_commit_time
 from wakeline.operators.joins import join_parent
 from wakeline.operators.rows import of_tables
@@ -50,7 +50,7 @@ def forecast_hourly_changes(
         .count()
     )
     grid = events.sparkSession.range(0, 24 * all_days, 1, 1).selectExpr(
-        f"explode(array({', '.join(map(text, names_of(tables)))})) AS src_table", "id AS hour_no"
+        f"explode({text_array(names_of(tables))}) AS src_table", "id AS hour_no"
     )
     in_training = f"hour_no < {24 * training_days}"
     same_hour = "OVER (PARTITION BY src_table, hour_no % 24)"

@@ -13,10 +13,12 @@ from wakeline.operators.latest import last_per_key
 from wakeline.operators.merge import NEVER_STORED, as_versions, merge_versions, version_columns
 from wakeline.operators.rows import of_tables
 from wakeline.plans.raw_log import (
+    EVENTS,
     LAST_EVENT_ID,
     QUARANTINE,
     QUARANTINE_COLUMNS,
     RawLog,
+    load_times,
     quarantine_part,
 )
 from wakeline.plans.run_history import MERGE_TASK, SKIPPED, SUCCEEDED, RunHistory
@@ -76,9 +78,10 @@ class EventCount:
 
 @dataclass(frozen=True)
 class MergeRun:
-    """A run's state and, for a strict run, the events that it took of each table."""
+    """A merge's state, the times of its runs and, if strict, the events it took of each table."""
 
     state: str
+    run_times: Sequence[datetime] = ()
     events: Mapping[str, EventCount] = field(default_factory=dict)
 
 
@@ -136,11 +139,17 @@ class Mirror:
         """One mirror table: its source columns, ``_deleted`` and ``_synced_at``."""
         return self.rows(name, at=at).drop(*ROW_ID)
 
+    def quarantine(self) -> DataFrame:
+        """The events that runs have set aside, with their ``reason`` and ``columns_at_fault``."""
+        return self.store.snapshot().read(QUARANTINE)
+
     def register_views(self, prefix: str = "") -> None:
-        """Make the current version available to SQL, as one temporary view per table."""
+        """Make the current tables, log, quarantine and runs available to SQL as views."""
         state = self.store.snapshot()
-        for name in names_of(self._declared):
-            self.table(name, at=state).createOrReplaceTempView(prefix + name)
+        views = {name: self.table(name, at=state) for name in names_of(self._declared)}
+        views |= {name: state.read(name) for name in (EVENTS, QUARANTINE)}
+        for name, rows in {**views, "task_runs": self.history.read()}.items():
+            rows.createOrReplaceTempView(prefix + name)
 
     def position(self, at: Snapshot | None = None) -> Position:
         return Position(**(at or self.store.snapshot()).properties.get(_POSITION, {}))
@@ -160,27 +169,12 @@ class Mirror:
         Events with a null key or an unreadable number are quarantined. A ``strict`` run instead
         raises ``UnreadableNumbers`` on the latter and leaves all its events pending.
         """
-        scheduled = [run_time or utc_now()]
+        started = run_time or utc_now()
         self.create()
-        with (
-            self.history.recording_failure(MERGE_TASK, scheduled[0]),
-            self.store.transaction() as change,
-        ):
-            old = self.position(change)
-            new = old.advanced(change.properties.get(LAST_EVENT_ID), loaded_before)
-            if new == old:
-                run = MergeRun(SKIPPED)
-            else:
-                pending = self.log.events(after=old.through, at=change).where(
-                    f"{new.condition()} AND NOT {old.condition()}"
-                )
-                run = MergeRun(SUCCEEDED, self._check_numbers(change, pending) if strict else {})
-                if run_time is None:
-                    loads = self.log.load_times(after=old.through)
-                    scheduled = [t for t in loads if t < (loaded_before or datetime.max)] or scheduled
-                self._merge(change, pending, run_time, one_run=len(scheduled) == 1)
-                change.properties[_POSITION] = asdict(new)
-        self.history.record(MERGE_TASK, run.state, scheduled)
+        with self.history.recording_failure(MERGE_TASK, started):
+            with self.store.transaction() as change:
+                run = self._consume(change, run_time, loaded_before, strict)
+        self.history.record(MERGE_TASK, run.state, run.run_times or [started])
         return run
 
     def rebuild(self, run_time: datetime) -> None:
@@ -212,14 +206,25 @@ class Mirror:
         for table in self._declared:
             change.declare(table.name, {**sql_types([table]), **_BOOKKEEPING})
 
-    def _check_numbers(self, state: Snapshot, events: DataFrame) -> dict[str, EventCount]:
-        tables = self.tables(state)
-        changes = typed_changes(of_tables(events, tables), tables, columns=[])
-        per_table = changes.groupBy("src_table").agg(F.count("*"), F.count_if("has_bad_number"))
-        counts = {table: EventCount(taken, bad) for table, taken, bad in per_table.collect()}
-        if any(count.bad for count in counts.values()):
-            raise UnreadableNumbers(counts)
-        return counts
+    def _consume(
+        self,
+        change: Transaction,
+        run_time: datetime | None,
+        loaded_before: datetime | None,
+        strict: bool,
+    ) -> MergeRun:
+        old = self.position(change)
+        new = old.advanced(change.properties.get(LAST_EVENT_ID), loaded_before)
+        if new == old:
+            return MergeRun(SKIPPED)
+        pending = self.log.events(after=old.through, at=change).where(
+            f"{new.condition()} AND NOT {old.condition()}"
+        )
+        counts = _check_numbers(pending, self.tables(change)) if strict else {}
+        run_times = [run_time] if run_time else load_times(pending)
+        self._merge(change, pending, run_time, one_run=len(run_times) == 1)
+        change.properties[_POSITION] = asdict(new)
+        return MergeRun(SUCCEEDED, run_times, counts)
 
     def _merge(
         self, change: Transaction, events: DataFrame, run_time: datetime | None, one_run: bool
@@ -244,5 +249,16 @@ class Mirror:
         STORAGE.add_parts(change, parts, combined=one_run)
 
 
+def _check_numbers(events: DataFrame, tables: Sequence[TableSpec]) -> dict[str, EventCount]:
+    """Count each table's events, and raise if any has an unreadable number."""
+    with_numbers = [table for table in tables if table.numbers] or tables
+    changes = typed_changes(of_tables(events, tables), with_numbers, columns=[])
+    per_table = changes.groupBy("src_table").agg(F.count("*"), F.count_if("has_bad_number"))
+    counts = {table: EventCount(taken, bad) for table, taken, bad in per_table.collect()}
+    if any(count.bad for count in counts.values()):
+        raise UnreadableNumbers(counts)
+    return counts
+
+
 def _rank(change: Transaction) -> str:
     return f"named_struct('version', {change.version}L, 'run_time', _synced_at)"

@@ -1,21 +1,18 @@
-"""Checks of the mirror: what it holds, how it got there, and whether it agrees with the source."""
+"""Checks of the mirror: what it holds, how fresh it is, and whether it agrees with the source."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import moment
-from wakeline.functions.sql import struct_of, text
-from wakeline.operators.changes import COMMIT_ORDER, LOAD_ORDER, typed_changes, usable_changes
-from wakeline.operators.diff import PAIR_OP, differing_columns, pair_rows
+from wakeline.functions.clock import moment, seconds_between
+from wakeline.functions.documents import row_object
+from wakeline.operators.changes import with_commit_time
+from wakeline.operators.diff import differing_columns, pair_rows
 from wakeline.operators.joins import join_parent
-from wakeline.operators.latest import last_per_key, rank_of
-from wakeline.operators.rows import USABLE, of_tables
-from wakeline.operators.timeline import Timeline, previous, running_sum
-from wakeline.session import literal_rows
-from wakeline.tables import ALL_TABLES, BY_ROW, ROW_ID, TableSpec, columns_of, names_of
+from wakeline.operators.rows import as_parents, foreign_keys, of_tables, per_table, stack
+from wakeline.tables import ALL_TABLES, ROW_ID, TableSpec, columns_of
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -29,7 +26,7 @@ def live_counts(mirror_rows: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES
     counts = mirror_rows.groupBy("src_table").agg(
         F.expr("count_if(NOT _deleted) AS live_rows"), F.expr("count_if(_deleted) AS deleted_rows")
     )
-    return _table_names(counts.sparkSession, tables).join(counts, "src_table", "left").fillna(0)
+    return per_table(counts, tables).fillna(0)
 
 
 def status_counts(live_orders: DataFrame) -> DataFrame:
@@ -44,22 +41,28 @@ def recent_orders(mirror_orders: DataFrame, id_prefix: str) -> DataFrame:
     return listed.orderBy(F.desc("_synced_at"), "order_id")
 
 
-def orphans(final_changes: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """Live rows whose parent is ``deleted`` or ``unknown``, from each key's stored last change."""
-    parent_of = {column: parent for table in tables for column, parent in table.parents.items()}
-    pointers = ", ".join(
-        f"'{column}', '{parent}', IF(src_table = '{parent}', NULL, {column})"
-        for column, parent in parent_of.items()
+def freshness(
+    events: DataFrame, now: datetime, tables: Sequence[TableSpec] = ALL_TABLES
+) -> DataFrame:
+    """How long ago each table last received a change, and how old its newest commit is.
+
+    A commit time that lies after its own load comes from a wrong clock, and is passed over.
+    """
+    latest = with_commit_time(of_tables(events, tables)).groupBy("src_table").agg(
+        F.expr("max(loaded_at) AS last_loaded_at"),
+        F.expr("max(commit_ts) FILTER (WHERE commit_ts <= loaded_at) AS last_commit_ts"),
     )
-    children = (
-        of_tables(final_changes, [table for table in tables if table.parents])
-        .where("op <> 'D'")
-        .selectExpr(*ROW_ID, f"stack({len(parent_of)}, {pointers}) AS (column_name, of, parent_key)")
-        .where("parent_key IS NOT NULL")
-        .selectExpr("* EXCEPT (of)", "of || '|' || parent_key AS parent")
+    return per_table(latest, tables).selectExpr(
+        "*",
+        f"double({seconds_between('last_loaded_at', moment(now))}) AS idle_seconds",
+        f"double({seconds_between('last_commit_ts', moment(now))}) AS behind_seconds",
     )
-    parents = of_tables(final_changes, [t for t in tables if t.name in parent_of.values()])
-    states = parents.selectExpr("src_table || '|' || row_key AS parent", "op = 'D' AS gone")
+
+
+def orphans(final_changes: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
+    """Live rows whose parent is ``deleted`` or ``unknown``, from each key's stored last change."""
+    children = foreign_keys(final_changes.where("op <> 'D'"), tables)
+    states = as_parents(final_changes, tables, "op = 'D' AS gone")
     return (
         join_parent(children, states, "parent", "left")
         .where("gone IS NOT FALSE")
@@ -82,103 +85,29 @@ def disagreements(
     )
 
 
-def net_changes(
-    events: DataFrame, since: datetime, tables: Sequence[TableSpec] = ALL_TABLES
+def checksums(
+    live_rows: DataFrame,
+    exported_rows: DataFrame,
+    tables: Sequence[TableSpec] = ALL_TABLES,
+    digits: int = 2,
 ) -> DataFrame:
-    """What the loads from ``since`` on did to the live rows, all in all."""
-    changes = usable_changes(events, tables).selectExpr(
-        *ROW_ID,
-        f"{_live_image(tables)} AS image",
-        f"{rank_of(LOAD_ORDER)} AS rank",
-        f"loaded_at >= {moment(since)} AS recent",
-    )
-    versions = changes.groupBy(*BY_ROW).agg(
-        F.expr("max_by(image, rank) FILTER (WHERE NOT recent) AS old"),
-        F.expr("max_by(image, rank) FILTER (WHERE recent) AS new"),
-        F.expr("bool_or(recent) AS touched"),
-    )
-    changed = versions.where("touched AND NOT (old <=> new)").selectExpr("*", f"{PAIR_OP} AS op")
-    return changed.selectExpr(
-        *ROW_ID,
-        "decode(op, 'I', 'insert', 'D', 'delete', 'update') AS change_type",
-        f"{differing_columns(columns_of(tables))} AS changed_columns",
-    )
-
-
-def rebuild_drift(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """The keys whose live row after load-by-load merging is not what a rebuild would give."""
-    changes = usable_changes(events, tables).selectExpr(
-        "*", f"struct(event_id, {_live_image(tables)} AS image) AS outcome"
-    )
-    winners = changes.groupBy(*BY_ROW).agg(
-        F.expr(f"max_by(outcome, {rank_of(LOAD_ORDER)}) AS running"),
-        F.expr(f"max_by(outcome, {rank_of(COMMIT_ORDER)}) AS rebuild"),
-    )
-    return winners.where("NOT (running.image <=> rebuild.image)").selectExpr(
-        *ROW_ID,
-        "CASE WHEN rebuild.image IS NULL THEN 'only_running'"
-        " WHEN running.image IS NULL THEN 'only_rebuild' ELSE 'values_differ' END AS finding",
-        "running.event_id AS running_event_id",
-        "rebuild.event_id AS rebuild_event_id",
-    )
-
-
-def daily_live_rows(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """Each table's live rows at the end of each day with a load, and that day's gains and losses."""
-    day = "CAST(loaded_at AS DATE) AS load_date"
-    changes = usable_changes(events, tables, columns=[]).selectExpr("*", day)
-    # From here on a key has at most one row per day, so a plain window is safe.
-    was_live = "lag(op <> 'D', 1, false) OVER (PARTITION BY row_key, src_table ORDER BY load_date)"
-    moves = (
-        last_per_key(changes, [*BY_ROW, "load_date"], LOAD_ORDER)
-        .selectExpr("src_table", "load_date", "op <> 'D' AS live", f"{was_live} AS was_live")
-        .groupBy("src_table", "load_date")
-        .agg(
-            F.expr("count_if(live AND NOT was_live) AS gained"),
-            F.expr("count_if(was_live AND NOT live) AS lost"),
+    """Whether mirror and export agree, per table and leading hex ``digits`` of the key's MD5.
+
+    Each side is reduced to a count and a checksum where it is read, so unlike ``disagreements``
+    this moves no rows, and is cheap enough to run first and often.
+    """
+    both = stack(
+        rows.selectExpr(
+            "src_table",
+            f"left(md5(row_key), {digits}) AS key_range",
+            f"xxhash64({row_object(tables)}) AS digest",
+            f"{mirrored} AS mirrored",
         )
+        for rows, mirrored in [(live_rows, True), (exported_rows, False)]
     )
-    names = f"explode(array({', '.join(map(text, names_of(tables)))})) AS src_table"
-    calendar = events.selectExpr(day).distinct().selectExpr(names, "load_date")
-    live = "sum(gained - lost) OVER (PARTITION BY src_table ORDER BY load_date) AS live_rows"
-    daily = calendar.join(moves, ["src_table", "load_date"], "left").fillna(0)
-    return daily.selectExpr("src_table", "load_date", live, "gained", "lost")
-
-
-def run_metrics(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """What one merge run per load does with each load's events; the counts add up to ``events``."""
-    changes = typed_changes(events, tables, columns=[]).withColumn(
-        "row_key", F.expr(f"IF({USABLE}, row_key, NULL)")
-    )
-    # A load's skipped events of a table collapse into a single row with a null key.
-    winners = changes.groupBy(*BY_ROW, "loaded_at").agg(
-        F.expr("count(*) AS events"),
-        F.expr(f"max_by(op <> 'D', {rank_of(['commit_ts', 'event_id'])}) AS stores"),
-    )
-    history = Timeline.of(winners, BY_ROW, ["loaded_at"]).measure(
-        times_stored=running_sum("int(stores)"), was_live=previous("stores")
+    # Keys are unique on each side, so only a row that both sides hold cancels out.
+    return both.groupBy("src_table", "key_range").agg(
+        F.expr("count_if(mirrored) AS mirror_rows"),
+        F.expr("count_if(NOT mirrored) AS export_rows"),
+        F.expr("bit_xor(digest) = 0 AS agrees"),
     )
-    effects = history.rows.selectExpr(
-        "*",
-        """CASE WHEN row_key IS NULL THEN NULL
-                WHEN NOT stores THEN IF(times_stored > 0, 'deleted', 'ignored')
-                WHEN times_stored = 1 THEN 'inserted'
-                ELSE IF(was_live, 'updated', 'revived') END AS effect""",
-    )
-    return effects.groupBy("loaded_at", "src_table").agg(
-        F.expr("sum(events) AS events"),
-        F.expr("sum(IF(row_key IS NULL, events, 0)) AS skipped"),
-        F.expr("sum(IF(row_key IS NULL, 0, events - 1)) AS superseded"),
-        *(
-            F.expr(f"count_if(effect = '{effect}') AS {effect}")
-            for effect in ("inserted", "updated", "revived", "deleted", "ignored")
-        ),
-    )
-
-
-def _live_image(tables: Sequence[TableSpec]) -> str:
-    return f"IF(op = 'D', NULL, {struct_of(columns_of(tables))})"
-
-
-def _table_names(spark: SparkSession, tables: Sequence[TableSpec]) -> DataFrame:
-    return literal_rows(spark, {"src_table": "string"}, [[table.name] for table in tables])

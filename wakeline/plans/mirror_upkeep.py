@@ -1,58 +1,59 @@
-"""Occasional work on a stored mirror: strict runs, repair from an export, and new columns."""
+"""Occasional work on a stored mirror: strict runs, repair from an export, and archiving."""
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import field_text, parse_fields
-from wakeline.functions.sql import one_of, quoted, text
-from wakeline.functions.values import read_as, read_int, read_money, read_time
-from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
+from wakeline.functions.clock import moment
 from wakeline.operators.cleaning import Export, agreed_rows, rows_by_key, typed_lines
 from wakeline.operators.diff import pair_rows
-from wakeline.operators.rows import of_tables, stack
+from wakeline.operators.rows import stack
 from wakeline.plans.mirror import STORAGE, EventCount, Mirror, UnreadableNumbers
-from wakeline.plans.raw_log import QUARANTINE_COLUMNS
 from wakeline.plans.run_history import FAILED, SUCCEEDED
 from wakeline.session import literal_rows, materialize
-from wakeline.tables import BY_ROW, ROW_ID, Kind, TableSpec, columns_of, names_of
+from wakeline.sources.keyed import append_part
+from wakeline.tables import BY_ROW, ROW_ID, names_of, sql_types
 
-# More undeclared fields than this means that payloads use data as field names.
-MAX_NEW_COLUMNS = 500
-_COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_RESERVED = {
-    *ROW_ID,
-    *QUARANTINE_COLUMNS,
-    *("row_no", "commit_ts", "has_bad_number", "unreadable_columns", "stored_table", COMMIT_FIELD),
+ARCHIVED_ROWS = "archived_rows"
+
+_STRICT_RUN_COLUMNS = {
+    "run_no": "int",
+    "src_table": "string",
+    "state": "string",
+    "taken_events": "bigint",
+    "bad_events": "bigint",
 }
 
 
 def merge_strictly(mirror: Mirror, run_times: Sequence[datetime]) -> DataFrame:
-    """Try a strict run at each time, over the events loaded before it; report per run and table."""
-    outcomes, counts = [], []
+    """Try a strict run at each time, over the events loaded before it.
+
+    The report has a row per run and table, with the rows that the table held after the run.
+    """
+    outcomes, versions = [], {}
     for run_no, run_time in enumerate(run_times, start=1):
         try:
             state, events = SUCCEEDED, mirror.merge(run_time, run_time, strict=True).events
         except UnreadableNumbers as failure:
             state, events = FAILED, failure.events
         after = mirror.store.snapshot()
+        versions[after.version] = after
         for table in mirror.tables(after):
             count = events.get(table.name, EventCount(0, 0))
-            outcomes.append((run_no, table.name, state, count.taken, count.bad, after.version))
-    for version in {outcome[-1] for outcome in outcomes}:
-        rows = mirror.rows(at=mirror.store.snapshot(version), columns=[])
-        counts.append(rows.selectExpr(f"{version} AS version", "src_table", "_deleted"))
-    held = stack(counts).groupBy("version", "src_table").agg(
+            outcomes.append((after.version, run_no, table.name, state, count.taken, count.bad))
+
+    rows = stack(
+        mirror.rows(at=snapshot, columns=[]).withColumn("version", F.lit(version))
+        for version, snapshot in versions.items()
+    )
+    held = rows.groupBy("version", "src_table").agg(
         F.expr("count_if(NOT _deleted) AS live_rows"), F.expr("count_if(_deleted) AS deleted_rows")
     )
-    types = {"run_no": "int", "src_table": "string", "state": "string"}
-    types |= {"taken_events": "bigint", "bad_events": "bigint"}
-    runs = literal_rows(mirror.store.spark, {**types, "version": "int"}, outcomes)
+    runs = literal_rows(rows.sparkSession, {"version": "int", **_STRICT_RUN_COLUMNS}, outcomes)
     report = runs.join(held, ["version", "src_table"], "left").fillna(0)
-    return report.select(*types, "live_rows", "deleted_rows")
+    return report.select(*_STRICT_RUN_COLUMNS, "live_rows", "deleted_rows")
 
 
 def repair(mirror: Mirror, export: Export, run_time: datetime) -> DataFrame:
@@ -80,72 +81,21 @@ def repair(mirror: Mirror, export: Export, run_time: datetime) -> DataFrame:
     return plan.selectExpr("* EXCEPT (op, action)", "action = 'deleted' AS _deleted", "action")
 
 
-def undeclared_columns(
-    events: DataFrame, tables: Sequence[TableSpec]
-) -> dict[str, dict[str, Kind]]:
-    """Per table, the payload fields that could become columns, each with the type it needs.
-
-    A field is a number or time only if all its values are, with nothing lost in reading them.
-    Left out are fields that are a column in another case, and names unfit for a column.
-    """
-    declared = [f"{t.name}.{name}" for t in tables for name in (*t.columns, OP_FIELD, COMMIT_FIELD)]
-    fields = (
-        of_tables(events, tables)
-        .selectExpr("src_table", "explode(from_json(payload, 'map<string, variant>')) AS (name, v)")
-        .where("NOT " + one_of("src_table || '.' || name", declared))
-        .selectExpr("src_table", "name", "CAST(v AS STRING) AS value")
-    )
-    exact_cents = text(r"^-?(?:0|[1-9]\d*)(?:\.\d\d?)?\z")
-    fits = {
-        Kind.INT: f"CAST({read_int('value')} AS STRING) = value",
-        Kind.MONEY: f"value RLIKE {exact_cents} AND {read_money('value')} IS NOT NULL",
-        Kind.TIME: f"contains(value, '-') AND {read_time('value')} IS NOT NULL",
-    }
-    all_fit = [f"count(value) > 0 AND count_if({fits[k]}) = count(value) AS {k.name}" for k in fits]
-    found = fields.groupBy("src_table", "name").agg(*map(F.expr, all_fit)).take(MAX_NEW_COLUMNS + 1)
-    if len(found) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the payloads have more than {MAX_NEW_COLUMNS} undeclared fields")
-
-    # Stacked rows have one column per name, so all tables must agree on its spelling and type.
-    known = columns_of(tables)
-    spelling = {name.lower(): name for name in known}
-    additions: dict[str, dict[str, Kind]] = {}
-    for field in sorted(found, key=lambda f: (f.name != f.name.lower(), f.name)):
-        name = field.name
-        if not _COLUMN_NAME.fullmatch(name) or name.lower() in _RESERVED:
-            continue
-        if spelling.setdefault(name.lower(), name) != name:
-            continue
-        fitting = [k for k in fits if all(other[k.name] for other in found if other.name == name)]
-        kind = known.get(name, [*fitting, Kind.TEXT][0])
-        if kind is Kind.TEXT or field[kind.name]:
-            additions.setdefault(field.src_table, {})[name] = kind
-    return additions
-
-
-def add_columns(mirror: Mirror, additions: Mapping[str, Mapping[str, Kind]]) -> None:
-    """Add columns to the mirror tables in one commit; later merges keep them filled.
+def archive_deleted(mirror: Mirror, deleted_before: datetime) -> DataFrame:
+    """Move the rows that were soft-deleted before a time to ``archived_rows``; return that table.
 
-    Each row is backfilled from the very event that gave it its other values, so it stays a state
-    that the source really had. If that event has expired from the log, the new columns are null.
+    Merges never remove a row, so without this every reader pays for all deletes there ever were.
+    The same pass compacts the tables.
     """
+    is_due = f"_deleted AND _synced_at < {moment(deleted_before)}"
     with mirror.store.transaction() as change:
-        for name, columns in additions.items():
-            events = mirror.log.events(at=change).where(f"src_table = {text(name)}")
-            parsed = events.selectExpr("event_id", f"{parse_fields('payload', columns)} AS fields")
-            values = [
-                f"{read_as(kind, field_text(f'fields.{quoted(column)}', kind))} AS {quoted(column)}"
-                for column, kind in columns.items()
-            ]
-            backfill = parsed.selectExpr("event_id AS _event_id", *values)
-            widened = change.write(STORAGE.read(change, name).join(backfill, "_event_id", "left"))
-            change.declare(name, {column: kind.value for column, kind in columns.items()})
-            change.replace(name, [widened.noting(combined=True)])
-
-
-def evolve(mirror: Mirror) -> dict[str, dict[str, Kind]]:
-    """Add all ``undeclared_columns`` of the log to the mirror, and return them."""
-    state = mirror.store.snapshot()
-    additions = undeclared_columns(mirror.log.events(at=state), mirror.tables(state))
-    add_columns(mirror, additions)
-    return additions
+        tables = mirror.tables(change)
+        rows = STORAGE.read(change, *names_of(tables))
+        parts = change.write_routed(rows, f"IF({is_due}, '{ARCHIVED_ROWS}', src_table)")
+        change.declare(ARCHIVED_ROWS, {**sql_types(tables), "_synced_at": "timestamp_ntz"})
+        if ARCHIVED_ROWS in parts:
+            append_part(change, ARCHIVED_ROWS, parts.pop(ARCHIVED_ROWS))
+        for name in names_of(tables):
+            change.replace(name, [])
+        STORAGE.add_parts(change, parts, combined=True)
+    return change.read(ARCHIVED_ROWS)

@@ -30,8 +30,10 @@ from wakeline.tables import (
     TableSpec,
 )
 
+DEMO_PREFIX = "demo"
+
 # The source database compares text without regard to ASCII case.
-_IS_DEMO = "order_id RLIKE '(?i)^demo'"
+_IS_DEMO = f"order_id RLIKE '(?i)^{DEMO_PREFIX}'"
 _IS_DELIVERED = "order_status RLIKE " + text(r"(?i)^delivered\z")
 
 ITEM_AMOUNT = "coalesce(price, 0BD) + coalesce(freight_value, 0BD)"
@@ -56,8 +58,8 @@ def delete_newest_demo_order(source: SourceTables) -> tuple[str | None, DataFram
     """Delete the demo order bought last, with its items and payments; also give its id, if any."""
     with source.store.transaction() as change:
         demo_orders = source.read(ORDERS, at=change).where(_IS_DEMO)
-        newest_first = demo_orders.orderBy(F.desc_nulls_last("order_purchase_timestamp"), "order_id")
-        newest = newest_first.select("row_key").take(1)
+        newest_first = [F.desc_nulls_last("order_purchase_timestamp"), "order_id"]
+        newest = demo_orders.orderBy(*newest_first).select("row_key").take(1)
         keys = literal_rows(source.spark, {"row_key": "string"}, newest)
         return newest[0].row_key if newest else None, _delete(source, change, ORDERS, keys)
 

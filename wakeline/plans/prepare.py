@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wakeline.operators.cleaning import (
     Export,
     agreed_rows,
+    as_dropped,
     clean_rows,
     dropped_lines,
     rows_by_key,
@@ -69,7 +70,7 @@ def assign_batches(rows: DataFrame, split: Split) -> DataFrame:
     """Add ``batch_no`` to stored stacked rows; 0 is the initial load.
 
     Orders are ranked by purchase time, undated ones last, and then by id. Items and payments
-    follow their order and are left out without one. All other tables are loaded whole.
+    follow their order and get null without one. All other tables are loaded whole.
     """
     orders = of_tables(rows, [ORDERS]).select("order_id", "order_purchase_timestamp")
     total = orders.count()
@@ -81,7 +82,7 @@ def assign_batches(rows: DataFrame, split: Split) -> DataFrame:
     return stack(
         [
             rows.where("order_id IS NULL").selectExpr("*", "0L AS batch_no"),
-            join_parent(of_tables(rows, ORDER_TABLES), batches, "order_id", "inner"),
+            join_parent(of_tables(rows, ORDER_TABLES), batches, "order_id", "left"),
         ]
     )
 
@@ -101,10 +102,12 @@ def prepare(
         lines = materialize(typed_lines(export, keep_unusable_text=True))
         by_key = materialize(rows_by_key(lines, source.tables))
         rows = materialize(assign_batches(agreed_rows(by_key), split))
-        dropped = dropped_lines(lines, by_key, source.tables)
+        initial, later = rows.where("batch_no = 0"), rows.where("batch_no > 0")
+        orderless = as_dropped(rows.where("batch_no IS NULL"), source.tables, "no_order")
+        dropped = dropped_lines(lines, by_key, source.tables).union(orderless)
         writes = [
-            lambda: write_batch_files(rows.where("batch_no > 0"), batch_folder.path),
-            lambda: source.replace_all(change, rows.where("batch_no = 0")),
+            lambda: write_batch_files(later, batch_folder.path, source.order_tables),
+            lambda: source.replace_all(change, initial),
             lambda: change.overwrite(DROPPED_LINES, dropped),
         ]
         batches, *_ = for_each(source.spark, writes, lambda write: write())

@@ -13,7 +13,7 @@ from wakeline.functions.sql import one_of, text
 from wakeline.operators.changes import OP_FIELD, load_winners, screened_changes, usable_changes
 from wakeline.operators.joins import join_parent
 from wakeline.operators.timeline import Timeline, running_sum
-from wakeline.session import materialize
+from wakeline.session import materialize, spread_if_small
 from wakeline.sources.change_files import list_change_files, read_change_files
 from wakeline.sources.folder import Folder
 from wakeline.sources.keyed import append_part, append_rows
@@ -58,19 +58,16 @@ class RawLog:
     def events(self, after: int | None = None, at: Snapshot | None = None) -> DataFrame:
         """The stored events, or those with an id above ``after``."""
         state = at or self.store.snapshot()
-        if after is None:
-            return state.read(EVENTS)
-        newer = [part for part in state.parts[EVENTS] if part.notes["last_event_id"] > after]
-        return state.scan(state.columns(EVENTS), newer).where(f"event_id > {after}")
+        parts, wanted = state.parts[EVENTS], "true"
+        if after is not None:
+            parts = [part for part in parts if part.notes["last_event_id"] > after]
+            wanted = f"event_id > {after}"
+        events = state.scan(state.columns(EVENTS), parts).where(wanted)
+        return spread_if_small(events, sum(part.size for part in parts), by="event_id")
 
     def last_event_id(self) -> int | None:
         return self.store.snapshot().properties.get(LAST_EVENT_ID)
 
-    def load_times(self, after: int | None = None) -> list[datetime]:
-        """The times of the loads that brought those events: at most one per load interval."""
-        loads = self.events(after).select("loaded_at").distinct()
-        return sorted(load.loaded_at for load in loads.collect())
-
     def adopt(self, path: str) -> "RawLog":
         """Start from an existing log in Parquet, which is neither copied nor ever changed."""
         with self.store.transaction() as change:
@@ -172,6 +169,11 @@ class RawLog:
             for records in instalments:
                 self.load(change, records)
 
+    def reload_folder(self, landing: Folder) -> None:
+        """``reload`` from all the change files below the folder, loaded before or not."""
+        files = list_change_files(landing, self.schema)
+        self.reload(read_change_files(files, landing, self.schema))
+
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
         """Drop the events loaded more than ``retention`` ago; report what went and what stayed.
 
@@ -196,6 +198,11 @@ class RawLog:
         change.properties[LAST_EVENT_ID] = part.notes["last_event_id"]
 
 
+def load_times(events: DataFrame) -> list[datetime]:
+    """The times of the loads that brought the events: at most one per load interval."""
+    return sorted(load.loaded_at for load in events.select("loaded_at").distinct().collect())
+
+
 def _notes(files: DataFrame) -> dict[str, int | str]:
     """What to note about the part that holds these files' events; nothing if there are none."""
     last_id, first, last = files.selectExpr(

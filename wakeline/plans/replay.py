@@ -18,7 +18,7 @@ from wakeline.session import literal_rows, materialize
 from wakeline.sources.batch_files import BATCH_NO, batch_entries, parse_batches, read_batch_files
 from wakeline.sources.keyed import append_rows
 from wakeline.sources.store import Transaction
-from wakeline.tables import BY_ROW, ORDER_TABLES, ORDERS, ROW_ID, columns_of
+from wakeline.tables import BY_ROW, ORDERS, ROW_ID, columns_of
 
 SKIPPED_ENTRIES = "skipped_entries"
 
@@ -71,7 +71,7 @@ def apply_batches(
     need not run one by one. Entries that cannot be stored go to ``skipped_entries``.
     """
     cursor = change.properties[REPLAY_CURSOR]
-    tables = [table for table in source.tables if table in ORDER_TABLES]
+    tables = source.order_tables
     in_range = files.where(f"{BATCH_NO} BETWEEN {cursor} AND {last}")
     entries = materialize(batch_entries(in_range, tables, keep_unusable_text=True))
     usable = entries.where(USABLE).select(*_LISTED_ORDER, *ROW_ID, *columns_of(tables))

@@ -10,7 +10,7 @@ from wakeline.operators.diff import snapshot_diff
 from wakeline.operators.latest import last_per_key
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import Part, Snapshot, TableStore, Transaction
-from wakeline.tables import ALL_TABLES, BY_ROW, TableSpec, names_of, sql_types
+from wakeline.tables import ALL_TABLES, BY_ROW, ORDER_TABLES, TableSpec, names_of, sql_types
 
 LOADED_VERSION = "source.loaded_version"
 LAST_COMMIT_TIME = "source.last_commit_time"
@@ -34,6 +34,7 @@ class SourceTables:
         self.spark = spark
         self.store = TableStore(spark, path)
         self.tables = tuple(tables)
+        self.order_tables = [table for table in tables if table in ORDER_TABLES]
 
     def read(self, *tables: TableSpec, at: Snapshot | None = None) -> DataFrame:
         """The stacked rows of the given tables, or of all."""
@@ -80,11 +81,14 @@ class SourceTables:
         _STORAGE.add_parts(change, self._write(change, changes, at_time, steps), steps == 1)
         return self.changes([change])
 
-    def sync_to(self, snapshot: DataFrame, at_time: datetime | None = None) -> DataFrame:
-        """Make the tables equal to a snapshot of a database; return the changes that it took."""
+    def sync_to(self, snapshot: DataFrame, at_time: datetime | None = None) -> None:
+        """Make the tables equal to a snapshot of a database, by a first load or by changes."""
         with self.store.transaction() as change:
-            differences = snapshot_diff(self.read(at=change), snapshot, self.tables)
-            return self.apply(change, differences, at_time)
+            if LOADED_VERSION in change.properties:
+                differences = snapshot_diff(self.read(at=change), snapshot, self.tables)
+                self.apply(change, differences, at_time)
+            else:
+                self.replace_all(change, snapshot, at_time)
 
     def _write(
         self, change: Transaction, changes: DataFrame, at_time: datetime | None, steps: int

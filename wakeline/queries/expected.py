@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 _VIEWS = Path(__file__).with_name("views")
+_TYPED = re.compile(r"TYPED\((\w+)\)")
 
 
 def sql_file(query: Callable) -> Path:
@@ -33,7 +34,7 @@ def with_views(select: str) -> str:
         for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
             if name in views and name not in needed:
                 needed[name] = expand(views[name])
-        return re.sub(r"TYPED\((\w+)\)", lambda m: f"(WITH raw_rows AS (FROM {m[1]})\n{typing})", sql)
+        return _TYPED.sub(lambda call: f"(WITH raw_rows AS (FROM {call[1]})\n{typing})", sql)
 
     result = expand(select)
     parts = [f"{name} AS (\n{sql}\n)" for name, sql in {**needed, "expected_rows": result}.items()]

@@ -64,4 +64,4 @@ def compact_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What will become of each landed file."""
     data = Dataset(spark, data_dir)
-    return raw_log.audit_files(data.read("staged_changes"), data.events())
+    return raw_log.audit_files(data.read("staged_changes"), data.read("cdc_events"))

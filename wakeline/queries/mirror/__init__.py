@@ -4,17 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.sql import quoted, text
 from wakeline.operators.changes import live_rows
-from wakeline.operators.rows import stack
-from wakeline.plans import mirror_upkeep
+from wakeline.plans import evolution, mirror_upkeep
 from wakeline.plans.chain import run_chain
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.prepare import Split
-from wakeline.plans.raw_log import LOAD_INTERVAL
+from wakeline.plans.raw_log import LOAD_INTERVAL, RETENTION
 from wakeline.queries import EXPORT_TIME, FULL_LOAD_END, LOG_END
 from wakeline.queries.stores import new_store, stored_log
-from wakeline.session import literal_rows, scratch_folder
+from wakeline.session import scratch_folder
 from wakeline.sources.csv_files import as_lines, read_csv, write_csv
 from wakeline.sources.dataset import Dataset
 from wakeline.streaming.mirrors import CommitOrderMirror, PerLoadMirror
@@ -61,14 +59,14 @@ def csv_to_mirror_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_orders_every_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders mirror from streaming the log with one merge run per load."""
     mirror = PerLoadMirror(new_store(spark), ORDERS)
-    mirror.follow(Dataset(spark, data_dir).stream("cdc_events"))
+    mirror.follow(Dataset(spark, data_dir).events(streaming=True))
     return mirror.read()
 
 
 def merge_items_commit_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items mirror from streaming the log in the source's commit order."""
     mirror = CommitOrderMirror(new_store(spark), ITEMS)
-    mirror.follow(Dataset(spark, data_dir).stream("cdc_events"))
+    mirror.follow(Dataset(spark, data_dir).events(streaming=True))
     return mirror.read()
 
 
@@ -90,13 +88,15 @@ def evolve_mirror_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the payloads' new fields to the mirrors; each mirror row's value in each added column."""
     mirror = Mirror(stored_log(Dataset(spark, data_dir)))
     mirror.merge()
-    types = dict.fromkeys([*ROW_ID, "column_name", "column_type", "value"], "string")
-    cells = [literal_rows(spark, {**types, "_deleted": "boolean"}, [])]
-    for table, columns in mirror_upkeep.evolve(mirror).items():
-        listed = ", ".join(f"{text(c)}, '{k.value}', string({quoted(c)})" for c, k in columns.items())
-        unpivoted = f"stack({len(columns)}, {listed}) AS (column_name, column_type, value)"
-        cells.append(mirror.rows(table).selectExpr(*ROW_ID, unpivoted, "_deleted"))
-    return stack(cells)
+    return evolution.added_values(mirror, evolution.evolve(mirror))
+
+
+def archive_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the rows that were deleted over a week ago out of the mirrors; the rows that moved."""
+    mirror = Mirror(stored_log(Dataset(spark, data_dir)))
+    mirror.merge()
+    archived = mirror_upkeep.archive_deleted(mirror, deleted_before=LOG_END - RETENTION)
+    return archived.selectExpr(*ROW_ID, "_synced_at AS deleted_at")
 
 
 def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,20 @@ from wakeline.functions.clock import moment
 from wakeline.operators.changes import final_changes, live_rows, load_winners, usable_changes
 from wakeline.operators.cleaning import clean_rows
 from wakeline.operators.merge import merge_loads
-from wakeline.plans import mirror_checks, run_history
-from wakeline.queries import EXPORT_TIME
+from wakeline.plans import merge_audits, mirror_checks, run_history
+from wakeline.plans.order_changes import DEMO_PREFIX
+from wakeline.plans.raw_log import RETENTION
+from wakeline.queries import EXPORT_TIME, LOG_END
 from wakeline.session import materialize
 from wakeline.sources.dataset import Dataset
-from wakeline.tables import ALL_TABLES, BY_ROW, ORDERS, ROW_ID
+from wakeline.tables import ALL_TABLES, BY_ROW, ORDERS, ROW_ID, parents_of
 
-DEMO_PREFIX = "demo"
+MERGE_INTERVALS_IN_MINUTES = (10, 60, 360, 1440)
 
 
 def check_events_by_table_op(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events received per table and op."""
-    return mirror_checks.event_counts(Dataset(spark, data_dir).events())
+    return mirror_checks.event_counts(Dataset(spark, data_dir).read("cdc_events"))
 
 
 def check_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +51,22 @@ def check_task_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_outage_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streak of failed merges, and the events that piled up during it."""
     data = Dataset(spark, data_dir)
-    return run_history.outages(data.read("task_runs"), data.events())
+    return run_history.outages(data.read("task_runs"), data.read("cdc_events"))
 
 
 def merge_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load's merge run did with each table's events."""
-    return mirror_checks.run_metrics(Dataset(spark, data_dir).events())
+    return merge_audits.run_metrics(Dataset(spark, data_dir).events())
 
 
 def mirror_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net inserts, updates and deletes of live rows since the time of the export."""
-    return mirror_checks.net_changes(Dataset(spark, data_dir).events(), since=EXPORT_TIME)
+    return merge_audits.net_changes(Dataset(spark, data_dir).events(), since=EXPORT_TIME)
 
 
 def check_mirror_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows whose parent is deleted or never arrived."""
-    pointers = dict.fromkeys(column for table in ALL_TABLES for column in table.parents)
+    pointers = parents_of(ALL_TABLES)
     final = final_changes(Dataset(spark, data_dir).events(), ALL_TABLES, pointers)
     return mirror_checks.orphans(materialize(final.select(*ROW_ID, "op", *pointers)))
 
@@ -72,15 +74,50 @@ def check_mirror_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_mirror_with_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the mirror, as it stood at the time of the export, disagrees with the export."""
     data = Dataset(spark, data_dir)
-    live = live_rows(data.events().where(f"loaded_at < {moment(EXPORT_TIME)}"), ALL_TABLES)
-    return mirror_checks.disagreements(live, clean_rows(data.export()))
+    return mirror_checks.disagreements(_live_at_export(data), clean_rows(data.export()))
+
+
+def compare_mirror_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison by checksums over key ranges, which moves no rows."""
+    data = Dataset(spark, data_dir)
+    return mirror_checks.checksums(_live_at_export(data), clean_rows(data.export()))
 
 
 def audit_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rows that a rebuild from the log would change."""
-    return mirror_checks.rebuild_drift(Dataset(spark, data_dir).events())
+    return merge_audits.rebuild_drift(Dataset(spark, data_dir).events())
 
 
 def daily_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's live rows at the end of each day, with the day's gains and losses."""
-    return mirror_checks.daily_live_rows(Dataset(spark, data_dir).events())
+    return merge_audits.daily_live_rows(Dataset(spark, data_dir).events())
+
+
+def check_mirror_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each table is behind the source at the end of the log."""
+    return mirror_checks.freshness(Dataset(spark, data_dir).events(), now=LOG_END)
+
+
+def audit_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are out of date because their newest change was quarantined."""
+    return merge_audits.stale_rows(Dataset(spark, data_dir).events())
+
+
+def audit_retention_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many live rows a rebuild would lose after the retention has been applied."""
+    return merge_audits.retention_loss(Dataset(spark, data_dir).events(), LOG_END - RETENTION)
+
+
+def audit_early_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often rows reached the mirror before the rows that they point to."""
+    return merge_audits.early_children(Dataset(spark, data_dir).events())
+
+
+def compare_merge_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs, row writes and waiting that several merge schedules would have caused."""
+    events = Dataset(spark, data_dir).events()
+    return merge_audits.interval_costs(events, MERGE_INTERVALS_IN_MINUTES)
+
+
+def _live_at_export(data: Dataset) -> DataFrame:
+    return live_rows(data.events().where(f"loaded_at < {moment(EXPORT_TIME)}"), ALL_TABLES)

@@ -9,46 +9,56 @@ from wakeline.sources.dataset import Dataset
 from wakeline.streaming import monitors
 from wakeline.streaming.mirrors import TopicMirror
 from wakeline.streaming.topic import DECODED_MESSAGES, follow_topics
-from wakeline.streaming.views import FoldedView
 from wakeline.tables import ORDERS
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes per table and ten minutes of commit time, and how many came over an hour late."""
-    return _caught_up(monitors.ChangeRates(new_store(spark)), data_dir).read()
+    rates = monitors.ChangeRates(new_store(spark))
+    rates.follow(Dataset(spark, data_dir).events(streaming=True))
+    return rates.read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change once, as its first copy, with the number of times that it was sent."""
-    first_copies = _caught_up(monitors.FirstCopies(new_store(spark)), data_dir).read()
-    return first_copies.select("event_id", "src_table", "op", "loaded_at", "copies")
+    first_copies = monitors.FirstCopies(new_store(spark))
+    first_copies.follow(Dataset(spark, data_dir).stream("cdc_events"))
+    return first_copies.read().select("event_id", "src_table", "op", "loaded_at", "copies")
 
 
 def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's live items and their price and freight."""
-    return _caught_up(monitors.SellerTotals(new_store(spark)), data_dir).read()
+    totals = monitors.SellerTotals(new_store(spark))
+    totals.follow(Dataset(spark, data_dir).events(streaming=True))
+    return totals.read()
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders without a payment within ten minutes."""
-    return _caught_up(monitors.UnpaidOrders(new_store(spark)), data_dir).read()
+    unpaid = monitors.UnpaidOrders(new_store(spark))
+    unpaid.follow(Dataset(spark, data_dir).events(streaming=True))
+    return unpaid.read()
 
 
 def stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that stayed in processing for over a day, or had by the end of the log."""
     stays = monitors.ProcessingStays(new_store(spark))
-    _caught_up(stays, data_dir)
+    stays.follow(Dataset(spark, data_dir).events(streaming=True))
     return stays.stuck(now=LOG_END)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's periods of steady arrival, and the silence before each."""
-    return _caught_up(monitors.FeedSessions(new_store(spark)), data_dir).read()
+    sessions = monitors.FeedSessions(new_store(spark))
+    sessions.follow(Dataset(spark, data_dir).stream("cdc_events"))
+    return sessions.read()
 
 
 def stream_topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """An orders mirror with soft deletes, straight from the orders topic."""
-    return _caught_up(TopicMirror(new_store(spark), ORDERS), data_dir, "topic_messages").read()
+    mirror = TopicMirror(new_store(spark), ORDERS)
+    mirror.follow(Dataset(spark, data_dir).stream("topic_messages"))
+    return mirror.read()
 
 
 def stream_decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +66,3 @@ def stream_decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     log = RawLog(new_store(spark))
     follow_topics(log, Dataset(spark, data_dir).stream("topic_messages"))
     return log.store.snapshot().read(DECODED_MESSAGES)
-
-
-def _caught_up(view: FoldedView, data_dir: str, table: str = "cdc_events") -> FoldedView:
-    view.follow(Dataset(view.store.spark, data_dir).stream(table))
-    return view

@@ -15,6 +15,7 @@ SELECT
     topic_name,
     partition_no,
     offset_no,
+    message_value,
     topic_name[21:] AS src_table,
     CASE
         WHEN message_value IS NULL THEN 'tombstone'

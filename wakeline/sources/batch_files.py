@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.documents import parse_document, row_object
-from wakeline.functions.sql import evaluated_once, struct_type, text
+from wakeline.functions.sql import evaluated_once, struct_type, text, text_array
 from wakeline.operators.rows import USABLE, has_column, typed_rows
 from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
 from wakeline.tables import ORDER_TABLES, ORDERS, TableSpec, columns_of, names_of
@@ -85,7 +85,9 @@ def batch_entries(
     return rows.selectExpr("* EXCEPT (entry, unreadable_columns)", payload)
 
 
-def write_batch_files(rows: DataFrame, folder: str) -> int:
+def write_batch_files(
+    rows: DataFrame, folder: str, tables: Sequence[TableSpec] = ORDER_TABLES
+) -> int:
     """Write stacked order, item and payment rows as one file per ``batch_no``; count the files.
 
     Spark's writers cannot name their files, so the tasks write them. They stream sorted entries
@@ -94,7 +96,7 @@ def write_batch_files(rows: DataFrame, folder: str) -> int:
     target = Folder(rows.sparkSession, folder)
     target.create()
     location = re.sub(r"^s3[an]:", "s3:", target.path.removeprefix("file:"))
-    arrays = names_of(ORDER_TABLES)
+    arrays = names_of(tables)
 
     # Nested, so that it is sent to the executors whole and they need not import this package.
     def write_files(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,10 +125,10 @@ def write_batch_files(rows: DataFrame, folder: str) -> int:
             written += 1
         yield pa.record_batch({"files": [written]})
 
-    array_place = f"array_position(array({', '.join(map(text, arrays))}), src_table) AS place"
+    array_place = f"array_position({text_array(arrays)}, src_table) AS place"
     entries = (
         rows.selectExpr(
-            "batch_no", "src_table", f"{row_object(ORDER_TABLES)} AS entry", array_place, "row_key"
+            "batch_no", "src_table", f"{row_object(tables)} AS entry", array_place, "row_key"
         )
         .repartition("batch_no")
         .sortWithinPartitions("batch_no", "place", "row_key")

@@ -38,7 +38,8 @@ def write_change_files(
     The files are written out of sight and then renamed, so a loader never meets half a file.
     """
     target = landing / table_folder(schema, table.name)
-    records = changes.selectExpr(f"op AS {OP_FIELD}", f"commit_ts AS {COMMIT_FIELD}", *table.columns)
+    header = [f"op AS {OP_FIELD}", f"commit_ts AS {COMMIT_FIELD}"]
+    records = changes.selectExpr(*header, *table.columns)
     with temporary_folder(target, "_writing") as draft:
         records.write.parquet(draft.path)
         for number, name in enumerate(draft.names(), start=1):
@@ -67,7 +68,7 @@ def read_change_files(files: DataFrame, landing: Folder, schema: str) -> Iterato
     The payload is the whole record, so columns that no table declares reach the raw log too.
     """
     spark = landing.spark
-    listed = files.select(table_of("src_file", schema), "path").toLocalIterator()
+    listed = files.select(table_of("src_file", schema), "path").orderBy("path").toLocalIterator()
     while instalment := list(islice(listed, FILES_PER_READ)):
         by_table = defaultdict(list)
         for table, path in instalment:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import join_null_safe, join_parent
 from wakeline.sources.store import Part, Snapshot, Transaction
 
 MAX_PARTS = 16
@@ -51,8 +51,9 @@ class KeyedTables:
         return rows.where(f"NOT ({self.removed})").select(*columns)
 
     def lookup(self, snapshot: Snapshot, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some or all of the keys."""
-        matching = join_null_safe(snapshot.read(name), wanted, wanted.columns, "left_semi")
+        """The current rows for ``wanted``, the distinct values of one text column of the keys."""
+        (key,) = wanted.columns
+        matching = join_parent(snapshot.read(name), wanted, key, "left_semi", spread_by=self.keys)
         return self.combine(matching).where(f"NOT ({self.removed})")
 
     def add(self, change: Transaction, name: str, combined_rows: DataFrame) -> DataFrame:

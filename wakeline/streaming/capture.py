@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.plans.capture import Capture
+from wakeline.sources.database import Database
 from wakeline.sources.folder import literal_path
-from wakeline.streaming.runner import start
+from wakeline.streaming.runner import repeat, start
 
 # Changes wait at most this long before they are cut into a file.
 CUT_INTERVAL = timedelta(minutes=1)
@@ -17,7 +18,23 @@ def follow_source(capture: Capture, every: timedelta | None = CUT_INTERVAL) -> S
 
     The stream is over the source's commit files, so an idle source costs only a listing.
     """
-    if not capture.started:
-        capture.full_load()
+    capture.catch_up()
     commits = capture.source.spark.readStream.text(literal_path(capture.source.store.commits.path))
     return start(commits, capture.store, "capture", lambda batch, batch_id: capture.poll(), every)
+
+
+def follow_database(
+    capture: Capture, database: Database, every: timedelta | None = CUT_INTERVAL
+) -> StreamingQuery:
+    """Capture a database by comparing it, at each interval, with the capture's source tables.
+
+    This needs no access to the database's own log, but reads its tables in full each time and
+    sees only the net change of a row between two readings.
+    """
+
+    def compare() -> None:
+        source = capture.source
+        source.sync_to(database.read(source.spark, source.tables))
+        capture.catch_up()
+
+    return repeat(capture.store, "database", compare, every)

@@ -24,7 +24,7 @@ class PerLoadMirror(DerivedView):
     brings back the values before it. So each load's winners are kept, and the rows derived.
     """
 
-    result_keys = ["row_key"]
+    result_key = "row_key"
     storage = KeyedTables(
         ["row_key", "loaded_at"],
         lambda changes: last_per_key(changes, ["row_key", "loaded_at"], COMMIT_ORDER),
@@ -40,7 +40,7 @@ class PerLoadMirror(DerivedView):
         return usable_changes(stream, [self.table]).drop("src_table")
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        return merge_loads(facts, self.result_keys, list(self.table.columns))
+        return merge_loads(facts, [self.result_key], list(self.table.columns))
 
     def read(self) -> DataFrame:
         return super().read().drop("row_key")
@@ -81,7 +81,8 @@ class CommitOrderMirror(_CommitOrderedMirror):
             "reason", F.expr("coalesce(reason, IF(commit_ts IS NULL, 'no_commit_time', NULL))")
         )
         rejected = f"IF(reason IS NULL, NULL, {struct_of(QUARANTINE_COLUMNS)}) AS _rejected"
-        return self._versions(changes.selectExpr("*", rejected), struct_of(COMMIT_ORDER), "_rejected")
+        marked = changes.selectExpr("*", rejected)
+        return self._versions(marked, struct_of(COMMIT_ORDER), "_rejected")
 
     def declare(self, change: Transaction, facts: DataFrame) -> None:
         super().declare(change, facts.drop("_rejected"))

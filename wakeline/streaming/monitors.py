@@ -187,7 +187,7 @@ class UnpaidOrders(DerivedView):
 
     name = "order_and_payment_times"
     result_name = "unpaid_orders"
-    result_keys = ["order_id"]
+    result_key = "order_id"
     storage = KeyedTables(["order_id", "slot"], _order_slots)
 
     def __init__(self, store: TableStore, patience: timedelta = timedelta(minutes=10)):
@@ -229,7 +229,7 @@ class ProcessingStays(DerivedView):
 
     name = "order_status_events"
     result_name = "processing_stays"
-    result_keys = ["order_id"]
+    result_key = "order_id"
     # A late event can move the start of a stay to before any other event, so all are kept.
     storage = KeyedTables(["order_id", "event_id"], lambda events: events)
 

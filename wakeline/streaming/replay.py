@@ -1,4 +1,4 @@
-"""Driving the replay from batch files as they arrive, in any order."""
+"""Driving the replay by the clock, or by batch files as they arrive in any order."""
 
 from datetime import timedelta
 
@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.rows import of_tables, stack
-from wakeline.plans.replay import AppliedBatches, apply_batches, last_ready_batch
+from wakeline.plans.replay import AppliedBatches, apply_batches, last_ready_batch, replay
 from wakeline.plans.source_tables import REPLAY_CURSOR, SourceTables
 from wakeline.sources.batch_files import BATCH_NO
 from wakeline.sources.keyed import append_rows
 from wakeline.sources.store import Transaction
-from wakeline.streaming.runner import follow
+from wakeline.streaming.runner import follow, repeat
 from wakeline.tables import ORDERS
 
+REPLAY_INTERVAL = timedelta(minutes=5)
 HELD_BATCHES = "held_batches"
 LEDGER = "replay_ledger"
 _LEDGER_COUNTS = ("listed", "skipped", "inserted", "ignored", "finalised")
 
 
+def replay_steadily(
+    source: SourceTables, every: timedelta | None = REPLAY_INTERVAL, batches: int = 1
+) -> StreamingQuery:
+    """Apply the next few prepared batches at each interval, which gives a capture its traffic."""
+    return repeat(source.store, "clock", lambda: replay(source, max_batches=batches), every)
+
+
 def follow_batches(
     source: SourceTables, files: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:

@@ -33,6 +33,14 @@ def start(
     return query
 
 
+def repeat(
+    store: TableStore, name: str, action: Callable[[], object], every: timedelta | None
+) -> StreamingQuery:
+    """Run a job that has no stream to follow on each trigger, or without ``every`` just once."""
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, store, name, lambda batch, batch_id: action(), every)
+
+
 def apply_once(
     store: TableStore, name: str, batch_id: int, apply: Callable[[Transaction], None]
 ) -> bool:

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import utc_now
 from wakeline.plans.mirror import Mirror, UnreadableNumbers
-from wakeline.plans.raw_log import RawLog
+from wakeline.plans.raw_log import RawLog, load_times
 from wakeline.plans.run_history import LOAD_TASK, SUCCEEDED, RunHistory
 from wakeline.sources.change_files import list_change_files, read_change_files
 from wakeline.sources.folder import Folder
@@ -65,7 +66,8 @@ def load_files(
         with history.recording_failure(LOAD_TASK, started):
             loaded = apply_once(log.store, feed.name, batch_id, load)
         if loaded:
-            history.record(LOAD_TASK, SUCCEEDED, log.load_times(after=last_event_id) or [started])
+            loads = load_times(log.events(after=last_event_id))
+            history.record(LOAD_TASK, SUCCEEDED, loads or [started])
         if after_load:
             after_load()
 
@@ -77,19 +79,19 @@ def sync(
 ) -> StreamingQuery:
     """Load, then merge: every load becomes one run of the mirror, skipped if it brought nothing.
 
-    A failed merge leaves its events pending and is tried again. If it keeps failing the query
-    stops, and a restart takes up the merge without repeating the load.
+    If a merge keeps failing the query stops, and a restart takes it up without repeating the load.
     """
-
-    def merge() -> None:
-        for attempts_left in reversed(range(MERGE_ATTEMPTS)):
-            try:
-                mirror.merge(strict=strict)
-                return
-            except Exception as error:
-                if not attempts_left or isinstance(error, UnreadableNumbers):
-                    raise
-                logger.warning("the merge failed and is tried again: %s", error)
-
     mirror.create()
-    return load_files(mirror.log, feed, every, after_load=merge)
+    return load_files(mirror.log, feed, every, partial(merge_with_retries, mirror, strict))
+
+
+def merge_with_retries(mirror: Mirror, strict: bool = False) -> None:
+    """Merge load by load. A failed merge leaves its events pending, so trying again is safe."""
+    for attempts_left in reversed(range(MERGE_ATTEMPTS)):
+        try:
+            mirror.merge(strict=strict)
+            return
+        except Exception as error:
+            if not attempts_left or isinstance(error, UnreadableNumbers):
+                raise
+            logger.warning("the merge failed and is tried again: %s", error)

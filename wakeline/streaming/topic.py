@@ -1,26 +1,27 @@
 """Decoding change topics into the raw log, where the mirror merges them like any other events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import moment, utc_now
-from wakeline.functions.sql import text
+from wakeline.functions.sql import any_of, text
 from wakeline.operators.changes import COMMIT_FIELD
 from wakeline.operators.rows import row_key
 from wakeline.plans.raw_log import RawLog
 from wakeline.session import materialize
 from wakeline.sources.keyed import append_rows
-from wakeline.sources.store import Transaction
+from wakeline.sources.store import Snapshot, Transaction
 from wakeline.sources.topic import TOPIC_PREFIX, decode_messages
-from wakeline.streaming.runner import follow
+from wakeline.streaming.runner import apply_once, start
 from wakeline.tables import CUSTOMERS, ORDERS, TableSpec
 
 DECODED_MESSAGES = "decoded_messages"
 REJECTED_MESSAGES = "rejected_messages"
 
+_STREAM = "topics"
 _PLACE = ["topic_name", "partition_no", "offset_no"]
 _DECODED = [*_PLACE, "src_table", "status", "op", "commit_ts", "row_key"]
 _REJECTED = [*_PLACE, "message_ts", "message_key", "message_value"]
@@ -32,6 +33,7 @@ def follow_topics(
     every: timedelta | None = None,
     prefix: str = TOPIC_PREFIX,
     tables: Sequence[TableSpec] = (CUSTOMERS, ORDERS),
+    after_load: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Append each usable message to the log once, with its row object as the payload.
 
@@ -39,38 +41,66 @@ def follow_topics(
     message gets a row in ``decoded_messages``, with a ``row_key`` if it is of one of ``tables``;
     those that cannot be used are kept whole in ``rejected_messages``.
     """
+    decoded = _decode(messages, prefix, tables)
+    with log.store.transaction() as change:
+        log.create(change)
+        change.declare(DECODED_MESSAGES, dict(decoded.select(*_DECODED).dtypes))
+        change.declare(REJECTED_MESSAGES, dict(decoded.select(*_REJECTED).dtypes))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_once(log.store, _STREAM, batch_id, lambda change: _store(log, change, batch))
+        if after_load:
+            after_load()
+
+    return start(decoded, log.store, _STREAM, handle, every)
+
+
+def _store(log: RawLog, change: Transaction, decoded: DataFrame) -> None:
+    new = _unseen(change, materialize(decoded.distinct()))
+    append_rows(change, DECODED_MESSAGES, new.select(*_DECODED))
+    append_rows(change, REJECTED_MESSAGES, new.where("status = 'rejected'").select(*_REJECTED))
+    events = new.where("status = 'ok'").selectExpr(
+        "src_table",
+        "op",
+        "payload",
+        "format_string('%s/%05d', topic_name, partition_no) AS src_file",
+        f"{moment(utc_now())} AS loaded_at",
+        "offset_no AS row_no",
+    )
+    log.append(change, events, loader=_STREAM)
+
+
+def _decode(messages: DataFrame, prefix: str, tables: Sequence[TableSpec]) -> DataFrame:
+    """The messages with their ``row_key`` and ``payload``; only rejected ones keep their value."""
     keys = {key for table in tables for key in table.keys}
-    stamp = f"""'"{COMMIT_FIELD}":"' || CAST(commit_ts AS STRING) || '"'"""
-    fields = f"nullif(regexp_extract(to_json(image), {text(r'(?s)^.(.*).\z')}), '')"
-    decoded = (
+    row_fields = "nullif(substring(row_json, 2, length(row_json) - 2), '')"
+    commit_field = f"""'"{COMMIT_FIELD}":"' || CAST(commit_ts AS STRING) || '"'"""
+    payload = f"'{{' || concat_ws(',', {row_fields}, {commit_field}) || '}}'"
+    return (
         decode_messages(messages, prefix)
-        .selectExpr("*", *(f"try_variant_get(image, '$.{k}', 'string') AS {k}" for k in keys))
         .selectExpr(
-            "* EXCEPT (image, before, message_value)",
+            "*",
+            "to_json(image) AS row_json",
+            *(f"try_variant_get(image, '$.{key}', 'string') AS {key}" for key in keys),
+        )
+        .selectExpr(
+            "* EXCEPT (image, before, row_json, message_value)",
             f"{row_key(tables)} AS row_key",
             "IF(status = 'rejected', message_value, NULL) AS message_value",
-            f"IF(status = 'ok', '{{' || concat_ws(',', {fields}, {stamp}) || '}}', NULL) AS payload",
+            f"IF(status = 'ok', {payload}, NULL) AS payload",
         )
         .drop(*keys)
     )
-    with log.store.transaction() as change:
-        log.create(change)
-        change.declare(DECODED_MESSAGES, dict(decoded.select(*_DECODED).dtypes))
-        change.declare(REJECTED_MESSAGES, dict(decoded.select(*_REJECTED).dtypes))
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        seen = change.read(DECODED_MESSAGES).select(*_PLACE)
-        new = materialize(batch.distinct().join(seen, _PLACE, "left_anti"))
-        append_rows(change, DECODED_MESSAGES, new.select(*_DECODED))
-        append_rows(change, REJECTED_MESSAGES, new.where("status = 'rejected'").select(*_REJECTED))
-        events = new.where("status = 'ok'").selectExpr(
-            "src_table",
-            "op",
-            "payload",
-            "format_string('%s/%05d', topic_name, partition_no) AS src_file",
-            f"{moment(utc_now())} AS loaded_at",
-            "offset_no AS row_no",
-        )
-        log.append(change, events, loader="topics")
 
-    return follow(decoded, log.store, "topics", apply, every)
+def _unseen(state: Snapshot, arrived: DataFrame) -> DataFrame:
+    """The stored messages that no earlier micro-batch brought.
+
+    Only the offsets from each topic's lowest arrival on are looked up, not its whole history.
+    """
+    if not state.parts[DECODED_MESSAGES]:
+        return arrived
+    lowest = arrived.groupBy("topic_name").min("offset_no").collect()
+    recent = any_of(f"(topic_name = {text(name)} AND offset_no >= {low})" for name, low in lowest)
+    seen = state.read(DECODED_MESSAGES).where(recent)
+    return materialize(arrived.join(seen, _PLACE, "left_anti"))

@@ -11,7 +11,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.operators.joins import join_null_safe
 from wakeline.operators.latest import last_per_key
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import TableStore, Transaction
@@ -86,11 +85,11 @@ class DerivedView(FoldedView):
     """A result table that a late fact can change in any way, even by taking a row away.
 
     The combined facts are kept as a table of their own. Each micro-batch derives the result anew
-    for just the ``result_keys`` that it touched, and both tables are committed together.
+    for just the result keys that it touched, and both tables are committed together.
     """
 
     result_name: str
-    result_keys: Sequence[str]
+    result_key: str
 
     @abstractmethod
     def derive(self, facts: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ class DerivedView(FoldedView):
 
     @property
     def _results(self) -> KeyedTables:
-        return overwritten_by_key(self.result_keys, removed="_present IS NULL")
+        return overwritten_by_key([self.result_key], removed="_present IS NULL")
 
     def declare(self, change: Transaction, facts: DataFrame) -> None:
         super().declare(change, facts)
@@ -111,10 +110,10 @@ class DerivedView(FoldedView):
         if is_first:
             results = self.derive(added).selectExpr("*", "true AS _present")
         else:
-            touched = added.select(*self.result_keys).distinct()
+            touched = added.select(self.result_key).distinct()
             derived = self.derive(self.storage.lookup(change, self.name, touched))
             present = derived.selectExpr("*", "true AS _present")
-            results = join_null_safe(touched, present, self.result_keys, "left")
+            results = touched.join(present, self.result_key, "left")
         stamped = results.selectExpr("*", f"{change.version}L AS _version")
         self._results.add(change, self.result_name, stamped)
         return added

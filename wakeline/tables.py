@@ -158,6 +158,11 @@ def names_of(tables: Iterable[TableSpec]) -> list[str]:
     return [table.name for table in tables]
 
 
+def parents_of(tables: Iterable[TableSpec]) -> dict[str, str]:
+    """Each foreign key column of the tables, with the table that it points to."""
+    return {column: parent for table in tables for column, parent in table.parents.items()}
+
+
 def columns_of(tables: Iterable[TableSpec]) -> dict[str, Kind]:
     """The columns of the tables' stacked rows, in order of first appearance."""
     columns: dict[str, Kind] = {}
