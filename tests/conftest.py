@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import shop
+from tests.support import shrink_tasks
 from wakeline.session import build_session
 from wakeline.sources.store import TableStore
 
@@ -52,8 +53,4 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
 
 @pytest.fixture
 def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few rows count as too many for one task, so that keys are salted and sliced."""
-    monkeypatch.setattr("wakeline.operators.joins.ROWS_PER_SALT", 3)
-    monkeypatch.setattr("wakeline.operators.joins.SAMPLES_PER_SALT", 3)
-    monkeypatch.setattr("wakeline.operators.timeline.MIN_SLICE_ROWS", 4)
-    monkeypatch.setattr("wakeline.operators.timeline.MAX_SLICE_ROWS", 4)
+    shrink_tasks(monkeypatch)

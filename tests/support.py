@@ -116,6 +116,14 @@ def assert_equals_sql(result: DataFrame, query: Callable, data_dir: str) -> int:
     return len(rows)
 
 
+def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a few rows count as too many for one task, so that keys are salted and sliced."""
+    monkeypatch.setattr("wakeline.operators.joins.ROWS_PER_SALT", 3)
+    monkeypatch.setattr("wakeline.operators.joins.SAMPLES_PER_SALT", 3)
+    monkeypatch.setattr("wakeline.operators.timeline.MIN_SLICE_ROWS", 4)
+    monkeypatch.setattr("wakeline.operators.timeline.MAX_SLICE_ROWS", 4)
+
+
 def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> None:
     """Make the next call of a function do all its work and then raise, like a sudden crash."""
     original = getattr(owner, name)

@@ -85,6 +85,25 @@ def test_a_null_overwrites_and_the_earlier_version_stays_readable(store):
     assert dict(mirror.table("order_payments").dtypes)["payment_value"] == "decimal(10,2)"
 
 
+def test_runs_up_to_a_time_take_each_event_once_whatever_its_id(spark, store, tmp_path):
+    loads = {1: 2, 2: 6, 3: 4, 4: 8}
+    events = [order(n, "I", f"day {load}", loaded=load) for n, load in loads.items()]
+    mirror, landing = Mirror(log_of(store, events), [ORDERS]), Folder(spark, f"{tmp_path}/landing")
+    assert mirror.merge(day(1), loaded_before=day(2)).state == SKIPPED
+    mirror.merge(day(3), loaded_before=day(3))
+    assert mirror.position() == Position(through=1)
+    mirror.merge(day(5), loaded_before=day(5))
+    assert mirror.merge(day(6), loaded_before=day(4)).state == SKIPPED
+
+    land(landing, "orders", "late", [{"order_id": "day 1"}], arrived_at=day(1))
+    mirror.log.load_folder(landing)
+    mirror.merge(day(7), loaded_before=day(7))
+    mirror.merge(day(9), loaded_before=day(9))
+    assert mirror.position() == Position(through=5)
+    synced = {key: row[-1].day for key, row in orders(mirror).items()}
+    assert synced == {"day 2": 3, "day 4": 5, "day 1": 7, "day 6": 7, "day 8": 9}
+
+
 def test_a_failed_run_changes_nothing_and_its_repeats_take_effect_once(store, monkeypatch):
     events = [order(1, "I", "a"), order(2, "I", None), item(3, 5), item(4, "ten")]
     mirror = Mirror(log_of(store, [*events, event(5, "reviews", "I")]), ORDER_TABLES)
@@ -133,6 +152,10 @@ def test_the_stored_mirror_is_the_one_that_the_checks_derive_from_the_log(spark,
     mirror.merge()
     per_load = "SELECT src_table, row_key, whole_row.*, _deleted, _synced_at FROM per_load_mirror"
     assert bag(mirror.rows()) == bag(select(datasets["odd"], per_load))
+    unusable = """SELECT event_id, op, payload FROM typed_events
+                  JOIN source_tables USING (src_table) WHERE NOT usable"""
+    quarantined = mirror.quarantine().select("event_id", "op", "payload")
+    assert bag(quarantined) == bag(select(datasets["odd"], unusable))
 
 
 def test_any_declared_table_can_be_mirrored(store):

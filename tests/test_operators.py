@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from wakeline.operators.asof import join_as_of
@@ -69,6 +70,18 @@ def test_a_salted_join_equals_the_plain_one(spark, tiny_tasks, how):
     assert bag(join_parent(children, parents, "k", how)) == bag(children.join(parents, "k", how))
 
 
+@pytest.mark.parametrize("hot_key", ["'7'", "NULL"])
+def test_no_task_of_a_join_gets_a_whole_hot_key(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    key = f"IF(id % 3 = 0, {hot_key}, string(id % 1000)) AS k"
+    children = session.range(1_200_000).selectExpr("id AS row_key", key)
+    joined = join_parent(children, session.range(1000).selectExpr("string(id) AS k"), "k", "left")
+    sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 300_000
+
+
 def test_nulls_come_last_for_both_the_first_and_the_last_row(spark):
     rows = frame(spark, "k string, t int", [("a", 1), ("a", None), ("a", 2), (None, 5), (None, 4)])
     assert bag(last_per_key(rows, ["k"], ["t"])) == bag([("a", None), (None, 5)])

@@ -4,9 +4,8 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, shrink_tasks
 from wakeline.queries.catalog import all_queries
 from wakeline.queries.expected import sql_file
 
@@ -37,23 +36,23 @@ SKEW_AWARE = [
 ]
 
 
-def compare(spark: SparkSession, name: str, data_dir: str) -> int:
-    return assert_equals_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future]]:
+    """A class's selected cases, run side by side: alone, such small jobs leave most cores idle."""
 
+    def compare(name: str, dataset: str) -> int:
+        query, data_dir = QUERIES[name], datasets[dataset]
+        return assert_equals_sql(query(spark, data_dir), query, data_dir)
 
-class TestResults:
-    @pytest.fixture(scope="class")
-    @staticmethod
-    def comparisons(request, spark, datasets) -> Iterator[dict[tuple[str, str], Future]]:
-        """All selected cases, run side by side: alone, such small jobs leave most cores idle."""
-        cases = [item.callspec.params for item in request.session.items if item.cls is TestResults]
-        pool = ThreadPoolExecutor(5)
-        yield {
-            (name, dataset): pool.submit(compare, spark, name, datasets[dataset])
-            for name, dataset in ((case["name"], case["dataset"]) for case in cases)
-        }
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(5) as pool:
+        if request.cls is TestLargeKeys:
+            shrink_tasks(monkeypatch)
+        yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
+
+class TestResults:
     @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
     @pytest.mark.parametrize("name", WITH_SQL)
     def test_query_equals_its_sql(self, comparisons, name, dataset):
@@ -61,9 +60,11 @@ class TestResults:
         assert compared_rows or dataset == "empty"
 
 
-@pytest.mark.parametrize("name", SKEW_AWARE)
-def test_salting_and_slicing_change_no_result(spark, datasets, tiny_tasks, name):
-    compare(spark, name, datasets["odd"])
+class TestLargeKeys:
+    @pytest.mark.parametrize("dataset", ["odd"])
+    @pytest.mark.parametrize("name", SKEW_AWARE)
+    def test_salting_and_slicing_change_no_result(self, comparisons, name, dataset):
+        assert comparisons[name, dataset].result()
 
 
 def test_only_estimates_and_open_ended_jobs_lack_sql():

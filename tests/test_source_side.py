@@ -181,9 +181,8 @@ def test_a_mirror_of_the_captured_feed_equals_the_source(data, store, tmp_path,
 def test_a_reloaded_source_needs_a_new_full_load_which_replaces_the_feed(data, tmp_path):
     source = stored_export(data, [SELLERS])
     capture = Capture(source, str(tmp_path))
-    (file,) = (capture.full_load() / "raw/public/sellers").names()
-    written = data.spark.read.parquet(f"{capture.landing.path}/raw/public/sellers/{file}")
-    assert file == "LOAD00000001.parquet"
+    written = data.spark.read.parquet(f"{capture.full_load().path}/raw/public/sellers/*.parquet")
+    assert written.count() == source.read().count()
     assert written.columns == ["Op", "dms_commit_ts", *SELLERS.columns]
 
     source.load(source.read().orderBy("row_key").limit(1))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_equals_sql, bag, day, fail_once, frame, land, select
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.raw_log import QUARANTINE, RawLog
-from wakeline.plans.run_history import FAILED, LOAD_TASK, MERGE_TASK, SKIPPED, SUCCEEDED
+from wakeline.plans.run_history import (
+    FAILED,
+    LOAD_TASK,
+    MERGE_TASK,
+    SKIPPED,
+    SUCCEEDED,
+    failing_tasks,
+)
 from wakeline.queries.catalog import all_queries
 from wakeline.sources.dataset import SCHEMAS, Dataset
 from wakeline.sources.folder import Folder
@@ -120,6 +127,13 @@ def test_topic_messages_reach_the_log_once_and_can_be_merged(store, datasets, de
     assert bag(select(datasets["odd"], rebuilt)) < bag(mirror.rows().select(*ORDERS.columns))
 
 
+def test_a_stream_with_another_checkpoint_refuses_to_count_again(spark, store, datasets):
+    with store.transaction() as change:
+        change.properties["stream.first_copies"] = ("the id of an earlier checkpoint", 3)
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        monitors.FirstCopies(store).follow(Dataset(spark, datasets["odd"]).stream("cdc_events"))
+
+
 def test_kafka_records_become_messages(spark):
     schema = "topic string, partition int, offset bigint, key binary, value binary"
     records = frame(spark, schema, [("t", 1, 2, "é".encode(), None)])
@@ -157,6 +171,7 @@ class TestSync:
         )
         assert self.states(mirror, LOAD_TASK) == [SUCCEEDED] * 3
         assert self.states(mirror, MERGE_TASK) == [FAILED, SUCCEEDED, SUCCEEDED, SUCCEEDED]
+        assert failing_tasks(mirror.history.read()).isEmpty()
 
     def test_a_load_of_known_files_skips_the_merge(self, mirror, landing):
         land(landing, "orders", "1", [{"order_id": "a"}])
@@ -172,6 +187,7 @@ class TestSync:
         with pytest.raises(StreamingQueryException, match="unreadable number"):
             sync(mirror, landing_feed(mirror.log, landing), strict=True)
         assert mirror.rows().isEmpty()
+        assert bag(failing_tasks(mirror.history.read())) == bag([(MERGE_TASK,)])
         sync(mirror, landing_feed(mirror.log, landing))
         assert mirror.log.events().count() == 2
         assert mirror.rows().count() == mirror.quarantine().count() == 1

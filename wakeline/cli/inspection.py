@@ -10,7 +10,7 @@ from wakeline.operators.cleaning import clean_rows
 from wakeline.operators.rows import of_tables
 from wakeline.plans import export_checks, mirror_checks
 from wakeline.plans.order_changes import DEMO_PREFIX
-from wakeline.plans.run_history import FAILED, task_health
+from wakeline.plans.run_history import failing_tasks, task_health
 from wakeline.queries.catalog import all_queries
 from wakeline.session import materialize
 from wakeline.sources.csv_files import as_lines, write_export
@@ -36,16 +36,15 @@ def check(spark: SparkSession, args: Namespace) -> int:
     mirror = options.open_mirror(spark, args)
     state = mirror.store.snapshot()
     events, orders = mirror.log.events(at=state), mirror.table(ORDERS.name, at=state)
-    runs = task_health(mirror.history.read())
+    runs = mirror.history.read()
     options.show("Events received", mirror_checks.event_counts(events))
     options.show("Freshness", mirror_checks.freshness(events, utc_now()))
     options.show("Quarantine", mirror.quarantine().groupBy("src_table", "reason").count())
     options.show("Mirror rows", mirror_checks.live_counts(mirror.rows(at=state, columns=[])))
     options.show("Live orders", mirror_checks.status_counts(orders.where("NOT _deleted")))
     options.show("Demo orders", mirror_checks.recent_orders(orders, DEMO_PREFIX))
-    options.show("Latest runs", runs)
-    latest_states = {run.task_name: run.state for run in reversed(runs.collect())}
-    return int(FAILED in latest_states.values())
+    options.show("Latest runs", task_health(runs))
+    return 0 if failing_tasks(runs).isEmpty() else 1
 
 
 def check_export(spark: SparkSession, args: Namespace) -> int:

@@ -33,13 +33,14 @@ def csv_dir(parser: ArgumentParser) -> None:
     parser.add_argument("--csv-dir", required=True, help="folder with one CSV export per table")
     parser.add_argument(
         "--single-line-cells",
-        action="store_true",
+        dest="line_breaks",
+        action="store_false",
         help="no cell holds a line break, so that a large file can be read in parallel",
     )
 
 
 def open_export(spark: SparkSession, args: Namespace) -> Export:
-    return read_export(spark, args.csv_dir, line_breaks=not args.single_line_cells)
+    return read_export(spark, args.csv_dir, line_breaks=args.line_breaks)
 
 
 def out_dir(parser: ArgumentParser) -> None:

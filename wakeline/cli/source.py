@@ -63,7 +63,7 @@ def add_commands(commands) -> None:
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Load the oldest orders of a CSV export, and write the others as replay batches."""
     source, split = SourceTables(spark, args.source), Split(args.initial_pct, args.batch_size)
-    done = preparation.prepare(source, options.open_export(spark, args), args.out_dir, split)
+    done = preparation.prepare_from_csv(source, args.csv_dir, args.out_dir, split, args.line_breaks)
     dropped = source.store.snapshot().read(preparation.DROPPED_LINES)
     options.show("Rows loaded", source.read().groupBy("src_table").count())
     options.show("Lines dropped", dropped.groupBy("src_table", "reason").sum("line_count"))

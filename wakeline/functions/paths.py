@@ -21,6 +21,7 @@ def is_loadable(path: str, schema: str) -> Column:
 
 
 def is_full_load(path: str) -> Column:
+    """Whether the file has the name that replication services give to a full load."""
     return F.col(path).contains(f"/{FULL_LOAD_PREFIX}")
 
 

@@ -23,11 +23,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The heaviest values of a text column, each with the number of tasks to spread it over.
+    """The heaviest values of a text column, null too, each with the tasks to spread it over.
 
     The estimate comes from a sample. It only steers where rows go, never what a join returns.
     """
-    sample = rows.select(key).dropna().sample(min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT), seed=0)
+    sample = rows.select(key).sample(min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT), seed=0)
     heavy = sample.groupBy(key).count().where(f"count > {SAMPLES_PER_SALT}")
     most = shuffle_partitions(rows.sparkSession) * 4
     return {
@@ -60,6 +60,8 @@ def join_parent(
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return rows.join(salts, key, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
 
-    spread = salted(children, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1L))")
+    # A null key matches no parent, so its children can go anywhere.
+    lot = f"xxhash64({', '.join(spread_by)})"
+    spread = salted(children, f"IF({key} IS NULL, {lot}, pmod({lot}, coalesce(_salts, 1L)))")
     copied = salted(parents, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

@@ -1,6 +1,5 @@
 """Capturing the source tables as change files: a full load, then every later change."""
 
-import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import moment
 from wakeline.functions.paths import (
     DEFAULT_SCHEMA,
-    FULL_LOAD_PREFIX,
     is_full_load,
     is_loadable,
     matches_rules,
@@ -61,7 +59,7 @@ class Capture:
         def export(table: TableSpec) -> None:
             rows = self.source.read(table, at=state)
             inserts = rows.selectExpr("*", "'I' AS op", f"{as_of} AS commit_ts")
-            write_change_files(inserts, table, landing, self.schema, FULL_LOAD_PREFIX)
+            write_change_files(inserts, table, landing, self.schema)
 
         with self.store.transaction() as change:
             change.remove_on_failure(landing)
@@ -84,24 +82,15 @@ class Capture:
             if commits[-1].properties[LOADED_VERSION] > captured:
                 raise RuntimeError("the source was reloaded; the capture needs a new full load")
             landing = self.landing
-            prefix = f"{versions[-1]:08d}-{uuid.uuid4().hex[:8]}-"
 
             def send(table: TableSpec) -> None:
-                changes = self.source.changes(commits, table)
-                write_change_files(changes, table, landing, self.schema, prefix)
+                write_change_files(self.source.changes(commits, table), table, landing, self.schema)
 
             changed = [t for t in self.source.tables if any(t.name in c.appended for c in commits)]
             for_each(self.source.spark, changed, send)
             change.properties[_CAPTURED_VERSION] = versions[-1]
         return len(commits)
 
-    def catch_up(self) -> None:
-        """Take the full load if there is none yet, and else ``poll``."""
-        if self.started:
-            self.poll()
-        else:
-            self.full_load()
-
     def read_feed(self) -> DataFrame:
         """What the feed's files hold, as stacked rows with ``folder``, ``op`` and ``commit_ts``."""
         tables, landing = self.source.tables, self.landing

@@ -19,10 +19,9 @@ from wakeline.plans.raw_log import (
     QUARANTINE_COLUMNS,
     RawLog,
     load_times,
-    quarantine_part,
 )
 from wakeline.plans.run_history import MERGE_TASK, SKIPPED, SUCCEEDED, RunHistory
-from wakeline.sources.keyed import KeyedTables
+from wakeline.sources.keyed import KeyedTables, append_part
 from wakeline.sources.store import Snapshot, Transaction
 from wakeline.tables import (
     ALL_TABLES,
@@ -43,6 +42,7 @@ _BOOKKEEPING = {
     "_event_id": "bigint",
     **version_columns("struct<version: bigint, run_time: timestamp_ntz>"),
 }
+_REJECTED = {name: type_ for name, type_ in QUARANTINE_COLUMNS.items() if name not in ROW_ID}
 STORAGE = KeyedTables(
     BY_ROW, lambda rows: merge_versions(rows, BY_ROW, ["_synced_at"]), removed=NEVER_STORED
 )
@@ -50,7 +50,10 @@ STORAGE = KeyedTables(
 
 @dataclass(frozen=True)
 class Position:
-    """The consumed events: all up to ``through``, and up to ``seen`` those loaded ``before``."""
+    """The consumed events: all up to ``through``, and up to ``seen`` those loaded ``before``.
+
+    The last two are only needed where a run stopped at a time that the ids do not divide at.
+    """
 
     through: int | None = None
     seen: int | None = None
@@ -63,12 +66,6 @@ class Position:
         limit = moment(datetime.fromisoformat(self.before))
         return f"({whole} OR (event_id <= {self.seen} AND loaded_at < {limit}))"
 
-    def advanced(self, last_event_id: int | None, loaded_before: datetime | None) -> "Position":
-        if loaded_before is None or last_event_id == self.through:
-            return Position(last_event_id)
-        before = max(loaded_before.isoformat(), self.before or "")
-        return Position(self.through, last_event_id, before)
-
 
 @dataclass(frozen=True)
 class EventCount:
@@ -213,8 +210,7 @@ class Mirror:
         loaded_before: datetime | None,
         strict: bool,
     ) -> MergeRun:
-        old = self.position(change)
-        new = old.advanced(change.properties.get(LAST_EVENT_ID), loaded_before)
+        old, new = self.position(change), self._next_position(change, loaded_before)
         if new == old:
             return MergeRun(SKIPPED)
         pending = self.log.events(after=old.through, at=change).where(
@@ -226,6 +222,20 @@ class Mirror:
         change.properties[_POSITION] = asdict(new)
         return MergeRun(SUCCEEDED, run_times, counts)
 
+    def _next_position(self, state: Snapshot, loaded_before: datetime | None) -> Position:
+        """The position once the events loaded before the time, or all events, are consumed."""
+        old = self.position(state)
+        if loaded_before is None:
+            return Position(state.properties.get(LAST_EVENT_ID))
+        before = max(loaded_before.isoformat(), old.before or "")
+        last_due, first_later = self.log.ids_around(datetime.fromisoformat(before), state)
+        if last_due is None or (old.through is not None and last_due <= old.through):
+            return old
+        if first_later is None or first_later > last_due:
+            return Position(last_due)
+        through = first_later - 1 if old.through is None else max(first_later - 1, old.through)
+        return Position(through, last_due, before)
+
     def _merge(
         self, change: Transaction, events: DataFrame, run_time: datetime | None, one_run: bool
     ) -> None:
@@ -241,12 +251,14 @@ class Mirror:
         )
         winners = last_per_key(changes, [*BY_ROW, "_synced_at", "_alone"], COMMIT_ORDER)
         versions = as_versions(winners.selectExpr("*", "event_id AS _event_id"), _rank(change))
-        parts = change.write_routed(
-            versions.select(*{**sql_types(tables), **_BOOKKEEPING, **QUARANTINE_COLUMNS}),
-            f"IF(reason IS NULL, src_table, '{QUARANTINE}')",
-        )
-        quarantine_part(change, parts)
-        STORAGE.add_parts(change, parts, combined=one_run)
+        versions = versions.select(*{**sql_types(tables), **_BOOKKEEPING, **_REJECTED}, "_alone")
+        if not one_run:
+            versions = merge_versions(versions, [*BY_ROW, "_alone"], ["_synced_at", *_REJECTED])
+        route = f"IF(reason IS NULL, src_table, '{QUARANTINE}')"
+        parts = change.write_routed(versions.drop("_alone"), route)
+        if QUARANTINE in parts:
+            append_part(change, QUARANTINE, parts.pop(QUARANTINE))
+        STORAGE.add_parts(change, parts, combined=True)
 
 
 def _check_numbers(events: DataFrame, tables: Sequence[TableSpec]) -> dict[str, EventCount]:

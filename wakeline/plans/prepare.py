@@ -116,10 +116,14 @@ def prepare(
 
 
 def prepare_from_csv(
-    source: SourceTables, csv_folder: str, output_folder: str, split: Split = Split()
+    source: SourceTables,
+    csv_folder: str,
+    output_folder: str,
+    split: Split = Split(),
+    line_breaks: bool = True,
 ) -> Preparation:
     """``prepare``, reading the export from a folder of CSV files."""
-    export = read_export(source.spark, csv_folder, source.tables)
+    export = read_export(source.spark, csv_folder, source.tables, line_breaks)
     return prepare(source, export, output_folder, split)
 
 

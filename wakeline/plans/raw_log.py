@@ -16,7 +16,7 @@ from wakeline.operators.timeline import Timeline, running_sum
 from wakeline.session import materialize, spread_if_small
 from wakeline.sources.change_files import list_change_files, read_change_files
 from wakeline.sources.folder import Folder
-from wakeline.sources.keyed import append_part, append_rows
+from wakeline.sources.keyed import append_rows
 from wakeline.sources.store import Part, Snapshot, TableStore, Transaction
 from wakeline.tables import ALL_TABLES, BY_ROW, TableSpec, names_of
 
@@ -37,6 +37,14 @@ EVENT_COLUMNS = {
     "src_file": "string",
     "loaded_at": "timestamp_ntz",
 }
+_FILE_COLUMNS = {
+    "src_file": "string",
+    "loader": "string",
+    "first_event_id": "bigint",
+    "last_event_id": "bigint",
+    "first_loaded_at": "timestamp_ntz",
+    "last_loaded_at": "timestamp_ntz",
+}
 QUARANTINE_COLUMNS = {**EVENT_COLUMNS, "reason": "string", "columns_at_fault": "array<string>"}
 
 
@@ -68,6 +76,17 @@ class RawLog:
     def last_event_id(self) -> int | None:
         return self.store.snapshot().properties.get(LAST_EVENT_ID)
 
+    def ids_around(self, time: datetime, at: Snapshot) -> tuple[int | None, int | None]:
+        """An upper limit for the ids loaded before the time, and a lower limit for all others.
+
+        Parquet cannot skip row groups by a zone-free timestamp, but it can by these ids.
+        """
+        limits = at.read(LOADED_FILES).selectExpr(
+            f"max(last_event_id) FILTER (WHERE first_loaded_at < {moment(time)})",
+            f"min(first_event_id) FILTER (WHERE last_loaded_at >= {moment(time)})",
+        )
+        return tuple(limits.first())
+
     def adopt(self, path: str) -> "RawLog":
         """Start from an existing log in Parquet, which is neither copied nor ever changed."""
         with self.store.transaction() as change:
@@ -77,6 +96,7 @@ class RawLog:
             part = change.link(path)
             files = change.scan(EVENT_COLUMNS, [part]).groupBy("src_file").agg(
                 F.expr("'adopted' AS loader"),
+                F.expr("min(event_id) AS first_event_id"),
                 F.expr("max(event_id) AS last_event_id"),
                 F.expr("min(loaded_at) AS first_loaded_at"),
                 F.expr("max(loaded_at) AS last_loaded_at"),
@@ -87,7 +107,7 @@ class RawLog:
 
     def create(self, change: Transaction) -> None:
         change.declare(EVENTS, {**EVENT_COLUMNS, "row_no": "bigint"})
-        change.declare(LOADED_FILES, {"src_file": "string", "loader": "string"})
+        change.declare(LOADED_FILES, _FILE_COLUMNS)
 
     def unseen(self, state: Snapshot, files: DataFrame, loader: str | None = None) -> DataFrame:
         """Of the rows, one per ``src_file``, those whose file is still to be loaded.
@@ -150,6 +170,7 @@ class RawLog:
             "* EXCEPT (ids_so_far, id_count)",
             f"string({'NULL' if loader is None else text(loader)}) AS loader",
             f"ids_so_far + {change.properties.get(LAST_EVENT_ID, 0)} AS last_event_id",
+            "last_event_id - id_count + 1 AS first_event_id",
         )
         files = append_rows(change, LOADED_FILES, numbered)
         id_ranges = files.selectExpr("src_file", "last_event_id - last_row AS base")
@@ -239,13 +260,6 @@ def screen_events(
     return change
 
 
-def quarantine_part(change: Transaction, parts: dict[str, Part]) -> None:
-    """Move the part that a routed write made for the quarantine, if any, into that table."""
-    change.declare(QUARANTINE, QUARANTINE_COLUMNS)
-    if QUARANTINE in parts:
-        append_part(change, QUARANTINE, parts.pop(QUARANTINE))
-
-
 def compact_events(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """The one or two events per key, with ``row_key``, that merge into the same mirrors as all.
 

@@ -70,6 +70,12 @@ def task_health(
     return recent.orderBy(*newest_first).select(*columns)
 
 
+def failing_tasks(runs: DataFrame) -> DataFrame:
+    """The tasks whose most recently recorded run failed."""
+    latest = runs.groupBy("task_name").agg(F.max_by("state", "run_id").alias("state"))
+    return latest.where(F.col("state") == FAILED).select("task_name")
+
+
 def outages(runs: DataFrame, events: DataFrame, task: str = MERGE_TASK) -> DataFrame:
     """Each streak of failed runs, with the events loaded between the successes around it.
 

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import struct_type, text
-from wakeline.sources.folder import Folder, OwnFolder, literal_path, temporary_folder
+from wakeline.sources.folder import Folder, OwnFolder, literal_path
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 # Spark reads a file below this size in one or two tasks, however costly its rows are to parse.
 SMALL_INPUT_BYTES = 16 << 20
 _SPREAD_BYTES_PER_TASK = 1 << 20
+_MAX_PARALLEL_ACTIONS = 8
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -69,12 +70,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block, so a long-running job leaves none."""
-    with temporary_folder(_scratch_root(spark), "scope") as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    folder = OwnFolder(_scratch_root(spark), "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def for_each(
     spark: SparkSession, items: Sequence[Item], action: Callable[[Item], Result]
 ) -> list[Result]:
     """Run independent Spark actions side by side, such as one write per table."""
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

@@ -1,7 +1,7 @@
 """Change files: Parquet below ``<landing>/raw/<schema>/<table>/``.
 
 Every row holds an op, a commit time and the whole source row. A full load has the same layout as
-later changes, in files named ``LOAD…``.
+later changes.
 """
 
 from collections import defaultdict
@@ -17,7 +17,7 @@ from wakeline.functions.clock import from_micros
 from wakeline.functions.paths import is_loadable, table_folder, table_of
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
 from wakeline.session import for_each
-from wakeline.sources.folder import EVERY_FILE, Folder, literal_path, temporary_folder
+from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
 from wakeline.tables import TableSpec
 
 # File names have to be handed to the Parquet reader as a list; this bounds that list.
@@ -30,20 +30,11 @@ _PAYLOAD = (
 )
 
 
-def write_change_files(
-    changes: DataFrame, table: TableSpec, landing: Folder, schema: str, prefix: str
-) -> None:
-    """Add a table's changes, with ``op`` and ``commit_ts``, as ``<prefix><number>.parquet``.
-
-    The files are written out of sight and then renamed, so a loader never meets half a file.
-    """
-    target = landing / table_folder(schema, table.name)
+def write_change_files(changes: DataFrame, table: TableSpec, landing: Folder, schema: str) -> None:
+    """Add a table's changes, with ``op`` and ``commit_ts``, to its folder as new files."""
     header = [f"op AS {OP_FIELD}", f"commit_ts AS {COMMIT_FIELD}"]
     records = changes.selectExpr(*header, *table.columns)
-    with temporary_folder(target, "_writing") as draft:
-        records.write.parquet(draft.path)
-        for number, name in enumerate(draft.names(), start=1):
-            draft.move_out(name, target, f"{prefix}{number:08d}.parquet")
+    records.write.mode("append").parquet(f"{landing.path}/{table_folder(schema, table.name)}")
 
 
 def list_change_files(landing: Folder, schema: str, streaming: bool = False) -> DataFrame:

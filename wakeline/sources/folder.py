@@ -2,8 +2,6 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +15,7 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """Listing, small text files and renames through the session's Hadoop file system."""
+    """Listings and small text files through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -69,16 +67,10 @@ class Folder:
             stream.write(bytearray(content.encode("utf-8")))
         finally:
             stream.close()
-        try:
-            self._rename(draft, self, name)
-        except OSError:
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             self._files.delete(self._at(draft), False)
-            raise
-
-    def _rename(self, name: str, target: "Folder", new_name: str) -> None:
-        if target.exists(new_name) or not self._files.rename(self._at(name), target._at(new_name)):
-            problem = FileExistsError if target.exists(new_name) else OSError
-            raise problem(f"cannot create {target.path}/{new_name}")
+            problem = FileExistsError if self.exists(name) else OSError
+            raise problem(f"cannot create {self.path}/{name}")
 
 
 class OwnFolder(Folder):
@@ -88,21 +80,9 @@ class OwnFolder(Folder):
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def move_out(self, name: str, target: Folder, new_name: str) -> None:
-        self._rename(name, target, new_name)
-
     def remove(self) -> None:
         self._files.delete(self._at(), True)
 
     def remove_at_exit(self) -> None:
         self.create()
         self._files.deleteOnExit(self._at())
-
-
-@contextmanager
-def temporary_folder(parent: Folder, label: str) -> Iterator[OwnFolder]:
-    folder = OwnFolder(parent, label)
-    try:
-        yield folder
-    finally:
-        folder.remove()

@@ -18,7 +18,8 @@ def follow_source(capture: Capture, every: timedelta | None = CUT_INTERVAL) -> S
 
     The stream is over the source's commit files, so an idle source costs only a listing.
     """
-    capture.catch_up()
+    if not capture.started:
+        capture.full_load()
     commits = capture.source.spark.readStream.text(literal_path(capture.source.store.commits.path))
     return start(commits, capture.store, "capture", lambda batch, batch_id: capture.poll(), every)
 
@@ -35,6 +36,9 @@ def follow_database(
     def compare() -> None:
         source = capture.source
         source.sync_to(database.read(source.spark, source.tables))
-        capture.catch_up()
+        if capture.started:
+            capture.poll()
+        else:
+            capture.full_load()
 
     return repeat(capture.store, "database", compare, every)
