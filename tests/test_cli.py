@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
-from tests.support import bag
+from tests.support import bag, event, log_of
 from wakeline.cli import main
 from wakeline.operators.cleaning import clean_rows
 from wakeline.plans.mirror import Mirror
@@ -78,6 +78,13 @@ def test_a_query_can_be_run_by_name(spark, tmp_path, datasets, run):
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 7
 
 
+def test_pending_events_are_not_expired(store, run):
+    log = log_of(store, [event(1, "orders", "I", order_id="a")])
+    with pytest.raises(SystemExit, match="merge first"):
+        run(f"expire --target {store.folder.path}")
+    assert log.events().count() == 1
+
+
 def test_a_mistyped_target_is_not_created(tmp_path, run):
     with pytest.raises(SystemExit, match="holds no raw log"):
         run("merge --target @typo")

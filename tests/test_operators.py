@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame
 from wakeline.operators.asof import join_as_of
 from wakeline.operators.components import component_roots
-from wakeline.operators.joins import hot_keys, join_parent
+from wakeline.operators.joins import hot_keys, join_parent, split_by_keys
 from wakeline.operators.latest import first_per_key, last_per_key
 from wakeline.operators.merge import as_versions, merge_versions, mirror_rows
 from wakeline.operators.quantiles import exact_percentiles
@@ -82,6 +82,14 @@ def test_no_task_of_a_join_gets_a_whole_hot_key(spark, hot_key):
     assert sum(sizes) == 1_200_000 and max(sizes) < 300_000
 
 
+def test_a_key_filter_errs_only_towards_a_match_and_loses_no_row(spark, tiny_tasks):
+    keys = [(None,), *((str(number),) for number in range(500))]
+    rows, others = frame(spark, "k string", keys), frame(spark, "k string", keys[:20] * 2)
+    likely, unmatched = map(bag, split_by_keys(rows, others, ["k"]))
+    assert likely + unmatched == bag(keys)
+    assert bag(keys[:20]) < likely and len(likely) < 150
+
+
 def test_nulls_come_last_for_both_the_first_and_the_last_row(spark):
     rows = frame(spark, "k string, t int", [("a", 1), ("a", None), ("a", 2), (None, 5), (None, 4)])
     assert bag(last_per_key(rows, ["k"], ["t"])) == bag([("a", None), (None, 5)])

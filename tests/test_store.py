@@ -99,12 +99,12 @@ def test_many_changes_are_folded_without_altering_the_rows(store, monkeypatch):
     assert bag(store.snapshot().read("t").select("k", "v")) == bag(live)
 
 
-def test_recent_keys_are_broadcast_only_below_the_size_limit(store, monkeypatch, capsys):
+def test_a_key_filter_is_used_only_below_the_size_limit(store, monkeypatch, capsys):
     add(store, [(f"k{number}", 0, f"{number / 7}") for number in range(2000)])
     add(store, [("k1", 1, "changed")])
     results = []
     for limit, is_broadcast in [(1 << 20, True), (10, False)]:
-        monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", limit)
+        monkeypatch.setattr(keyed, "MAX_PATCH_BYTES", limit)
         rows = LATEST.read(store.snapshot(), "t")
         rows.explain()
         assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast

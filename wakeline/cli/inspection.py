@@ -38,6 +38,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
     events, orders = mirror.log.events(at=state), mirror.table(ORDERS.name, at=state)
     runs = mirror.history.read()
     options.show("Events received", mirror_checks.event_counts(events))
+    options.show("Events pending", mirror.pending(at=state).groupBy("src_table").count())
     options.show("Freshness", mirror_checks.freshness(events, utc_now()))
     options.show("Quarantine", mirror.quarantine().groupBy("src_table", "reason").count())
     options.show("Mirror rows", mirror_checks.live_counts(mirror.rows(at=state, columns=[])))

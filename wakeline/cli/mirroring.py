@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from wakeline.cli import options
-from wakeline.functions.clock import utc_now
+from wakeline.functions.clock import moment, utc_now
 from wakeline.plans import evolution, mirror_upkeep
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.mirror_checks import event_counts, live_counts
@@ -76,16 +76,18 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Replace the mirror by a single run over the whole raw log."""
+    """Replace the mirror by a single run over the raw log; rows whose events expired are lost."""
     mirror = options.open_mirror(spark, args)
     mirror.rebuild(utc_now())
     options.show("Mirror rows", live_counts(mirror.rows(columns=[])))
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Drop old events from the raw log."""
-    log = options.open_mirror(spark, args).log
-    options.show("Events", log.expire(utc_now(), timedelta(days=args.days)))
+    """Drop old events from the raw log, unless some of them have not been merged."""
+    mirror, now, retention = options.open_mirror(spark, args), utc_now(), timedelta(args.days)
+    if not mirror.pending().where(f"loaded_at < {moment(now - retention)}").isEmpty():
+        raise SystemExit("some of those events are still pending; merge first")
+    options.show("Events", mirror.log.expire(now, retention))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:

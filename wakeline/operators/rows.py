@@ -22,6 +22,7 @@ from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of, names_of, paren
 USABLE = "(row_key IS NOT NULL AND NOT has_bad_number)"
 REJECTION = "CASE WHEN has_bad_number THEN 'bad_number' WHEN row_key IS NULL THEN 'null_key' END"
 
+# With more times and numbers than this, their fused code nears the limit that ``unfused`` avoids.
 _MAX_FUSED_READINGS = 8
 
 
@@ -40,30 +41,30 @@ def typed_rows(
     ``columns_at_fault`` for a row's ``REJECTION``.
     """
     kinds = columns_of(tables)
+    keep = list(dict.fromkeys([*keep, "src_table"]))
+
+    # First the values, and beside each time or number a flag for whether there was any text.
     values = {**(derived or {}), **{c: read_as(kind, sources[c]) for c, kind in kinds.items()}}
     given = {c: quoted(f"_given_{c}") for c, kind in kinds.items() if kind is not Kind.TEXT}
-    unreadable = {c: f"({flag} AND {quoted(c)} IS NULL)" for c, flag in given.items()}
-    bad_numbers = {c: condition for c, condition in unreadable.items() if kinds[c].is_number}
     if len(given) > _MAX_FUSED_READINGS:
         key = tables[0].keys[0]
         values[key] = unfused(values[key])
+    typed = cells.selectExpr(
+        *keep,
+        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
+        *(f"{sources[name]} IS NOT NULL AS {flag}" for name, flag in given.items()),
+    )
 
-    keep = list(dict.fromkeys([*keep, "src_table"]))
+    # Then the verdicts. Text that gave no value is unreadable.
+    unreadable = {c: f"({flag} AND {quoted(c)} IS NULL)" for c, flag in given.items()}
+    bad_numbers = {c: condition for c, condition in unreadable.items() if kinds[c].is_number}
     results = {name: quoted(name) for name in values}
     results |= {"row_key": row_key(tables), "has_bad_number": any_of(bad_numbers.values())}
     at_fault = f"IF(has_bad_number, {names_where(bad_numbers)}, {names_where(_null_keys(tables))})"
-    return (
-        cells.selectExpr(
-            *keep,
-            *(f"{value} AS {quoted(name)}" for name, value in values.items()),
-            *(f"{sources[name]} IS NOT NULL AS {flag}" for name, flag in given.items()),
-        )
-        .selectExpr(*keep, *given.values(), evaluated_once(results))
-        .selectExpr(
-            *map(quoted, [*keep, *results]),
-            f"{names_where(unreadable)} AS unreadable_columns",
-            f"{at_fault} AS columns_at_fault",
-        )
+    return typed.selectExpr(*keep, *given.values(), evaluated_once(results)).selectExpr(
+        *map(quoted, [*keep, *results]),
+        f"{names_where(unreadable)} AS unreadable_columns",
+        f"{at_fault} AS columns_at_fault",
     )
 
 

@@ -151,6 +151,12 @@ class Mirror:
     def position(self, at: Snapshot | None = None) -> Position:
         return Position(**(at or self.store.snapshot()).properties.get(_POSITION, {}))
 
+    def pending(self, at: Snapshot | None = None) -> DataFrame:
+        """The events that no run has consumed yet."""
+        state = at or self.store.snapshot()
+        consumed = self.position(state)
+        return self.log.events(consumed.through, state).where(f"NOT {consumed.condition()}")
+
     def merge(
         self,
         run_time: datetime | None = None,
@@ -210,12 +216,10 @@ class Mirror:
         loaded_before: datetime | None,
         strict: bool,
     ) -> MergeRun:
-        old, new = self.position(change), self._next_position(change, loaded_before)
-        if new == old:
+        new = self._next_position(change, loaded_before)
+        if new == self.position(change):
             return MergeRun(SKIPPED)
-        pending = self.log.events(after=old.through, at=change).where(
-            f"{new.condition()} AND NOT {old.condition()}"
-        )
+        pending = self.pending(change).where(new.condition())
         counts = _check_numbers(pending, self.tables(change)) if strict else {}
         run_times = [run_time] if run_time else load_times(pending)
         self._merge(change, pending, run_time, one_run=len(run_times) == 1)
@@ -273,4 +277,5 @@ def _check_numbers(events: DataFrame, tables: Sequence[TableSpec]) -> dict[str,
 
 
 def _rank(change: Transaction) -> str:
+    """Orders a key's versions by the commit that wrote them, and within it by their run."""
     return f"named_struct('version', {change.version}L, 'run_time', _synced_at)"

@@ -105,7 +105,7 @@ def create_demo_orders(source: SourceTables, count: int, now: datetime, seed: in
             return f"array({pool})[{pick(table.name, len(drawn))}] AS {table.keys[0]}"
 
         ids = source.spark.range(count).selectExpr(
-            f"'demo' || left(md5('{seed}:' || id), 28) AS order_id", "0 AS order_item_id"
+            f"'{DEMO_PREFIX}' || left(md5('{seed}:' || id), 28) AS order_id", "0 AS order_item_id"
         )
         orders = ids.selectExpr(
             f"'{ORDERS.name}' AS src_table",
@@ -129,7 +129,8 @@ def create_demo_orders(source: SourceTables, count: int, now: datetime, seed: in
         )
         ordered = stack([orders, items]).selectExpr("*", f"{row_key([ORDERS, ITEMS])} AS row_key")
         new_rows = stack([ordered, _missing_payments(ordered)])
-        return source.apply(change, insert_absent(source.read(*ORDER_TABLES, at=change), new_rows))
+        stored = source.read(*ORDER_TABLES, at=change).where(_IS_DEMO)
+        return source.apply(change, insert_absent(stored, new_rows))
 
 
 def _missing_payments(order_rows: DataFrame) -> DataFrame:

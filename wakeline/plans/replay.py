@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.dml import assign, insert_absent, update_by_key
+from wakeline.operators.joins import split_by_keys
 from wakeline.operators.latest import first_per_key, last_per_key
 from wakeline.operators.rows import REJECTION, USABLE, of_tables, stack
 from wakeline.plans.prepare import BATCH_FOLDER
@@ -75,15 +76,16 @@ def apply_batches(
     in_range = files.where(f"{BATCH_NO} BETWEEN {cursor} AND {last}")
     entries = materialize(batch_entries(in_range, tables, keep_unusable_text=True))
     usable = entries.where(USABLE).select(*_LISTED_ORDER, *ROW_ID, *columns_of(tables))
+    stored, _ = split_by_keys(source.read(*tables, at=change), usable, BY_ROW)
 
     firsts = first_per_key(usable.where(f"batch_no > {cursor}"), BY_ROW, _LISTED_ORDER)
-    inserted = materialize(insert_absent(source.read(*tables, at=change), assign(firsts, _AS_NEW)))
+    inserted = materialize(insert_absent(stored, assign(firsts, _AS_NEW)))
 
     due = of_tables(usable, [ORDERS]).where(f"batch_no < {last}")
     overwrites = last_per_key(due, BY_ROW, _LISTED_ORDER).selectExpr(
         *ROW_ID, *_FINALISED, "batch_no + 1 AS due_at"
     )
-    orders = stack([source.read(ORDERS, at=change), of_tables(inserted, [ORDERS])])
+    orders = of_tables(stack([stored, inserted]), [ORDERS])
     # An order that was deleted meanwhile misses its overwrite, even if a later batch restores it.
     updated = update_by_key(orders, overwrites).where("batch_no IS NULL OR batch_no <= due_at")
 

@@ -9,15 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wakeline.operators.joins import join_null_safe, join_parent
+from wakeline.operators.joins import join_parent, split_by_keys
 from wakeline.sources.store import Part, Snapshot, Transaction
 
 MAX_PARTS = 16
-# The keys of the recent parts are broadcast only while those parts are at most this many bytes.
-MAX_BROADCAST_BYTES = 64 << 20
-# A part is "much larger" than others from this many times their size.
+# Setting the unchanged rows aside pays while the recent parts have at most this many bytes, and the
+# settled ones are this many times larger.
+MAX_PATCH_BYTES = 8 << 30
 SIZE_RATIO = 4
 
 
@@ -44,7 +43,7 @@ class KeyedTables:
                 (settled if position == 0 and part.notes.get("combined") else recent).append(part)
         if not recent:
             rows = snapshot.scan(columns, settled)
-        elif _size(recent) <= min(MAX_BROADCAST_BYTES, _size(settled) / SIZE_RATIO):
+        elif _size(recent) <= min(MAX_PATCH_BYTES, _size(settled) / SIZE_RATIO):
             rows = self._patch(snapshot.scan(columns, settled), snapshot.scan(columns, recent))
         else:
             rows = self.combine(snapshot.scan(columns, settled + recent))
@@ -53,7 +52,8 @@ class KeyedTables:
     def lookup(self, snapshot: Snapshot, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows for ``wanted``, the distinct values of one text column of the keys."""
         (key,) = wanted.columns
-        matching = join_parent(snapshot.read(name), wanted, key, "left_semi", spread_by=self.keys)
+        likely, _ = split_by_keys(snapshot.read(name), wanted, [key])
+        matching = join_parent(likely, wanted, key, "left_semi", spread_by=self.keys)
         return self.combine(matching).where(f"NOT ({self.removed})")
 
     def add(self, change: Transaction, name: str, combined_rows: DataFrame) -> DataFrame:
@@ -83,9 +83,7 @@ class KeyedTables:
 
     def _patch(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
         """Combine only the recently changed keys; all other rows pass without a shuffle."""
-        changed = F.broadcast(recent.select(*self.keys))
-        untouched = join_null_safe(settled, changed, self.keys, "left_anti")
-        touched = join_null_safe(settled, changed, self.keys, "left_semi")
+        touched, untouched = split_by_keys(settled, recent, self.keys)
         return untouched.unionByName(self.combine(touched.unionByName(recent)))
 
 
