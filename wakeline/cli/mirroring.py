@@ -12,6 +12,7 @@ from wakeline.plans import evolution, mirror_upkeep
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.mirror_checks import event_counts, live_counts
 from wakeline.plans.raw_log import LOAD_INTERVAL, RETENTION, RawLog
+from wakeline.plans.run_history import LOAD_TASK, SUCCEEDED
 from wakeline.sources.folder import Folder
 from wakeline.sources.store import TableStore
 from wakeline.sources.topic import TOPIC_PREFIX, subscribe
@@ -60,12 +61,14 @@ def sync_topics(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the change files that have not been loaded yet to the raw log."""
     log, landing = RawLog(TableStore(spark, args.target), args.schema), Folder(spark, args.landing)
-    Mirror(log).create()
-    end_of_old_log = log.last_event_id()
-    if args.again:
-        log.reload_folder(landing)
-    else:
-        log.load_folder(landing)
+    mirror, started, end_of_old_log = Mirror(log), utc_now(), log.last_event_id()
+    mirror.create()
+    with mirror.history.recording_failure(LOAD_TASK, started):
+        if args.again:
+            log.reload_folder(landing)
+        else:
+            log.load_folder(landing)
+    mirror.history.record(LOAD_TASK, SUCCEEDED, [started])
     options.show("Events loaded", event_counts(log.events(after=end_of_old_log)))
 
 

@@ -46,15 +46,17 @@ def freshness(
 ) -> DataFrame:
     """How long ago each table last received a change, and how old its newest commit is.
 
-    A commit time that lies after its own load comes from a wrong clock, and is passed over.
+    A commit time that lies after its own load comes from a wrong clock, and is passed over. A load
+    is stamped with the end of its interval, so until then its table is not idle.
     """
+    idle = seconds_between("last_loaded_at", f"greatest(last_loaded_at, {moment(now)})")
     latest = with_commit_time(of_tables(events, tables)).groupBy("src_table").agg(
         F.expr("max(loaded_at) AS last_loaded_at"),
         F.expr("max(commit_ts) FILTER (WHERE commit_ts <= loaded_at) AS last_commit_ts"),
     )
     return per_table(latest, tables).selectExpr(
         "*",
-        f"double({seconds_between('last_loaded_at', moment(now))}) AS idle_seconds",
+        f"double({idle}) AS idle_seconds",
         f"double({seconds_between('last_commit_ts', moment(now))}) AS behind_seconds",
     )
 

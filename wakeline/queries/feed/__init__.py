@@ -30,7 +30,7 @@ def audit_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_topic_image_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the orders topic whose before image does not continue the one before."""
-    return feed_audits.broken_image_chain(Dataset(spark, data_dir).read("topic_messages"), ORDERS)
+    return feed_audits.broken_image_chain(Dataset(spark, data_dir).messages(), ORDERS)
 
 
 def replication_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

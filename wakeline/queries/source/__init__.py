@@ -46,7 +46,7 @@ def sample_random_ids(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
 
 def flatten_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every batch file as a typed row; files that give none are reported."""
-    files = Dataset(spark, data_dir).read("replay_files")
+    files = Dataset(spark, data_dir).batch_files()
     store = new_store(spark)
     if unusable := store.publish("unusable_files", unusable_files(files)).count():
         logger.warning("%d files are no readable batch; see %s", unusable, store.folder.path)
@@ -59,7 +59,7 @@ def replay_batches_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders, items and payments after all ready batches are replayed into them."""
     data = Dataset(spark, data_dir)
     source = stored_export(data, ORDER_TABLES)
-    logger.info("%s", replay(source, data.read("replay_files")))
+    logger.info("%s", replay(source, data.batch_files()))
     return source.read()
 
 
@@ -67,13 +67,13 @@ def replay_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the batch files as a stream; what each batch did with its orders."""
     data = Dataset(spark, data_dir)
     source = stored_export(data, [ORDERS])
-    follow_batches(source, data.stream("replay_files"))
+    follow_batches(source, data.batch_files(streaming=True))
     return source.store.snapshot().read(LEDGER)
 
 
 def replay_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insert and the later update that replaying sends for each order."""
-    return order_change_feed(Dataset(spark, data_dir).read("replay_files"))
+    return order_change_feed(Dataset(spark, data_dir).batch_files())
 
 
 def deliver_demo_orders(spark: SparkSession, data_dir: str) -> DataFrame:

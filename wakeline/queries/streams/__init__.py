@@ -57,12 +57,12 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """An orders mirror with soft deletes, straight from the orders topic."""
     mirror = TopicMirror(new_store(spark), ORDERS)
-    mirror.follow(Dataset(spark, data_dir).stream("topic_messages"))
+    mirror.follow(Dataset(spark, data_dir).messages(streaming=True))
     return mirror.read()
 
 
 def stream_decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the change topics into a raw log; what became of each message."""
     log = RawLog(new_store(spark))
-    follow_topics(log, Dataset(spark, data_dir).stream("topic_messages"))
+    follow_topics(log, Dataset(spark, data_dir).messages(streaming=True))
     return log.store.snapshot().read(DECODED_MESSAGES)

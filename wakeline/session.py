@@ -18,7 +18,7 @@ Result = TypeVar("Result")
 
 # Spark reads a file below this size in one or two tasks, however costly its rows are to parse.
 SMALL_INPUT_BYTES = 16 << 20
-_SPREAD_BYTES_PER_TASK = 1 << 20
+_SPREAD_BYTES_PER_TASK = 768 << 10
 _MAX_PARALLEL_ACTIONS = 8
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
@@ -38,10 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int, by: str) -> DataFrame:
+def spread_if_small(
+    rows: DataFrame, stored_bytes: int, by: str, limit: int = SMALL_INPUT_BYTES
+) -> DataFrame:
     """Deal a small input out to the idle cores; a larger one has enough splits of its own."""
-    tasks = stored_bytes // _SPREAD_BYTES_PER_TASK
-    return rows.repartition(tasks, by) if tasks > 1 and stored_bytes < SMALL_INPUT_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, by) if tasks > 1 and stored_bytes < limit else rows
 
 
 def _scratch_root(spark: SparkSession) -> Folder:

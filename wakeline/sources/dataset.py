@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.sql import schema_of
-from wakeline.session import spread_if_small
+from wakeline.session import SMALL_INPUT_BYTES, spread_if_small
 from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
 from wakeline.tables import ALL_TABLES, TableSpec
 
@@ -70,10 +70,23 @@ class Dataset:
 
     def events(self, streaming: bool = False) -> DataFrame:
         """The raw log, for a job that parses its payloads."""
-        events = self.stream("cdc_events") if streaming else self.read("cdc_events")
-        size = Folder(self.spark, self.folder).file_size("cdc_events.parquet")
-        return spread_if_small(events, size, by="event_id") if size else events
+        return self._for_parsing("cdc_events", streaming, "event_id")
+
+    def messages(self, streaming: bool = False) -> DataFrame:
+        """The messages of the change topics."""
+        return self._for_parsing("topic_messages", streaming, "offset_no")
+
+    def batch_files(self, streaming: bool = False) -> DataFrame:
+        """The replay files. Each is one long row, so even a large table can be one row group."""
+        return self._for_parsing("replay_files", streaming, "file_name", limit=1 << 30)
 
     def export(self, tables: Sequence[TableSpec] = ALL_TABLES) -> dict[TableSpec, DataFrame]:
         """The lines of each table's CSV export, every column as text."""
         return {table: self.read(f"csv_{table.name}") for table in tables}
+
+    def _for_parsing(
+        self, name: str, streaming: bool, by: str, limit: int = SMALL_INPUT_BYTES
+    ) -> DataFrame:
+        rows = self.stream(name) if streaming else self.read(name)
+        size = Folder(self.spark, self.folder).file_size(f"{name}.parquet")
+        return rows if size is None else spread_if_small(rows, size, by, limit)
