@@ -12,6 +12,9 @@ from wakeline.sources.store import TableStore
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    # Spark's Python workers must find the package too, wherever the tests are started from.
+    search_path = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, search_path))
     session = build_session(
         "local[*]",
         {

@@ -78,6 +78,11 @@ def test_a_query_can_be_run_by_name(spark, tmp_path, datasets, run):
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 7
 
 
+def test_a_view_over_the_log_is_kept_and_shown(store, run):
+    log_of(store, [event(1, "order_items", "I", order_id="a", order_item_id=1, price=2.5)])
+    assert "2.50" in run(f"watch seller-totals --target {store.folder.path} --out-dir @view --once")
+
+
 def test_pending_events_are_not_expired(store, run):
     log = log_of(store, [event(1, "orders", "I", order_id="a")])
     with pytest.raises(SystemExit, match="merge first"):

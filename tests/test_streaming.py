@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_equals_sql, bag, day, fail_once, frame, land, select
+from tests.support import assert_equals_sql, bag, day, event, fail_once, frame, land, log_of, select
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.raw_log import QUARANTINE, RawLog
 from wakeline.plans.run_history import (
@@ -27,9 +27,10 @@ from wakeline.queries.catalog import all_queries
 from wakeline.sources.dataset import SCHEMAS, Dataset
 from wakeline.sources.folder import Folder
 from wakeline.sources.keyed import KeyedTables
-from wakeline.sources.store import Transaction
+from wakeline.sources.store import TableStore, Transaction
 from wakeline.sources.topic import from_kafka_records
 from wakeline.streaming import monitors
+from wakeline.streaming.log_source import stream_log
 from wakeline.streaming.mirrors import CommitOrderMirror, PerLoadMirror, TopicMirror
 from wakeline.streaming.sync import Feed, landing_feed, load_files, sync
 from wakeline.streaming.topic import DECODED_MESSAGES, REJECTED_MESSAGES, follow_topics
@@ -116,10 +117,10 @@ def test_topic_messages_reach_the_log_once_and_can_be_merged(store, datasets, de
     )
     usable = "SELECT offset_no, image FROM opened_messages WHERE status = 'ok' ORDER BY 1"
     events = mirror.log.events().orderBy("row_no").collect()
-    for event, (offset, image) in zip(events, select(datasets["odd"], usable), strict=True):
-        payload = json.loads(event.payload)
+    for stored, (offset, image) in zip(events, select(datasets["odd"], usable), strict=True):
+        payload = json.loads(stored.payload)
         payload.pop("dms_commit_ts", None)
-        assert (event.row_no, payload) == (offset, json.loads(image))
+        assert (stored.row_no, payload) == (offset, json.loads(image))
 
     mirror.merge(day(15))
     rebuilt = """SELECT order_row.* FROM order_messages
@@ -127,6 +128,28 @@ def test_topic_messages_reach_the_log_once_and_can_be_merged(store, datasets, de
     assert bag(select(datasets["odd"], rebuilt)) < bag(mirror.rows().select(*ORDERS.columns))
 
 
+def test_a_view_follows_a_stored_log_through_loads_and_expiry(spark, store, tmp_path):
+    log = log_of(store, [event(-5, "orders", "I", 1, n=1), event(7, "orders", "I", 9, n=2)])
+    view = monitors.FirstCopies(TableStore(spark, f"{tmp_path}/view"))
+    view.follow(stream_log(log))
+    assert bag(view.read().drop("copies")) == bag(log.events().drop("row_no"))
+
+    # Expiring rewrites the event that stays, which must not make it arrive again.
+    log.expire(now=day(15))
+    landing = Folder(spark, f"{tmp_path}/landing")
+    land(landing, "orders", "new", [{"n": 3}, {"n": 3}])
+    log.load_folder(landing)
+    for _ in range(2):
+        view.follow(stream_log(log))
+    assert bag(view.read().select("event_id", "copies")) == bag([(-5, 1), (7, 1), (8, 2)])
+
+
+def test_a_log_without_events_is_an_empty_stream(spark, store, tmp_path):
+    view = monitors.ChangeRates(TableStore(spark, f"{tmp_path}/view"))
+    view.follow(stream_log(RawLog(store)))
+    assert view.read().isEmpty()
+
+
 def test_a_stream_with_another_checkpoint_refuses_to_count_again(spark, store, datasets):
     with store.transaction() as change:
         change.properties["stream.first_copies"] = ("the id of an earlier checkpoint", 3)

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from wakeline.cli import inspection, mirroring, source
+from wakeline.cli import inspection, mirroring, source, watching
 from wakeline.session import build_session
 
 
@@ -13,7 +13,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="wakeline", description="Keep mirror tables in step with a database's change feed."
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for area in (source, mirroring, inspection):
+    for area in (source, mirroring, watching, inspection):
         area.add_commands(commands)
     return parser
 

@@ -4,7 +4,6 @@ Each is one JSON object with the arrays ``orders``, ``order_items`` and ``order_
 *entries* are rows whose values are strings or null.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.documents import parse_document, row_object
 from wakeline.functions.sql import evaluated_once, struct_type, text, text_array
 from wakeline.operators.rows import USABLE, has_column, typed_rows
-from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
+from wakeline.sources.folder import EVERY_FILE, Folder, arrow_uri, literal_path
 from wakeline.tables import ORDER_TABLES, ORDERS, TableSpec, columns_of, names_of
 
 # A positive number, padded with zeros to five digits and no further.
@@ -95,7 +94,7 @@ def write_batch_files(
     """
     target = Folder(rows.sparkSession, folder)
     target.create()
-    location = re.sub(r"^s3[an]:", "s3:", target.path.removeprefix("file:"))
+    location = arrow_uri(target.path)
     arrays = names_of(tables)
 
     # Nested, so that it is sent to the executors whole and they need not import this package.

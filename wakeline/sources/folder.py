@@ -14,6 +14,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def arrow_uri(path: str) -> str:
+    """A folder's path as PyArrow spells it, for tasks that open files themselves."""
+    return re.sub(r"^s3[an]:", "s3:", path.removeprefix("file:"))
+
+
 class Folder:
     """Listings and small text files through the session's Hadoop file system."""
 

@@ -1,0 +1,93 @@
+"""A stored raw log as a Spark stream, so that views can follow it.
+
+A file stream over the store would also see the files of failed loads and of rewrites. This source
+goes by the commits instead, and its offset is an event id. Executors need this package for it.
+"""
+
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from wakeline.functions.sql import schema_of
+from wakeline.plans.raw_log import EVENT_COLUMNS, EVENTS, LAST_EVENT_ID, RawLog
+from wakeline.sources.folder import arrow_uri
+from wakeline.sources.store import COMMITS, Part
+
+_BEFORE_ALL_EVENTS = -(2**63)
+
+
+def stream_log(log: RawLog) -> DataFrame:
+    """The events that the log holds now, and then those of every later load."""
+    spark = log.store.spark
+    spark.dataSource.register(RawLogSource)
+    return spark.readStream.format(RawLogSource.name()).load(log.store.folder.path)
+
+
+class RawLogSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "wakeline_log"
+
+    def schema(self) -> str:
+        return schema_of(EVENT_COLUMNS)
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _LogReader(self.options["path"])
+
+
+@dataclass
+class _FileSlice(InputPartition):
+    """The events of one file whose ids are above ``after`` and up to ``through``."""
+
+    files: FileSystem
+    path: str
+    after: int
+    through: int
+
+
+@dataclass
+class _LogReader(DataSourceStreamReader):
+    store_path: str
+
+    def initialOffset(self) -> dict[str, int]:
+        return {"event_id": _BEFORE_ALL_EVENTS}
+
+    def latestOffset(self) -> dict[str, int]:
+        properties = self._latest_commit().get("properties", {})
+        return {"event_id": properties.get(LAST_EVENT_ID, _BEFORE_ALL_EVENTS)}
+
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[_FileSlice]:
+        after, through = start["event_id"], end["event_id"]
+        slices = []
+        for listed in self._latest_commit().get("parts", {}).get(EVENTS, []):
+            part = Part(**listed)
+            if part.notes["last_event_id"] > after:
+                data = ds.dataset(arrow_uri(part.location(self.store_path)))
+                slices += [_FileSlice(data.filesystem, path, after, through) for path in data.files]
+        return slices
+
+    def read(self, partition: _FileSlice | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        event_id = ds.field("event_id")
+        yield from ds.dataset(partition.path, filesystem=partition.files).to_batches(
+            columns=list(EVENT_COLUMNS),
+            filter=(event_id > partition.after) & (event_id <= partition.through),
+        )
+
+    def _latest_commit(self) -> dict:
+        """Spark runs this class outside the session, so it cannot go through ``TableStore``."""
+        files, folder = FileSystem.from_uri(arrow_uri(f"{self.store_path}/{COMMITS}"))
+        entries = files.get_file_info(FileSelector(folder, allow_not_found=True))
+        commits = [entry.path for entry in entries if not entry.base_name.startswith(".")]
+        if not commits:
+            return {}
+        with files.open_input_stream(max(commits)) as commit:
+            return json.load(commit)
