@@ -118,6 +118,8 @@ def assert_equals_sql(result: DataFrame, query: Callable, data_dir: str) -> int:
 
 def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows count as many, so that keys are salted and sliced and key filters err."""
+    monkeypatch.setattr("wakeline.sources.keyed.MIN_FILTERED_BYTES", 0)
+    monkeypatch.setattr("wakeline.sources.keyed.MAX_PATCH_SHARE", 100)
     monkeypatch.setattr("wakeline.operators.joins.FILTER_WORDS", 2)
     monkeypatch.setattr("wakeline.operators.joins.ROWS_PER_SALT", 3)
     monkeypatch.setattr("wakeline.operators.joins.SAMPLES_PER_SALT", 3)

@@ -11,7 +11,7 @@ from wakeline.queries.expected import sql_file
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_file(query).exists()]
-# The queries with a join or a window that treats large keys in a way of its own.
+# The queries with a join or a window that treats large keys or tables in a way of its own.
 SKEW_AWARE = [
     "audit_late_changes",
     "cascade_delete_customers",
@@ -22,6 +22,7 @@ SKEW_AWARE = [
     "csv_to_mirror_end_to_end",
     "customer_identity_groups",
     "enforce_foreign_keys",
+    "merge_all_mirrors",
     "merge_outage_backlog",
     "merge_run_metrics",
     "order_facts",

@@ -80,6 +80,7 @@ def test_a_path_may_hold_spaces_and_wildcard_characters(spark, tmp_path):
 
 def test_many_changes_are_folded_without_altering_the_rows(store, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_PARTS", 4)
+    monkeypatch.setattr(keyed, "MIN_FILTERED_BYTES", 0)
     rng = random.Random(1)
     expected = {f"k{number}": f"{rng.random()}" for number in range(2000)}
     add(store, [(key, 0, value) for key, value in expected.items()])
@@ -100,6 +101,7 @@ def test_many_changes_are_folded_without_altering_the_rows(store, monkeypatch):
 
 
 def test_a_key_filter_is_used_only_below_the_size_limit(store, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "MIN_FILTERED_BYTES", 0)
     add(store, [(f"k{number}", 0, f"{number / 7}") for number in range(2000)])
     add(store, [("k1", 1, "changed")])
     results = []

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.sql import struct_of
+from wakeline.functions.sql import quoted, struct_of
 
 # A key that has only ever been deleted has no image, and no row in the mirror.
 NEVER_STORED = "_image_rank IS NULL"
@@ -46,7 +46,7 @@ def merge_versions(versions: DataFrame, keys: Sequence[str], stamps: Sequence[st
         F.expr(f"max_by({struct_of([*values, '_image_rank'])}, _image_rank) AS _image"),
         F.expr(f"max({struct_of(['_rank', *marks])}) AS _last"),
     )
-    return merged.select(*keys, "_image.*", "_last.*").select(*versions.columns)
+    return merged.select(*keys, "_image.*", "_last.*").selectExpr(*map(quoted, versions.columns))
 
 
 def mirror_rows(versions: DataFrame) -> DataFrame:

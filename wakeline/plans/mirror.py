@@ -42,6 +42,7 @@ _BOOKKEEPING = {
     "_event_id": "bigint",
     **version_columns("struct<version: bigint, run_time: timestamp_ntz>"),
 }
+_RANKS = ("_rank", "_image_rank")
 _REJECTED = {name: type_ for name, type_ in QUARANTINE_COLUMNS.items() if name not in ROW_ID}
 STORAGE = KeyedTables(
     BY_ROW, lambda rows: merge_versions(rows, BY_ROW, ["_synced_at"]), removed=NEVER_STORED
@@ -129,8 +130,8 @@ class Mirror:
         names = names or names_of(self._declared)
         if columns is None:
             columns = list(columns_of(t for t in self.tables(state) if t.name in names))
-        stored = STORAGE.read(state, *names, only=[*ROW_ID, *columns, *_BOOKKEEPING])
-        return stored.select(*ROW_ID, *columns, "_deleted", "_synced_at")
+        wanted = [*ROW_ID, *columns, "_deleted", "_synced_at", *_RANKS]
+        return STORAGE.read(state, *names, only=wanted).drop(*_RANKS)
 
     def table(self, name: str, at: Snapshot | None = None) -> DataFrame:
         """One mirror table: its source columns, ``_deleted`` and ``_synced_at``."""
@@ -254,8 +255,8 @@ class Mirror:
             f"{moment(run_time) if run_time else 'loaded_at'} AS _synced_at",
         )
         winners = last_per_key(changes, [*BY_ROW, "_synced_at", "_alone"], COMMIT_ORDER)
-        versions = as_versions(winners.selectExpr("*", "event_id AS _event_id"), _rank(change))
-        versions = versions.select(*{**sql_types(tables), **_BOOKKEEPING, **_REJECTED}, "_alone")
+        stored = winners.selectExpr("* EXCEPT (commit_ts, row_no)", "event_id AS _event_id")
+        versions = as_versions(stored, _rank(change))
         if not one_run:
             versions = merge_versions(versions, [*BY_ROW, "_alone"], ["_synced_at", *_REJECTED])
         route = f"IF(reason IS NULL, src_table, '{QUARANTINE}')"

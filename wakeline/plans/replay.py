@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.dml import assign, insert_absent, update_by_key
-from wakeline.operators.joins import split_by_keys
 from wakeline.operators.latest import first_per_key, last_per_key
 from wakeline.operators.rows import REJECTION, USABLE, of_tables, stack
 from wakeline.plans.prepare import BATCH_FOLDER
@@ -76,7 +75,7 @@ def apply_batches(
     in_range = files.where(f"{BATCH_NO} BETWEEN {cursor} AND {last}")
     entries = materialize(batch_entries(in_range, tables, keep_unusable_text=True))
     usable = entries.where(USABLE).select(*_LISTED_ORDER, *ROW_ID, *columns_of(tables))
-    stored, _ = split_by_keys(source.read(*tables, at=change), usable, BY_ROW)
+    stored = source.read_near(usable, *tables, at=change)
 
     firsts = first_per_key(usable.where(f"batch_no > {cursor}"), BY_ROW, _LISTED_ORDER)
     inserted = materialize(insert_absent(stored, assign(firsts, _AS_NEW)))

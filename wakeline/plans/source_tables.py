@@ -40,6 +40,10 @@ class SourceTables:
         """The stacked rows of the given tables, or of all."""
         return self.read_with_last_change(*tables, at=at).drop(*_CHANGE_COLUMNS)
 
+    def read_near(self, others: DataFrame, *tables: TableSpec, at: Snapshot) -> DataFrame:
+        """At least those rows of the tables whose key occurs in the stacked rows ``others``."""
+        return _STORAGE.read_near(at, *names_of(tables), others=others).drop(*_CHANGE_COLUMNS)
+
     def read_with_last_change(self, *tables: TableSpec, at: Snapshot | None = None) -> DataFrame:
         """As ``read``, with the ``op`` and ``commit_ts`` that last wrote each row."""
         return _STORAGE.read(at or self.store.snapshot(), *names_of(tables or self.tables))

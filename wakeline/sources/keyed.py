@@ -14,10 +14,11 @@ from wakeline.operators.joins import join_parent, split_by_keys
 from wakeline.sources.store import Part, Snapshot, Transaction
 
 MAX_PARTS = 16
-# Setting the unchanged rows aside pays while the recent parts have at most this many bytes, and the
-# settled ones are this many times larger.
+# A key filter pays on a table of at least this many bytes, for keys that come from at most this
+# many bytes and from a fraction of the table's size.
+MIN_FILTERED_BYTES = 32 << 20
 MAX_PATCH_BYTES = 8 << 30
-SIZE_RATIO = 4
+MAX_PATCH_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,18 @@ class KeyedTables:
                 (settled if position == 0 and part.notes.get("combined") else recent).append(part)
         if not recent:
             rows = snapshot.scan(columns, settled)
-        elif _size(recent) <= min(MAX_PATCH_BYTES, _size(settled) / SIZE_RATIO):
+        elif _filter_pays(_size(settled), _size(recent)):
             rows = self._patch(snapshot.scan(columns, settled), snapshot.scan(columns, recent))
         else:
             rows = self.combine(snapshot.scan(columns, settled + recent))
-        return rows.where(f"NOT ({self.removed})").select(*columns)
+        return rows.where(f"NOT ({self.removed})")
+
+    def read_near(self, snapshot: Snapshot, *names: str, others: DataFrame) -> DataFrame:
+        """``read`` for a join with ``others``: a large table sheds most rows that cannot match."""
+        rows = self.read(snapshot, *names)
+        if sum(_size(snapshot.parts[name]) for name in names) < MIN_FILTERED_BYTES:
+            return rows
+        return split_by_keys(rows, others, self.keys)[0]
 
     def lookup(self, snapshot: Snapshot, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows for ``wanted``, the distinct values of one text column of the keys."""
@@ -114,5 +122,10 @@ def large_leading_parts(parts: Sequence[Part]) -> int:
     return count
 
 
+def _filter_pays(table_bytes: int, change_bytes: int) -> bool:
+    is_small_change = change_bytes <= min(MAX_PATCH_BYTES, MAX_PATCH_SHARE * table_bytes)
+    return is_small_change and table_bytes >= MIN_FILTERED_BYTES
+
+
 def _size(parts: Sequence[Part]) -> int:
     return sum(part.size for part in parts)
