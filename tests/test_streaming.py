@@ -67,7 +67,7 @@ def deliver_roughly(spark, store, datasets, tmp_path, monkeypatch) -> Callable:
 
         catch_up(files[2])
         # A crash before the store's commit, then one between it and the stream's own.
-        for owner, step in [(Transaction, "write"), (Folder, "publish_text")]:
+        for owner, step in [(Transaction, "write"), (Folder, "publish")]:
             fail_once(monkeypatch, owner, step)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 catch_up(files[0])

@@ -7,12 +7,12 @@ step adds edges, and long chains need only about a logarithmic number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import hot_keys, join_parent
+from wakeline.operators.joins import HotKeys, hot_keys, join_parent
 from wakeline.session import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """Map the text nodes of the links ``(a, b)`` to their component's smallest node.
+    """Map the text or integer nodes of the links ``(a, b)`` to their component's smallest node.
 
     The result is ``(node, root)``, without the roots themselves.
     """
@@ -28,14 +28,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame, hot: dict[str, int]) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Move the low end of each edge down to that end's own lowest neighbour."""
     below = _lowest_neighbours(edges).withColumnRenamed("high", "low")
     joined = join_parent(edges, below, "low", "left", ["high"], hot)
     return joined.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
-def _small_star(edges: DataFrame, hot: dict[str, int]) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
     joined = join_parent(edges, _lowest_neighbours(edges), "high", "inner", ["low"], hot)
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wakeline.session import literal_rows, shuffle_partitions
 
+HotKeys = dict[str | int | None, int]
+
 ROWS_PER_SALT = 20_000
 SAMPLES_PER_SALT = 100
 # Only the heaviest keys are salted. Any other key has under a thousandth of the rows.
@@ -41,18 +43,20 @@ def split_by_keys(
     return rows.join(key_filter, is_set, "left_semi"), rows.join(key_filter, is_set, "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
-    """The heaviest values of a text column, null too, each with the tasks to spread it over.
+def hot_keys(rows: DataFrame, key: str, counted_as: str | None = None) -> HotKeys:
+    """The heaviest values of a text or integer column, null too, each with its number of salts.
 
-    The estimate comes from a sample. It only steers where rows go, never what a join returns.
+    The estimate comes from a sample, unless the rows are one per key and hold its count in the
+    column ``counted_as``. It only steers where rows go, never what a join returns.
     """
-    sample = rows.select(key).sample(min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT), seed=0)
-    heavy = sample.groupBy(key).count().where(f"count > {SAMPLES_PER_SALT}")
+    if counted_as:
+        counts, per_salt = rows.select(key, F.col(counted_as).alias("count")), ROWS_PER_SALT
+    else:
+        sample = rows.select(key).sample(min(1.0, SAMPLES_PER_SALT / ROWS_PER_SALT), seed=0)
+        counts, per_salt = sample.groupBy(key).count(), SAMPLES_PER_SALT
+    heavy = counts.where(f"count > {per_salt}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     most = shuffle_partitions(rows.sparkSession) * 4
-    return {
-        value: min(most, math.ceil(count / SAMPLES_PER_SALT))
-        for value, count in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    }
+    return {value: min(most, math.ceil(count / per_salt)) for value, count in heavy}
 
 
 def join_parent(
@@ -61,7 +65,7 @@ def join_parent(
     key: str,
     how: str,
     spread_by: Sequence[str] = ("row_key",),
-    hot: dict[str, int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join many children to at most one parent each, salting the keys that have most children.
 
@@ -72,9 +76,8 @@ def join_parent(
     hot = hot_keys(children, key) if hot is None else hot
     if not hot:
         return children.join(parents, key, how)
-    salts = F.broadcast(
-        literal_rows(children.sparkSession, {key: "string", "_salts": "bigint"}, hot.items())
-    )
+    types = {key: dict(children.dtypes)[key], "_salts": "bigint"}
+    salts = F.broadcast(literal_rows(children.sparkSession, types, hot.items()))
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         return rows.join(salts, key, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")

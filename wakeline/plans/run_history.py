@@ -44,7 +44,7 @@ class RunHistory:
             }
             for offset, scheduled in enumerate(scheduled_times)
         ]
-        self.folder.publish_text(f"{first_id}.json", "\n".join(map(json.dumps, runs)))
+        self.folder.publish(f"{first_id}.json", "\n".join(map(json.dumps, runs)).encode())
 
     @contextmanager
     def recording_failure(self, task: str, scheduled_time: datetime) -> Iterator[None]:

@@ -64,10 +64,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
     scope = _scope.get()
-    folder = OwnFolder(scope or _scratch_root(spark), label)
-    if scope is None:
-        folder.remove_at_exit()
-    return folder.path
+    return (OwnFolder(scope, label) if scope else lasting_folder(spark, label)).path
+
+
+def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = OwnFolder(_scratch_root(spark), label)
+    folder.remove_at_exit()
+    return folder
 
 
 @contextmanager

@@ -64,12 +64,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, content: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; raise ``FileExistsError`` if it is there."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(bytearray(content.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
