@@ -1,54 +1,71 @@
-"""Reading fields from JSON documents, and writing rows as JSON."""
+"""Reading fields from JSON documents, and writing rows as JSON.
 
+One rule holds everywhere: a document is a single strict JSON object with nothing after it, of any
+size. A string field gives its content, and any other its JSON text with numbers as they are spelt.
+"""
+
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from wakeline.functions.sql import by_table, quoted, struct_type, text
 from wakeline.tables import Kind, TableSpec
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# A text that no document contains.
+_MARK = f"~{secrets.token_hex(8)}~"
 
-
-def parse_document(document: str, types: Mapping[str, str], misfit: str | None = None) -> str:
-    """Strict JSON as a struct, whose field ``misfit`` holds the text if it does not fit."""
-    options = _STRICT
-    if misfit:
-        types = {**types, misfit: "string"}
-        options += f", 'columnNameOfCorruptRecord', {text(misfit)}"
-    return f"from_json({document}, {text(struct_type(types))}, map({options}))"
+# Spark would pass these numbers through a double, which loses digits and respells them.
+_FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])|-0)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
+)
 
 
-def parse_fields(document: str, fields: Mapping[str, Kind]) -> str:
-    """A struct of the document's top-level fields, found by exact name; see ``field_text``.
+def parse_document(document: str, types: Mapping[str, str]) -> str:
+    """The document as a struct; null if it is no JSON object or does not fit the types.
 
-    Number fields are read as variants. Read as strings they would pass through a double, which
-    loses digits and spells 12345678.9 with an exponent.
+    Its strings must pass through ``field_text``, since fragile numbers are read as marked strings.
+    Spark stops reading after the first value. So the document is put in an array before an end
+    marker, which is the second element only if the document is exactly one value.
     """
-    types = {name: "variant" if kind.is_number else "string" for name, kind in fields.items()}
-    return parse_document(document, types)
+    element = struct_type({**types, "_end": "string"})
+    wrapper = struct_type({"pair": f"array<{element}>", "misfit": "string"})
+    wrapped = f"""concat('{{"pair":[', {_marked(document)}, ',{{"_end":"{_MARK}"}}]}}')"""
+    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit')"
+    whole = f"it.misfit IS NULL AND size(it.pair) = 2 AND get(it.pair, 1)._end = '{_MARK}'"
+    parsed = f"from_json({wrapped}, {text(wrapper)}, {options})"
+    return f"transform(array({parsed}), it -> IF({whole}, it.pair[0], NULL))[0]"
 
 
-def field_text(field: str, kind: Kind, document: str, name: str) -> str:
-    """The parsed field ``name`` of a document as text.
+def parse_fields(document: str, names: Iterable[str]) -> str:
+    """``parse_document`` for top-level fields of any type, which are found by exact name."""
+    return parse_document(document, dict.fromkeys(names, "string"))
 
-    It is null if the field is absent or null, or the document is no JSON object.
-    """
-    if kind.is_number:
-        return f"""IF(is_variant_null({field}), NULL, btrim(to_json({field}), '"'))"""
+
+def all_fields(document: str) -> str:
+    """As ``parse_fields``, but a map of whatever fields the document has."""
+    return f"IF({is_object(document)}, from_json({_marked(document)}, 'map<string, string>'), NULL)"
+
+
+def field_text(field: str, kind: Kind = Kind.TEXT) -> str:
+    """A parsed field as the text to read a value of that kind from; null if absent or null."""
     if kind is Kind.TIME:
         return field
-    # The rare text that looks like a respelt number is read again, the slow and exact way.
-    respelt = f"contains({field}, 'E') AND instr({field}, '.') IN (2, 3)"
-    exact = f"try_variant_get(try_parse_json({document}), {text(f'$.{name}')}, 'string')"
-    return f"coalesce(IF({respelt}, {exact}, NULL), {field})"
+    if kind.is_number:
+        return f"replace({field}, '{_MARK}')"
+    unmarked = f"""regexp_replace({field}, '^{_MARK}|"{_MARK}([^"]*)"', '$1')"""
+    return f"IF(contains({field}, '{_MARK}'), {unmarked}, {field})"
 
 
 def text_field(document: str, name: str) -> str:
     """One top-level field of a document, as text."""
-    return f"{parse_fields(document, {name: Kind.TEXT})}.{quoted(name)}"
+    field = f"{parse_fields(document, [name])}.{quoted(name)}"
+    return f"transform(array({field}), field -> {field_text('field')})[0]"
 
 
-def is_object(variant: str) -> str:
-    return f"(try_variant_get({variant}, '$', 'struct<_: string>') IS NOT NULL)"
+def is_object(document: str) -> str:
+    return f"({parse_fields(document, [])} IS NOT NULL)"
 
 
 def text_object(names: Iterable[str], within: str | None = None) -> str:
@@ -61,3 +78,7 @@ def text_object(names: Iterable[str], within: str | None = None) -> str:
 def row_object(tables: Sequence[TableSpec]) -> str:
     """A stacked row as a ``text_object`` of just its own table's columns."""
     return by_table(tables, lambda table: text_object(table.columns))
+
+
+def _marked(document: str) -> str:
+    return f"""regexp_replace({document}, {text(_UP_TO_FRAGILE_NUMBER)}, '$1"{_MARK}$2"')"""

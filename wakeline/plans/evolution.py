@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import field_text, parse_fields
+from wakeline.functions.documents import all_fields, field_text, parse_fields
 from wakeline.functions.sql import by_table, quoted, text, text_array
 from wakeline.functions.values import read_as, read_int, read_money, read_time
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
@@ -119,9 +119,9 @@ def _undeclared_fields(events: DataFrame, tables: Sequence[TableSpec]) -> DataFr
     values = (
         of_tables(events, tables)
         .where(f"size(array_except(json_object_keys(payload), {declared})) > 0")
-        .selectExpr("src_table", "explode(from_json(payload, 'map<string, variant>')) AS (name, v)")
+        .selectExpr("src_table", f"explode({all_fields('payload')}) AS (name, field)")
         .where(f"NOT array_contains({declared}, name)")
-        .selectExpr("src_table", "name", "CAST(v AS STRING) AS value")
+        .selectExpr("src_table", "name", f"{field_text('field')} AS value")
     )
     return values.groupBy("src_table", "name").agg(
         *(
@@ -133,7 +133,7 @@ def _undeclared_fields(events: DataFrame, tables: Sequence[TableSpec]) -> DataFr
 
 def _read_columns(events: DataFrame, columns: Mapping[str, Kind]) -> DataFrame:
     def typed(name: str, kind: Kind) -> str:
-        value = field_text(f"fields.{quoted(name)}", kind, "payload", name)
+        value = field_text(f"fields.{quoted(name)}", kind)
         return f"{read_as(kind, value)} AS {quoted(name)}"
 
     parsed = events.selectExpr("*", f"{parse_fields('payload', columns)} AS fields")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import seconds_between
+from wakeline.functions.documents import is_object
 from wakeline.functions.sql import one_of
 from wakeline.operators.changes import (
     COMMIT_FIELD,
@@ -40,11 +41,12 @@ def schema_drift(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES) ->
         F.expr("min(first_loaded_at) AS first_loaded_at"),
         F.expr("max(last_loaded_at) AS last_loaded_at"),
     ]
+    names = f"IF({is_object('payload')}, json_object_keys(payload), array())"
     # Payloads come in few layouts, so they are counted per layout before the fields are unfolded.
     layouts = (
         of_tables(events, tables)
         .selectExpr("*", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at")
-        .groupBy("src_table", F.expr("coalesce(json_object_keys(payload), array()) AS fields"))
+        .groupBy("src_table", F.expr(f"{names} AS fields"))
         .agg(F.expr("count(*) AS events"), *load_range)
     )
     # The null field name stands for all of a table's events.

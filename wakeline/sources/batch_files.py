@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.documents import parse_document, row_object
+from wakeline.functions.documents import field_text, parse_document, parse_fields, row_object
 from wakeline.functions.sql import evaluated_once, struct_type, text, text_array
 from wakeline.operators.rows import USABLE, has_column, typed_rows
 from wakeline.sources.folder import EVERY_FILE, Folder, arrow_uri, literal_path
@@ -32,25 +32,31 @@ def read_batch_files(spark: SparkSession, folder: str, streaming: bool = False)
 
 def batch_schema(tables: Sequence[TableSpec]) -> dict[str, str]:
     """The declared fields of a batch: one array of text rows for each table."""
-    entry = struct_type(dict.fromkeys(columns_of(tables), "string"))
-    return {table.name: f"array<{entry}>" for table in tables}
+    return {table.name: f"array<{_entry_type(tables)}>" for table in tables}
+
+
+def _entry_type(tables: Sequence[TableSpec]) -> str:
+    return struct_type(dict.fromkeys(columns_of(tables), "string"))
 
 
 def parse_batches(files: DataFrame, tables: Sequence[TableSpec] = _ANY_CONTENT) -> DataFrame:
     """Give each file its ``batch_no`` (null for other names) and ``content`` (null if unreadable).
 
-    A body that does not fit the schema is read again as a variant, which is slower and limited in
-    size but confines a wrongly shaped array or entry to itself.
+    A body that does not fit the schema is read again level by level, which is slower but confines
+    a wrongly shaped array or entry to itself.
     """
     schema = batch_schema(tables)
-    fitting = f"struct({', '.join(f'parsed.{name}' for name in schema)})"
-    salvaged = f"try_variant_get(try_parse_json(parsed._misfit), '$', {text(struct_type(schema))})"
-    content = f"IF(parsed IS NOT NULL AND parsed._misfit IS NULL, {fitting}, {salvaged})"
-    return files.selectExpr(
-        "file_name",
-        f"{BATCH_NO} AS batch_no",
-        f"{parse_document('body', schema, misfit='_misfit')} AS parsed",
-    ).selectExpr("file_name", "batch_no", evaluated_once({"content": content}))
+
+    def salvaged(name: str) -> str:
+        entry = f"from_json(entry, {text(_entry_type(tables))})"
+        return f"transform(from_json(top.{name}, 'array<string>'), entry -> {entry}) AS {name}"
+
+    arrays = f"IF(top IS NULL, NULL, struct({', '.join(map(salvaged, schema))}, top._end AS _end))"
+    by_level = f"transform(array({parse_fields('body', schema)}), top -> {arrays})[0]"
+    content = f"coalesce({parse_document('body', schema)}, {by_level})"
+    return files.selectExpr("file_name", f"{BATCH_NO} AS batch_no", "body").selectExpr(
+        "file_name", "batch_no", evaluated_once({"content": content})
+    )
 
 
 def unusable_files(files: DataFrame) -> DataFrame:
@@ -75,7 +81,10 @@ def batch_entries(
         .selectExpr("batch_no", "src_table", "posexplode(entries) AS (place, entry)")
         .selectExpr("*", "place + 1 AS entry_no")
     )
-    sources = {c: f"IF({has_column(c, tables)}, entry.{c}, NULL)" for c in columns_of(tables)}
+    sources = {
+        name: f"IF({has_column(name, tables)}, {field_text(f'entry.{name}', kind)}, NULL)"
+        for name, kind in columns_of(tables).items()
+    }
     place = ["batch_no", "src_table", "entry_no"]
     if not keep_unusable_text:
         return typed_rows(entries, tables, sources, keep=place)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import from_micros
 from wakeline.functions.paths import is_loadable, table_folder, table_of
+from wakeline.functions.sql import quoted
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
 from wakeline.session import for_each
 from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
@@ -24,9 +25,9 @@ from wakeline.tables import TableSpec
 FILES_PER_READ = 10_000
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-_PAYLOAD = (
-    "to_json(struct(*), map('ignoreNullFields', 'false', 'timeZone', 'UTC',"
-    f" 'timestampFormat', '{_TIME_FORMAT}', 'timestampNTZFormat', '{_TIME_FORMAT}'))"
+_JSON_OPTIONS = (
+    "map('ignoreNullFields', 'false', 'timeZone', 'UTC',"
+    f" 'timestampFormat', '{_TIME_FORMAT}', 'timestampNTZFormat', '{_TIME_FORMAT}')"
 )
 
 
@@ -81,11 +82,25 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
 
 def _records(scan: DataFrame, landing: Folder) -> DataFrame:
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    fields = [
+        f"{_without_exponent(name)} AS {name}" if type_ in ("float", "double") else name
+        for name, type_ in ((quoted(name), type_) for name, type_ in scan.dtypes)
+    ]
     return scan.selectExpr(
         f"{_below(landing, path)} AS file_path",
         "_metadata.row_index + 1 AS row_no",
         f"{from_micros('unix_micros(_metadata.file_modification_time)')} AS arrived_at",
-        f"{_PAYLOAD} AS payload",
+        f"to_json(struct({', '.join(fields)}), {_JSON_OPTIONS}) AS payload",
+    )
+
+
+def _without_exponent(number: str) -> str:
+    """A float in a form that JSON spells in plain digits, wherever a decimal can hold them all."""
+    digits, size = f"string({number})", f"abs({number})"
+    return (
+        f"CASE WHEN {size} >= 1e-21 AND {size} < 1 THEN {digits}::decimal(38, 38)::variant"
+        f" WHEN {size} = 0 OR {size} BETWEEN 1 AND 1e21 THEN {digits}::decimal(38, 16)::variant"
+        f" ELSE {digits}::variant END"
     )
 
 

@@ -8,13 +8,14 @@ itself, or the value's ``payload`` where the value also carries a schema.
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import from_micros
-from wakeline.functions.documents import is_object
+from wakeline.functions.documents import field_text, parse_fields, text_field
 from wakeline.functions.sql import evaluated_once, quoted, struct_type, text
 from wakeline.functions.values import read_as
 from wakeline.tables import TableSpec
 
 TOPIC_PREFIX = "dbserver1.inventory."
 
+_OBJECTS = ("before", "after", "source")
 _OP = "decode({op}, 'r', 'I', 'c', 'I', 'u', 'U', 'd', 'D')"
 _MILLISECONDS = text(r"^\d{13}\z")
 
@@ -46,24 +47,35 @@ def decode_messages(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFram
 
     Adds ``src_table`` and ``status``: ``tombstone`` for a null value, ``ok`` given a known op and
     its row object, else ``rejected``. An ``ok`` message also gets ``op`` (I, U or D), ``commit_ts``
-    and the variants ``before`` and ``image``, the row that the change is about.
+    and the JSON texts ``before`` and ``image``, the row that the change is about.
     """
+    # As text, an object cannot be told from a string that holds one. As a struct it can.
+    objects = dict.fromkeys(_OBJECTS, "struct<ts_ms: string>")
+    shapes = text(struct_type({**objects, "payload": struct_type(objects)}))
+    fields = ["payload", "op", "before", "after"]
+    inner = parse_fields("_outer.payload", fields)
 
-    def field(path: str, type_: str = "variant") -> str:
-        return f"try_variant_get(_envelope, '$.{path}', '{type_}')"
+    def shape(name: str) -> str:
+        return f"IF(_shape.payload IS NULL, _shape.{name}, _shape.payload.{name})"
+
+    def row(name: str) -> str:
+        return f"IF({shape(name)} IS NULL, NULL, {field_text(f'_envelope.{name}')})"
 
-    wrapped = "try_variant_get(_value, '$.payload')"
     opened = (
         messages.where(f"startswith(topic_name, {text(prefix)})")
-        .selectExpr("*", "try_parse_json(message_value) AS _value")
-        .selectExpr("*", f"IF({is_object(wrapped)}, {wrapped}, _value) AS _envelope")
-        .selectExpr("*", f"{_OP.format(op=field('op', 'string'))} AS _op")
         .selectExpr(
             "*",
-            f"IF(_op = 'D', {field('before')}, {field('after')}) AS _image",
-            f"{field('source.ts_ms', 'string')} AS _millis",
+            f"{parse_fields('message_value', fields)} AS _outer",
+            f"from_json(message_value, {shapes}, map('mode', 'PERMISSIVE')) AS _shape",
+        )
+        .selectExpr("*", f"IF(_shape.payload IS NULL, _outer, {inner}) AS _envelope")
+        .selectExpr("*", f"{_OP.format(op='_envelope.op')} AS _op")
+        .selectExpr(
+            "*",
+            f"IF(_op = 'D', {row('before')}, {row('after')}) AS _image",
+            f"{shape('source')}.ts_ms AS _millis",
         )
-        .selectExpr("*", f"_op IS NOT NULL AND {is_object('_image')} AS _ok")
+        .selectExpr("*", "_op IS NOT NULL AND _image IS NOT NULL AS _ok")
     )
     committed = from_micros("CAST(_millis AS BIGINT) * 1000")
     decoded = {
@@ -71,7 +83,7 @@ def decode_messages(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFram
         "op": "IF(_ok, _op, NULL)",
         "commit_ts": f"IF(_ok AND _millis RLIKE {_MILLISECONDS}, {committed}, NULL)",
         "image": "IF(_ok, _image, NULL)",
-        "before": f"IF(_ok, {field('before')}, NULL)",
+        "before": f"IF(_ok, {row('before')}, NULL)",
     }
     table = f"substring(topic_name, {len(prefix) + 1}) AS src_table"
     return opened.selectExpr(*messages.columns, table, evaluated_once(decoded))
@@ -82,17 +94,16 @@ def table_changes(messages: DataFrame, table: TableSpec, prefix: str = TOPIC_PRE
 
     A missing ``before`` is a struct of nulls.
     """
-    cells = text(struct_type(dict.fromkeys(table.columns, "string")))
 
     def typed(row: str) -> str:
         values = ", ".join(
-            f"{text(name)}, {read_as(kind, f'{row}.{quoted(name)}')}"
+            f"{text(name)}, {read_as(kind, field_text(f'{row}.{quoted(name)}', kind))}"
             for name, kind in table.columns.items()
         )
         return f"named_struct({values}) AS {row}"
 
     facts = ["partition_no", "offset_no", "op", "commit_ts"]
-    as_cells = {row: f"try_variant_get({row}, '$', {cells})" for row in ("image", "before")}
+    as_cells = {row: parse_fields(row, table.columns) for row in ("image", "before")}
     return (
         decode_messages(messages.where(f"topic_name = {text(prefix + table.name)}"), prefix)
         .where("status = 'ok'")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import moment, utc_now
+from wakeline.functions.documents import field_text, parse_fields
 from wakeline.functions.sql import any_of, text
 from wakeline.operators.changes import COMMIT_FIELD
 from wakeline.operators.rows import row_key
@@ -73,18 +74,15 @@ def _store(log: RawLog, change: Transaction, decoded: DataFrame) -> None:
 def _decode(messages: DataFrame, prefix: str, tables: Sequence[TableSpec]) -> DataFrame:
     """The messages with their ``row_key`` and ``payload``; only rejected ones keep their value."""
     keys = {key for table in tables for key in table.keys}
-    row_fields = "nullif(substring(row_json, 2, length(row_json) - 2), '')"
+    row_fields = "nullif(substring(image, 2, length(image) - 2), '')"
     commit_field = f"""'"{COMMIT_FIELD}":"' || CAST(commit_ts AS STRING) || '"'"""
     payload = f"'{{' || concat_ws(',', {row_fields}, {commit_field}) || '}}'"
     return (
         decode_messages(messages, prefix)
+        .selectExpr("*", f"{parse_fields('image', keys)} AS cells")
+        .selectExpr("*", *(f"{field_text(f'cells.{key}')} AS {key}" for key in keys))
         .selectExpr(
-            "*",
-            "to_json(image) AS row_json",
-            *(f"try_variant_get(image, '$.{key}', 'string') AS {key}" for key in keys),
-        )
-        .selectExpr(
-            "* EXCEPT (image, before, row_json, message_value)",
+            "* EXCEPT (image, before, cells, message_value)",
             f"{row_key(tables)} AS row_key",
             "IF(status = 'rejected', message_value, NULL) AS message_value",
             f"IF(status = 'ok', {payload}, NULL) AS payload",
