@@ -9,6 +9,8 @@ from tests.support import shrink_tasks
 from wakeline.session import build_session
 from wakeline.sources.store import TableStore
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -26,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # The tests are many short jobs, which spend their time compiling.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.driver.memory": "6g",
         },
     )
@@ -36,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample datasets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,8 +1,10 @@
 """A folder on any file system that the Spark session can reach."""
 
+import os
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Options for a file stream, which by default skips subfolders and files that land a week late.
@@ -14,11 +16,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def arrow_uri(path: str) -> str:
-    """A folder's path as PyArrow spells it, for tasks that open files themselves."""
-    return re.sub(r"^s3[an]:", "s3:", path.removeprefix("file:"))
-
-
 class Folder:
     """Listings and small text files through the session's Hadoop file system."""
 
@@ -28,6 +25,7 @@ class Folder:
         unqualified = self._path_class(str(path))
         self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(unqualified).toString().rstrip("/")
+        self.is_local = self.path.startswith("file:")
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -41,11 +39,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The folder's entries, without those that Spark treats as hidden."""
-        if not self.exists():
+    def names(self, within: str = "") -> list[str]:
+        """The entries of the folder or a subfolder, without those that Spark treats as hidden."""
+        if not self.exists(within):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._at()))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at(within)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, name: str = "") -> int:
@@ -72,10 +70,18 @@ class Folder:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
+        try:
+            if self.is_local:
+                # A local rename would overwrite what another writer has just published.
+                os.link(*(self._at(own).toUri().getPath() for own in (draft, name)))
+            elif not self._files.rename(self._at(draft), self._at(name)):
+                raise OSError(f"cannot create {self.path}/{name}")
+        except (OSError, Py4JJavaError) as error:
+            if self.exists(name):
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
+        finally:
             self._files.delete(self._at(draft), False)
-            problem = FileExistsError if self.exists(name) else OSError
-            raise problem(f"cannot create {self.path}/{name}")
 
 
 class OwnFolder(Folder):
@@ -88,6 +94,13 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._at(), True)
 
+    def hand_over(self, name: str, target: Folder, new_name: str) -> None:
+        """Give one of the folder's files a name of its own elsewhere, where it appears whole."""
+        # The local file system would take its checksum file along, and reject any later edit.
+        files = self._files.getRawFileSystem() if self.is_local else self._files
+        if target.exists(new_name) or not files.rename(self._at(name), target._at(new_name)):
+            raise OSError(f"cannot create {target.path}/{new_name}")
+
     def remove_at_exit(self) -> None:
         self.create()
         self._files.deleteOnExit(self._at())
