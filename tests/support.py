@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tests import shop
 from wakeline.functions.sql import schema_of
 from wakeline.plans.raw_log import RawLog
+from wakeline.plans.source_tables import SourceTables
 from wakeline.queries.expected import expected_sql, with_views
 from wakeline.sources.dataset import SCHEMAS
 from wakeline.sources.folder import Folder
@@ -67,6 +68,17 @@ def land(
     draft.rename(path)
 
 
+def insert_demo_orders(source: SourceTables, count: int) -> None:
+    """Insert approved orders ``demo0`` and so on, each with an item."""
+    rows = source.spark.range(count).selectExpr(
+        "'demo' || id AS order_id",
+        "stack(2, 'orders', '', 'approved', NULL, 'order_items', '|1', NULL, 1)"
+        " AS (src_table, suffix, order_status, order_item_id)",
+    )
+    with source.store.transaction() as change:
+        source.apply(change, rows.selectExpr("*", "order_id || suffix AS row_key", "'I' AS op"))
+
+
 def local_path(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
@@ -117,10 +129,9 @@ def assert_equals_sql(result: DataFrame, query: Callable, data_dir: str) -> int:
 
 
 def shrink_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few rows count as many, so that keys are salted and sliced and key filters err."""
-    monkeypatch.setattr("wakeline.sources.keyed.MIN_FILTERED_BYTES", 0)
-    monkeypatch.setattr("wakeline.sources.keyed.MAX_PATCH_SHARE", 100)
-    monkeypatch.setattr("wakeline.operators.joins.FILTER_WORDS", 2)
+    """Make a few rows count as many, so that keys are salted and sliced and tables bucketed."""
+    monkeypatch.setattr("wakeline.sources.keyed.BUCKET_BYTES", 4000)
+    monkeypatch.setattr("wakeline.sources.keyed.MAX_BUCKETS", 4)
     monkeypatch.setattr("wakeline.operators.joins.ROWS_PER_SALT", 3)
     monkeypatch.setattr("wakeline.operators.joins.SAMPLES_PER_SALT", 3)
     monkeypatch.setattr("wakeline.operators.timeline.MIN_SLICE_ROWS", 4)

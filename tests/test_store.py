@@ -2,6 +2,8 @@
 
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 
@@ -10,6 +12,7 @@ from wakeline.functions.sql import schema_of
 from wakeline.operators.latest import last_per_key
 from wakeline.session import materialize, scratch_scope
 from wakeline.sources import keyed
+from wakeline.sources.folder import Folder
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import ConcurrentCommitError, TableStore
 
@@ -57,6 +60,21 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert len(data_folders(store)) == 1
 
 
+def test_of_writers_racing_for_a_file_exactly_one_wins(store, monkeypatch):
+    all_ready, exists = Barrier(4), Folder.exists
+
+    def exists_then_wait(folder: Folder, name: str) -> bool:
+        """Lets all writers past any check before one of them acts on it."""
+        found = exists(folder, name)
+        return found or all_ready.wait(30) < 0
+
+    monkeypatch.setattr(Folder, "exists", exists_then_wait)
+    with ThreadPoolExecutor(4) as pool:
+        attempts = [pool.submit(store.commits.publish, "one", b"%d" % n) for n in range(4)]
+    (winner,) = (n for n, attempt in enumerate(attempts) if not attempt.exception())
+    assert store.commits.read_text("one") == str(winner)
+
+
 def test_old_versions_stay_readable_and_are_only_listed_as_obsolete(spark, store):
     for size in (1, 2, 3):
         store.publish("a", spark.range(size))
@@ -78,40 +96,31 @@ def test_a_path_may_hold_spaces_and_wildcard_characters(spark, tmp_path):
     assert store.publish("a", spark.range(4)).count() == 4
 
 
-def test_many_changes_are_folded_without_altering_the_rows(store, monkeypatch):
-    monkeypatch.setattr(keyed, "MAX_PARTS", 4)
-    monkeypatch.setattr(keyed, "MIN_FILTERED_BYTES", 0)
+def test_a_change_rewrites_only_its_buckets_and_alters_no_other_row(store, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 8000)
     rng = random.Random(1)
     expected = {f"k{number}": f"{rng.random()}" for number in range(2000)}
     add(store, [(key, 0, value) for key, value in expected.items()])
-    base = store.snapshot().parts["t"][0]
-    for number in range(1, 10):
+    rewritten = []
+    for number in range(1, 7):
         keys = rng.sample([None, "new", "k1", "k2", "k3"], 3)
         changed = {key: rng.choice([None, str(number)]) for key in keys}
+        before = store.snapshot().parts["t"]
         add(store, [(key, number, value) for key, value in changed.items()])
         expected |= changed
         state = store.snapshot()
         live = [(key, value) for key, value in expected.items() if value is not None]
-        assert bag(LATEST.read(state, "t").select("k", "v")) == bag(live)
-        assert len(state.parts["t"]) <= 4 and state.parts["t"][0] == base
+        assert bag(state.read("t").select("k", "v")) == bag(live)
+        rewritten.append(sum(part not in before for part in state.parts["t"]))
+    assert rewritten[0] >= 8 and max(rewritten[2:]) <= 3
 
-    with store.transaction() as change:
-        LATEST.compact(change, "t")
-    assert bag(store.snapshot().read("t").select("k", "v")) == bag(live)
-
-
-def test_a_key_filter_is_used_only_below_the_size_limit(store, monkeypatch, capsys):
-    monkeypatch.setattr(keyed, "MIN_FILTERED_BYTES", 0)
-    add(store, [(f"k{number}", 0, f"{number / 7}") for number in range(2000)])
-    add(store, [("k1", 1, "changed")])
-    results = []
-    for limit, is_broadcast in [(1 << 20, True), (10, False)]:
-        monkeypatch.setattr(keyed, "MAX_PATCH_BYTES", limit)
-        rows = LATEST.read(store.snapshot(), "t")
-        rows.explain()
-        assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
-        results.append(bag(rows))
-    assert results[0] == results[1]
+
+def test_appended_parts_are_folded_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PARTS", 4)
+    for number in range(7):
+        with store.transaction() as change:
+            keyed.append_rows(change, "t", spark.range(number, number + 1, 1, 1))
+    assert len(change.parts["t"]) <= 4 and bag(change.read("t")) == bag(spark.range(7))
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):

@@ -1,4 +1,4 @@
-"""Joins for null keys, for keys with too many rows for a task, and for very unequal sides."""
+"""Joins for null keys, and for keys with too many rows for a task."""
 
 import math
 from collections.abc import Sequence
@@ -14,9 +14,6 @@ ROWS_PER_SALT = 20_000
 SAMPLES_PER_SALT = 100
 # Only the heaviest keys are salted. Any other key has under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# The most rows of two longs that a key filter has, however many keys it holds. With ten million
-# keys it lets about 4% of the other rows through.
-FILTER_WORDS = 1 << 22
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -27,22 +24,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def split_by_keys(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur in ``others``, and the rows whose key surely does not.
-
-    This is a broadcast Bloom filter. It spares a large table the shuffle of a join with a much
-    smaller one that is still too large to be broadcast itself.
-    """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({digest}, {FILTER_WORDS})"
-    bit = f"shiftleft(1L, int(shiftrightunsigned({digest}, 58)))"
-    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    key_filter, is_set = F.broadcast(words), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")
-    return rows.join(key_filter, is_set, "left_semi"), rows.join(key_filter, is_set, "left_anti")
-
-
 def hot_keys(rows: DataFrame, key: str, counted_as: str | None = None) -> HotKeys:
     """The heaviest values of a text or integer column, null too, each with its number of salts.
 

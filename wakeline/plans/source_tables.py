@@ -42,7 +42,7 @@ class SourceTables:
 
     def read_near(self, others: DataFrame, *tables: TableSpec, at: Snapshot) -> DataFrame:
         """At least those rows of the tables whose key occurs in the stacked rows ``others``."""
-        return _STORAGE.read_near(at, *names_of(tables), others=others).drop(*_CHANGE_COLUMNS)
+        return _STORAGE.read(at, *names_of(tables), near=others).drop(*_CHANGE_COLUMNS)
 
     def read_with_last_change(self, *tables: TableSpec, at: Snapshot | None = None) -> DataFrame:
         """As ``read``, with the ``op`` and ``commit_ts`` that last wrote each row."""
@@ -64,11 +64,10 @@ class SourceTables:
         self, change: Transaction, rows: DataFrame, at_time: datetime | None = None
     ) -> None:
         """Create the tables if absent, make the rows their whole content and rewind the replay."""
-        for table in self.tables:
-            change.declare(table.name, {**sql_types([table]), **_CHANGE_COLUMNS})
+        self._declare(change)
         parts = self._write(change, rows.selectExpr("*", "'I' AS op"), at_time, steps=1)
         for name in names_of(self.tables):
-            change.replace(name, [parts[name].noting(combined=True)] if name in parts else [])
+            change.replace(name, [parts[name]] if name in parts else [])
         change.properties.update({LOADED_VERSION: change.version, REPLAY_CURSOR: 0})
 
     def apply(
@@ -89,11 +88,16 @@ class SourceTables:
         """Make the tables equal to a snapshot of a database, by a first load or by changes."""
         with self.store.transaction() as change:
             if LOADED_VERSION in change.properties:
+                self._declare(change)
                 differences = snapshot_diff(self.read(at=change), snapshot, self.tables)
                 self.apply(change, differences, at_time)
             else:
                 self.replace_all(change, snapshot, at_time)
 
+    def _declare(self, change: Transaction) -> None:
+        for table in self.tables:
+            change.declare(table.name, {**sql_types([table]), **_CHANGE_COLUMNS})
+
     def _write(
         self, change: Transaction, changes: DataFrame, at_time: datetime | None, steps: int
     ) -> dict[str, Part]:

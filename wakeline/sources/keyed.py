@@ -1,8 +1,8 @@
-"""Stored tables with one row per key, changed at the cost of the change alone.
+"""Stored tables with one row per key, which read as a plain scan.
 
-Changed keys are scattered over a whole table, so updating files in place would rewrite all of it
-on every run. Instead a change is appended as a part of its own, and a read *combines* the rows
-of each key. Parts are folded together from time to time, so that reads stay cheap.
+A table lies in *buckets* by the hash of its first key, a part for each. A change is folded into
+the buckets that it touches before it is committed. The buckets double in number as the table
+grows, so a change costs at most a bucket per key, however long the table's history is.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,15 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wakeline.operators.joins import join_parent, split_by_keys
+from wakeline.functions.sql import text
+from wakeline.operators.joins import join_null_safe
 from wakeline.sources.store import Part, Snapshot, Transaction
 
+BUCKET_BYTES = 64 << 20
+# Every commit lists all parts. A table that needs more gets larger buckets, of several files each.
+MAX_BUCKETS = 1 << 14
 MAX_PARTS = 16
-# A key filter pays on a table of at least this many bytes, for keys that come from at most this
-# many bytes and from a fraction of the table's size.
-MIN_FILTERED_BYTES = 32 << 20
-MAX_PATCH_BYTES = 8 << 30
-MAX_PATCH_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -27,72 +26,79 @@ class KeyedTables:
 
     ``combine`` reduces rows to one per key and keeps their columns; combining its own output with
     further rows must give what combining all the rows at once gives. Combined rows that meet the
-    condition ``removed`` stand for absent keys.
+    condition ``removed`` stand for absent keys. Tables that are changed together have stacked rows.
     """
 
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     removed: str = "false"
 
-    def read(self, snapshot: Snapshot, *names: str, only: Sequence[str] = ()) -> DataFrame:
-        """The current rows of one table or of several stacked, in all or ``only`` some columns."""
-        columns = snapshot.columns(*names)
-        columns = {name: columns[name] for name in only or columns}
-        settled, recent = [], []
-        for name in names:
-            for position, part in enumerate(snapshot.parts[name]):
-                (settled if position == 0 and part.notes.get("combined") else recent).append(part)
-        if not recent:
-            rows = snapshot.scan(columns, settled)
-        elif _filter_pays(_size(settled), _size(recent)):
-            rows = self._patch(snapshot.scan(columns, settled), snapshot.scan(columns, recent))
-        else:
-            rows = self.combine(snapshot.scan(columns, settled + recent))
-        return rows.where(f"NOT ({self.removed})")
-
-    def read_near(self, snapshot: Snapshot, *names: str, others: DataFrame) -> DataFrame:
-        """``read`` for a join with ``others``: a large table sheds most rows that cannot match."""
-        rows = self.read(snapshot, *names)
-        if sum(_size(snapshot.parts[name]) for name in names) < MIN_FILTERED_BYTES:
-            return rows
-        return split_by_keys(rows, others, self.keys)[0]
+    def read(self, snapshot: Snapshot, *names: str, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of one table or of several stacked.
+
+        With ``near``, only the buckets in which the first key of those rows can lie are read.
+        """
+        parts = [part for name in names for part in snapshot.parts[name]]
+        parts = parts if near is None else self._touched(parts, near)
+        return snapshot.scan(snapshot.columns(*names), parts).where(f"NOT ({self.removed})")
 
     def lookup(self, snapshot: Snapshot, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows for ``wanted``, the distinct values of one text column of the keys."""
-        (key,) = wanted.columns
-        likely, _ = split_by_keys(snapshot.read(name), wanted, [key])
-        matching = join_parent(likely, wanted, key, "left_semi", spread_by=self.keys)
-        return self.combine(matching).where(f"NOT ({self.removed})")
+        """The current rows for ``wanted``, the distinct values of the first key."""
+        return self.read(snapshot, name, near=wanted).join(wanted, self.keys[0], "left_semi")
 
     def add(self, change: Transaction, name: str, combined_rows: DataFrame) -> DataFrame:
-        """Store rows that hold each key once, and return them as read from storage."""
+        """Fold in rows that hold each key once, and return those rows as read from storage."""
         columns = change.columns(name)
         part = change.write(combined_rows.select(*columns))
         self.add_parts(change, {name: part}, combined=True)
         return change.scan(columns, [part])
 
     def add_parts(self, change: Transaction, parts: Mapping[str, Part], combined: bool) -> None:
-        """Add a written part to each table; ``combined`` promises that no key is in it twice."""
+        """Fold a written part into each table; ``combined`` promises that no key is in it twice."""
+        counts, touched = {}, []
         for name, part in parts.items():
-            change.append(name, part.noting(combined=combined))
-            if len(change.parts[name]) > MAX_PARTS:
-                self.compact(change, name, keep=large_leading_parts(change.parts[name]))
-
-    def compact(self, change: Transaction, name: str, keep: int = 0) -> None:
-        """Fold the table's parts into one, leaving the first ``keep`` as they are."""
-        kept, folded = change.parts[name][:keep], change.parts[name][keep:]
-        if len(folded) < 2 and all(part.notes.get("combined") for part in folded):
-            return
-        if kept:
-            rows = self.combine(change.scan(change.columns(name), folded))
-        else:
-            rows = self.read(change, name)
-        change.replace(name, [*kept, change.write(rows).noting(combined=True)])
-
-    def _patch(self, settled: DataFrame, recent: DataFrame) -> DataFrame:
-        """Combine only the recently changed keys; all other rows pass without a shuffle."""
-        touched, untouched = split_by_keys(settled, recent, self.keys)
-        return untouched.unionByName(self.combine(touched.unionByName(recent)))
+            stored = list(change.parts[name])
+            change.append(name, part)
+            if combined and not stored:
+                continue
+            fitting = min(MAX_BUCKETS, 1 << (_size([*stored, part]) // BUCKET_BYTES).bit_length())
+            counts[name] = max([fitting, *map(_bucket_count, stored)])
+            own = stored
+            if all(_bucket_count(old) == counts[name] for old in stored):
+                own = self._touched(stored, change.scan(change.columns(name), [part]))
+            paths = {old.path for old in own}
+            change.replace(name, [old for old in stored if old.path not in paths])
+            touched += own
+        if counts:
+            columns = change.columns(*counts)
+            changed = change.scan(columns, [parts[name] for name in counts])
+            self._write(change, self._fold(change.scan(columns, touched), changed, combined), counts)
+
+    def _fold(self, stored: DataFrame, changed: DataFrame, combined: bool) -> DataFrame:
+        """Only the rows of changed keys are combined. Spark broadcasts the keys if they are few."""
+        keys = changed.select(*self.keys) if combined else changed.select(*self.keys).distinct()
+        met, others = (join_null_safe(stored, keys, self.keys, how) for how in ("semi", "anti"))
+        folded = others.unionByName(self.combine(met.unionByName(changed)))
+        return folded.where(f"NOT ({self.removed})")
+
+    def _write(self, change: Transaction, rows: DataFrame, counts: Mapping[str, int]) -> None:
+        routes = {name: f"{text(name)} || '.' || {self._bucket(n)}" for name, n in counts.items()}
+        cases = " ".join(f"WHEN {text(name)} THEN {route}" for name, route in routes.items())
+        route = f"CASE src_table {cases} END" if len(routes) > 1 else next(iter(routes.values()))
+        for place, part in change.write_routed(rows, route, max(counts.values()) > 1).items():
+            name, _, bucket = place.rpartition(".")
+            change.parts[name].append(part.noting(bucket=int(bucket), buckets=counts[name]))
+
+    def _bucket(self, count: int) -> str:
+        return f"pmod(xxhash64({self.keys[0]}), {count})" if count > 1 else "0"
+
+    def _touched(self, parts: Sequence[Part], rows: DataFrame) -> list[Part]:
+        counts = set(map(_bucket_count, parts))
+        if counts <= {1}:
+            return list(parts)
+        finest = rows.selectExpr(self._bucket(max(counts))).distinct().collect()
+        touched = {(count, bucket % count) for count in counts for (bucket,) in finest}
+        return [p for p in parts if (_bucket_count(p), p.notes.get("bucket", 0)) in touched]
 
 
 def append_rows(change: Transaction, name: str, rows: DataFrame) -> DataFrame:
@@ -109,12 +115,12 @@ def append_part(change: Transaction, name: str, part: Part) -> None:
     change.append(name, part)
     parts = change.parts[name]
     if len(parts) > MAX_PARTS:
-        keep = large_leading_parts(parts)
+        keep = _large_leading_parts(parts)
         folded = change.write(change.scan(change.columns(name), parts[keep:]).hint("rebalance"))
         change.replace(name, [*parts[:keep], folded])
 
 
-def large_leading_parts(parts: Sequence[Part]) -> int:
+def _large_leading_parts(parts: Sequence[Part]) -> int:
     """How many of the oldest parts each outweigh all that follow, and are not worth rewriting."""
     count = 0
     while count < MAX_PARTS // 2 and parts[count].size > _size(parts[count + 1 :]):
@@ -122,9 +128,9 @@ def large_leading_parts(parts: Sequence[Part]) -> int:
     return count
 
 
-def _filter_pays(table_bytes: int, change_bytes: int) -> bool:
-    is_small_change = change_bytes <= min(MAX_PATCH_BYTES, MAX_PATCH_SHARE * table_bytes)
-    return is_small_change and table_bytes >= MIN_FILTERED_BYTES
+def _bucket_count(part: Part) -> int:
+    """A table that was written whole is a single bucket, until its first change."""
+    return part.notes.get("buckets", 1)
 
 
 def _size(parts: Sequence[Part]) -> int:
