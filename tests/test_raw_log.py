@@ -9,7 +9,14 @@ from tests.support import bag, day, event, fail_once, land, log_of, select
 from wakeline.operators.changes import load_winners, usable_changes
 from wakeline.operators.merge import merge_loads
 from wakeline.plans.mirror import Mirror
-from wakeline.plans.raw_log import PASSED, QUARANTINE, RawLog, compact_events, screen_events
+from wakeline.plans.raw_log import (
+    PASSED,
+    QUARANTINE,
+    PendingEventsError,
+    RawLog,
+    compact_events,
+    screen_events,
+)
 from wakeline.plans.run_history import SUCCEEDED
 from wakeline.session import materialize
 from wakeline.sources.dataset import Dataset
@@ -76,6 +83,45 @@ def test_expiry_removes_old_events_once_and_keeps_the_rest_unchanged(store):
     assert store.latest_version() == version
 
 
+def test_neither_expiry_nor_a_rebuild_after_it_loses_rows_unasked(store):
+    events = [event(n, "orders", "I", n, order_id=str(n)) for n in (1, 9)]
+    mirror = Mirror(log_of(store, events), [ORDERS])
+    mirror.create()
+    with pytest.raises(PendingEventsError):
+        mirror.log.expire(now=day(15))
+    mirror.merge(day(2), loaded_before=day(2))
+    mirror.log.expire(now=day(15))
+    with pytest.raises(ValueError, match="needs force"):
+        mirror.rebuild(day(15))
+    assert bag(mirror.rows().select("order_id")) == bag([("1",)])
+    mirror.rebuild(day(15), force=True)
+    assert bag(mirror.rows().select("order_id")) == bag([("9",)])
+
+
+def test_expiry_gives_way_to_a_load_and_then_takes_effect(spark, store, tmp_path, monkeypatch):
+    log = log_of(store, [event(1, "orders", "I", 1, order_id="old")])
+    landing, expire = Folder(spark, f"{tmp_path}/landing"), RawLog._expire
+    land(landing, "orders", "new", [{"order_id": "new"}])
+
+    def overtaken(*args):
+        log.load_folder(landing)
+        return expire(*args)
+
+    monkeypatch.setattr(RawLog, "_expire", overtaken)
+    log.expire(now=day(15))
+    assert payload_ids(log.events()) == ["new"]
+
+
+def test_a_reader_of_one_table_opens_only_its_files(spark, store, tmp_path):
+    log, landing = RawLog(store), Folder(spark, f"{tmp_path}/landing")
+    for table in ("orders", "sellers", "Odd=Name"):
+        land(landing, table, "1", [{"order_id": table}])
+    log.load_folder(landing)
+    for table in ("orders", "Odd=Name"):
+        opened = spark.read.parquet(*log.events(tables=[table]).inputFiles())
+        assert payload_ids(opened) == [table]
+
+
 def test_an_expired_file_is_not_loaded_again(spark, store, tmp_path):
     log, landing = RawLog(store), Folder(spark, f"{tmp_path}/landing")
     land(landing, "orders", "1", [{"order_id": "a"}], arrived_at=day(1))

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from wakeline.cli import options
-from wakeline.functions.clock import moment, utc_now
+from wakeline.functions.clock import utc_now
 from wakeline.plans import evolution, mirror_upkeep
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.mirror_checks import event_counts, live_counts
-from wakeline.plans.raw_log import LOAD_INTERVAL, RETENTION, RawLog
+from wakeline.plans.raw_log import LOAD_INTERVAL, RETENTION, PendingEventsError, RawLog
 from wakeline.plans.run_history import LOAD_TASK, SUCCEEDED
 from wakeline.sources.folder import Folder
 from wakeline.sources.store import TableStore
@@ -38,7 +38,9 @@ def add_commands(commands) -> None:
         parser = options.command(commands, job, options.target)
         parser.add_argument("--days", type=float, default=RETENTION.days, help="days to keep")
     options.command(commands, repair, options.target, options.csv_dir)
-    for job in (rebuild, evolve, compact):
+    parser = options.command(commands, rebuild, options.target)
+    parser.add_argument("--force", action="store_true", help="lose the rows whose events expired")
+    for job in (evolve, obsolete):
         options.command(commands, job, options.target)
 
 
@@ -79,18 +81,20 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Replace the mirror by a single run over the raw log; rows whose events expired are lost."""
+    """Replace the mirror by a single run over the raw log."""
     mirror = options.open_mirror(spark, args)
-    mirror.rebuild(utc_now())
+    mirror.rebuild(utc_now(), args.force)
     options.show("Mirror rows", live_counts(mirror.rows(columns=[])))
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Drop old events from the raw log, unless some of them have not been merged."""
-    mirror, now, retention = options.open_mirror(spark, args), utc_now(), timedelta(args.days)
-    if not mirror.pending().where(f"loaded_at < {moment(now - retention)}").isEmpty():
-        raise SystemExit("some of those events are still pending; merge first")
-    options.show("Events", mirror.log.expire(now, retention))
+    mirror = options.open_mirror(spark, args)
+    mirror.create()
+    try:
+        options.show("Events", mirror.log.expire(utc_now(), timedelta(args.days)))
+    except PendingEventsError as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -114,9 +118,7 @@ def evolve(spark: SparkSession, args: Namespace) -> None:
             print(f"added {table}.{name} {kind.value}")
 
 
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the mirror for fast reading, and list the folders that are no longer needed."""
-    mirror = options.open_mirror(spark, args)
-    mirror.compact()
-    for folder in mirror.store.obsolete_folders():
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the stored folders that are no longer needed, for a lifecycle rule to remove."""
+    for folder in options.open_mirror(spark, args).store.obsolete_folders():
         print(folder)

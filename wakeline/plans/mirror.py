@@ -1,5 +1,6 @@
 """The mirror tables: the source's rows with ``_deleted`` and ``_synced_at``, fed by the raw log."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -8,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import moment, utc_now
-from wakeline.operators.changes import COMMIT_ORDER, screened_changes, typed_changes
+from wakeline.operators.changes import COMMIT_FIELD, screened_changes, typed_changes
 from wakeline.operators.latest import last_per_key
 from wakeline.operators.merge import NEVER_STORED, as_versions, merge_versions, version_columns
-from wakeline.operators.rows import of_tables
+from wakeline.plans import savepoints
 from wakeline.plans.raw_log import (
     EVENTS,
+    EXPIRED_BEFORE,
     LAST_EVENT_ID,
+    MIRROR_POSITION,
     QUARANTINE,
     QUARANTINE_COLUMNS,
+    Position,
     RawLog,
-    load_times,
 )
 from wakeline.plans.run_history import MERGE_TASK, SKIPPED, SUCCEEDED, RunHistory
 from wakeline.sources.keyed import KeyedTables, append_part
@@ -34,7 +37,13 @@ from wakeline.tables import (
     sql_types,
 )
 
-_POSITION = "mirror.position"
+COLUMN_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
+# The names that a merge uses beside the source's columns.
+RESERVED_COLUMNS = {
+    *ROW_ID,
+    *QUARANTINE_COLUMNS,
+    *("row_no", "commit_ts", "has_bad_number", "unreadable_columns", "stored_table", COMMIT_FIELD),
+}
 
 # ``_event_id`` names the event that a row's values came from.
 _BOOKKEEPING = {
@@ -42,32 +51,14 @@ _BOOKKEEPING = {
     "_event_id": "bigint",
     **version_columns("struct<version: bigint, run_time: timestamp_ntz>"),
 }
-_RANKS = ("_rank", "_image_rank")
 _REJECTED = {name: type_ for name, type_ in QUARANTINE_COLUMNS.items() if name not in ROW_ID}
+# Commit order. Ties go by the place in the change files, since ids also reflect how a load was cut.
+_RUN_ORDER = ("commit_ts", "loaded_at", "_file", "row_no", "event_id")
 STORAGE = KeyedTables(
     BY_ROW, lambda rows: merge_versions(rows, BY_ROW, ["_synced_at"]), removed=NEVER_STORED
 )
 
 
-@dataclass(frozen=True)
-class Position:
-    """The consumed events: all up to ``through``, and up to ``seen`` those loaded ``before``.
-
-    The last two are only needed where a run stopped at a time that the ids do not divide at.
-    """
-
-    through: int | None = None
-    seen: int | None = None
-    before: str | None = None
-
-    def condition(self) -> str:
-        whole = "false" if self.through is None else f"event_id <= {self.through}"
-        if self.seen is None:
-            return whole
-        limit = moment(datetime.fromisoformat(self.before))
-        return f"({whole} OR (event_id <= {self.seen} AND loaded_at < {limit}))"
-
-
 @dataclass(frozen=True)
 class EventCount:
     taken: int
@@ -76,10 +67,9 @@ class EventCount:
 
 @dataclass(frozen=True)
 class MergeRun:
-    """A merge's state, the times of its runs and, if strict, the events it took of each table."""
+    """A merge's state and, if it was strict, the events that it took of each table."""
 
     state: str
-    run_times: Sequence[datetime] = ()
     events: Mapping[str, EventCount] = field(default_factory=dict)
 
 
@@ -95,8 +85,8 @@ class UnreadableNumbers(ValueError):
 class Mirror:
     """Mirror tables in the same store as their raw log.
 
-    A run reads and writes only the pending events, in one scan, one shuffle and one write for all
-    tables. It commits the tables, the quarantine and the consumed position together.
+    A run reduces the pending events of all tables in one pass, and folds the winners into the
+    buckets they touch. It commits the tables, the quarantine and the consumed position together.
     """
 
     def __init__(self, log: RawLog, tables: Sequence[TableSpec] = ALL_TABLES):
@@ -124,14 +114,13 @@ class Mirror:
     ) -> DataFrame:
         """The stacked rows of the named tables, or of all, now or in an earlier version.
 
-        ``columns`` narrows the source columns that are read and combined.
+        ``columns`` narrows the source columns that are read.
         """
         state = at or self.store.snapshot()
         names = names or names_of(self._declared)
         if columns is None:
             columns = list(columns_of(t for t in self.tables(state) if t.name in names))
-        wanted = [*ROW_ID, *columns, "_deleted", "_synced_at", *_RANKS]
-        return STORAGE.read(state, *names, only=wanted).drop(*_RANKS)
+        return STORAGE.read(state, *names).select(*ROW_ID, *columns, "_deleted", "_synced_at")
 
     def table(self, name: str, at: Snapshot | None = None) -> DataFrame:
         """One mirror table: its source columns, ``_deleted`` and ``_synced_at``."""
@@ -150,13 +139,12 @@ class Mirror:
             rows.createOrReplaceTempView(prefix + name)
 
     def position(self, at: Snapshot | None = None) -> Position:
-        return Position(**(at or self.store.snapshot()).properties.get(_POSITION, {}))
+        return Position(**(at or self.store.snapshot()).properties.get(MIRROR_POSITION, {}))
 
     def pending(self, at: Snapshot | None = None) -> DataFrame:
         """The events that no run has consumed yet."""
         state = at or self.store.snapshot()
-        consumed = self.position(state)
-        return self.log.events(consumed.through, state).where(f"NOT {consumed.condition()}")
+        return self.log.beyond(self.position(state), state)
 
     def merge(
         self,
@@ -168,7 +156,8 @@ class Mirror:
 
         With a ``run_time`` they form one run, in which only each key's last event in commit order
         counts. Without one, every load is a run of its own, timed at the load; catching up on
-        many loads still takes a single pass. Either way a later run overrides an earlier one.
+        many loads still takes a single pass. Either way a later run overrides an earlier one. If
+        events turn up for a load that has been merged, it and the loads after it are merged anew.
 
         Events with a null key or an unreadable number are quarantined. A ``strict`` run instead
         raises ``UnreadableNumbers`` on the latter and leaves all its events pending.
@@ -177,36 +166,44 @@ class Mirror:
         self.create()
         with self.history.recording_failure(MERGE_TASK, started):
             with self.store.transaction() as change:
-                run = self._consume(change, run_time, loaded_before, strict)
-        self.history.record(MERGE_TASK, run.state, run.run_times or [started])
+                run, taken = self._consume(change, run_time, loaded_before, strict)
+        if run_time or taken is None:
+            self.history.record(MERGE_TASK, run.state, [started])
+        else:
+            self.history.record_loads(MERGE_TASK, taken, started)
         return run
 
-    def rebuild(self, run_time: datetime) -> None:
-        """Replace all tables by a single run over the whole log, and mark the log as consumed."""
+    def rebuild(self, run_time: datetime, force: bool = False) -> None:
+        """Replace all tables by a single run over the whole log, and mark the log as consumed.
+
+        Once events have expired this loses every row that has not changed since, and needs ``force``.
+        """
         with self.store.transaction() as change:
+            if EXPIRED_BEFORE in change.properties and not force:
+                raise ValueError("events have expired, so a rebuild would lose rows; it needs force")
             self._create(change)
-            for name in [*names_of(self._declared), QUARANTINE]:
+            savepoints.seal(change)
+            for name in self._stored_names(change):
                 change.replace(name, [])
-            self._merge(change, self.log.events(at=change), run_time, one_run=True)
-            change.properties[_POSITION] = asdict(Position(change.properties.get(LAST_EVENT_ID)))
+            change.properties[MIRROR_POSITION] = asdict(Position())
+            self._advance(change, Position(change.properties.get(LAST_EVENT_ID)), run_time)
 
     def apply(self, change: Transaction, changes: DataFrame, run_time: datetime) -> None:
         """Merge stacked rows with an ``op``, one per key, that did not come through the log."""
+        savepoints.seal(change)
         stamped = changes.selectExpr("*", f"{moment(run_time)} AS _synced_at")
         versions = as_versions(stamped, _rank(change))
-        stored = change.columns(*names_of(self._declared))
+        stored = change.columns(*names_of(self.tables(change)))
         versions = versions.select(*(name for name in versions.columns if name in stored))
         STORAGE.add_parts(change, change.write_routed(versions, "src_table"), combined=True)
 
-    def compact(self) -> None:
-        """Fold each table into one part, after which reading it is a plain scan."""
-        with self.store.transaction() as change:
-            for name in names_of(self._declared):
-                STORAGE.compact(change, name)
+    def _stored_names(self, state: Snapshot) -> list[str]:
+        return [*names_of(self.tables(state)), QUARANTINE]
 
     def _create(self, change: Transaction) -> None:
         self.log.create(change)
         change.declare(QUARANTINE, QUARANTINE_COLUMNS)
+        change.properties.setdefault(MIRROR_POSITION, asdict(Position()))
         for table in self._declared:
             change.declare(table.name, {**sql_types([table]), **_BOOKKEEPING})
 
@@ -216,16 +213,54 @@ class Mirror:
         run_time: datetime | None,
         loaded_before: datetime | None,
         strict: bool,
-    ) -> MergeRun:
+    ) -> tuple[MergeRun, DataFrame | None]:
+        """Merge what is due; give the outcome and the newly consumed events, if there are any."""
         new = self._next_position(change, loaded_before)
         if new == self.position(change):
-            return MergeRun(SKIPPED)
-        pending = self.pending(change).where(new.condition())
-        counts = _check_numbers(pending, self.tables(change)) if strict else {}
-        run_times = [run_time] if run_time else load_times(pending)
-        self._merge(change, pending, run_time, one_run=len(run_times) == 1)
-        change.properties[_POSITION] = asdict(new)
-        return MergeRun(SUCCEEDED, run_times, counts)
+            return MergeRun(SKIPPED), None
+        taken = self.pending(change).where(new.condition())
+        counts = _check_numbers(self._due(change, new), self.tables(change)) if strict else {}
+        if run_time:
+            savepoints.seal(change)
+            self._advance(change, new, run_time)
+        else:
+            self._advance_by_load(change, new, taken, takes_all=loaded_before is None)
+        return MergeRun(SUCCEEDED, counts), taken
+
+    def _advance_by_load(
+        self, change: Transaction, new: Position, taken: DataFrame, takes_all: bool
+    ) -> None:
+        first, last = taken.selectExpr("min(loaded_at)", "max(loaded_at)").first()
+        if first is None:
+            change.properties[MIRROR_POSITION] = asdict(new)
+            return
+        names, undone = self._stored_names(change), savepoints.rewind(self.store, change, first)
+        # Loads that are probably complete get a savepoint of their own. Otherwise a feed that is
+        # always merged in mid-load would go further back every time.
+        unsure = last if last > utc_now() else first
+        if takes_all and (undone or first < unsure):
+            old, settled = self.position(change), self._next_position(change, unsure)
+            if settled != old:
+                limit = max(unsure, datetime.fromisoformat(old.before or unsure.isoformat()))
+                savepoints.save(change, names, limit - datetime.resolution)
+                self._advance(change, settled, one_run=False)
+        savepoints.save(change, names, max(last, undone or last))
+        self._advance(change, new, one_run=first == last and not undone)
+
+    def _due(self, state: Snapshot, new: Position) -> DataFrame:
+        """The mirrored tables' events between the current position and a new one."""
+        pending = self.log.beyond(self.position(state), state, names_of(self.tables(state)))
+        return pending.where(new.condition())
+
+    def _advance(
+        self,
+        change: Transaction,
+        new: Position,
+        run_time: datetime | None = None,
+        one_run: bool = True,
+    ) -> None:
+        self._merge(change, self._due(change, new), self.tables(change), run_time, one_run)
+        change.properties[MIRROR_POSITION] = asdict(new)
 
     def _next_position(self, state: Snapshot, loaded_before: datetime | None) -> Position:
         """The position once the events loaded before the time, or all events, are consumed."""
@@ -242,20 +277,25 @@ class Mirror:
         return Position(through, last_due, before)
 
     def _merge(
-        self, change: Transaction, events: DataFrame, run_time: datetime | None, one_run: bool
+        self,
+        change: Transaction,
+        events: DataFrame,
+        tables: Sequence[TableSpec],
+        run_time: datetime | None,
+        one_run: bool,
     ) -> None:
-        tables = self.tables(change)
         # A rejected event keeps its text and forms a group of its own, so that it reaches the
         # quarantine in the same pass. The others shed their text before the shuffle.
-        changes = screened_changes(of_tables(events, tables), tables).selectExpr(
+        changes = screened_changes(events, tables).selectExpr(
             "* EXCEPT (payload, src_file)",
+            "IF(row_no IS NULL, NULL, src_file) AS _file",
             "IF(reason IS NULL, NULL, payload) AS payload",
             "IF(reason IS NULL, NULL, src_file) AS src_file",
             "IF(reason IS NULL, NULL, event_id) AS _alone",
             f"{moment(run_time) if run_time else 'loaded_at'} AS _synced_at",
         )
-        winners = last_per_key(changes, [*BY_ROW, "_synced_at", "_alone"], COMMIT_ORDER)
-        stored = winners.selectExpr("* EXCEPT (commit_ts, row_no)", "event_id AS _event_id")
+        winners = last_per_key(changes, [*BY_ROW, "_synced_at", "_alone"], _RUN_ORDER)
+        stored = winners.selectExpr("* EXCEPT (commit_ts, _file, row_no)", "event_id AS _event_id")
         versions = as_versions(stored, _rank(change))
         if not one_run:
             versions = merge_versions(versions, [*BY_ROW, "_alone"], ["_synced_at", *_REJECTED])
@@ -269,7 +309,7 @@ class Mirror:
 def _check_numbers(events: DataFrame, tables: Sequence[TableSpec]) -> dict[str, EventCount]:
     """Count each table's events, and raise if any has an unreadable number."""
     with_numbers = [table for table in tables if table.numbers] or tables
-    changes = typed_changes(of_tables(events, tables), with_numbers, columns=[])
+    changes = typed_changes(events, with_numbers, columns=[])
     per_table = changes.groupBy("src_table").agg(F.count("*"), F.count_if("has_bad_number"))
     counts = {table: EventCount(taken, bad) for table, taken, bad in per_table.collect()}
     if any(count.bad for count in counts.values()):

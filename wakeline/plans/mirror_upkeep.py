@@ -10,6 +10,7 @@ from wakeline.functions.clock import moment
 from wakeline.operators.cleaning import Export, agreed_rows, rows_by_key, typed_lines
 from wakeline.operators.diff import pair_rows
 from wakeline.operators.rows import stack
+from wakeline.plans import savepoints
 from wakeline.plans.mirror import STORAGE, EventCount, Mirror, UnreadableNumbers
 from wakeline.plans.run_history import FAILED, SUCCEEDED
 from wakeline.session import literal_rows, materialize
@@ -85,10 +86,10 @@ def archive_deleted(mirror: Mirror, deleted_before: datetime) -> DataFrame:
     """Move the rows that were soft-deleted before a time to ``archived_rows``; return that table.
 
     Merges never remove a row, so without this every reader pays for all deletes there ever were.
-    The same pass compacts the tables.
     """
     is_due = f"_deleted AND _synced_at < {moment(deleted_before)}"
     with mirror.store.transaction() as change:
+        savepoints.seal(change)
         tables = mirror.tables(change)
         rows = STORAGE.read(change, *names_of(tables))
         parts = change.write_routed(rows, f"IF({is_due}, '{ARCHIVED_ROWS}', src_table)")

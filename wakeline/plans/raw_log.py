@@ -1,6 +1,8 @@
 """The raw log: every record of every change file, loaded once and kept as it came."""
 
+import re
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from wakeline.functions.documents import text_field
 from wakeline.functions.paths import DEFAULT_SCHEMA, is_loadable, table_of
 from wakeline.functions.sql import one_of, text
 from wakeline.operators.changes import OP_FIELD, load_winners, screened_changes, usable_changes
-from wakeline.operators.joins import join_parent
+from wakeline.operators.joins import hot_keys, join_parent
 from wakeline.operators.timeline import Timeline, running_sum
 from wakeline.session import materialize, spread_if_small
 from wakeline.sources.change_files import list_change_files, read_change_files
@@ -28,6 +30,14 @@ LOADED_FILES = "loaded_files"
 QUARANTINE = "quarantine"
 PASSED = "passed_events"
 LAST_EVENT_ID = "log.last_event_id"
+# No event with a higher id has left the log.
+REMOVED_THROUGH = "log.removed_through"
+EXPIRED_BEFORE = "log.expired_before"
+MIRROR_POSITION = "mirror.position"
+
+# The part of a load for the events of tables whose name is unfit for a folder.
+_OTHER_TABLES = "-"
+_OWN_FOLDER = re.compile("[a-z0-9_]{1,100}")
 
 EVENT_COLUMNS = {
     "event_id": "bigint",
@@ -48,12 +58,35 @@ _FILE_COLUMNS = {
 QUARANTINE_COLUMNS = {**EVENT_COLUMNS, "reason": "string", "columns_at_fault": "array<string>"}
 
 
+@dataclass(frozen=True)
+class Position:
+    """The consumed events: all up to ``through``, and up to ``seen`` those loaded ``before``.
+
+    The last two are only needed where a run stopped at a time that the ids do not divide at.
+    """
+
+    through: int | None = None
+    seen: int | None = None
+    before: str | None = None
+
+    def condition(self) -> str:
+        whole = "false" if self.through is None else f"event_id <= {self.through}"
+        if self.seen is None:
+            return whole
+        limit = moment(datetime.fromisoformat(self.before))
+        return f"({whole} OR (event_id <= {self.seen} AND loaded_at < {limit}))"
+
+
+class PendingEventsError(RuntimeError):
+    """Events that the mirror has not merged yet would be lost; nothing was changed."""
+
+
 class RawLog:
     """The tables ``raw_events`` and ``loaded_files`` of a store.
 
     Event ids rise from load to load, and within a load by file path and row. A reader's position
-    is therefore a single id. Each part notes its last id and its load times, so that neither
-    reading the newest events nor expiring the oldest opens the rest.
+    is therefore a single id. A load stores a part per table, which notes its table, its last id and
+    its load times. So reading one table or the newest events, or expiring the oldest, opens no more.
     """
 
     def __init__(
@@ -63,16 +96,31 @@ class RawLog:
         self.schema = schema
         self.interval = interval
 
-    def events(self, after: int | None = None, at: Snapshot | None = None) -> DataFrame:
-        """The stored events, or those with an id above ``after``."""
+    def events(
+        self,
+        after: int | None = None,
+        at: Snapshot | None = None,
+        tables: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The stored events, or just those with an id above ``after`` or of the named tables."""
         state = at or self.store.snapshot()
-        parts, wanted = state.parts[EVENTS], "true"
+        parts, wanted = state.parts[EVENTS], ["true"]
         if after is not None:
             parts = [part for part in parts if part.notes["last_event_id"] > after]
-            wanted = f"event_id > {after}"
-        events = state.scan(state.columns(EVENTS), parts).where(wanted)
+            wanted.append(f"event_id > {after}")
+        if tables is not None:
+            homes = {name if _OWN_FOLDER.fullmatch(name) else _OTHER_TABLES for name in tables}
+            parts = [part for part in parts if part.notes.get("table") in (None, *homes)]
+            wanted.append(one_of("src_table", tables))
+        events = state.scan(state.columns(EVENTS), parts).where(" AND ".join(wanted))
         return spread_if_small(events, sum(part.size for part in parts), by="event_id")
 
+    def beyond(
+        self, position: Position, at: Snapshot, tables: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The events that a reader at that position has not consumed."""
+        return self.events(position.through, at, tables).where(f"NOT {position.condition()}")
+
     def last_event_id(self) -> int | None:
         return self.store.snapshot().properties.get(LAST_EVENT_ID)
 
@@ -174,9 +222,14 @@ class RawLog:
         )
         files = append_rows(change, LOADED_FILES, numbered)
         id_ranges = files.selectExpr("src_file", "last_event_id - last_row AS base")
-        with_ids = join_parent(events, id_ranges, "src_file", "inner", spread_by=["row_no"])
+        hot = hot_keys(unseen, "src_file", counted_as="id_count")
+        with_ids = join_parent(events, id_ranges, "src_file", "inner", ["row_no"], hot)
         stored = with_ids.selectExpr("base + row_no AS event_id", *events.columns)
-        self._append(change, change.write(stored).noting(**_notes(files)))
+        has_own_folder = "src_table RLIKE " + text(rf"^{_OWN_FOLDER.pattern}\z")
+        parts = change.write_routed(stored, f"IF({has_own_folder}, src_table, '{_OTHER_TABLES}')")
+        notes = _notes(files)
+        for table, part in parts.items():
+            self._append(change, part.noting(**notes, table=table))
 
     def reload(self, instalments: Iterable[DataFrame]) -> None:
         """Empty the log, forget its files and load the records afresh, all in one commit.
@@ -187,6 +240,8 @@ class RawLog:
             self.create(change)
             change.replace(EVENTS, [])
             change.replace(LOADED_FILES, [])
+            change.properties[REMOVED_THROUGH] = change.properties.get(LAST_EVENT_ID)
+            change.properties.pop(EXPIRED_BEFORE, None)
             for records in instalments:
                 self.load(change, records)
 
@@ -198,32 +253,42 @@ class RawLog:
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> DataFrame:
         """Drop the events loaded more than ``retention`` ago; report what went and what stayed.
 
-        Only parts that straddle the limit are rewritten. Expired files still count as loaded.
+        Only parts that straddle the limit are rewritten. Expired files still count as loaded. If
+        the log feeds a mirror that has yet to merge some of those events, ``PendingEventsError`` is
+        raised instead. Loads and merges can go on meanwhile.
         """
         limit = now - retention
-        with self.store.transaction() as change:
-            before = change.read(EVENTS)
-            kept = []
-            for part in change.parts[EVENTS]:
-                if datetime.fromisoformat(part.notes["first_loaded_at"]) >= limit:
-                    kept.append(part)
-                elif datetime.fromisoformat(part.notes["last_loaded_at"]) >= limit:
-                    rows = change.scan(change.columns(EVENTS), [part])
-                    rest = change.write(rows.where(f"loaded_at >= {moment(limit)}"))
-                    kept.append(rest.noting(**{**part.notes, "first_loaded_at": limit.isoformat()}))
+        return _expiry_report(self.store.retrying(lambda change: self._expire(change, limit)), limit)
+
+    def _expire(self, change: Transaction, limit: datetime) -> DataFrame:
+        """Drop the events loaded before the limit, and return the log as it was."""
+        before, is_expired = change.read(EVENTS), f"loaded_at < {moment(limit)}"
+        if MIRROR_POSITION in change.properties:
+            pending = self.beyond(Position(**change.properties[MIRROR_POSITION]), change)
+            if not pending.where(is_expired).isEmpty():
+                raise PendingEventsError("some of those events are still pending; merge first")
+        kept, last_ids = [], []
+        for part in change.parts[EVENTS]:
+            if datetime.fromisoformat(part.notes["first_loaded_at"]) >= limit:
+                kept.append(part)
+                continue
+            last_ids.append(part.notes["last_event_id"])
+            if datetime.fromisoformat(part.notes["last_loaded_at"]) >= limit:
+                rest = change.scan(change.columns(EVENTS), [part]).where(f"NOT {is_expired}")
+                notes = {**part.notes, "first_loaded_at": limit.isoformat()}
+                kept.append(change.write(rest).noting(**notes))
+        if last_ids:
             change.replace(EVENTS, kept)
-        return _expiry_report(before, limit)
+            for name, mark in [(REMOVED_THROUGH, max(last_ids)), (EXPIRED_BEFORE, limit.isoformat())]:
+                earlier = change.properties.get(name)
+                change.properties[name] = mark if earlier is None else max(mark, earlier)
+        return before
 
     def _append(self, change: Transaction, part: Part) -> None:
         change.append(EVENTS, part)
         change.properties[LAST_EVENT_ID] = part.notes["last_event_id"]
 
 
-def load_times(events: DataFrame) -> list[datetime]:
-    """The times of the loads that brought the events: at most one per load interval."""
-    return sorted(load.loaded_at for load in events.select("loaded_at").distinct().collect())
-
-
 def _notes(files: DataFrame) -> dict[str, int | str]:
     """What to note about the part that holds these files' events; nothing if there are none."""
     last_id, first, last = files.selectExpr(

@@ -20,6 +20,8 @@ from wakeline.sources.store import TableStore
 LOAD_TASK = "T_LOAD_S3"
 MERGE_TASK = "T_MERGE_MIRROR"
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
+# More runs than this at once are written by a Spark job.
+RUNS_PER_SMALL_FILE = 5000
 
 
 class RunHistory:
@@ -46,6 +48,22 @@ class RunHistory:
         ]
         self.folder.publish(f"{first_id}.json", "\n".join(map(json.dumps, runs)).encode())
 
+    def record_loads(self, task: str, events: DataFrame, started: datetime) -> None:
+        """Record a success for each load that brought the events, or one at ``started`` for none."""
+        loads = events.selectExpr("loaded_at AS scheduled_time").distinct()
+        few = loads.orderBy("scheduled_time").take(RUNS_PER_SMALL_FILE + 1)
+        if len(few) <= RUNS_PER_SMALL_FILE:
+            self.record(task, SUCCEEDED, [load.scheduled_time for load in few] or [started])
+            return
+        numbered = Timeline.of(loads, [], ["scheduled_time"]).measure(place=running_sum("1")).rows
+        numbered.selectExpr(
+            f"{time.time_ns()} + place AS run_id",
+            f"{text(task)} AS task_name",
+            f"'{SUCCEEDED}' AS state",
+            "replace(string(scheduled_time), ' ', 'T') AS scheduled_time",
+            f"'{utc_now().isoformat()}' AS completed_time",
+        ).write.mode("append").json(self.folder.path)
+
     @contextmanager
     def recording_failure(self, task: str, scheduled_time: datetime) -> Iterator[None]:
         try:

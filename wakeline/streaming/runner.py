@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.sources.folder import Folder
+from wakeline.sources.folder import Folder, literal_path
 from wakeline.sources.store import TableStore, Transaction
 
 
@@ -33,6 +33,12 @@ def start(
     return query
 
 
+def stream_commits(store: TableStore) -> DataFrame:
+    """A stream with a micro-batch whenever the store has changed; an idle one costs a listing."""
+    store.commits.create()
+    return store.spark.readStream.text(literal_path(store.commits.path))
+
+
 def repeat(
     store: TableStore, name: str, action: Callable[[], object], every: timedelta | None
 ) -> StreamingQuery:
@@ -49,7 +55,8 @@ def apply_once(
     Spark repeats a micro-batch if it stopped before noting the end of it.
     """
     query_id = json.loads(_checkpoint(store, name).read_text("metadata"))["id"]
-    with store.transaction() as change:
+
+    def apply_if_new(change: Transaction) -> bool:
         known_query, done = change.properties.get(f"stream.{name}", (query_id, -1))
         if known_query != query_id:
             raise RuntimeError(f"the stream {name} has lost its checkpoint and would repeat itself")
@@ -57,7 +64,9 @@ def apply_once(
             return False
         apply(change)
         change.properties[f"stream.{name}"] = (query_id, batch_id)
-    return True
+        return True
+
+    return store.retrying(apply_if_new)
 
 
 def follow(

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.functions.clock import utc_now
 from wakeline.plans.mirror import Mirror, UnreadableNumbers
-from wakeline.plans.raw_log import RawLog, load_times
-from wakeline.plans.run_history import LOAD_TASK, SUCCEEDED, RunHistory
+from wakeline.plans.raw_log import RawLog
+from wakeline.plans.run_history import LOAD_TASK, RunHistory
 from wakeline.sources.change_files import list_change_files, read_change_files
 from wakeline.sources.folder import Folder
 from wakeline.sources.store import Transaction
@@ -66,8 +66,7 @@ def load_files(
         with history.recording_failure(LOAD_TASK, started):
             loaded = apply_once(log.store, feed.name, batch_id, load)
         if loaded:
-            loads = load_times(log.events(after=last_event_id))
-            history.record(LOAD_TASK, SUCCEEDED, loads or [started])
+            history.record_loads(LOAD_TASK, log.events(after=last_event_id), started)
         if after_load:
             after_load()
 
@@ -79,7 +78,8 @@ def sync(
 ) -> StreamingQuery:
     """Load, then merge: every load becomes one run of the mirror, skipped if it brought nothing.
 
-    If a merge keeps failing the query stops, and a restart takes it up without repeating the load.
+    The mirror is the same wherever the feed is cut or stopped, also inside a load. If a merge keeps
+    failing the query stops, and a restart takes it up without repeating the load.
     """
     mirror.create()
     return load_files(mirror.log, feed, every, partial(merge_with_retries, mirror, strict))
