@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_equals_sql, bag, day, event, fail_once, frame, land, log_of, select
+from wakeline.plans import savepoints
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.raw_log import QUARANTINE, RawLog
 from wakeline.plans.run_history import (
@@ -27,10 +28,9 @@ from wakeline.queries.catalog import all_queries
 from wakeline.sources.dataset import SCHEMAS, Dataset
 from wakeline.sources.folder import Folder
 from wakeline.sources.keyed import KeyedTables
-from wakeline.sources.store import TableStore, Transaction
+from wakeline.sources.store import Snapshot, TableStore, Transaction
 from wakeline.sources.topic import from_kafka_records
 from wakeline.streaming import monitors
-from wakeline.streaming.log_source import stream_log
 from wakeline.streaming.mirrors import CommitOrderMirror, PerLoadMirror, TopicMirror
 from wakeline.streaming.sync import Feed, landing_feed, load_files, sync
 from wakeline.streaming.topic import DECODED_MESSAGES, REJECTED_MESSAGES, follow_topics
@@ -106,6 +106,14 @@ def test_records_are_loaded_once_even_if_files_span_batches(store, datasets, del
     assert max(bag(log.events().select("event_id")).values()) == 1
 
 
+def test_a_sync_gives_the_same_mirror_however_its_loads_are_cut(store, datasets, deliver_roughly):
+    mirror = Mirror(RawLog(store).adopt(f"{datasets['odd']}/cdc_events.parquet"))
+    mirror.merge(datetime(2024, 3, 14, 23, 50))
+    deliver_roughly("staged_changes", lambda records: sync(mirror, Feed("staged", records)))
+    assert_equals_sql(mirror.rows(), QUERIES["sync_mirrors_stream"], datasets["odd"])
+    assert max(bag(mirror.quarantine().select("event_id")).values()) == 1
+
+
 def test_topic_messages_reach_the_log_once_and_can_be_merged(store, datasets, deliver_roughly):
     mirror = Mirror(RawLog(store), [ORDERS])
     deliver_roughly("topic_messages", partial(follow_topics, mirror.log))
@@ -131,8 +139,8 @@ def test_topic_messages_reach_the_log_once_and_can_be_merged(store, datasets, de
 def test_a_view_follows_a_stored_log_through_loads_and_expiry(spark, store, tmp_path):
     log = log_of(store, [event(-5, "orders", "I", 1, n=1), event(7, "orders", "I", 9, n=2)])
     view = monitors.FirstCopies(TableStore(spark, f"{tmp_path}/view"))
-    view.follow(stream_log(log))
-    assert bag(view.read().drop("copies")) == bag(log.events().drop("row_no"))
+    view.follow_log(log)
+    assert bag(view.with_payloads().drop("copies")) == bag(log.events().drop("row_no"))
 
     # Expiring rewrites the event that stays, which must not make it arrive again.
     log.expire(now=day(15))
@@ -140,13 +148,52 @@ def test_a_view_follows_a_stored_log_through_loads_and_expiry(spark, store, tmp_
     land(landing, "orders", "new", [{"n": 3}, {"n": 3}])
     log.load_folder(landing)
     for _ in range(2):
-        view.follow(stream_log(log))
+        view.follow_log(log)
     assert bag(view.read().select("event_id", "copies")) == bag([(-5, 1), (7, 1), (8, 2)])
+    assert view.store.snapshot().read(view.payloads_name).count() == 3
+
+
+def test_an_aggregate_over_a_stored_log_adds_up_its_loads(spark, store, tmp_path):
+    log, landing = RawLog(store), Folder(spark, f"{tmp_path}/landing")
+    view = monitors.FeedSessions(TableStore(spark, f"{tmp_path}/view"))
+    at = partial(datetime, 2024, 3, 15, 0)
+    for minute in (1, 11):
+        land(landing, "orders", str(minute), [{"n": 1}], at(minute))
+        log.load_folder(landing)
+        view.follow_log(log)
+    assert bag(view.read()) == bag([("orders", at(10), at(20), 2, None)])
+
+
+def test_a_batch_reads_no_more_state_as_the_history_grows(spark, store, monkeypatch):
+    monkeypatch.setattr("wakeline.sources.keyed.BUCKET_BYTES", 60_000)
+    view, scan, scanned = monitors.SellerTotals(store), Snapshot.scan, {}
+
+    def absorb(start: int, count: int) -> None:
+        payload = "to_json(named_struct('order_id', md5(string(id)), 'order_item_id', 1)) payload"
+        events = spark.range(start, start + count, 1, 1).selectExpr(
+            "id event_id", "'order_items' src_table", "'I' op", payload, "localtimestamp() loaded_at"
+        )
+        with store.transaction() as change:
+            view.declare(change, view.facts(events))
+            view.absorb(change, events)
+
+    def noting_scan(state, columns, parts):
+        scanned.update({part.path: part.size for part in parts})
+        return scan(state, columns, parts)
+
+    monkeypatch.setattr(Snapshot, "scan", noting_scan)
+    for number in range(5):
+        absorb(number * 3000, 2999)
+        scanned.clear()
+        absorb(number * 3000 + 2999, 1)
+        assert 0 < sum(scanned.values()) < 80_000
+    assert sum(part.size for part in store.snapshot().parts[view.name]) > 500_000
+    assert view.read().first().live_items == 15_000
 
 
 def test_a_log_without_events_is_an_empty_stream(spark, store, tmp_path):
     view = monitors.ChangeRates(TableStore(spark, f"{tmp_path}/view"))
-    view.follow(stream_log(RawLog(store)))
+    view.follow_log(RawLog(store))
     assert view.read().isEmpty()
 
 
@@ -196,6 +243,29 @@ class TestSync:
         assert self.states(mirror, MERGE_TASK) == [FAILED, SUCCEEDED, SUCCEEDED, SUCCEEDED]
         assert failing_tasks(mirror.history.read()).isEmpty()
 
+    def test_a_stop_inside_each_interval_neither_shows_nor_piles_up_work(self, mirror, landing):
+        at = partial(datetime, 2024, 3, 15, 10)
+
+        def change(op: str, key: str, committed: int) -> dict:
+            row = {"order_id": key, "order_status": str(committed)}
+            return {"Op": op, "dms_commit_ts": at(committed), **row}
+
+        arrivals = [
+            {1: [change("U", "a", 2), change("I", "brief", 1), change("I", "b", 1)]},
+            {2: [change("U", "a", 1), change("D", "brief", 2)], 11: [change("U", "b", 10)]},
+            {12: [change("D", "b", 11)]},
+        ]
+        for files in arrivals:
+            for minute, records in files.items():
+                land(landing, "orders", str(minute), records, at(minute))
+            sync(mirror, landing_feed(mirror.log, landing))
+        rows = mirror.table("orders").select("order_id", "order_status", "_deleted", "_synced_at")
+        assert bag(rows) == bag([("a", "2", False, at(10)), ("b", "1", True, at(20))])
+
+        with mirror.store.transaction() as undoing:
+            assert savepoints.rewind(mirror.store, undoing, at(20)) == at(20)
+        assert bag(mirror.pending().select("loaded_at")) == bag([(at(20),)] * 2)
+
     def test_a_load_of_known_files_skips_the_merge(self, mirror, landing):
         land(landing, "orders", "1", [{"order_id": "a"}])
         mirror.log.load_folder(landing)

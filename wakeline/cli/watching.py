@@ -9,7 +9,6 @@ from wakeline.cli import options
 from wakeline.plans.raw_log import LOAD_INTERVAL
 from wakeline.sources.store import TableStore
 from wakeline.streaming import monitors
-from wakeline.streaming.log_source import stream_log
 from wakeline.streaming.mirrors import CommitOrderMirror, PerLoadMirror
 from wakeline.tables import ITEMS, ORDERS
 
@@ -33,6 +32,5 @@ def add_commands(commands) -> None:
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a view over the raw log current in a folder of its own; with --once, show it."""
     view = VIEWS[args.view](TableStore(spark, args.out_dir))
-    events = stream_log(options.open_mirror(spark, args).log)
-    options.keep_running(args, partial(view.follow, events))
+    options.keep_running(args, partial(view.follow_log, options.open_mirror(spark, args).log))
     options.show(args.view, view.read())

@@ -19,6 +19,7 @@ from wakeline.operators.diff import PAIR_OP, differing_columns
 from wakeline.operators.latest import last_per_key, rank_of
 from wakeline.operators.rows import USABLE, as_parents, foreign_keys, of_tables, per_table
 from wakeline.operators.timeline import Timeline, previous, running_sum
+from wakeline.session import materialize
 from wakeline.tables import ALL_TABLES, BY_ROW, ROW_ID, TableSpec, columns_of, names_of, parents_of
 
 
@@ -159,7 +160,8 @@ def early_children(events: DataFrame, tables: Sequence[TableSpec] = ALL_TABLES)
     Each table has change files of its own, so an inner join over the mirror misses such rows for
     a while. A *link* is a row together with a parent that it has ever named.
     """
-    stored = usable_changes(events, tables, parents_of(tables)).where("op <> 'D'")
+    changes = usable_changes(events, tables, parents_of(tables)).where("op <> 'D'")
+    stored = materialize(changes.select(*BY_ROW, "loaded_at", *parents_of(tables)))
     link = ["parent", "src_table", "column_name"]
     # Counted per load, a parent's children are few rows however many they are.
     links = (

@@ -14,11 +14,12 @@ from wakeline.operators.changes import (
     usable_changes,
     with_commit_time,
 )
-from wakeline.operators.joins import join_parent
+from wakeline.operators.joins import join_null_safe, join_parent
 from wakeline.operators.latest import last_per_key
 from wakeline.operators.rows import of_tables
 from wakeline.plans.export_checks import TOTAL
-from wakeline.sources.keyed import KeyedTables
+from wakeline.plans.raw_log import EVENT_COLUMNS
+from wakeline.sources.keyed import KeyedTables, append_rows
 from wakeline.sources.store import TableStore, Transaction
 from wakeline.streaming.views import AggregatedView, DerivedView, FoldedView
 from wakeline.tables import ITEMS, ORDERS, PAYMENTS
@@ -61,6 +62,7 @@ class FeedSessions(AggregatedView):
 
     name = "feed_slots"
     keys = ["src_table", "slot"]
+    extremes = {"first_loaded_at": "min", "last_loaded_at": "max"}
 
     def __init__(self, store: TableStore, gap: timedelta = timedelta(minutes=30)):
         super().__init__(store)
@@ -94,7 +96,7 @@ class FeedSessions(AggregatedView):
 
 
 def _first_copies(copies: DataFrame) -> DataFrame:
-    first = struct_of(["loaded_at", "event_id", "op", "payload", "src_file"])
+    first = struct_of(["loaded_at", "event_id", "op", "src_file"])
     changes = copies.groupBy("digest", "src_table").agg(
         F.expr(f"min({first}) AS first"), F.expr("sum(copies) AS copies")
     )
@@ -104,19 +106,38 @@ def _first_copies(copies: DataFrame) -> DataFrame:
 class FirstCopies(FoldedView):
     """The first copy of each change that the capture has sent, and its number of ``copies``.
 
-    Copies have the same table and the same payload text, however far apart they are loaded.
+    Copies have the same table and the same payload text, however far apart they are loaded. So a
+    payload is stored when its digest is new, and never read or moved again; the counts lie apart.
     """
 
     name = "first_copies"
+    payloads_name = "first_payloads"
     storage = KeyedTables(["digest", "src_table"], _first_copies)
 
     def facts(self, stream: DataFrame) -> DataFrame:
-        event = ["event_id", "src_table", "op", "payload", "src_file", "loaded_at"]
-        return stream.selectExpr(*event, "1L AS copies", "unhex(sha2(payload, 256)) AS digest")
+        return stream.selectExpr(*EVENT_COLUMNS, "1L AS copies", "unhex(sha2(payload, 256)) digest")
+
+    def declare(self, change: Transaction, facts: DataFrame) -> None:
+        super().declare(change, facts.drop("payload"))
+        change.declare(self.payloads_name, dict(facts.select(*self.storage.keys, "payload").dtypes))
+
+    def apply(self, change: Transaction, facts: DataFrame) -> DataFrame:
+        earlier, keys = self.store.snapshot(change.version - 1), self.storage.keys
+        added = super().apply(change, facts.drop("payload"))
+        known = self.storage.read(earlier, self.name, near=added).select(*keys)
+        unseen = join_null_safe(facts.select(*keys, "payload").distinct(), known, keys, "anti")
+        append_rows(change, self.payloads_name, unseen)
+        return added
 
     def read(self) -> DataFrame:
         return super().read().drop("digest")
 
+    def with_payloads(self) -> DataFrame:
+        state = self.store.snapshot()
+        firsts, payloads = self.storage.read(state, self.name), state.read(self.payloads_name)
+        joined = join_null_safe(firsts, payloads, self.storage.keys, "inner")
+        return joined.select(*EVENT_COLUMNS, "copies")
+
 
 def _sum_by_seller(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy("seller_id").agg(

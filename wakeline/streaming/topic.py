@@ -94,11 +94,14 @@ def _decode(messages: DataFrame, prefix: str, tables: Sequence[TableSpec]) -> Da
 def _unseen(state: Snapshot, arrived: DataFrame) -> DataFrame:
     """The stored messages that no earlier micro-batch brought.
 
-    Only the offsets from each topic's lowest arrival on are looked up, not its whole history.
+    Only the offsets from each partition's lowest arrival on are looked up, not its whole history.
     """
     if not state.parts[DECODED_MESSAGES]:
         return arrived
-    lowest = arrived.groupBy("topic_name").min("offset_no").collect()
-    recent = any_of(f"(topic_name = {text(name)} AND offset_no >= {low})" for name, low in lowest)
+    lowest = arrived.groupBy("topic_name", "partition_no").min("offset_no").collect()
+    recent = any_of(
+        f"(topic_name = {text(name)} AND partition_no = {partition} AND offset_no >= {offset})"
+        for name, partition, offset in lowest
+    )
     seen = state.read(DECODED_MESSAGES).where(recent)
     return materialize(arrived.join(seen, _PLACE, "left_anti"))

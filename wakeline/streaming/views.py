@@ -5,16 +5,18 @@ give the same result whatever the order of arrival and wherever the stream is cu
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.latest import last_per_key
+from wakeline.plans.raw_log import EVENT_COLUMNS, LAST_EVENT_ID, RawLog
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import TableStore, Transaction
-from wakeline.streaming.runner import follow
+from wakeline.streaming.runner import follow, stream_commits
 
 
 def overwritten_by_key(keys: Sequence[str], removed: str = "false") -> KeyedTables:
@@ -25,7 +27,7 @@ def overwritten_by_key(keys: Sequence[str], removed: str = "false") -> KeyedTabl
 class FoldedView(ABC):
     """A table that is the combination, per key, of all the facts that its stream has brought.
 
-    A micro-batch is combined on its own and appended, without reading what is stored.
+    A micro-batch is combined on its own, and then folded into the buckets that hold its keys.
     """
 
     name: str
@@ -46,6 +48,28 @@ class FoldedView(ABC):
             self.declare(change, facts)
         return follow(facts, self.store, self.name, self.apply, every, self.output_mode)
 
+    def follow_log(self, log: RawLog, every: timedelta | None = None) -> StreamingQuery:
+        """``follow`` for a stored raw log: its events now, and then those of every later load.
+
+        A file stream over its data would also see failed loads and rewrites. So the stream is over
+        its commits, and each micro-batch scans the events after the last one that the view has.
+        """
+        position = f"view.{self.name}.last_event_id"
+
+        def catch_up(change: Transaction, commits: DataFrame) -> None:
+            state, seen = log.store.snapshot(), change.properties.get(position)
+            if state.properties.get(LAST_EVENT_ID) != seen:
+                self.absorb(change, log.events(after=seen, at=state))
+                change.properties[position] = state.properties[LAST_EVENT_ID]
+
+        with self.store.transaction() as change:
+            self.declare(change, self.facts(change.scan(EVENT_COLUMNS, [])))
+        return follow(stream_commits(log.store), self.store, self.name, catch_up, every)
+
+    def absorb(self, change: Transaction, events: DataFrame) -> None:
+        """Store events that come as a plain DataFrame instead of through a stream."""
+        self.apply(change, self.facts(events))
+
     def declare(self, change: Transaction, facts: DataFrame) -> None:
         change.declare(self.name, dict(facts.dtypes))
 
@@ -60,16 +84,25 @@ class FoldedView(ABC):
 class AggregatedView(FoldedView):
     """A view whose ``facts`` are a streaming aggregation, with few enough groups to keep as state.
 
-    Spark emits the groups that a micro-batch changed, and they overwrite the stored ones.
+    Spark emits the groups that a micro-batch changed, and they overwrite the stored ones. All
+    figures are sums, except the ``extremes``, which name their function.
     """
 
     output_mode = "update"
     keys: Sequence[str]
+    extremes: Mapping[str, str] = {}
 
     @property
     def storage(self) -> KeyedTables:
         return overwritten_by_key(self.keys)
 
+    def absorb(self, change: Transaction, events: DataFrame) -> None:
+        facts = self.facts(events)
+        both = facts.unionByName(self.storage.read(change, self.name).drop("_version"))
+        figures = [name for name in facts.columns if name not in self.keys]
+        totals = [F.expr(f"{self.extremes.get(name, 'sum')}({name}) AS {name}") for name in figures]
+        self.apply(change, both.groupBy(*self.keys).agg(*totals))
+
     def declare(self, change: Transaction, facts: DataFrame) -> None:
         change.declare(self.name, {**dict(facts.dtypes), "_version": "bigint"})
 
