@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import pytest
 
-from tests.support import bag, event, log_of
+from tests.support import bag, event, insert_demo_orders, log_of
 from wakeline.cli import main
 from wakeline.operators.cleaning import clean_rows
 from wakeline.plans.mirror import Mirror
@@ -38,20 +38,20 @@ def test_from_a_csv_export_to_a_mirror_and_back(spark, tmp_path, csv_export, run
     run("subset --csv-dir @csv --out-dir @small --orders 40")
     prepared = run("prepare --csv-dir @small --source @db --out-dir @replay --batch-size 5")
     assert "3 batches" in prepared
-    landing = run("capture --source @db --out-dir @capture --schema shop --once").split()[-1]
-    keep_in_step = f"sync --landing {landing} --schema shop --target @dw --once"
+    run("capture --source @db --landing @landing --schema shop --once --include sh% order%")
+    keep_in_step = "sync --landing @landing --schema shop --target @dw --once"
     run(keep_in_step)
 
     run("trickle --source @db --once")
     assert "ok: the last applied batch is 2" in run("replay --source @db --max-batches 1")
-    run("demo-insert --source @db --count 2")
+    insert_demo_orders(SourceTables(spark, f"{tmp_path}/db"), 2)
     run("demo-deliver --source @db")
     run("add-payments --source @db")
-    run("capture --source @db --out-dir @capture --schema shop --once")
+    run("capture --source @db --landing @landing --schema shop --once")
     run(keep_in_step)
     deleted = run("demo-delete --source @db").split()[-1]
-    run("capture --source @db --out-dir @capture --schema shop --once")
-    run(f"load --landing {landing} --schema shop --target @dw")
+    run("capture --source @db --landing @landing --schema shop --once")
+    run("load --landing @landing --schema shop --target @dw")
     assert run("merge --target @dw --strict") == "SUCCEEDED\n"
 
     assert re.search(rf"{deleted}\| *delivered\| *true", run("check --target @dw"))
@@ -66,7 +66,8 @@ def test_upkeep_leaves_the_live_rows_as_they_are(spark, tmp_path, csv_export, ru
     mirror = Mirror(RawLog(TableStore(spark, f"{tmp_path}/all/warehouse")))
     before = bag(mirror.rows().drop("_synced_at"))
     run("export --target @all/warehouse --out-dir @back")
-    jobs = ["rebuild", "evolve", "repair --csv-dir @back", "archive", "expire --days -1", "compact"]
+    jobs = ["rebuild", "evolve", "repair --csv-dir @back", "archive", "expire --days -1"]
+    jobs.append("obsolete")
     for job in jobs:
         run(f"{job} --target @all/warehouse")
     assert before and bag(mirror.rows().drop("_synced_at")) == before

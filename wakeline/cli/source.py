@@ -1,7 +1,6 @@
 """Commands for the source side: from a CSV export to change files."""
 
 import os
-import secrets
 from argparse import Namespace
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from wakeline.cli import options
 from wakeline.functions.clock import utc_now
-from wakeline.operators.rows import of_tables
+from wakeline.functions.paths import EVERY_TABLE
 from wakeline.plans import order_changes
 from wakeline.plans import prepare as preparation
 from wakeline.plans import replay as replaying
@@ -23,7 +22,6 @@ from wakeline.sources.batch_files import read_batch_files
 from wakeline.sources.database import Database
 from wakeline.streaming.capture import CUT_INTERVAL, follow_database, follow_source
 from wakeline.streaming.replay import REPLAY_INTERVAL, replay_steadily
-from wakeline.tables import ORDERS
 
 
 def add_commands(commands) -> None:
@@ -44,9 +42,6 @@ def add_commands(commands) -> None:
     parser.add_argument("--max-batches", type=int, help="default: all that are ready")
     options.command(commands, trickle, options.source, options.interval(REPLAY_INTERVAL))
 
-    parser = options.command(commands, demo_insert, options.source)
-    parser.add_argument("--count", type=int, default=1)
-    parser.add_argument("--seed", type=int, help="default: a new one for each run")
     for change in (demo_deliver, demo_delete, add_payments):
         options.command(commands, change, options.source)
 
@@ -54,10 +49,17 @@ def add_commands(commands) -> None:
     parser = options.command(commands, bulk_load, options.source)
     parser.add_argument("--jdbc-url", required=True, help=database_help.format("fill"))
 
-    shared = (options.source, options.out_dir, options.schema, options.interval(CUT_INTERVAL))
+    shared = (options.source, options.landing, options.interval(CUT_INTERVAL))
     parser = options.command(commands, capture, *shared)
     parser.add_argument("--jdbc-url", help=database_help.format("capture through --source"))
-    parser.add_argument("--full-load", action="store_true", help="start a new feed")
+    parser.add_argument("--full-load", action="store_true", help="send all rows again")
+    parser.add_argument(
+        "--include",
+        nargs=2,
+        action="append",
+        metavar=("SCHEMA", "TABLE"),
+        help="capture only tables that match such a rule, in which %% stands for any text",
+    )
 
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
@@ -96,14 +98,6 @@ def trickle(spark: SparkSession, args: Namespace) -> None:
     options.keep_running(args, partial(replay_steadily, SourceTables(spark, args.source)))
 
 
-def demo_insert(spark: SparkSession, args: Namespace) -> None:
-    """Insert demo orders, each with its items and payment."""
-    seed = secrets.randbits(32) if args.seed is None else args.seed
-    source = SourceTables(spark, args.source)
-    inserted = order_changes.create_demo_orders(source, args.count, utc_now(), seed)
-    options.show("Orders inserted", of_tables(inserted, [ORDERS]).select("order_id"))
-
-
 def demo_deliver(spark: SparkSession, args: Namespace) -> None:
     """Mark all undelivered demo orders as delivered."""
     updated = order_changes.deliver_demo_orders(SourceTables(spark, args.source), utc_now())
@@ -129,17 +123,15 @@ def bulk_load(spark: SparkSession, args: Namespace) -> None:
 
 def capture(spark: SparkSession, args: Namespace) -> None:
     """Write a full load and then every later change as change files."""
-    feed = Capture(SourceTables(spark, args.source), args.out_dir, args.schema)
+    source = SourceTables(spark, args.source)
+    feed = Capture(source, args.landing, args.schema, args.include or EVERY_TABLE)
     if args.jdbc_url:
         follow = partial(follow_database, feed, _database(args))
     else:
         follow = partial(follow_source, feed)
-    if args.full_load and feed.started:
+    if args.full_load and source.store.latest_version():
         feed.full_load()
-    follow(None)
-    print(f"change files land in {feed.landing.path}", flush=True)
-    if not args.once:
-        follow(args.interval).awaitTermination()
+    options.keep_running(args, follow)
 
 
 def _database(args: Namespace) -> Database:

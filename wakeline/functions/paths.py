@@ -1,7 +1,7 @@
 """What the path of a change file, ``raw/<schema>/<table>/<name>.parquet``, says about it."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 DEFAULT_SCHEMA = "public"
 FULL_LOAD_PREFIX = "LOAD"
 
+# Include rules are (schema, table) patterns, in which ``%`` is the only wildcard.
+Rules = Sequence[tuple[str, str]]
+EVERY_TABLE: Rules = (("%", "%"),)
+
 
 def table_folder(schema: str, table: str) -> str:
     return f"raw/{schema}/{table}"
@@ -31,8 +35,15 @@ def table_of(path: str, schema: str) -> Column:
     return F.nullif(name, F.lit(""))
 
 
-def matches_rules(schema: str, table: str, rules: Iterable[tuple[str, str]]) -> Column:
-    """Whether the two columns match any (schema, table) pattern; ``%`` is the only wildcard."""
+def is_included(schema: str, table: str, rules: Rules) -> bool:
+    def like(name: str, pattern: str) -> bool:
+        return bool(re.fullmatch(".*".join(map(re.escape, pattern.split("%"))), name, re.DOTALL))
+
+    return any(like(schema, rule[0]) and like(table, rule[1]) for rule in rules)
+
+
+def matches_rules(schema: str, table: str, rules: Rules) -> Column:
+    """``is_included`` for two columns."""
 
     def like(column: str, pattern: str) -> Column:
         return F.col(column).like(pattern.replace("\\", "\\\\").replace("_", "\\_"))

@@ -1,6 +1,7 @@
 """Capturing the source tables as change files: a full load, then every later change."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,98 +10,131 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import moment
 from wakeline.functions.paths import (
     DEFAULT_SCHEMA,
+    EVERY_TABLE,
+    FULL_LOAD_PREFIX,
+    Rules,
     is_full_load,
+    is_included,
     is_loadable,
     matches_rules,
     table_folder,
     table_of,
 )
-from wakeline.functions.sql import schema_of
+from wakeline.functions.sql import by_table, schema_of, text
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD, usable_changes
 from wakeline.operators.latest import last_per_key
 from wakeline.operators.rows import row_key
 from wakeline.plans.source_tables import LAST_COMMIT_TIME, LOADED_VERSION, SourceTables
-from wakeline.session import for_each
 from wakeline.sources.change_files import write_change_files
-from wakeline.sources.folder import Folder, OwnFolder, literal_path
+from wakeline.sources.folder import Folder, literal_path
 from wakeline.sources.store import TableStore
 from wakeline.tables import BY_ROW, ROW_ID, TableSpec, columns_of
 
-_FEED = "capture.feed"
-_CAPTURED_VERSION = "capture.source_version"
+# Per table, the number of its latest full load and the source version that it is captured up to.
+_PROGRESS = "capture.tables"
+_LAST_NUMBER = "capture.last_number"
+_CHANGES_PREFIX = "CDC"
+_NUMBERED = re.compile(rf"(?:{FULL_LOAD_PREFIX}|{_CHANGES_PREFIX})(\d+)-")
 
 
 class Capture:
-    """Writes the feed of one ``SourceTables`` below ``path`` and remembers how far it got."""
+    """Writes the feed of the source tables that its include rules select, and remembers how far.
 
-    def __init__(self, source: SourceTables, path: str, schema: str = DEFAULT_SCHEMA):
+    The landing folder never changes, so one sync can follow it through any number of full loads.
+    Each write has a number in its files' names, and a table's feed begins at its latest full load.
+    """
+
+    def __init__(
+        self,
+        source: SourceTables,
+        landing: str,
+        schema: str = DEFAULT_SCHEMA,
+        rules: Rules = EVERY_TABLE,
+    ):
         self.source = source
         self.schema = schema
-        self.store = TableStore(source.spark, path)
-
-    @property
-    def started(self) -> bool:
-        return _FEED in self.store.snapshot().properties
-
-    @property
-    def landing(self) -> Folder:
-        """The landing folder of the current feed."""
-        return self.store.folder / self.store.snapshot().properties[_FEED]
-
-    def full_load(self) -> Folder:
-        """Start a new feed with every source row as an insert, as of the source's last commit.
-
-        The new feed takes the place of any earlier one, whose changes no longer apply to it.
+        self.tables = [table for table in source.tables if is_included(schema, table.name, rules)]
+        if not self.tables:
+            raise ValueError(f"the rules {rules} select no table of the schema {schema}")
+        self.landing = Folder(source.spark, landing)
+        self.store = TableStore(source.spark, f"{self.landing.path}/_capture")
+
+    def start(self) -> None:
+        """Take the first full load of the selected tables that have had none."""
+        progress = self.store.snapshot().properties.get(_PROGRESS, {})
+        if new := [table for table in self.tables if table.name not in progress]:
+            self.full_load(new)
+
+    def full_load(self, tables: Sequence[TableSpec] | None = None) -> Folder:
+        """Send every row of the selected tables as an insert, as of the source's last commit.
+
+        Their earlier files become ``obsolete_files``. The files of other tables stay in the feed.
         """
-        state = self.source.store.snapshot()
+        number, state = self._next_number(), self.source.store.snapshot()
         as_of = moment(datetime.fromisoformat(state.properties[LAST_COMMIT_TIME]))
-        landing = OwnFolder(self.store.folder, "feed")
-
-        def export(table: TableSpec) -> None:
-            rows = self.source.read(table, at=state)
-            inserts = rows.selectExpr("*", "'I' AS op", f"{as_of} AS commit_ts")
-            write_change_files(inserts, table, landing, self.schema)
-
+        inserts = {
+            table: self.source.read(table, at=state).selectExpr("*", "'I' op", f"{as_of} commit_ts")
+            for table in tables or self.tables
+        }
         with self.store.transaction() as change:
-            change.remove_on_failure(landing)
-            for_each(self.source.spark, self.source.tables, export)
-            change.properties.update({_FEED: landing.name, _CAPTURED_VERSION: state.version})
-        return landing
+            write_change_files(inserts, self.landing, self.schema, f"{FULL_LOAD_PREFIX}{number:08d}")
+            progress = change.properties.setdefault(_PROGRESS, {})
+            progress |= {table.name: {"load": number, "version": state.version} for table in inserts}
+        return self.landing
 
     def poll(self) -> int:
         """Write the changes of the source's commits since the last poll; count those commits.
 
-        Only the changed rows are read. A poll that fails midway sends some changes again when it
+        Only the changed rows are read. All changes of a key go into one file, so no load can take
+        a later one without the earlier. A poll that fails midway sends some changes again when it
         is repeated, with the same commit times, which leaves a mirror unaffected.
         """
+        progress = self.store.snapshot().properties[_PROGRESS]
+        captured = {table: progress[table.name]["version"] for table in self.tables}
+        versions = range(min(captured.values()) + 1, self.source.store.latest_version() + 1)
+        commits = [self.source.store.snapshot(version) for version in versions]
+        if not commits:
+            return 0
+        if commits[-1].properties[LOADED_VERSION] in versions:
+            raise RuntimeError("the source was reloaded; the capture needs a new full load")
+        changes = {
+            table: self.source.changes(own, table).repartition("row_key")
+            for table, version in captured.items()
+            if (own := [c for c in commits if c.version > version and table.name in c.appended])
+        }
+        prefix = f"{_CHANGES_PREFIX}{self._next_number():08d}"
         with self.store.transaction() as change:
-            captured = change.properties[_CAPTURED_VERSION]
-            versions = range(captured + 1, self.source.store.latest_version() + 1)
-            commits = [self.source.store.snapshot(version) for version in versions]
-            if not commits:
-                return 0
-            if commits[-1].properties[LOADED_VERSION] > captured:
-                raise RuntimeError("the source was reloaded; the capture needs a new full load")
-            landing = self.landing
-
-            def send(table: TableSpec) -> None:
-                write_change_files(self.source.changes(commits, table), table, landing, self.schema)
-
-            changed = [t for t in self.source.tables if any(t.name in c.appended for c in commits)]
-            for_each(self.source.spark, changed, send)
-            change.properties[_CAPTURED_VERSION] = versions[-1]
+            write_change_files(changes, self.landing, self.schema, prefix)
+            for table in self.tables:
+                change.properties[_PROGRESS][table.name]["version"] = versions[-1]
         return len(commits)
 
+    def obsolete_files(self) -> Iterator[str]:
+        """The files from before their table's latest full load, for a lifecycle rule to reclaim."""
+        for table, progress in self.store.snapshot().properties.get(_PROGRESS, {}).items():
+            folder = self.landing / table_folder(self.schema, table)
+            for name in folder.names():
+                if (numbered := _NUMBERED.match(name)) and int(numbered[1]) < progress["load"]:
+                    yield f"{folder.path}/{name}"
+
+    def _next_number(self) -> int:
+        """Committed before it is used, so that even a failed write keeps its number to itself."""
+        with self.store.transaction() as change:
+            change.properties[_LAST_NUMBER] = change.properties.get(_LAST_NUMBER, 0) + 1
+        return change.properties[_LAST_NUMBER]
+
     def read_feed(self) -> DataFrame:
         """What the feed's files hold, as stacked rows with ``folder``, ``op`` and ``commit_ts``."""
-        tables, landing = self.source.tables, self.landing
+        tables, progress = self.tables, self.store.snapshot().properties[_PROGRESS]
         typed = {name: kind.value for name, kind in columns_of(tables).items()}
         schema = schema_of({OP_FIELD: "string", COMMIT_FIELD: "timestamp_ntz", **typed})
-        folders = [f"{landing.path}/{table_folder(self.schema, t.name)}" for t in tables]
+        folders = [f"{self.landing.path}/{table_folder(self.schema, t.name)}" for t in tables]
         records = self.source.spark.read.schema(schema).parquet(*map(literal_path, folders))
+        number = f"try_cast(regexp_extract(file_path, {text(f'/{_NUMBERED.pattern}')}) AS BIGINT)"
         return (
             records.selectExpr("*", "substring_index(_metadata.file_path, '/', -4) AS file_path")
             .withColumn("src_table", table_of("file_path", self.schema))
+            .where(f"{number} >= {by_table(tables, lambda table: progress[table.name]['load'])}")
             .selectExpr(
                 "src_table",
                 f"{row_key(tables)} AS row_key",
@@ -118,9 +152,7 @@ def full_load_snapshot(events: DataFrame, tables: Sequence[TableSpec]) -> DataFr
     return last_per_key(loaded, BY_ROW, ["event_id"]).select(*ROW_ID, *columns_of(tables))
 
 
-def replicated_tables(
-    records: DataFrame, rules: Iterable[tuple[str, str]], schema: str = DEFAULT_SCHEMA
-) -> DataFrame:
+def replicated_tables(records: DataFrame, rules: Rules, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """Per schema and table of the landed records: do the include ``rules`` and the load agree?
 
     A table that is included but has no loadable rows is captured and never reaches a mirror.

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from wakeline.functions.clock import utc_now
 from wakeline.operators.cleaning import Export
 from wakeline.plans.capture import Capture
 from wakeline.plans.mirror import Mirror
@@ -25,7 +26,7 @@ class Chain:
 def run_chain(spark: SparkSession, export: Export, folder: str, split: Split) -> Chain:
     """Run every stage once, each from the files of the one before, in a folder not used before."""
     source = SourceTables(spark, f"{folder}/source", list(export))
-    capture = Capture(source, f"{folder}/capture")
+    capture = Capture(source, f"{folder}/landing")
     mirror = Mirror(RawLog(TableStore(spark, f"{folder}/warehouse")), source.tables)
     if mirror.store.latest_version():
         raise FileExistsError(f"{folder} already holds a mirror")
@@ -35,5 +36,6 @@ def run_chain(spark: SparkSession, export: Export, folder: str, split: Split) ->
     replay(source)
     capture.poll()
     mirror.log.load_folder(landing)
-    mirror.merge()
+    # One run, so that commit order decides and not the loads that the files happened to fall in.
+    mirror.merge(utc_now())
     return Chain(preparation, source, capture, mirror)

@@ -4,31 +4,20 @@ Demo orders, whose ids start with ``demo``, are made to watch an insert, an upda
 travel to the mirror.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import moment, span
+from wakeline.functions.clock import moment
 from wakeline.functions.sql import text
 from wakeline.operators.changes import final_changes
-from wakeline.operators.dml import delete_cascade, insert_absent, update_where
-from wakeline.operators.rows import row_key, stack
-from wakeline.operators.sampling import draw
+from wakeline.operators.dml import delete_cascade, update_where
+from wakeline.operators.rows import row_key
 from wakeline.plans.source_tables import SourceTables
 from wakeline.session import literal_rows, materialize
 from wakeline.sources.store import Transaction
-from wakeline.tables import (
-    CUSTOMERS,
-    ITEMS,
-    MONEY,
-    ORDER_TABLES,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    SELLERS,
-    TableSpec,
-)
+from wakeline.tables import MONEY, ORDER_TABLES, ORDERS, PAYMENTS, TableSpec
 
 DEMO_PREFIX = "demo"
 
@@ -81,58 +70,6 @@ def create_missing_payments(source: SourceTables) -> DataFrame:
         return source.apply(change, _missing_payments(source.read(*ORDER_TABLES, at=change)))
 
 
-def create_demo_orders(source: SourceTables, count: int, now: datetime, seed: int) -> DataFrame:
-    """Insert ``count`` approved demo orders, each with one or two items and their payment.
-
-    Customers, products and sellers come from random pools of stored rows, so the new rows have no
-    orphans. Everything follows from the seed: a repeated or retried run inserts nothing twice.
-    """
-    at = moment(now.replace(microsecond=0))
-
-    def pick(label: str, choices: int) -> str:
-        return f"pmod(xxhash64(order_id, order_item_id, '{label}'), {choices})"
-
-    def cents(label: str, low: int, high: int) -> str:
-        return f"CAST(({low} + {pick(label, high - low + 1)}) * 0.01 AS {MONEY.value}) AS {label}"
-
-    with source.store.transaction() as change:
-
-        def from_pool(table: TableSpec) -> str:
-            drawn = draw(source.read(table, at=change), POOL_SIZE, seed).collect()
-            if not drawn:
-                raise LookupError(f"demo orders need at least one row in {table.name}")
-            pool = ", ".join(sorted(text(row.row_key) for row in drawn))
-            return f"array({pool})[{pick(table.name, len(drawn))}] AS {table.keys[0]}"
-
-        ids = source.spark.range(count).selectExpr(
-            f"'{DEMO_PREFIX}' || left(md5('{seed}:' || id), 28) AS order_id", "0 AS order_item_id"
-        )
-        orders = ids.selectExpr(
-            f"'{ORDERS.name}' AS src_table",
-            "order_id",
-            from_pool(CUSTOMERS),
-            "'approved' AS order_status",
-            f"{at} AS order_purchase_timestamp",
-            f"{at} AS order_approved_at",
-            f"{at} + {span(timedelta(days=10))} AS order_estimated_delivery_date",
-        )
-        items = ids.selectExpr(
-            "order_id", f"explode(sequence(1, 1 + int({pick('items', 2)}))) AS order_item_id"
-        ).selectExpr(
-            f"'{ITEMS.name}' AS src_table",
-            "*",
-            from_pool(PRODUCTS),
-            from_pool(SELLERS),
-            f"{at} + {span(timedelta(days=3))} AS shipping_limit_date",
-            cents("price", 20_00, 300_00),
-            cents("freight_value", 5_00, 30_00),
-        )
-        ordered = stack([orders, items]).selectExpr("*", f"{row_key([ORDERS, ITEMS])} AS row_key")
-        new_rows = stack([ordered, _missing_payments(ordered)])
-        stored = source.read(*ORDER_TABLES, at=change).where(_IS_DEMO)
-        return source.apply(change, insert_absent(stored, new_rows))
-
-
 def _missing_payments(order_rows: DataFrame) -> DataFrame:
     """One aggregation over all three tables; a total too large for a payment gets none."""
     orders = order_rows.groupBy("order_id").agg(

@@ -5,7 +5,7 @@ later changes.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import islice
 
@@ -18,7 +18,7 @@ from wakeline.functions.paths import is_loadable, table_folder, table_of
 from wakeline.functions.sql import quoted
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
 from wakeline.session import for_each
-from wakeline.sources.folder import EVERY_FILE, Folder, literal_path
+from wakeline.sources.folder import EVERY_FILE, Folder, OwnFolder, literal_path
 from wakeline.tables import TableSpec
 
 # File names have to be handed to the Parquet reader as a list; this bounds that list.
@@ -31,11 +31,31 @@ _JSON_OPTIONS = (
 )
 
 
-def write_change_files(changes: DataFrame, table: TableSpec, landing: Folder, schema: str) -> None:
-    """Add a table's changes, with ``op`` and ``commit_ts``, to its folder as new files."""
-    header = [f"op AS {OP_FIELD}", f"commit_ts AS {COMMIT_FIELD}"]
-    records = changes.selectExpr(*header, *table.columns)
-    records.write.mode("append").parquet(f"{landing.path}/{table_folder(schema, table.name)}")
+def write_change_files(
+    changes: Mapping[TableSpec, DataFrame], landing: Folder, schema: str, prefix: str
+) -> None:
+    """Add each table's changes, with ``op`` and ``commit_ts``, to its folder as ``<prefix>-…``.
+
+    They are written out of sight first, so nothing lands unless every table could be written.
+    """
+    staging = OwnFolder(landing, "_staging")
+
+    def write(table: TableSpec) -> None:
+        header = [f"op AS {OP_FIELD}", f"commit_ts AS {COMMIT_FIELD}"]
+        records = changes[table].selectExpr(*header, *table.columns)
+        records.write.parquet(f"{staging.path}/{table.name}")
+
+    def land(table: TableSpec) -> None:
+        target = landing / table_folder(schema, table.name)
+        target.create()
+        for name in staging.names(table.name):
+            staging.hand_over(f"{table.name}/{name}", target, f"{prefix}-{name}")
+
+    try:
+        for step in (write, land):
+            for_each(landing.spark, list(changes), step)
+    finally:
+        staging.remove()
 
 
 def list_change_files(landing: Folder, schema: str, streaming: bool = False) -> DataFrame:
@@ -47,7 +67,7 @@ def list_change_files(landing: Folder, schema: str, streaming: bool = False) ->
     files = (
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(**EVERY_FILE, pathGlobFilter="*.parquet", maxFilesPerTrigger=FILES_PER_READ)
+        .options(**EVERY_FILE, pathGlobFilter="*.parquet")
         .load(literal_path(landing.path))
         .selectExpr("path", f"{_below(landing, 'path')} AS src_file")
     )

@@ -5,22 +5,18 @@ from datetime import timedelta
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.plans.capture import Capture
+from wakeline.plans.source_tables import SourceTables
 from wakeline.sources.database import Database
-from wakeline.sources.folder import literal_path
-from wakeline.streaming.runner import repeat, start
+from wakeline.streaming.runner import repeat, start, stream_commits
 
 # Changes wait at most this long before they are cut into a file.
 CUT_INTERVAL = timedelta(minutes=1)
 
 
 def follow_source(capture: Capture, every: timedelta | None = CUT_INTERVAL) -> StreamingQuery:
-    """Take the full load unless that is done, then cut change files whenever the source commits.
-
-    The stream is over the source's commit files, so an idle source costs only a listing.
-    """
-    if not capture.started:
-        capture.full_load()
-    commits = capture.source.spark.readStream.text(literal_path(capture.source.store.commits.path))
+    """Take the full load unless that is done, then cut change files whenever the source commits."""
+    capture.start()
+    commits = stream_commits(capture.source.store)
     return start(commits, capture.store, "capture", lambda batch, batch_id: capture.poll(), every)
 
 
@@ -34,11 +30,9 @@ def follow_database(
     """
 
     def compare() -> None:
-        source = capture.source
+        source = SourceTables(capture.source.spark, capture.source.store.folder.path, capture.tables)
         source.sync_to(database.read(source.spark, source.tables))
-        if capture.started:
-            capture.poll()
-        else:
-            capture.full_load()
+        capture.start()
+        capture.poll()
 
     return repeat(capture.store, "database", compare, every)
