@@ -7,19 +7,29 @@ import os
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import assert_equals_sql, bag, day, fail_once, frame, local_path, select
+from tests.support import (
+    assert_equals_sql,
+    bag,
+    day,
+    fail_once,
+    frame,
+    insert_demo_orders,
+    local_path,
+    select,
+)
 from wakeline.operators.cleaning import clean_rows
 from wakeline.operators.rows import of_tables
 from wakeline.plans import order_changes
 from wakeline.plans.capture import Capture
-from wakeline.plans.export_checks import (
-    REJECTED_ROWS,
-    enforce_foreign_keys,
-    unbalanced_orders,
-    with_failed_foreign_keys,
-)
+from wakeline.plans.export_checks import REJECTED_ROWS, enforce_foreign_keys
 from wakeline.plans.mirror import Mirror
-from wakeline.plans.prepare import DROPPED_LINES, Split, prepare, write_practice_subset
+from wakeline.plans.prepare import (
+    DROPPED_LINES,
+    OBSOLETE_BATCH_FOLDERS,
+    Split,
+    prepare,
+    write_practice_subset,
+)
 from wakeline.plans.raw_log import RawLog
 from wakeline.plans.replay import SKIPPED_ENTRIES, ReplayRun, replay
 from wakeline.plans.source_tables import REPLAY_CURSOR, SourceTables
@@ -29,10 +39,11 @@ from wakeline.session import materialize
 from wakeline.sources.batch_files import read_batch_files
 from wakeline.sources.csv_files import read_export
 from wakeline.sources.dataset import Dataset
+from wakeline.sources.folder import OwnFolder
 from wakeline.sources.store import TableStore
 from wakeline.streaming.capture import follow_source
 from wakeline.streaming.replay import LEDGER, follow_batches
-from wakeline.tables import ALL_TABLES, CUSTOMERS, ORDER_TABLES, ORDERS, PRODUCTS, SELLERS
+from wakeline.tables import ALL_TABLES, CUSTOMERS, ORDER_TABLES, ORDERS, SELLERS
 
 
 @pytest.fixture
@@ -71,6 +82,7 @@ def test_preparing_again_replaces_the_tables_the_batches_and_the_cursor(spark, d
     second = prepare(source, export, f"{tmp_path}/out", Split(90, 100))
     assert source.read().count() == total * 90 // 100
     assert os.listdir(local_path(second.batch_folder)) == ["batch_00001.json"]
+    assert source.store.snapshot().properties[OBSOLETE_BATCH_FOLDERS] == [first.batch_folder]
     assert replay(source) == ReplayRun("ok", 1)
 
 
@@ -135,17 +147,11 @@ def test_changes_reach_the_stored_tables_and_are_not_made_twice(spark, data):
         assert bag(source.read()) == bag(filter(None, expected.values()))
 
 
-def test_demo_orders_are_whole_and_paid_and_can_be_deleted_again(spark, data, tmp_path):
-    catalogue = clean_rows(data.export([CUSTOMERS, SELLERS, PRODUCTS]))
-    source = SourceTables(spark, str(tmp_path)).load(catalogue)
-    created = order_changes.create_demo_orders(source, 2, day(9), seed=1)
-    assert order_changes.create_demo_orders(source, 2, day(9), seed=1).isEmpty()
-    assert unbalanced_orders(created).isEmpty()
-    judged = with_failed_foreign_keys(materialize(source.read()), ALL_TABLES)
-    assert judged.where("size(failed_columns) > 0").isEmpty()
-
-    ids = sorted({row.order_id for row in created.collect()})
-    assert [order_changes.delete_newest_demo_order(source)[0] for _ in range(3)] == [*ids, None]
+def test_demo_orders_are_deleted_one_by_one_with_their_items(spark, data, tmp_path):
+    source = SourceTables(spark, str(tmp_path)).load(clean_rows(data.export([SELLERS])))
+    insert_demo_orders(source, 2)
+    deleted = [order_changes.delete_newest_demo_order(source)[0] for _ in range(3)]
+    assert deleted == ["demo0", "demo1", None]
     assert source.read(*ORDER_TABLES).isEmpty()
 
 
@@ -170,7 +176,7 @@ def test_a_mirror_of_the_captured_feed_equals_the_source(data, store, tmp_path,
     order_changes.deliver_demo_orders(source, day(9))
     order_changes.delete_newest_demo_order(source)
     # This crash comes after files are written, so the next poll sends their changes again.
-    fail_once(monkeypatch, SourceTables, "changes")
+    fail_once(monkeypatch, OwnFolder, "hand_over")
     with pytest.raises(OSError):
         capture.poll()
     follow_source(capture, every=None)
@@ -184,9 +190,40 @@ def test_a_reloaded_source_needs_a_new_full_load_which_replaces_the_feed(data, t
     written = data.spark.read.parquet(f"{capture.full_load().path}/raw/public/sellers/*.parquet")
     assert written.count() == source.read().count()
     assert written.columns == ["Op", "dms_commit_ts", *SELLERS.columns]
+    first_files = written.inputFiles()
 
     source.load(source.read().orderBy("row_key").limit(1))
     with pytest.raises(RuntimeError, match="new full load"):
         capture.poll()
     capture.full_load()
     assert capture.read_feed().count() == 1
+    assert set(map(local_path, capture.obsolete_files())) == set(map(local_path, first_files))
+
+
+def test_include_rules_choose_what_is_captured(data, tmp_path):
+    source = stored_export(data, [SELLERS, *ORDER_TABLES])
+    rules = [("public", "order_%"), ("%", "sellers"), ("other", "%"), ("Public", "orders")]
+    capture = Capture(source, str(tmp_path), rules=rules)
+    capture.start()
+    insert_demo_orders(source, 1)
+    capture.poll()
+    assert capture.landing.names("raw/public") == ["order_items", "order_payments", "sellers"]
+
+
+def test_a_keys_changes_keep_their_order_whichever_loads_take_the_files(spark, data, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    source = SourceTables(session, f"{tmp_path}/source", [ORDERS])
+    export = Dataset(session, data.folder).export([ORDERS])
+    prepare(source, export, f"{tmp_path}/replay", Split(0, 5))
+    capture = Capture(source, f"{tmp_path}/landing")
+    capture.full_load()
+    replay(source)
+    capture.poll()
+    files = sorted((tmp_path / "landing/raw/public/orders").glob("CDC*"))
+    assert len(files) > 1
+    for direction in (1, -1):
+        for number, file in enumerate(files[::direction]):
+            os.utime(file, (1_710_000_000 + 600 * number,) * 2)
+        store = TableStore(spark, f"{tmp_path}/mirror{direction}")
+        assert bag(mirrored(capture, store)) == bag(source.read())

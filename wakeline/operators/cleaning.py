@@ -9,10 +9,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.documents import row_object, text_object
+from wakeline.functions.documents import text_object
 from wakeline.functions.sql import quoted, struct_of, text
 from wakeline.functions.values import csv_cell
-from wakeline.operators.joins import join_parent
 from wakeline.operators.rows import REJECTION, USABLE, stack, typed_rows
 from wakeline.tables import BY_ROW, ROW_ID, TableSpec, columns_of
 
@@ -49,16 +48,22 @@ def typed_lines(
 def rows_by_key(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """One row per key of the usable lines, with its ``line_count`` and whether they ``conflict``.
 
-    A key's lines are all equal exactly if the least equals the greatest, which takes one
-    pre-aggregated shuffle where counting distinct rows would take two.
+    A key's lines are all equal if their least and greatest digests are. That takes a single
+    pre-aggregated shuffle, which carries one of them.
     """
-    row = struct_of(columns_of(tables))
-    extremes = lines.where(USABLE).groupBy(*BY_ROW).agg(
-        F.expr(f"min({row}) AS _least"),
-        F.expr(f"max({row}) AS _greatest"),
+    digested = lines.where(USABLE).selectExpr("*", f"{_digest(tables)} AS _digest")
+    by_key = digested.groupBy(*BY_ROW).agg(
+        F.expr(f"any_value({struct_of(columns_of(tables))}) AS _row"),
         F.expr("count(*) AS line_count"),
+        F.expr("min(_digest) <> max(_digest) AS conflict"),
     )
-    return extremes.selectExpr(*ROW_ID, "_least.*", "line_count", "_least <> _greatest AS conflict")
+    return by_key.select(*ROW_ID, "_row.*", "line_count", "conflict")
+
+
+def _digest(tables: Sequence[TableSpec]) -> str:
+    """Only lines of one key are compared by it, so 64 bits suffice. A hash alone skips nulls."""
+    cells = [f"{name} IS NULL, {name}" for name in map(quoted, columns_of(tables))]
+    return f"xxhash64({', '.join(cells)})"
 
 
 def agreed_rows(by_key: DataFrame) -> DataFrame:
@@ -70,35 +75,11 @@ def clean_rows(export: Export) -> DataFrame:
     return agreed_rows(rows_by_key(typed_lines(export), list(export)))
 
 
-def dropped_lines(lines: DataFrame, by_key: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    """What cleaning drops, as from ``as_dropped``; with the kept rows, it adds up to all lines."""
-    identity = "row_key || '|' || src_table AS _identity"
-    conflicting = join_parent(
-        lines.where(USABLE).selectExpr("*", identity),
-        by_key.where("conflict").selectExpr(identity),
-        "_identity",
-        "left_semi",
-        spread_by=list(columns_of(tables)),
-    )
-    repeated = by_key.where("NOT conflict AND line_count > 1")
-    return stack(
-        [
-            lines.where(f"NOT {USABLE}").selectExpr(
-                *ROW_ID, f"{REJECTION} AS reason", "1L AS line_count", "payload"
-            ),
-            as_dropped(conflicting, tables, "conflict"),
-            as_dropped(repeated, tables, "repeat", line_count="line_count - 1"),
-        ]
-    )
-
+def distinct_lines(export: Export) -> DataFrame:
+    """The export's different lines as stacked rows, each with its ``line_count``.
 
-def as_dropped(
-    rows: DataFrame, tables: Sequence[TableSpec], reason: str, line_count: str = "1L"
-) -> DataFrame:
-    """Stacked rows as ``(src_table, row_key, reason, line_count, payload)``."""
-    return rows.selectExpr(
-        *ROW_ID,
-        f"{text(reason)} AS reason",
-        f"{line_count} AS line_count",
-        f"{row_object(tables)} AS payload",
-    )
+    A line that is not usable has its ``reason``, and its cells as a JSON ``payload``.
+    """
+    lines = typed_lines(export, keep_unusable_text=True).selectExpr("*", f"{REJECTION} AS reason")
+    alike = lines.groupBy(*BY_ROW, *columns_of(export), "reason", "payload")
+    return alike.agg(F.expr("count(*) AS line_count"))

@@ -1,19 +1,14 @@
 """One-time preparation: from a CSV export to loaded source tables and batches to replay."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wakeline.operators.cleaning import (
-    Export,
-    agreed_rows,
-    as_dropped,
-    clean_rows,
-    dropped_lines,
-    rows_by_key,
-    typed_lines,
-)
-from wakeline.operators.joins import join_parent
+from wakeline.functions.documents import row_object
+from wakeline.operators.cleaning import Export, clean_rows, distinct_lines
+from wakeline.operators.joins import hot_keys, join_parent
 from wakeline.operators.rows import of_tables, stack
 from wakeline.operators.sampling import MAX_TOP_K, draw
 from wakeline.operators.timeline import Timeline, running_sum
@@ -23,6 +18,7 @@ from wakeline.sources.batch_files import batch_entries, read_batch_files, write_
 from wakeline.sources.csv_files import as_lines, read_export, write_export
 from wakeline.sources.folder import Folder, OwnFolder
 from wakeline.tables import (
+    BY_ROW,
     CUSTOMERS,
     ITEMS,
     ORDER_TABLES,
@@ -31,10 +27,12 @@ from wakeline.tables import (
     ROW_ID,
     SELLERS,
     TRANSLATIONS,
+    TableSpec,
     columns_of,
 )
 
 BATCH_FOLDER = "replay.batch_folder"
+OBSOLETE_BATCH_FOLDERS = "replay.obsolete_batch_folders"
 DROPPED_LINES = "dropped_lines"
 
 
@@ -66,24 +64,47 @@ class Preparation:
         return both.select(*ROW_ID, "batch_no", *columns_of(source.tables))
 
 
-def assign_batches(rows: DataFrame, split: Split) -> DataFrame:
-    """Add ``batch_no`` to stored stacked rows; 0 is the initial load.
+def _fates(lines: DataFrame, split: Split) -> DataFrame:
+    """Add ``batch_no`` to stored ``distinct_lines``, or a ``reason`` to those that get none.
 
-    Orders are ranked by purchase time, undated ones last, and then by id. Items and payments
-    follow their order and get null without one. All other tables are loaded whole.
+    Orders are ranked by purchase time, undated ones last, and then by id; batch 0 is the initial
+    load. Items and payments follow their order. All other tables are loaded whole. Only keys are
+    shuffled and stored to work this out.
     """
-    orders = of_tables(rows, [ORDERS]).select("order_id", "order_purchase_timestamp")
+    keys = materialize(
+        lines.where("reason IS NULL")
+        .groupBy(*BY_ROW)
+        .agg(F.expr("count(*) AS variants"), F.expr("max(order_purchase_timestamp) AS bought"))
+        .where(f"variants > 1 OR src_table = '{ORDERS.name}'")
+    )
+    orders = keys.where("variants = 1").selectExpr("row_key AS order_id", "bought")
     total = orders.count()
     initial = total * split.initial_pct // 100
-    by_age = ["order_purchase_timestamp IS NULL", "order_purchase_timestamp", "order_id"]
-    ranked = Timeline.of(orders, [], by_age, size=total).measure(place=running_sum("1")).rows
+    by_age = Timeline.of(orders, [], ["bought IS NULL", "bought", "order_id"], size=total)
     batch_no = f"IF(place <= {initial}, 0, (place - {initial} - 1) DIV {split.batch_size} + 1)"
-    batches = ranked.selectExpr("order_id", f"{batch_no} AS batch_no")
-    return stack(
-        [
-            rows.where("order_id IS NULL").selectExpr("*", "0L AS batch_no"),
-            join_parent(of_tables(rows, ORDER_TABLES), batches, "order_id", "left"),
-        ]
+    ranked = by_age.measure(place=running_sum("1")).rows
+    batches = materialize(ranked.selectExpr("order_id", f"{batch_no} AS order_batch"))
+
+    identity = "row_key || '|' || src_table AS identity"
+    conflicts = keys.where("variants > 1").selectExpr(identity, "variants")
+    with_batches = join_parent(lines.selectExpr("*", identity), batches, "order_id", "left")
+    hot = hot_keys(conflicts, "identity", counted_as="variants")
+    judged = join_parent(with_batches, conflicts, "identity", "left", lines.columns, hot)
+    reason = """coalesce(reason, IF(variants > 1, 'conflict', NULL),
+        IF(order_id IS NOT NULL AND order_batch IS NULL, 'no_order', NULL))"""
+    explained = judged.withColumn("reason", F.expr(reason))
+    return explained.selectExpr(
+        *lines.columns, "IF(reason IS NULL, coalesce(order_batch, 0L), NULL) AS batch_no"
+    )
+
+
+def _dropped(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """``(src_table, row_key, reason, line_count, payload)`` for every line that is not kept."""
+    return lines.where("reason IS NOT NULL OR line_count > 1").selectExpr(
+        *ROW_ID,
+        "coalesce(reason, 'repeat') AS reason",
+        "line_count - IF(batch_no IS NULL, 0, 1) AS line_count",
+        f"coalesce(payload, {row_object(tables)}) AS payload",
     )
 
 
@@ -95,22 +116,22 @@ def prepare(
     Lines that cannot be loaded go to the table ``dropped_lines``. The batches go to a new
     subfolder of ``output_folder``. The commit that switches the tables also rewinds the replay
     and points it there, so batches of an earlier preparation are never replayed into this one.
+    Their folder joins the ``OBSOLETE_BATCH_FOLDERS``.
     """
     batch_folder = OwnFolder(Folder(source.spark, output_folder), "batches")
     with source.store.transaction() as change:
         change.remove_on_failure(batch_folder)
-        lines = materialize(typed_lines(export, keep_unusable_text=True))
-        by_key = materialize(rows_by_key(lines, source.tables))
-        rows = materialize(assign_batches(agreed_rows(by_key), split))
-        initial, later = rows.where("batch_no = 0"), rows.where("batch_no > 0")
-        orderless = as_dropped(rows.where("batch_no IS NULL"), source.tables, "no_order")
-        dropped = dropped_lines(lines, by_key, source.tables).union(orderless)
+        lines = _fates(materialize(distinct_lines(export)), split)
+        initial, later = lines.where("batch_no = 0"), lines.where("batch_no > 0")
         writes = [
             lambda: write_batch_files(later, batch_folder.path, source.order_tables),
             lambda: source.replace_all(change, initial),
-            lambda: change.overwrite(DROPPED_LINES, dropped),
+            lambda: change.overwrite(DROPPED_LINES, _dropped(lines, source.tables)),
         ]
         batches, *_ = for_each(source.spark, writes, lambda write: write())
+        if BATCH_FOLDER in change.properties:
+            obsolete = change.properties.setdefault(OBSOLETE_BATCH_FOLDERS, [])
+            obsolete.append(change.properties[BATCH_FOLDER])
         change.properties[BATCH_FOLDER] = batch_folder.path
     return Preparation(batch_folder.path, batches, change.version)
 

@@ -4,15 +4,16 @@ Each is one JSON object with the arrays ``orders``, ``order_items`` and ``order_
 *entries* are rows whose values are strings or null.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.documents import field_text, parse_document, parse_fields, row_object
-from wakeline.functions.sql import evaluated_once, struct_type, text, text_array
+from wakeline.functions.sql import by_table, evaluated_once, struct_type, text
 from wakeline.operators.rows import USABLE, has_column, typed_rows
-from wakeline.sources.folder import EVERY_FILE, Folder, arrow_uri, literal_path
+from wakeline.session import for_each, shuffle_partitions
+from wakeline.sources.folder import EVERY_FILE, Folder, OwnFolder, literal_path
 from wakeline.tables import ORDER_TABLES, ORDERS, TableSpec, columns_of, names_of
 
 # A positive number, padded with zeros to five digits and no further.
@@ -98,49 +99,31 @@ def write_batch_files(
 ) -> int:
     """Write stacked order, item and payment rows as one file per ``batch_no``; count the files.
 
-    Spark's writers cannot name their files, so the tasks write them. They stream sorted entries
-    instead of gathering a batch in memory, and a repeated task just writes the same bytes again.
+    No batch is gathered in memory. Each entry becomes a line of text that begins with what lies
+    between it and the entry before in the skeleton ``{"orders":[],...}``. Spark's writers cannot
+    name their files, so those get their names afterwards.
     """
-    target = Folder(rows.sparkSession, folder)
-    target.create()
-    location = arrow_uri(target.path)
-    arrays = names_of(tables)
-
-    # Nested, so that it is sent to the executors whole and they need not import this package.
-    def write_files(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import groupby
-        from operator import itemgetter
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
-        files, root = FileSystem.from_uri(location)
-        lines = (line for chunk in chunks for line in zip(*chunk.to_pydict().values()))
-        written = 0
-        for batch_no, batch in groupby(lines, itemgetter(0)):
-            draft, unwritten = f"{root}/.draft-{uuid4().hex}", list(arrays)
-            with files.open_output_stream(draft, buffer_size=1 << 16) as out:
-                lead = "{"
-                for array, entries in groupby(batch, itemgetter(1)):
-                    lead += f'"{array}":['
-                    for _, _, entry in entries:
-                        out.write((lead + entry).encode())
-                        lead = ","
-                    out.write(b"]")
-                    unwritten.remove(array)
-                out.write(("".join(f',"{array}":[]' for array in unwritten) + "}").encode())
-            files.move(draft, f"{root}/batch_{batch_no:05d}.json")
-            written += 1
-        yield pa.record_batch({"files": [written]})
-
-    array_place = f"array_position({text_array(arrays)}, src_table) AS place"
-    entries = (
-        rows.selectExpr(
-            "batch_no", "src_table", f"{row_object(tables)} AS entry", array_place, "row_key"
-        )
-        .repartition("batch_no")
-        .sortWithinPartitions("batch_no", "place", "row_key")
-        .drop("place", "row_key")
+    names = names_of(tables)
+    skeleton = json.dumps(dict.fromkeys(names, []), separators=(",", ":"))
+    inside = by_table(tables, lambda table: skeleton.index("]", skeleton.index(f'"{table.name}"')))
+    in_order = "OVER (PARTITION BY batch_no ORDER BY at, row_key)"
+    between = f"IF(before = at, ',', substring({text(skeleton)}, before + 1, at - before))"
+    rest = f"IF(is_last, substring({text(skeleton)}, at + 1), '')"
+    lines = (
+        rows.selectExpr("batch_no", f"{inside} AS at", "row_key", f"{row_object(tables)} AS entry")
+        .repartition(shuffle_partitions(rows.sparkSession), "batch_no")
+        .selectExpr("*", f"lag(at, 1, 0) {in_order} before", f"lead(at) {in_order} IS NULL is_last")
+        .selectExpr("batch_no", f"{between} || entry || {rest} AS line")
     )
-    counts = entries.mapInArrow(write_files, "files bigint")
-    return counts.selectExpr("coalesce(sum(files), 0)").first()[0]
+    target = Folder(rows.sparkSession, folder)
+    staging = OwnFolder(target, "_staging")
+
+    def give_name(partition: str) -> None:
+        (file,), number = staging.names(partition), int(partition.removeprefix("batch_no="))
+        staging.hand_over(f"{partition}/{file}", target, f"batch_{number:05d}.json")
+
+    try:
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("batch_no").text(staging.path)
+        return len(for_each(rows.sparkSession, staging.names(), give_name))
+    finally:
+        staging.remove()

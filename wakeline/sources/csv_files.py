@@ -11,6 +11,7 @@ from wakeline.session import for_each
 from wakeline.sources.folder import Folder, literal_path
 from wakeline.tables import ALL_TABLES, Kind, TableSpec
 
+_BYTES_PER_TASK = 64 << 20
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -25,11 +26,14 @@ def read_csv(
     """Read a file or a folder of files, every column as text; an empty cell is null.
 
     A header other than the table's columns is an error. Cells with ``line_breaks`` stop Spark
-    from splitting a file, so a large export should come as many files or be read without them.
+    from splitting a file, so the lines of a large one are dealt out before any work is done on them.
     """
     reader = spark.read.schema(schema_of(dict.fromkeys(table.columns, "string")))
     options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}
-    return reader.options(**options).csv(literal_path(path))
+    lines = reader.options(**options).csv(literal_path(path))
+    size = Folder(spark, path).size() if line_breaks else 0
+    tasks = size // _BYTES_PER_TASK
+    return lines.repartition(tasks) if tasks > 1 and tasks > 2 * len(lines.inputFiles()) else lines
 
 
 def write_csv(lines: DataFrame, path: str) -> None:
