@@ -1,15 +1,16 @@
 """The rules of the merge, its transaction, and the upkeep of a stored mirror."""
 
 import json
+import re
 from itertools import product
 
 import pytest
 
 from tests.support import bag, day, event, fail_once, land, log_of, select, table_frame
-from wakeline.plans.evolution import evolve, undeclared_columns
-from wakeline.plans.mirror import Mirror, Position, UnreadableNumbers
+from wakeline.plans.evolution import REFUSED_FIELDS, evolve, undeclared_columns
+from wakeline.plans.mirror import Mirror, UnreadableNumbers
 from wakeline.plans.mirror_upkeep import archive_deleted, repair
-from wakeline.plans.raw_log import RawLog
+from wakeline.plans.raw_log import Position, RawLog
 from wakeline.plans.run_history import FAILED, SKIPPED, SUCCEEDED, task_health
 from wakeline.queries.mirror import evolve_mirror_schema
 from wakeline.sources.dataset import Dataset
@@ -34,7 +35,7 @@ def orders(mirror: Mirror, at: Snapshot | None = None) -> dict[str, tuple]:
 
 
 @pytest.mark.parametrize("in_one_pass", [False, True])
-def test_every_short_history_of_a_key_merges_as_the_rules_say(store, in_one_pass):
+def test_every_short_history_of_a_key_merges_as_the_rules_say(store, monkeypatch, in_one_pass):
     loads = (2, 3, 4)
     events, expected = [], {}
     for history in product(["", "I", "U", "D", "d", "ID", "DI"], repeat=len(loads)):
@@ -50,13 +51,25 @@ def test_every_short_history_of_a_key_merges_as_the_rules_say(store, in_one_pass
 
     mirror = Mirror(log_of(store, events), [ORDERS])
     if in_one_pass:
-        assert mirror.merge().run_times == [day(load) for load in loads]
+        monkeypatch.setattr("wakeline.plans.run_history.RUNS_PER_SMALL_FILE", 2)
+        mirror.merge()
     else:
         for load in loads:
             mirror.merge(day(load), loaded_before=day(load + 0.5))
     assert orders(mirror) == expected
-    mirror.compact()
-    assert orders(mirror) == expected
+    runs = mirror.history.read().orderBy("run_id").collect()
+    assert [run.scheduled_time for run in runs] == [day(load) for load in loads]
+
+
+def test_after_many_runs_reading_is_a_plain_scan(store, tiny_tasks, capsys):
+    days = range(2, 8)
+    events = [order(n, "U", f"k{n % 25}", str(n), loaded=days[n // 10]) for n in range(60)]
+    mirror = Mirror(log_of(store, events), [ORDERS])
+    for number in days:
+        mirror.merge(day(number), loaded_before=day(number + 0.5))
+    assert sorted(int(status) for status, *_ in orders(mirror).values()) == list(range(35, 60))
+    mirror.table("orders").explain()
+    assert not re.search("Exchange|Aggregate|Join|Window", capsys.readouterr().out)
 
 
 def test_within_a_run_commit_time_then_load_then_id_decides(store):
@@ -211,6 +224,18 @@ def test_new_fields_get_the_narrowest_type_that_loses_nothing(spark):
     assert found == {"orders": {name: kind for name, (_, kind) in fields.items()}}
 
 
+def test_any_number_of_unfit_fields_are_set_aside_and_block_nothing(store):
+    junk = {f"junk {number}": 1 for number in range(600)}
+    odd = {"Stars": 1, "Row_Key": 1, "price": "ten"}
+    events = [event(1, "orders", "I", order_id="a", stars=5, **junk, **odd)]
+    mirror = Mirror(log_of(store, events), ORDER_TABLES)
+    mirror.merge(day(3))
+    assert evolve(mirror) == {"orders": {"stars": INT}}
+    reasons = dict(store.snapshot().read(REFUSED_FIELDS).select("name", "reason").collect())
+    explained = dict(zip(odd, ["other_case", "reserved_name", "other_type"]))
+    assert reasons == dict.fromkeys(junk, "unfit_name") | explained
+
+
 def test_an_added_column_is_backfilled_and_then_kept_current(spark, store, tmp_path):
     events = [
         event(1, "orders", "I", order_id="filled", stars=1),

@@ -4,36 +4,27 @@ A new source column reaches the raw log at once, since payloads are kept whole,
 it until the column is added here.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.documents import all_fields, field_text, parse_fields
-from wakeline.functions.sql import by_table, quoted, text, text_array
+from wakeline.functions.sql import by_table, one_of, quoted, text, text_array
 from wakeline.functions.values import read_as, read_int, read_money, read_time
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
 from wakeline.operators.rows import of_tables, stack
-from wakeline.plans.mirror import STORAGE, Mirror
-from wakeline.plans.raw_log import QUARANTINE_COLUMNS
-from wakeline.session import for_each, literal_rows
+from wakeline.plans import savepoints
+from wakeline.plans.mirror import COLUMN_NAME, RESERVED_COLUMNS, STORAGE, Mirror
+from wakeline.session import for_each, literal_rows, materialize, scratch_scope
 from wakeline.sources.store import Part
 from wakeline.tables import ROW_ID, Kind, TableSpec, columns_of
 
 # The new columns of each table.
 Additions = Mapping[str, Mapping[str, Kind]]
 
-# More undeclared fields than this means that payloads use data as field names.
-MAX_NEW_COLUMNS = 500
+REFUSED_FIELDS = "refused_fields"
 
-_COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-# The names that a merge uses beside the source's columns.
-_RESERVED = {
-    *ROW_ID,
-    *QUARANTINE_COLUMNS,
-    *("row_no", "commit_ts", "has_bad_number", "unreadable_columns", "stored_table", COMMIT_FIELD),
-}
 _EXACT_CENTS = text(r"^-?(?:0|[1-9]\d*)(?:\.\d\d?)?\z")
 # Whether ``value`` reads as a kind with nothing lost, narrowest kind first.
 _FITS = {
@@ -44,9 +35,15 @@ _FITS = {
 
 
 def evolve(mirror: Mirror) -> Additions:
-    """Add all ``undeclared_columns`` of the log to the mirror, and return them."""
+    """Add all ``undeclared_columns`` of the log to the mirror, and return them.
+
+    The fields that cannot become columns replace the table ``refused_fields``, each with a reason.
+    """
     state = mirror.store.snapshot()
-    additions = undeclared_columns(mirror.log.events(at=state), mirror.tables(state))
+    with scratch_scope(state.spark):
+        fields = materialize(_judged_fields(mirror.log.events(at=state), mirror.tables(state)))
+        additions = _additions(fields)
+        mirror.store.publish(REFUSED_FIELDS, fields.where("reason IS NOT NULL").drop("kind"))
     add_columns(mirror, additions)
     return additions
 
@@ -55,30 +52,43 @@ def undeclared_columns(events: DataFrame, tables: Sequence[TableSpec]) -> Additi
     """Per table, the payload fields that could become columns, each with the type it needs.
 
     A field is a number or time only if all its values are. Left out are fields that are a column
-    in another case, and names unfit for a column.
+    in another case or of another type, and names unfit for a column.
     """
-    found = _undeclared_fields(events, tables).take(MAX_NEW_COLUMNS + 1)
-    if len(found) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the payloads have more than {MAX_NEW_COLUMNS} undeclared fields")
+    return _additions(_judged_fields(events, tables))
 
-    # Stacked rows have one column per name, so all tables must agree on its spelling and type.
-    known = columns_of(tables)
-    spelling = {name.lower(): name for name in known}
+
+def _additions(fields: DataFrame) -> Additions:
     additions: dict[str, dict[str, Kind]] = {}
-    for field in sorted(found, key=lambda f: (f.name != f.name.lower(), f.name)):
-        name = field.name
-        if not _COLUMN_NAME.fullmatch(name) or name.lower() in _RESERVED:
-            continue
-        if spelling.setdefault(name.lower(), name) != name:
-            continue
-        namesakes = [other for other in found if other.name == name]
-        fitting = (kind for kind in _FITS if all(other[kind.name] for other in namesakes))
-        kind = known.get(name) or next(fitting, Kind.TEXT)
-        if kind is Kind.TEXT or field[kind.name]:
-            additions.setdefault(field.src_table, {})[name] = kind
+    for field in fields.where("reason IS NULL").orderBy("name").collect():
+        additions.setdefault(field.src_table, {})[field.name] = Kind[field.kind]
     return additions
 
 
+def _judged_fields(events: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Per table and undeclared field, its ``kind`` and the ``reason`` why it cannot be a column.
+
+    Stacked rows have one column per name, so all tables must agree on its spelling and type.
+    """
+    known = columns_of(tables)
+    spellings = ", ".join(f"{text(name.lower())}, {text(name)}" for name in known)
+    kinds = ", ".join(f"{text(name)}, '{kind.name}'" for name, kind in known.items())
+    preferred = "min_by(name, struct(name <> lower(name), name)) OVER (PARTITION BY lower(name))"
+    everywhere = "OVER (PARTITION BY lower(name), name)"
+    narrowest = " ".join(f"WHEN bool_and(fits_{k.name}) {everywhere} THEN '{k.name}'" for k in _FITS)
+    fits = ", ".join(f"'{kind.name}', fits_{kind.name}" for kind in _FITS)
+    is_fit = "name RLIKE " + text(rf"^{COLUMN_NAME.pattern}\z")
+    described = _undeclared_fields(events, tables).selectExpr(
+        "*",
+        f"coalesce(decode(lower(name), {spellings}), {preferred}) AS spelling",
+        f"coalesce(decode(name, {kinds}), CASE {narrowest} ELSE '{Kind.TEXT.name}' END) AS kind",
+    )
+    reason = f"""CASE WHEN NOT {is_fit} THEN 'unfit_name'
+        WHEN {one_of('lower(name)', sorted(RESERVED_COLUMNS))} THEN 'reserved_name'
+        WHEN name <> spelling THEN 'other_case'
+        WHEN NOT decode(kind, {fits}, true) THEN 'other_type' END"""
+    return described.selectExpr("src_table", "name", "kind", f"{reason} AS reason")
+
+
 def add_columns(mirror: Mirror, additions: Additions) -> None:
     """Add columns to the mirror tables in one commit; later merges keep them filled.
 
@@ -88,14 +98,15 @@ def add_columns(mirror: Mirror, additions: Additions) -> None:
     with mirror.store.transaction() as change:
 
         def widened(name: str) -> Part:
-            events = mirror.log.events(at=change).where(f"src_table = {text(name)}")
+            events = mirror.log.events(at=change, tables=[name])
             backfill = _read_columns(events, additions[name])
             return change.write(STORAGE.read(change, name).join(backfill, "_event_id", "left"))
 
         names = list(additions)
         for name, part in zip(names, for_each(change.spark, names, widened)):
             change.declare(name, {column: kind.value for column, kind in additions[name].items()})
-            change.replace(name, [part.noting(combined=True)])
+            change.replace(name, [part])
+            savepoints.seal(change)
 
 
 def added_values(mirror: Mirror, additions: Additions) -> DataFrame:
@@ -125,7 +136,7 @@ def _undeclared_fields(events: DataFrame, tables: Sequence[TableSpec]) -> DataFr
     )
     return values.groupBy("src_table", "name").agg(
         *(
-            F.expr(f"count(value) > 0 AND count_if({fits}) = count(value) AS {kind.name}")
+            F.expr(f"count(value) > 0 AND count_if({fits}) = count(value) AS fits_{kind.name}")
             for kind, fits in _FITS.items()
         )
     )
