@@ -9,31 +9,33 @@ goes to the shard that its anchor names, where all windows equal to it go too:
    neighbours, and the earliest of each run is an *original*.
 3. A document loses the windows that could repeat and are not originals.
 
-Since only originals are reported, later copies can be left out early: those of a whole text, and
-those of a window whose anchor is too frequent for one shard.
+Since only originals are reported, later copies can be left out early: those of a whole text or
+segment, and those of a window whose anchor is too frequent for one shard.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm import anchors
-from wakeline.llm.arrays import bounds_of, changes, ranges, true_runs
+from wakeline.llm.arrays import bounds_of, ranges, true_runs
 from wakeline.llm.columns import let, with_fields
-from wakeline.llm.suffix_array import BUCKET_SIZE, SuffixSorter, prefixes
+from wakeline.llm.suffix_array import SuffixSorter, new_prefixes
 from wakeline.llm.tasks import chunks, ship_library, structs, utf8
-from wakeline.operators.joins import hot_keys, join_null_safe, join_parent
+from wakeline.operators.joins import hot_keys, join_parent
 from wakeline.session import materialize
 
 SHARD_BYTES = 4 << 20
 
-# ``variant`` tells apart different texts under one id.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# ``variant`` tells apart different texts under one id, and is odd where the id stands for null.
 _DOCUMENT = ["doc_id", "variant"]
 _WINDOWS = "doc_id bigint, variant bigint, start int, windows int"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -56,7 +58,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
     spark = docs.sparkSession
     ship_library(spark)
     texts = _identified_texts(docs)
-    suspects = materialize(_suspects(texts, length))
+    with _releasing_shuffles(spark):
+        suspects = materialize(_suspects(texts, length))
 
     segments = _cut_segments(texts, suspects, length, shard_bytes)
     size = suspects.agg(F.sum(F.col("windows") + length)).first()[0] or 0
@@ -83,10 +86,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
 
     # Texts without suspects, which are most, stay in the JVM.
     claimed, data = F.col("claims"), F.col("data")
-    judged = join_null_safe(texts, per_document, _DOCUMENT, "left")
-    cut = with_fields(judged, cut_out(F.when(claimed.isNotNull(), data), claimed), "removed", "kept")
+    outcome = cut_out(F.when(claimed.isNotNull(), data), claimed)
+    cut = with_fields(texts.join(per_document, _DOCUMENT, "left"), outcome, "removed", "kept")
     return cut.select(
-        "doc_id",
+        F.when(F.col("variant") % 2 == 0, F.col("doc_id")).alias("doc_id"),
         F.length(data).cast("bigint").alias("n_bytes"),
         "removed",
         F.coalesce("kept", data).alias("kept"),
@@ -94,10 +97,25 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
 
 
 def _identified_texts(docs: DataFrame) -> DataFrame:
+    """The texts as ``data`` under keys without nulls, so that all joins share one shuffle of them."""
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    variant = F.xxhash64(data) if ids_repeat else F.lit(0).cast("bigint")
-    return docs.select(F.col("doc_id").cast("bigint"), variant.alias("variant"), data.alias("data"))
+    doc_id = F.col("doc_id").cast("bigint")
+    variant = doc_id.isNull().cast("bigint")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        variant += F.shiftleft(F.xxhash64(data), 1)
+    keys = [F.coalesce(doc_id, F.lit(-(2**63))).alias("doc_id"), variant.alias("variant")]
+    return docs.select(*keys, data.alias("data"))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of the block's actions at once, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
@@ -133,7 +151,9 @@ def _list_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         )
 
 
-def _cut_segments(texts: DataFrame, suspects: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _cut_segments(
+    texts: DataFrame, suspects: DataFrame, length: int, shard_bytes: int
+) -> DataFrame:
     """The suspects' bytes as ``(doc_id, variant, start, anchor, data)``, none too many per anchor.
 
     Under an anchor that would overfill a shard, each distinct window is a segment of its own.
@@ -149,14 +169,14 @@ def _cut_segments(texts: DataFrame, suspects: DataFrame, length: int, shard_byte
         listed = wanted.groupBy(*_DOCUMENT).agg(
             F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted")
         )
-        listed = join_null_safe(listed, first_texts, _DOCUMENT, "inner")
+        listed = listed.join(first_texts, _DOCUMENT)
 
         def segment(data: Column, own: Column) -> Column:
             content = F.substring(data, own["start"] + 1, own["windows"] + length - 1)
             return F.struct(*(own[n].alias(n) for n in ("start", "anchor")), content.alias("data"))
 
         pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda s: segment(data, s)))
-        return join_null_safe(texts, listed, _DOCUMENT, "inner").select(*_DOCUMENT, F.inline(pieces))
+        return texts.join(listed, _DOCUMENT).select(*_DOCUMENT, F.inline(pieces))
 
     if crowded.isEmpty():
         return cut(suspects)
@@ -183,17 +203,16 @@ def _earliest(rows: DataFrame, content: Column, place: list[str]) -> DataFrame:
 
 def _originals(shard: pa.Table, length: int) -> pa.Table:
     """The runs of windows in a shard's segments that no equal window precedes."""
-    in_order = [(name, "ascending") for name in (*_DOCUMENT, "start")]
-    shard = shard.sort_by(in_order, null_placement="at_start")
+    shard = shard.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+    copy_of = shard["data"].combine_chunks().dictionary_encode().indices.to_numpy()
+    shard = shard.take(np.unique(copy_of, return_index=True)[1])
     pieces = shard["data"].to_pylist()
     text, sizes = b"".join(pieces), np.array([len(piece) for piece in pieces])
     bounds = bounds_of(sizes)
     starts = ranges(bounds[:-1], sizes - length + 1)
-    suffixes = np.concatenate(list(SuffixSorter(text).buckets(starts)))
+    suffixes = np.concatenate(list(SuffixSorter(text, depth=length).buckets(starts)))
 
-    windows, heads = prefixes(text, length), np.ones(len(suffixes), bool)
-    for at in range(1, len(suffixes), BUCKET_SIZE):
-        heads[at : at + BUCKET_SIZE] = changes(windows[suffixes[at - 1 : at + BUCKET_SIZE]])[1:]
+    heads = new_prefixes(text, suffixes, length)
     is_original = np.zeros(len(text), bool)
     is_original[np.minimum.reduceat(suffixes, np.flatnonzero(heads))] = True
 

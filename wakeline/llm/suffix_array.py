@@ -8,10 +8,8 @@ sorted on its own.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from wakeline.llm.arrays import byte_words, changes
 
@@ -20,107 +18,135 @@ PERIOD = 64
 COVER = (1, 2, 3, 6, 15, 17, 35, 43, 60)
 BUCKET_SIZE = 1 << 14
 
+_PHASE = PERIOD - 1
 _PLACE_IN_COVER = np.array([COVER.index(n) if n in COVER else -1 for n in range(PERIOD)])
 _IS_SAMPLED = _PLACE_IN_COVER[np.add.outer(range(PERIOD), range(PERIOD)) % PERIOD] >= 0
 _STEP_TO_SAMPLES = (_IS_SAMPLED[:, None] & _IS_SAMPLED[None, :]).argmax(axis=2)
 
 
 class SuffixSorter:
-    """Sorts any chosen suffixes of a text. Beside the sample's ranks it holds one bucket's keys."""
+    """Sorts any chosen suffixes of a text. Beside the sample's ranks it holds one bucket's keys.
 
-    def __init__(self, text: bytes, bucket_size: int = BUCKET_SIZE):
+    With a ``depth``, suffixes that agree for that many bytes may be left in any order.
+    """
+
+    def __init__(self, text: bytes, depth: int | None = None, bucket_size: int = BUCKET_SIZE):
         self._size = len(text)
         self._bucket_size = bucket_size
         padded = text + bytes(PERIOD + 8)
         self._words = byte_words(padded, len(text) + PERIOD, ">u8")
-        self._prefixes = prefixes(padded, PERIOD)
-        self._rank_sample()
+        self._prefixes = byte_words(padded, len(text), f"S{PERIOD}")
+        self._rank_sample(depth or len(text), has_zeros=0 in text)
 
     def buckets(self, starts: np.ndarray) -> Iterator[np.ndarray]:
         """The suffix array of the suffixes with these starts, one bucket after the other."""
         for bucket, heads in self._by_prefix(starts):
-            _resolve_ties(bucket, heads, self._side_of_pivot)
+            ties = _Ties(bucket, heads)
+            # A three-way quicksort of all the runs at once; those level with a pivot are done.
+            while len(ties.places):
+                own, pivots = bucket[ties.places], bucket[ties.firsts + ties.sizes // 2]
+                step = _STEP_TO_SAMPLES[own & _PHASE, pivots & _PHASE]
+                sides = np.sign(self._rank(own + step) - self._rank(pivots + step))
+                ties.sort_by(sides, settled=sides == 0)
             yield bucket
 
-    def _by_prefix(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _by_prefix(self, starts: np.ndarray, equal: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
         """Buckets in order of the first ``PERIOD`` bytes, each with marks where those change.
 
-        A set that is too large for a bucket is split three ways on eight bytes at a time.
+        Buckets are cut by the eight bytes after the ``equal`` ones, and again if still too large.
         """
-        pending = [(starts, 0)]
-        while pending:
-            own, depth = pending.pop()
-            if depth == PERIOD:
-                yield own, np.arange(len(own)) == 0
-            elif len(own) <= self._bucket_size:
-                keys = self._prefixes[own]
-                order = np.argsort(keys, kind="stable")
-                yield own[order], changes(keys[order])
+        if equal == PERIOD:
+            yield starts, np.arange(len(starts)) == 0
+            return
+        words = self._words[starts + equal].astype(np.uint64)
+        order = np.argsort(words)
+        starts, words = starts[order], words[order]
+        done = 0
+        while done < len(starts):
+            limit = done + self._bucket_size
+            end = np.searchsorted(words, words[limit]) if limit < len(starts) else len(starts)
+            if end == done:
+                end = np.searchsorted(words, words[done], side="right")
+                yield from self._by_prefix(starts[done:end], equal + 8)
             else:
-                words = self._words[own + depth].astype(np.uint64)
-                probes = np.sort(words[:: len(words) // 255 + 1])
-                splitter = probes[len(probes) // 2]
-                pending.append((own[words > splitter], depth))
-                pending.append((own[words == splitter], depth + 8))
-                pending.append((own[words < splitter], depth))
-
-    def _rank_sample(self) -> None:
-        """Rank the sampled suffixes by their prefixes, then double the depth until none tie."""
+                own = starts[done:end]
+                own = own[np.argsort(self._prefixes[own], kind="stable")]
+                yield own, _row_changes(self._prefixes[own])
+            done = end
+
+    def _rank_sample(self, depth: int, has_zeros: bool) -> None:
+        """Rank the sampled suffixes by their prefixes, then double the length that is compared."""
         slots = np.add.outer(np.arange(0, self._size + 1, PERIOD), COVER).ravel()
-        self._ranks = np.zeros(len(slots), np.int64)
-        buckets = self._by_prefix(slots[slots < self._size])
+        self._ranks = np.zeros(len(slots), np.int32)
+        buckets = list(self._by_prefix(slots[slots < self._size]))
+        if not buckets:
+            return
         sample, heads = map(np.concatenate, zip(*buckets, strict=True))
 
-        def record(starts: np.ndarray, ranks: np.ndarray) -> None:
-            self._ranks[_slot(starts)] = ranks
+        def record(places: np.ndarray, firsts: np.ndarray) -> None:
+            self._ranks[_slot(sample[places])] = firsts
 
-        def rank_further_on(starts: np.ndarray, _: np.ndarray, turn: int) -> np.ndarray:
-            return self._rank(starts + (PERIOD << turn))
-
-        _resolve_ties(sample, heads, rank_further_on, record)
+        ties, compared = _Ties(sample, heads, record), PERIOD
+        if has_zeros:
+            # The end of the text is padded with zeros too, and must come before real ones.
+            ties.sort_by(np.minimum(self._size - sample[ties.places], PERIOD))
+        while len(ties.places) and compared < depth:
+            ties.sort_by(self._rank(sample[ties.places] + compared))
+            compared *= 2
 
     def _rank(self, starts: np.ndarray) -> np.ndarray:
         """Ranks of sampled suffixes. Past the end they fall, as a shorter suffix comes first."""
         known = self._ranks.take(_slot(starts), mode="clip")
         return np.where(starts < self._size, known, self._size - 1 - starts)
 
-    def _side_of_pivot(self, starts: np.ndarray, pivots: np.ndarray, _: int) -> np.ndarray:
-        step = _STEP_TO_SAMPLES[starts % PERIOD, pivots % PERIOD]
-        return np.sign(self._rank(starts + step) - self._rank(pivots + step))
+
+def new_prefixes(text: bytes, suffixes: np.ndarray, length: int) -> np.ndarray:
+    """Marks the suffixes whose first ``length`` bytes differ from those of the suffix before."""
+    width = -(-length // PERIOD) * PERIOD
+    windows = byte_words(text + bytes(width), len(text), f"S{width}")
+    marks, step = np.ones(len(suffixes), bool), BUCKET_SIZE * PERIOD // width
+    for at in range(1, len(suffixes), step):
+        rows = windows[suffixes[at - 1 : at + step]]
+        rows.view(np.uint8).reshape(-1, width)[:, length:] = 0
+        marks[at : at + step] = _row_changes(rows)[1:]
+    return marks
 
 
-def prefixes(text: bytes, length: int) -> np.ndarray:
-    """A view of the string of that length at each place in the text."""
-    return sliding_window_view(np.frombuffer(text, np.uint8), length).view(f"S{length}")[:, 0]
+def _row_changes(rows: np.ndarray) -> np.ndarray:
+    """``changes`` for strings of a multiple of 64 bytes, compared as whole words."""
+    words = rows.view(np.uint64).reshape(len(rows), -1)
+    return np.append(True, (words[1:] != words[:-1]).view(np.uint64).any(axis=1))
 
 
 def _slot(starts: np.ndarray) -> np.ndarray:
-    return starts // PERIOD * len(COVER) + _PLACE_IN_COVER[starts % PERIOD]
+    return (starts >> _PHASE.bit_length()) * len(COVER) + _PLACE_IN_COVER[starts & _PHASE]
 
 
-def _resolve_ties(
-    starts: np.ndarray,
-    heads: np.ndarray,
-    key: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
-    record: Callable[[np.ndarray, np.ndarray], None] | None = None,
-) -> None:
-    """Sort all the runs of tied suffixes at once and in place, turn by turn, until none is left.
+class _Ties:
+    """The runs of an array of suffixes that are not yet in order, given marks at their heads.
 
-    ``heads`` marks the first suffix of each run. ``key`` gets the tied suffixes, the middle one of
-    each one's run, and the turn. ``record`` is told where the runs of some suffixes now begin.
+    ``places`` are their members' places, and ``firsts`` and ``sizes`` describe each member's run.
+    ``record`` is told the places that were regrouped, and where their runs now begin.
     """
-    places = np.arange(len(starts))
-    for turn in count():
-        firsts = np.flatnonzero(heads)
-        sizes = np.diff(firsts, append=len(heads))
-        run_starts, run_sizes = np.repeat(places[firsts], sizes), np.repeat(sizes, sizes)
-        if record:
-            record(starts[places], run_starts)
-        is_tied = run_sizes > 1
-        if not is_tied.any():
-            return
-        places, run_starts = places[is_tied], run_starts[is_tied]
-        tied = starts[places]
-        keys = (run_starts << 32) + key(tied, starts[run_starts + run_sizes[is_tied] // 2], turn)
+
+    def __init__(self, suffixes: np.ndarray, heads: np.ndarray, record: Callable | None = None):
+        self._suffixes, self._record = suffixes, record
+        self.places = np.arange(len(suffixes))
+        self._regroup(heads)
+
+    def sort_by(self, keys: np.ndarray, settled: np.ndarray | None = None) -> None:
+        """Sort every run in place. Members with equal keys stay tied, unless they are settled."""
+        keys = (self.firsts << 32) + keys
         order = np.argsort(keys, kind="stable")
-        starts[places], heads = tied[order], changes(keys[order])
+        self._suffixes[self.places] = self._suffixes[self.places[order]]
+        heads = changes(keys[order])
+        self._regroup(heads if settled is None else heads | settled[order])
+
+    def _regroup(self, heads: np.ndarray) -> None:
+        edges = np.flatnonzero(np.append(heads, True))
+        sizes = edges[1:] - edges[:-1]
+        firsts, sizes = np.repeat(self.places[edges[:-1]], sizes), np.repeat(sizes, sizes)
+        if self._record:
+            self._record(self.places, firsts)
+        tied = np.flatnonzero(sizes > 1)
+        self.places, self.firsts, self.sizes = self.places[tied], firsts[tied], sizes[tied]
