@@ -20,6 +20,7 @@ from wakeline.tables import (
     ORDER_TABLES,
     ORDERS,
     PAYMENTS,
+    REVIEWS,
     SELLERS,
     Kind,
     TableSpec,
@@ -47,6 +48,7 @@ _IDS = {
     "customer_id": ["guest", "o1", "\U0001f600", "～", *(f"c{n}" for n in range(20))],
     "customer_unique_id": ["c1", *(f"p{n}" for n in range(150))],
     "product_id": [f"i{n}" for n in range(10)],
+    "review_id": [f"r{n}" for n in range(12)],
     "seller_id": [f"s{n}" for n in range(6)],
     "product_category_name": ["toys", "bed", "art", "audio"],
     "order_status": ["processing", "delivered", "Delivered", "approved", "shipped", "canceled"],
@@ -80,7 +82,7 @@ def write_file(columns: Mapping[str, str], rows: Sequence[tuple], path: Path) ->
 
 def odd_tables(seed: int) -> Tables:
     shop = _Shop(seed)
-    return {
+    tables = {
         "cdc_events": shop.events(900),
         "staged_changes": shop.staged_changes(60),
         "replay_files": shop.replay_files(),
@@ -88,6 +90,14 @@ def odd_tables(seed: int) -> Tables:
         "task_runs": shop.task_runs(80),
         **{f"csv_{table.name}": shop.export(table) for table in ALL_TABLES},
     }
+    for number in range(1000, 1060):
+        op, file = shop.op(), f"raw/public/{REVIEWS.name}/{number % 7}.parquet"
+        change = (REVIEWS.name, op, shop.payload(REVIEWS, op))
+        if number % 7 < 4:
+            tables["cdc_events"].append((number, *change, file, shop.moment()))
+        else:
+            tables["staged_changes"].append((file, number, datetime(2024, 3, 15), change[-1]))
+    return tables
 
 
 class _Shop(random.Random):

@@ -67,11 +67,17 @@ def test_upkeep_leaves_the_live_rows_as_they_are(spark, tmp_path, csv_export, ru
     before = bag(mirror.rows().drop("_synced_at"))
     run("export --target @all/warehouse --out-dir @back")
     jobs = ["rebuild", "evolve", "repair --csv-dir @back", "archive", "expire --days -1"]
-    jobs.append("obsolete")
+    jobs += ["release", "publish --out-dir @published --database from_cli"]
     for job in jobs:
         run(f"{job} --target @all/warehouse")
     assert before and bag(mirror.rows().drop("_synced_at")) == before
     assert mirror.log.events().isEmpty()
+    assert spark.table("from_cli.orders").count() == mirror.table("orders").count()
+    folders = "--target @all/warehouse --landing @all/landing --source @all/source"
+    listed = run(f"obsolete {folders} --days -1")
+    assert "expired_loaded" in listed and "replaced" in listed
+    run("add-table notes --target @all/warehouse --key id --column id int --column note text")
+    assert mirror.table("notes").columns == ["id", "note", "_deleted", "_synced_at"]
 
 
 def test_a_query_can_be_run_by_name(spark, tmp_path, datasets, run):

@@ -1,19 +1,27 @@
 """Commands that only read: checks, SQL, exports and the ready-made queries."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.cli import options
 from wakeline.functions.clock import utc_now
+from wakeline.functions.sql import text
 from wakeline.operators.cleaning import clean_rows
 from wakeline.operators.rows import of_tables
 from wakeline.plans import export_checks, mirror_checks
+from wakeline.plans.capture import Capture
 from wakeline.plans.order_changes import DEMO_PREFIX
+from wakeline.plans.prepare import OBSOLETE_BATCH_FOLDERS
+from wakeline.plans.raw_log import LOADED_FILES, RETENTION
+from wakeline.plans.reclaim import landed_files, with_expiry
 from wakeline.plans.run_history import failing_tasks, task_health
+from wakeline.plans.source_tables import SourceTables
 from wakeline.queries.catalog import all_queries
 from wakeline.session import materialize
 from wakeline.sources.csv_files import as_lines, write_export
+from wakeline.sources.folder import Folder
 from wakeline.tables import ALL_TABLES, ITEMS, ORDERS, PAYMENTS
 
 
@@ -27,7 +35,10 @@ def add_commands(commands) -> None:
     by_name = options.command(commands, query)
     by_name.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     by_name.add_argument("--data-dir", required=True, help="folder of the dataset's Parquet tables")
-    for parser in (by_sql, by_name):
+    listing = options.command(commands, obsolete, options.target, options.landing)
+    listing.add_argument("--source", help="folder of the source tables, if they feed the landing")
+    listing.add_argument("--days", type=float, default=RETENTION.days, help="to keep landed files")
+    for parser in (by_sql, by_name, listing):
         parser.add_argument("--out-dir", help="write all rows to this new folder, as Parquet")
 
 
@@ -76,6 +87,22 @@ def export(spark: SparkSession, args: Namespace) -> None:
     write_export(spark, {table: as_lines(live[table], table) for table in live}, args.out_dir)
 
 
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the files and folders that are no longer needed, for a lifecycle rule to remove."""
+    mirror = options.open_mirror(spark, args)
+    unused = mirror.store.obsolete_folders()
+    if args.source:
+        source = SourceTables(spark, args.source)
+        unused += source.store.snapshot().properties.get(OBSOLETE_BATCH_FOLDERS, [])
+        unused += Capture(source, args.landing, args.schema).obsolete_files()
+    loaded, limit = mirror.store.snapshot().read(LOADED_FILES), utc_now() - timedelta(args.days)
+    landing = Folder(spark, args.landing)
+    files = with_expiry(landed_files(landing), loaded, limit, args.schema).where("outcome <> 'kept'")
+    expired = files.selectExpr(f"{text(landing.path)} || '/' || file_path AS path", "outcome")
+    replaced = spark.createDataFrame([(path, "replaced") for path in unused], expired.schema)
+    _deliver(expired.union(replaced), args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the mirror tables, raw_events, quarantine and task_runs."""
     options.open_mirror(spark, args).register_views()

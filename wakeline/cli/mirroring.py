@@ -11,13 +11,16 @@ from wakeline.functions.clock import utc_now
 from wakeline.plans import evolution, mirror_upkeep
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.mirror_checks import event_counts, live_counts
+from wakeline.plans.publication import Publication
 from wakeline.plans.raw_log import LOAD_INTERVAL, RETENTION, PendingEventsError, RawLog
+from wakeline.plans.release import release_quarantine
 from wakeline.plans.run_history import LOAD_TASK, SUCCEEDED
 from wakeline.sources.folder import Folder
 from wakeline.sources.store import TableStore
 from wakeline.sources.topic import TOPIC_PREFIX, subscribe
 from wakeline.streaming import sync as syncing
 from wakeline.streaming.topic import follow_topics
+from wakeline.tables import Kind, TableSpec
 
 
 def add_commands(commands) -> None:
@@ -40,9 +43,23 @@ def add_commands(commands) -> None:
     options.command(commands, repair, options.target, options.csv_dir)
     parser = options.command(commands, rebuild, options.target)
     parser.add_argument("--force", action="store_true", help="lose the rows whose events expired")
-    for job in (evolve, obsolete):
+    for job in (evolve, release):
         options.command(commands, job, options.target)
 
+    parser = options.command(commands, add_table, options.target)
+    parser.add_argument("name")
+    parser.add_argument("--key", nargs="+", required=True, help="the columns of the primary key")
+    parser.add_argument(
+        "--column",
+        nargs=2,
+        action="append",
+        required=True,
+        metavar=("NAME", "KIND"),
+        help="once per column; the kinds are text, int, money and time",
+    )
+    parser = options.command(commands, publish, options.target, options.out_dir)
+    parser.add_argument("--database", default="mirror", help="default: %(default)s")
+
 
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Keep loading new change files and merging them into the mirror."""
@@ -118,7 +135,19 @@ def evolve(spark: SparkSession, args: Namespace) -> None:
             print(f"added {table}.{name} {kind.value}")
 
 
-def obsolete(spark: SparkSession, args: Namespace) -> None:
-    """List the stored folders that are no longer needed, for a lifecycle rule to remove."""
-    for folder in options.open_mirror(spark, args).store.obsolete_folders():
-        print(folder)
+def add_table(spark: SparkSession, args: Namespace) -> None:
+    """Mirror a further table of the feed, filling it from the events merged so far."""
+    columns = {name: Kind[kind.upper()] for name, kind in args.column}
+    table = TableSpec(args.name, tuple(args.key), columns)
+    options.open_mirror(spark, args).add_table(table, utc_now())
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Merge the quarantined events after all, reading their unreadable numbers as null."""
+    outcomes = release_quarantine(options.open_mirror(spark, args), utc_now())
+    options.show("Events", outcomes.groupBy("src_table", "outcome").count())
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish or refresh the mirror as ordinary tables in the session's catalog."""
+    Publication(spark, args.database, args.out_dir).refresh(options.open_mirror(spark, args))

@@ -46,10 +46,10 @@ def typed_changes(
     # Each table gets a struct of its own, so an event pays only for the fields of its table.
     def parsed(layout: TableSpec) -> str:
         fields = parse_fields("payload", layout.columns)
-        return f"IF(src_table = {text(layout.name)}, {fields}, NULL) AS _{layout.name}"
+        return f"IF(src_table = {text(layout.name)}, {fields}, NULL) AS _of_{layout.name}"
 
     def source(name: str, kind: Kind) -> str:
-        fields = [f"_{layout.name}.{quoted(name)}" for layout in layouts if name in layout.columns]
+        fields = [f"_of_{own.name}.{quoted(name)}" for own in layouts if name in own.columns]
         return field_text(f"coalesce({', '.join(fields)})", kind)
 
     sources = {name: source(name, kind) for name, kind in columns_of(layouts).items()}

@@ -37,6 +37,9 @@ from wakeline.tables import (
     sql_types,
 )
 
+# The key columns of each table that was added to the declared ones.
+_ADDED_TABLES = "mirror.added_tables"
+
 COLUMN_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
 # The names that a merge uses beside the source's columns.
 RESERVED_COLUMNS = {
@@ -101,13 +104,39 @@ class Mirror:
             self._create(change)
 
     def tables(self, at: Snapshot) -> list[TableSpec]:
-        """The declared tables, with the columns that have been added to them since."""
+        """The declared tables, with the tables and columns that have been added since."""
 
         def added(table: TableSpec) -> dict[str, Kind]:
             stored = at.schemas.get(table.name, {})
             return {c: Kind(t) for c, t in stored.items() if c not in (*ROW_ID, *_BOOKKEEPING)}
 
-        return [table.with_columns(added(table)) for table in self._declared]
+        further = [
+            TableSpec(name, tuple(keys), {})
+            for name, keys in at.properties.get(_ADDED_TABLES, {}).items()
+            if name not in names_of(self._declared)
+        ]
+        return [table.with_columns(added(table)) for table in (*self._declared, *further)]
+
+    def add_table(self, table: TableSpec, run_time: datetime) -> None:
+        """Mirror a further table from now on, filled by one run over the events consumed so far.
+
+        The other tables and the position stay as they are. Adding it again changes nothing.
+        """
+        self.create()
+
+        def backfill(change: Transaction) -> None:
+            mirrored = self.tables(change)
+            if any(_declaration(known) == _declaration(table) for known in mirrored):
+                return
+            _check_declaration(table, mirrored, change)
+            savepoints.seal(change)
+            change.declare(table.name, {**sql_types([table]), **_BOOKKEEPING})
+            change.properties.setdefault(_ADDED_TABLES, {})[table.name] = table.keys
+            events = self.log.events(at=change, tables=[table.name])
+            consumed = events.where(self.position(change).condition())
+            self._merge(change, consumed, [table], run_time, one_run=True)
+
+        self.store.retrying(backfill)
 
     def rows(
         self, *names: str, at: Snapshot | None = None, columns: Sequence[str] | None = None
@@ -117,7 +146,7 @@ class Mirror:
         ``columns`` narrows the source columns that are read.
         """
         state = at or self.store.snapshot()
-        names = names or names_of(self._declared)
+        names = names or names_of(self.tables(state))
         if columns is None:
             columns = list(columns_of(t for t in self.tables(state) if t.name in names))
         return STORAGE.read(state, *names).select(*ROW_ID, *columns, "_deleted", "_synced_at")
@@ -133,7 +162,7 @@ class Mirror:
     def register_views(self, prefix: str = "") -> None:
         """Make the current tables, log, quarantine and runs available to SQL as views."""
         state = self.store.snapshot()
-        views = {name: self.table(name, at=state) for name in names_of(self._declared)}
+        views = {name: self.table(name, at=state) for name in names_of(self.tables(state))}
         views |= {name: state.read(name) for name in (EVENTS, QUARANTINE)}
         for name, rows in {**views, "task_runs": self.history.read()}.items():
             rows.createOrReplaceTempView(prefix + name)
@@ -306,6 +335,23 @@ class Mirror:
         STORAGE.add_parts(change, parts, combined=True)
 
 
+def _declaration(table: TableSpec) -> tuple:
+    return table.name, table.keys, dict(table.columns)
+
+
+def _check_declaration(table: TableSpec, mirrored: Sequence[TableSpec], state: Snapshot) -> None:
+    """Raise unless the table's rows can be stacked with those of the mirrored ones."""
+    if table.name.lower() in map(str.lower, state.schemas):
+        raise ValueError(f"the store already holds another table named {table.name}")
+    if not table.keys or not set(table.keys) <= set(table.columns):
+        raise ValueError(f"the key of {table.name} must consist of its columns")
+    columns = [name.lower() for name in columns_of([*mirrored, table])]
+    for name in (table.name, *table.columns):
+        clashes = name.lower() in RESERVED_COLUMNS or columns.count(name.lower()) > 1
+        if clashes or not COLUMN_NAME.fullmatch(name):
+            raise ValueError(f"{name} cannot be used as a name in the mirror")
+
+
 def _check_numbers(events: DataFrame, tables: Sequence[TableSpec]) -> dict[str, EventCount]:
     """Count each table's events, and raise if any has an unreadable number."""
     with_numbers = [table for table in tables if table.numbers] or tables

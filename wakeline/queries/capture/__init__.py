@@ -1,18 +1,23 @@
 """Capturing the source as change files, and what a capture selects."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.paths import EVERY_TABLE, Rules
+from wakeline.functions.sql import one_of
 from wakeline.operators.cleaning import clean_rows
 from wakeline.operators.diff import snapshot_diff
 from wakeline.plans.capture import Capture, full_load_snapshot, replicated_tables
-from wakeline.queries.stores import stored_export
+from wakeline.plans.mirror import STORAGE, Mirror
+from wakeline.plans.raw_log import RawLog
+from wakeline.plans.source_tables import SourceTables
+from wakeline.queries.stores import new_store, stored_export
 from wakeline.session import scratch_folder
 from wakeline.sources.dataset import Dataset
-from wakeline.tables import ALL_TABLES
+from wakeline.streaming.sync import landing_feed, sync
+from wakeline.tables import ALL_TABLES, ROW_ID, columns_of, names_of
 
 INCLUDE_RULES = (("ecommerce", "%"), ("public", "%"))
+RECAPTURE_RULES = (("public", "order%"), ("%", "sellers"), ("ecommerce", "%"))
 
 
 def capture_full_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +28,31 @@ def capture_full_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.read_feed()
 
 
+def recapture_selected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirrors after a full load of all tables and then, from a changed source, of just some.
+
+    ``load_no`` is the last load that carried a row. A row is ``left_over`` if the second load took
+    its table but no longer had its key.
+    """
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "recapture")
+    source, mirror = SourceTables(spark, f"{folder}/source"), Mirror(RawLog(new_store(spark)))
+
+    def load_and_sync(rows: DataFrame, rules: Rules) -> Capture:
+        capture = Capture(source.load(rows), f"{folder}/landing", rules=rules)
+        sync(mirror, landing_feed(mirror.log, capture.full_load()))
+        return capture
+
+    load_and_sync(full_load_snapshot(data.events(), ALL_TABLES), EVERY_TABLE)
+    end_of_first = mirror.log.last_event_id() or 0
+    retaken = names_of(load_and_sync(clean_rows(data.export()), RECAPTURE_RULES).tables)
+    return STORAGE.read(mirror.store.snapshot(), *names_of(ALL_TABLES)).selectExpr(
+        *ROW_ID,
+        *columns_of(ALL_TABLES),
+        f"IF(_event_id > {end_of_first}, 2, 1) AS load_no",
+        f"load_no = 1 AND {one_of('src_table', retaken)} AS left_over",
+    )
+
+
 def capture_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that lead from the log's full load to the CSV export."""
     data = Dataset(spark, data_dir)
@@ -31,7 +61,7 @@ def capture_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_replicated_tables(
-    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str]] = INCLUDE_RULES
+    spark: SparkSession, data_dir: str, rules: Rules = INCLUDE_RULES
 ) -> DataFrame:
     """Which landed schemas and tables the include rules select, and what a load would take."""
     return replicated_tables(Dataset(spark, data_dir).read("staged_changes"), rules)

@@ -1,16 +1,22 @@
 """Filling, screening and trimming the raw log."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators.changes import typed_changes
 from wakeline.operators.rows import of_tables
 from wakeline.plans import raw_log
+from wakeline.plans.reclaim import with_expiry
 from wakeline.queries import LOG_END
 from wakeline.queries.stores import new_store, stored_log
 from wakeline.sources.dataset import Dataset
 from wakeline.streaming.sync import Feed, load_files
 from wakeline.tables import ALL_TABLES, ROW_ID, columns_of
 
+RECLAIM_TIME = datetime(2024, 3, 22, 1)
+
 
 def load_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into the log, each new one once; the events that were appended."""
@@ -65,3 +71,11 @@ def audit_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What will become of each landed file."""
     data = Dataset(spark, data_dir)
     return raw_log.audit_files(data.read("staged_changes"), data.read("cdc_events"))
+
+
+def plan_storage_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed files have outlived the retention a week on, and whether they were loaded."""
+    data = Dataset(spark, data_dir)
+    by_file = data.read("staged_changes").groupBy("file_path")
+    files = by_file.agg(F.min("arrived_at").alias("arrived_at"), F.count("*").alias("row_count"))
+    return with_expiry(files, data.read("cdc_events"), RECLAIM_TIME - raw_log.RETENTION)

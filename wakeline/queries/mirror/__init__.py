@@ -1,15 +1,21 @@
 """Building and maintaining the mirror tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.functions.clock import moment
 from wakeline.operators.changes import live_rows
+from wakeline.operators.rows import row_key, stack
 from wakeline.plans import evolution, mirror_upkeep
 from wakeline.plans.chain import run_chain
 from wakeline.plans.mirror import Mirror
 from wakeline.plans.prepare import Split
+from wakeline.plans.publication import Publication
 from wakeline.plans.raw_log import LOAD_INTERVAL, RETENTION
+from wakeline.plans.release import release_quarantine
 from wakeline.queries import EXPORT_TIME, FULL_LOAD_END, LOG_END
 from wakeline.queries.stores import new_store, stored_log
 from wakeline.session import scratch_folder
@@ -17,7 +23,16 @@ from wakeline.sources.csv_files import as_lines, read_csv, write_csv
 from wakeline.sources.dataset import Dataset
 from wakeline.streaming.mirrors import CommitOrderMirror, PerLoadMirror
 from wakeline.streaming.sync import Feed, sync
-from wakeline.tables import BY_ROW, ITEMS, ORDER_TABLES, ORDERS, ROW_ID, columns_of
+from wakeline.tables import (
+    ALL_TABLES,
+    BY_ROW,
+    ITEMS,
+    ORDER_TABLES,
+    ORDERS,
+    REVIEWS,
+    ROW_ID,
+    columns_of,
+)
 
 STRICT_RUN_TIMES = (FULL_LOAD_END, EXPORT_TIME, datetime(2024, 3, 12), LOG_END)
 
@@ -105,3 +120,39 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'csv')}/{ORDERS.name}.csv"
     write_csv(as_lines(orders, ORDERS, whole_seconds=True), path)
     return read_csv(spark, path, ORDERS).fillna("")
+
+
+def publish_mirror_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mirrors as catalog tables, midway and at the log's end; what a reader then finds."""
+    mirror = Mirror(stored_log(Dataset(spark, data_dir)))
+    publication = Publication(spark, f"mirror_{uuid4().hex}", scratch_folder(spark, "published"))
+    for loaded_before in (EXPORT_TIME, None):
+        mirror.merge(loaded_before=loaded_before)
+        publication.refresh(mirror)
+    names = [table.name for table in ALL_TABLES]
+    rows = stack(publication.table(name).withColumn("src_table", F.lit(name)) for name in names)
+    keyed = rows.selectExpr("*", f"{row_key(ALL_TABLES)} AS row_key")
+    return keyed.select(*ROW_ID, *columns_of(ALL_TABLES), "_synced_at", "_deleted")
+
+
+def add_table_to_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews mirror, added after the log was consumed and then fed by the landed files."""
+    data = Dataset(spark, data_dir)
+    log = stored_log(data)
+    Mirror(log).merge(LOG_END - LOAD_INTERVAL)
+    Mirror(log).add_table(REVIEWS, LOG_END - LOAD_INTERVAL)
+    # All the files are taken in one load, so that ties between them go by path alone.
+    run_time = LOG_END + timedelta(hours=2)
+    arrival = F.expr(moment(run_time - LOAD_INTERVAL))
+    with log.store.transaction() as change:
+        log.load(change, data.read("staged_changes").withColumn("arrived_at", arrival))
+    restarted = Mirror(log)
+    restarted.merge(run_time)
+    return restarted.table(REVIEWS.name)
+
+
+def release_quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log, then release the quarantine; each event's outcome and its key's live row."""
+    mirror = Mirror(stored_log(Dataset(spark, data_dir)))
+    mirror.merge()
+    return release_quarantine(mirror, LOG_END)

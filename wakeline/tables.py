@@ -146,6 +146,12 @@ PAYMENTS = TableSpec(
     },
     parents={"order_id": "orders"},
 )
+# In the feed, but mirrored only once it is added.
+REVIEWS = TableSpec(
+    "order_reviews",
+    keys=("review_id",),
+    columns={"review_id": TEXT, "order_id": TEXT, "review_score": INT, "review_text": TEXT},
+)
 
 # Parents come before their children.
 ALL_TABLES = (CUSTOMERS, SELLERS, PRODUCTS, TRANSLATIONS, ORDERS, ITEMS, PAYMENTS)
