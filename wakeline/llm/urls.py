@@ -14,7 +14,7 @@ from wakeline.llm.columns import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
-FEATURES = 1 << 16
+FEATURES = 1 << 18
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -84,10 +84,11 @@ def _with_host_and_path(rows: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, name: str) -> DataFrame:
-    """Punctuation reads as one word break and each number as 0, so that words carry over."""
+    """N-grams stay within a word and its breaks, and numbers read as 0, so words carry over."""
     words = F.regexp_replace(F.lower(F.concat_ws(" ", "host", "path")), r"[^\p{L}0-9]+", " ")
     spelled = F.concat(F.lit(" "), F.regexp_replace(words, "[0-9]+", "0"), F.lit(" "))
-    overlapping = [F.regexp_extract_all(spelled, F.lit(f"(?=(.{{{n}}}))"), 1) for n in GRAM_SIZES]
+    within_word = [F.lit(f"(?=(.[^ ]{{{size - 2}}}.))") for size in GRAM_SIZES]
+    overlapping = [F.regexp_extract_all(spelled, pattern, 1) for pattern in within_word]
     grams = spare_name()
     hasher = HashingTF(numFeatures=FEATURES, binary=True, inputCol=grams, outputCol=name)
     return hasher.transform(rows.withColumn(grams, F.concat(*overlapping))).drop(grams)
