@@ -97,7 +97,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
 
 
 def _identified_texts(docs: DataFrame) -> DataFrame:
-    """The texts as ``data`` under keys without nulls, so that all joins share one shuffle of them."""
+    """The texts as ``data`` under keys without nulls, so that all joins share one shuffle."""
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     doc_id = F.col("doc_id").cast("bigint")
     variant = doc_id.isNull().cast("bigint")
@@ -120,7 +120,8 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
     """The segments whose anchor occurs more than once, without their bytes."""
-    listed = texts.mapInArrow(
+    # Lots depend on the batches, so a retried task must get the same ones.
+    listed = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(
         partial(_list_segments, length=length),
         f"{_WINDOWS}, anchor bigint, lot int, known_to_repeat boolean",
     )
