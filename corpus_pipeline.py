@@ -28,9 +28,11 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the documents' languages.
 
-    The languages are learned from the rows that name theirs. If none does, all are dropped.
+    The languages are learned from the rows that name theirs. If none does, any letter suffices.
     """
     profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
 
     def known(rows: DataFrame) -> DataFrame:
         return identify_language(rows, profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -67,7 +69,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     weights = [DOMAIN_WEIGHTS[domain] for domain in model.domains]
 
     def drawn(rows: DataFrame) -> DataFrame:
-        return mix_to_weights(predict_domains(rows, model).drop("text"), weights, max_rate=1).sample()
+        scored = predict_domains(rows, model).drop("text")
+        return mix_to_weights(scored, weights, max_rate=1).sample()
 
     return _select_rows(docs, drawn)
 
