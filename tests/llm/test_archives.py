@@ -91,7 +91,8 @@ def test_packages_are_valid_and_their_records_can_be_picked(spark, tmp_path):
     for path, records in packages.collect():
         with zipfile.ZipFile(local_path(path)) as package:
             assert package.testzip() is None and records < 5
-            assert gzip.decompress(package.read("archive/data.warc.gz")).count(b"WARC/1.1") == records
+            content = gzip.decompress(package.read("archive/data.warc.gz"))
+            assert content.count(b"WARC/1.1") == records
     picked = read_records(read_index(packages).where("url LIKE '%/1_'"), split_bytes=300)
     assert bag(picked.select("url", "payload")) == bag((u, h.encode()) for _, u, h in rows[10:20])
 

@@ -17,12 +17,14 @@ LABELLED = "doc_id bigint, text string, lang string"
 def ranked_grams(text: str | None, size: int) -> list[str]:
     letters = "".join(s.lower()[0] if s.isalpha() else " " for s in text or "")
     padded = [f" {word} " for word in letters.split()]
-    counts = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
-def plain_prediction(text: str | None, profiles: dict[str, list[str]], size: int, top: int) -> tuple:
+def plain_prediction(text: str | None, profiles: dict[str, list], size: int, top: int) -> tuple:
     if not (own := ranked_grams(text, top)):
         return "und", 0.0
     distance, name = min(

@@ -54,7 +54,7 @@ def test_least_squares_recovers_the_patterns_behind_a_histogram():
     for pattern, repeats in truth.items():
         histogram[list(filter(None, pattern))] += repeats
     patterns = full_patterns(histogram)
-    fitted = zip(map(tuple, patterns.tolist()), fit_repeats(patterns, histogram).round(), strict=True)
+    fitted = zip(map(tuple, patterns.tolist()), fit_repeats(patterns, histogram).round())
     assert {pattern: repeats for pattern, repeats in fitted if repeats} == truth
 
 

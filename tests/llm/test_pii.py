@@ -57,7 +57,8 @@ def test_the_report_equals_plain_regular_expressions(spark, tmp_path):
 @pytest.fixture(scope="module")
 def judged(spark) -> dict:
     texts = [*REDACTIONS, "version 1.2.3.4", "x 1.2.3.4", "server 1.2.3.4"]
-    return {row.text: row for row in find_personal_data(texts_frame(spark, enumerate(texts))).collect()}
+    found = find_personal_data(texts_frame(spark, enumerate(texts)))
+    return {row.text: row for row in found.collect()}
 
 
 REDACTIONS = {

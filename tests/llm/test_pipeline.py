@@ -63,6 +63,12 @@ def test_mixing_thins_the_large_domain_and_packing_takes_all_that_is_left(after)
     assert all(row.offset + len(row.ids) <= 4096 for row in after["packing"])
 
 
+def test_without_language_labels_only_texts_without_letters_go(spark, folder):
+    docs = frame(spark, DOCUMENTS, [document(n, t, None) for n, t in enumerate(["é", "12", None])])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert bag(kept.select("text")) == bag([("é",)])
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")

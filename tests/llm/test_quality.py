@@ -15,7 +15,7 @@ def plain_statistics(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {n + step for n, own in enumerate(windows) if counts[own] > 1 for step in range(3)}
     symbols = sum(symbol in "#*$%&|<>" for symbol in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     sizes = (len(words), sum(map(len, words)))
@@ -39,7 +39,8 @@ def test_lines_that_a_host_repeats_go_and_may_deplete_a_document(spark, tiny_tas
     rows = [(n, "a", f"Page {n}0 of 99!\n{body[n]}\n\n---\n{notice.upper()}") for n in range(2)]
     rows += [(n, "a", f"page {n} OF 7\n{body[n]}\n\n---\n{notice}") for n in range(2, 4)]
     untouched = [(n, "a", f"{body[n]}\n{rare}\n{rare}") for n in range(4, 7)]
-    untouched += [(7, "b", f"{body[7]}\n{notice}"), *[(n, None, body[8]) for n in (8, 8, 9, 10, 11)]]
+    untouched += [(7, "b", f"{body[7]}\n{notice}")]
+    untouched += [(n, None, body[8]) for n in (8, 8, 9, 10, 11)]
     untouched += [(n, "large", body[n] + f"\n{rare}" * (n < 24)) for n in range(20, 40)]
     docs = frame(spark, DOCS, rows + untouched)
     judged = apply_quality_rules(docs, limits=QualityLimits(max_host_share=0.2))

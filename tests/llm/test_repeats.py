@@ -61,7 +61,7 @@ def test_null_and_repeated_ids_have_a_fixed_order(spark):
     one, two, three = (prose(40, n) for n in range(3))
     rows = [(-5, one), (None, one), (1, two), (1, two), (2, f"{three}!"), (2, f"{three}?")]
     sizes = remove_repeats(texts_frame(spark, rows)).selectExpr("doc_id", "length(kept)")
-    expected = [(-5, 0), (None, len(one)), (1, len(two)), (1, len(two)), (2, len(three) + 1), (2, 1)]
+    expected = [(-5, 0), (None, len(one)), *[(1, len(two))] * 2, (2, len(three) + 1), (2, 1)]
     assert bag(sizes) == bag(expected)
 
 

@@ -19,7 +19,7 @@ def labelled_urls(count: int, seed: str) -> list[tuple[str, bool]]:
     topics = [("casino", True), ("library", False), ("pills", True), ("garden", False)]
     names = enumerate(words(count, seed))
     return [
-        (f"https://{name}.example.com/{topic}/{n}" if n % 3 else f"http://{topic}{name}.test", label)
+        (f"https://{name}.example/{topic}/{n}" if n % 3 else f"http://{topic}{name}.test", label)
         for n, name in names
         for topic, label in [topics[n % 4]]
     ]

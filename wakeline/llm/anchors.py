@@ -63,7 +63,8 @@ def _least_hashes(data: bytes, length: int) -> np.ndarray:
     for multiplier in _MULTIPLIERS[1:]:
         if 6 * hashed <= length:
             hashes ^= hashes >> 32
-            hashes, hashed = (hashes[:-hashed] * multiplier + hashes[hashed:]) * multiplier, 2 * hashed
+            hashes = (hashes[:-hashed] * multiplier + hashes[hashed:]) * multiplier
+            hashed *= 2
     least = hashes >> _PLACE_BITS << _PLACE_BITS | _PLACES[: len(hashes)]
     covered, strings = 1, length - hashed + 1
     while step := min(covered, strings - covered):

@@ -6,6 +6,7 @@ ranges are then dealt out by position, so a package of any size is read by many
 
 import gzip
 import json
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -31,7 +32,7 @@ SPLIT_BYTES = 4 << 20
 # Skipping fewer bytes than this costs more than reading them.
 _MAX_GAP_BYTES = 64 << 10
 _BATCH_ROWS = 256
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _ENTRY = pa.schema({"path": "string", "url": "string", "offset": "int64", "length": "int64"})
 _RECORD = pa.schema(
     {
@@ -127,7 +128,7 @@ def _index_entries(directory: ZipDirectory) -> Iterator[tuple[str | None, int, i
             raise ArchiveError(f"{member.name} is compressed as a whole")
         return directory.data_offset(member), member.size
 
-    names = [n for n in directory.members if n.startswith("indexes/") and n.endswith(_INDEX_SUFFIXES)]
+    names = list(filter(_INDEX_NAME.fullmatch, directory.members))
     if not names:
         raise ArchiveError("no index")
     for name in names:

@@ -30,8 +30,8 @@ def payload_digest(payload: bytes) -> str:
 
 def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A gzip member with the record. Fields without a value are left out."""
-    present = {name: value for name, value in fields.items() if value is not None}
-    lines = [f"{name}: {value}" for name, value in {**present, "Content-Length": len(block)}.items()]
+    fields = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
 

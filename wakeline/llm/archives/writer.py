@@ -29,6 +29,8 @@ PACKAGE_BYTES = 1 << 30
 # A package's index is sorted in memory.
 PACKAGE_RECORDS = 200_000
 
+_MANIFEST = "path string, records bigint"
+_UNFIT_FOR_HEADER = re.compile(r"[\0- \x7f]")
 _WARC_NAME = "data.warc.gz"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -39,6 +41,10 @@ class _Page(NamedTuple):
     payload: bytes
     first_id: int | None
 
+    @property
+    def target_uri(self) -> str:
+        return _UNFIT_FOR_HEADER.sub(lambda odd: quote(odd[0]), self.url or "about:blank")
+
 
 def write_packages(
     pages: DataFrame,
@@ -79,7 +85,7 @@ def write_packages(
 
     target = OwnFolder(Folder(spark, folder), "crawl").path
     writer = _PackageWriter(target, captured_at or utc_now(), package_bytes, compression)
-    written = marked.select(*_Page._fields).mapInArrow(writer.write_all, "path string, records long")
+    written = marked.select(*_Page._fields).mapInArrow(writer.write_all, _MANIFEST)
     written.write.parquet(f"{target}/manifest")
     return spark.read.schema(written.schema).parquet(literal_path(f"{target}/manifest"))
 
@@ -114,7 +120,7 @@ class _PackageWriter:
         with zipfile.ZipFile(sink, "w") as package:
             with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as member:
                 for page in pages:
-                    url = re.sub(r"[\0- \x7f]", lambda odd: quote(odd[0]), page.url or "about:blank")
+                    url = page.target_uri
                     digest = warc.payload_digest(page.payload)
                     record = self._record(page, url, digest)
                     member.write(record)
@@ -129,8 +135,8 @@ class _PackageWriter:
                 _resource(f"archive/{_WARC_NAME}", size, checksum.hexdigest()),
                 _resource("indexes/index.cdxj", len(lines), hashlib.sha256(lines).hexdigest()),
             ]
-            description = {"profile": "data-package", "wacz_version": "1.1.1"}
-            package.writestr("datapackage.json", json.dumps({**description, "resources": resources}))
+            contents = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
+            package.writestr("datapackage.json", json.dumps(contents))
         return len(index)
 
     def _record(self, page: _Page, url: str, digest: str) -> bytes:
@@ -162,4 +168,5 @@ class _PackageWriter:
 
 
 def _resource(path: str, size: int, sha256: str) -> dict[str, object]:
-    return {"name": posixpath.basename(path), "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
+    name = posixpath.basename(path)
+    return {"name": name, "path": path, "bytes": size, "hash": f"sha256:{sha256}"}

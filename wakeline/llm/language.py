@@ -58,7 +58,7 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, sample_size: int = 500
 
     A language with more than ``sample_size`` rows is learned from a repeatable sample of about
     that many. Rows without text or language teach nothing. Equally frequent n-grams rank by length
-    and code points. More than ``MAX_LANGUAGES`` labels raise ``ValueError``, which bounds the model.
+    and code points. Over ``MAX_LANGUAGES`` labels raise ``ValueError``, which bounds the model.
     """
     ship_library(labelled.sparkSession)
     usable = labelled.select("doc_id", *(F.col(n).cast("string") for n in ("text", "lang")))

@@ -83,9 +83,8 @@ def _near_links(
     """Links ``(a, b)`` that connect whatever all the links between the sketched documents do."""
     seats = _shared_buckets(sketches)
     hot_buckets = hot_keys(seats, "bucket")
-    candidates = materialize(
-        _centres(seats, hot_buckets).join(sketches.drop("set_digest"), "doc_id").join(docs, "doc_id")
-    )
+    centred = _centres(seats, hot_buckets).join(sketches.drop("set_digest"), "doc_id")
+    candidates = materialize(centred.join(docs, "doc_id"))
     load = F.sum(F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
     members = candidates.groupBy("doc_id", "centre").agg(load)
 

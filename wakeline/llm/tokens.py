@@ -51,7 +51,8 @@ class Encoder:
             encoded = self._encode(utf8(texts))
             return np.frombuffer(b"".join(encoded), "I"), bounds_of([len(e) // 4 for e in encoded])
         words = Words.of(texts)
-        encoded = pa.array(self._recall(utf8(words.vocabulary)), pa.large_binary()).take(words.codes)
+        per_word = pa.array(self._recall(utf8(words.vocabulary)), pa.large_binary())
+        encoded = per_word.take(words.codes)
         bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // 4
         return np.frombuffer(encoded.buffers()[2], "I", bounds[-1]), bounds
 
