@@ -170,11 +170,11 @@ def test_a_batch_reads_no_more_state_as_the_history_grows(spark, store, monkeypa
 
     def absorb(start: int, count: int) -> None:
         payload = "to_json(named_struct('order_id', md5(string(id)), 'order_item_id', 1)) payload"
-        events = spark.range(start, start + count, 1, 1).selectExpr(
-            "id event_id", "'order_items' src_table", "'I' op", payload, "localtimestamp() loaded_at"
-        )
+        facts = ["id event_id", "'order_items' src_table", "'I' op", "localtimestamp() loaded_at"]
+        events = spark.range(start, start + count, 1, 1).selectExpr(*facts, payload)
         with store.transaction() as change:
             view.declare(change, view.facts(events))
+        with store.transaction() as change:
             view.absorb(change, events)
 
     def noting_scan(state, columns, parts):
@@ -182,13 +182,14 @@ def test_a_batch_reads_no_more_state_as_the_history_grows(spark, store, monkeypa
         return scan(state, columns, parts)
 
     monkeypatch.setattr(Snapshot, "scan", noting_scan)
+    absorb(-1, 1)
     for number in range(5):
         absorb(number * 3000, 2999)
         scanned.clear()
         absorb(number * 3000 + 2999, 1)
         assert 0 < sum(scanned.values()) < 80_000
     assert sum(part.size for part in store.snapshot().parts[view.name]) > 500_000
-    assert view.read().first().live_items == 15_000
+    assert view.read().first().live_items == 15_001
 
 
 def test_a_log_without_events_is_an_empty_stream(spark, store, tmp_path):

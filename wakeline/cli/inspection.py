@@ -97,9 +97,10 @@ def obsolete(spark: SparkSession, args: Namespace) -> None:
         unused += Capture(source, args.landing, args.schema).obsolete_files()
     loaded, limit = mirror.store.snapshot().read(LOADED_FILES), utc_now() - timedelta(args.days)
     landing = Folder(spark, args.landing)
-    files = with_expiry(landed_files(landing), loaded, limit, args.schema).where("outcome <> 'kept'")
-    expired = files.selectExpr(f"{text(landing.path)} || '/' || file_path AS path", "outcome")
-    replaced = spark.createDataFrame([(path, "replaced") for path in unused], expired.schema)
+    files = with_expiry(landed_files(landing), loaded, limit, args.schema)
+    path = f"{text(landing.path)} || '/' || file_path AS path"
+    expired = files.where("outcome <> 'kept'").selectExpr(path, "outcome")
+    replaced = spark.createDataFrame([(own, "replaced") for own in unused], expired.schema)
     _deliver(expired.union(replaced), args)
 
 

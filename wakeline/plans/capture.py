@@ -76,10 +76,11 @@ class Capture:
             table: self.source.read(table, at=state).selectExpr("*", "'I' op", f"{as_of} commit_ts")
             for table in tables or self.tables
         }
+        write_change_files(inserts, self.landing, self.schema, f"{FULL_LOAD_PREFIX}{number:08d}")
         with self.store.transaction() as change:
-            write_change_files(inserts, self.landing, self.schema, f"{FULL_LOAD_PREFIX}{number:08d}")
             progress = change.properties.setdefault(_PROGRESS, {})
-            progress |= {table.name: {"load": number, "version": state.version} for table in inserts}
+            for table in inserts:
+                progress[table.name] = {"load": number, "version": state.version}
         return self.landing
 
     def poll(self) -> int:
@@ -103,8 +104,8 @@ class Capture:
             if (own := [c for c in commits if c.version > version and table.name in c.appended])
         }
         prefix = f"{_CHANGES_PREFIX}{self._next_number():08d}"
+        write_change_files(changes, self.landing, self.schema, prefix)
         with self.store.transaction() as change:
-            write_change_files(changes, self.landing, self.schema, prefix)
             for table in self.tables:
                 change.properties[_PROGRESS][table.name]["version"] = versions[-1]
         return len(commits)

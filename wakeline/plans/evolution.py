@@ -74,7 +74,9 @@ def _judged_fields(events: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     kinds = ", ".join(f"{text(name)}, '{kind.name}'" for name, kind in known.items())
     preferred = "min_by(name, struct(name <> lower(name), name)) OVER (PARTITION BY lower(name))"
     everywhere = "OVER (PARTITION BY lower(name), name)"
-    narrowest = " ".join(f"WHEN bool_and(fits_{k.name}) {everywhere} THEN '{k.name}'" for k in _FITS)
+    narrowest = " ".join(
+        f"WHEN bool_and(fits_{kind.name}) {everywhere} THEN '{kind.name}'" for kind in _FITS
+    )
     fits = ", ".join(f"'{kind.name}', fits_{kind.name}" for kind in _FITS)
     is_fit = "name RLIKE " + text(rf"^{COLUMN_NAME.pattern}\z")
     described = _undeclared_fields(events, tables).selectExpr(

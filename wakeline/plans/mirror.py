@@ -205,11 +205,11 @@ class Mirror:
     def rebuild(self, run_time: datetime, force: bool = False) -> None:
         """Replace all tables by a single run over the whole log, and mark the log as consumed.
 
-        Once events have expired this loses every row that has not changed since, and needs ``force``.
+        After an expiry this loses every row that has not changed since, and needs ``force``.
         """
         with self.store.transaction() as change:
             if EXPIRED_BEFORE in change.properties and not force:
-                raise ValueError("events have expired, so a rebuild would lose rows; it needs force")
+                raise ValueError("a rebuild would lose the rows of expired events; it needs force")
             self._create(change)
             savepoints.seal(change)
             for name in self._stored_names(change):

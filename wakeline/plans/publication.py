@@ -15,7 +15,7 @@ _MADE_FROM = "publication.made_from"
 
 
 class Publication:
-    """External Parquet tables in ``database``, named after the source tables, with files in a folder.
+    """External Parquet tables in ``database``, named after the source tables.
 
     A refresh reads one version of the mirror and so never holds up a sync. It writes new files for
     all the tables that have changed before it points any table at them.
@@ -42,8 +42,8 @@ class Publication:
             def write(table: TableSpec) -> None:
                 sources = [part.path for part in state.parts[table.name]]
                 if made_from.get(table.name) != sources:
-                    rows = mirror.table(table.name, at=state)
-                    change.overwrite(table.name, rows.select(*table.columns, "_synced_at", "_deleted"))
+                    columns = [*table.columns, "_synced_at", "_deleted"]
+                    change.overwrite(table.name, mirror.table(table.name, state).select(*columns))
                     made_from[table.name] = sources
 
             for_each(self.spark, tables, write)

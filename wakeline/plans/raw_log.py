@@ -86,7 +86,7 @@ class RawLog:
 
     Event ids rise from load to load, and within a load by file path and row. A reader's position
     is therefore a single id. A load stores a part per table, which notes its table, its last id and
-    its load times. So reading one table or the newest events, or expiring the oldest, opens no more.
+    its load times. So reading one table or the newest events opens no other parts.
     """
 
     def __init__(
@@ -258,7 +258,8 @@ class RawLog:
         raised instead. Loads and merges can go on meanwhile.
         """
         limit = now - retention
-        return _expiry_report(self.store.retrying(lambda change: self._expire(change, limit)), limit)
+        before = self.store.retrying(lambda change: self._expire(change, limit))
+        return _expiry_report(before, limit)
 
     def _expire(self, change: Transaction, limit: datetime) -> DataFrame:
         """Drop the events loaded before the limit, and return the log as it was."""
@@ -279,7 +280,8 @@ class RawLog:
                 kept.append(change.write(rest).noting(**notes))
         if last_ids:
             change.replace(EVENTS, kept)
-            for name, mark in [(REMOVED_THROUGH, max(last_ids)), (EXPIRED_BEFORE, limit.isoformat())]:
+            marks = {REMOVED_THROUGH: max(last_ids), EXPIRED_BEFORE: limit.isoformat()}
+            for name, mark in marks.items():
                 earlier = change.properties.get(name)
                 change.properties[name] = mark if earlier is None else max(mark, earlier)
         return before

@@ -42,7 +42,8 @@ def release_quarantine(mirror: Mirror, run_time: datetime) -> DataFrame:
             change.replace(QUARANTINE, [change.write(held)])
 
     by_key = decisions.selectExpr(_IDENTITY, "event_id AS last_id", "outcome", "afterwards")
-    joined = join_parent(events.selectExpr("*", _IDENTITY), by_key, "identity", "left", ["event_id"])
+    identified = events.selectExpr("*", _IDENTITY)
+    joined = join_parent(identified, by_key, "identity", "left", ["event_id"])
     outcome = "IF(row_key IS NULL, 'held', IF(event_id = last_id, outcome, 'superseded'))"
     return joined.selectExpr("event_id", *ROW_ID, f"{outcome} AS outcome", "afterwards.*")
 
@@ -53,16 +54,13 @@ def _decide(
     """Each key's last quarantined event, with its ``outcome`` and the live row ``afterwards``.
 
     Later events are looked for in the log, since a delete of an unknown key leaves no trace in the
-    mirror. Where they may have expired, a mirror row written since the event's load counts as later.
+    mirror. Where they may have expired, a row written since the event's load counts as later.
     """
     rank, position = rank_of(LOAD_ORDER), mirror.position(state)
     with_numbers = [table for table in tables if table.numbers] or tables
-    consumed = mirror.log.events(at=state, tables=names_of(with_numbers)).where(position.condition())
-    newest = (
-        keyed_changes(consumed, with_numbers)
-        .groupBy(*BY_ROW)
-        .agg(F.expr(f"max({rank}) AS newest"))
-    )
+    logged = mirror.log.events(at=state, tables=names_of(with_numbers))
+    consumed = keyed_changes(logged.where(position.condition()), with_numbers)
+    newest = consumed.groupBy(*BY_ROW).agg(F.expr(f"max({rank}) AS newest"))
     live = f"IF(_deleted, NULL, {struct_of(columns_of(tables))}) AS live"
     stored = mirror.rows(at=state).selectExpr(*ROW_ID, live, "_synced_at")
     superseded = f"newest > {rank}"

@@ -49,7 +49,7 @@ class RunHistory:
         self.folder.publish(f"{first_id}.json", "\n".join(map(json.dumps, runs)).encode())
 
     def record_loads(self, task: str, events: DataFrame, started: datetime) -> None:
-        """Record a success for each load that brought the events, or one at ``started`` for none."""
+        """Record a success for each load of the events, or one at ``started`` for none."""
         loads = events.selectExpr("loaded_at AS scheduled_time").distinct()
         few = loads.orderBy("scheduled_time").take(RUNS_PER_SMALL_FILE + 1)
         if len(few) <= RUNS_PER_SMALL_FILE:

@@ -53,7 +53,7 @@ def rewind(store: TableStore, change: Transaction, first_load: datetime) -> date
         last_load = datetime.fromisoformat(point["last_load"])
         if last_load < first_load or not _log_is_whole(change, point["position"]["through"]):
             break
-        saved = {n.removesuffix(suffix): parts for n, parts in state.parts.items() if n.endswith(suffix)}
+        saved = {n.removesuffix(suffix): state.parts[n] for n in state.parts if n.endswith(suffix)}
         folders = {"/".join(part.path.split("/")[:2]) for parts in saved.values() for part in parts}
         if not all(map(store.folder.exists, folders)):
             break

@@ -123,7 +123,7 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_mirror_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mirrors as catalog tables, midway and at the log's end; what a reader then finds."""
+    """Publish the mirrors as catalog tables, midway and at the end; what a reader then finds."""
     mirror = Mirror(stored_log(Dataset(spark, data_dir)))
     publication = Publication(spark, f"mirror_{uuid4().hex}", scratch_folder(spark, "published"))
     for loaded_before in (EXPORT_TIME, None):

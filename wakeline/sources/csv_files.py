@@ -26,7 +26,7 @@ def read_csv(
     """Read a file or a folder of files, every column as text; an empty cell is null.
 
     A header other than the table's columns is an error. Cells with ``line_breaks`` stop Spark
-    from splitting a file, so the lines of a large one are dealt out before any work is done on them.
+    from splitting a file, so the lines of a large one are dealt out before they are typed.
     """
     reader = spark.read.schema(schema_of(dict.fromkeys(table.columns, "string")))
     options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False}

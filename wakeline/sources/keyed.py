@@ -72,7 +72,8 @@ class KeyedTables:
         if counts:
             columns = change.columns(*counts)
             changed = change.scan(columns, [parts[name] for name in counts])
-            self._write(change, self._fold(change.scan(columns, touched), changed, combined), counts)
+            folded = self._fold(change.scan(columns, touched), changed, combined)
+            self._write(change, folded, counts)
 
     def _fold(self, stored: DataFrame, changed: DataFrame, combined: bool) -> DataFrame:
         """Only the rows of changed keys are combined. Spark broadcasts the keys if they are few."""
