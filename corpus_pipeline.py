@@ -19,7 +19,8 @@ from wakeline.llm.pii import find_personal_data
 from wakeline.llm.queries import DOMAIN_WEIGHTS, learn_labelled_domains, read_table
 from wakeline.llm.sketches import Sketcher
 from wakeline.llm.tokens import cut_into_pieces
-from wakeline.session import materialize
+from wakeline.session import scratch_folder, scratch_scope
+from wakeline.sources.folder import literal_path
 
 # Below this score, most of a text's frequent n-grams occur in no learned language.
 MIN_LANGUAGE_SCORE = 0.3
@@ -95,8 +96,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each one's result as Parquet."""
     rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, rows, sf_dir).write.parquet(path)
+        rows = spark.read.parquet(literal_path(path))
     return rows
 
 
