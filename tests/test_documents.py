@@ -11,7 +11,7 @@ from wakeline.plans.replay import last_ready_batch
 from wakeline.sources.batch_files import batch_entries
 from wakeline.sources.folder import Folder
 from wakeline.sources.topic import TOPIC_PREFIX, decode_messages
-from wakeline.tables import ITEMS, ORDERS
+from wakeline.tables import ITEMS, ORDERS, SELLERS
 
 
 def broken_forms(whole: str) -> list[str]:
@@ -50,7 +50,7 @@ def test_batches_and_messages_follow_the_same_rule(spark):
 
 
 def test_a_number_is_read_as_it_is_spelt_with_or_without_quotes(spark):
-    prices = {"1.50": Decimal("1.5"), "-0": Decimal(0), "1.5E1": None, "1e2": None}
+    prices = {"1.50": Decimal("1.5"), "-0": Decimal(0), "1.5E1": None, "1e2": None, "1e999": None}
     prices |= {'{"a":[{"b":1.10}]}': None, ":1.50,": None}
     spelt = [(json.dumps(text), text) for text in prices] + [(t, t) for t in list(prices)[:-1]]
     payloads = [f'{{"seller_id" : {value}, "price":{value}}}' for value, _ in spelt]
@@ -58,6 +58,8 @@ def test_a_number_is_read_as_it_is_spelt_with_or_without_quotes(spark):
     assert bag(typed.select("seller_id", "price", "has_bad_number")) == bag(
         (text, prices[text], prices[text] is None) for _, text in spelt
     )
+    without_money = typed_changes(events(spark, "sellers", payloads), [SELLERS])
+    assert bag(without_money.select("seller_id")) == bag((text,) for _, text in spelt)
 
 
 def test_floats_of_change_files_reach_the_log_without_an_exponent(spark, store, tmp_path):

@@ -7,7 +7,7 @@ size. A string field gives its content, and any other its JSON text with numbers
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
-from wakeline.functions.sql import by_table, quoted, struct_type, text
+from wakeline.functions.sql import any_of, by_table, quoted, struct_type, text
 from wakeline.tables import Kind, TableSpec
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -16,31 +16,35 @@ _MARK = f"~{secrets.token_hex(8)}~"
 
 # Spark would pass these numbers through a double, which loses digits and respells them.
 _FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])|-0)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_FRAGILE_NUMBER = (
-    rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})'
-)
+# A quote after any of these is escaped or opens a string. Any other, before a colon, ends a name.
+_BEFORE_OTHER_QUOTES = r"[\\\s{\[,:]"
+_FRAGILE_FIELD = rf'"(?=\s*+:\s*+[-\d])(?<!{_BEFORE_OTHER_QUOTES}")\s*+:\s*+({_FRAGILE_NUMBER})'
 
 
 def parse_document(document: str, types: Mapping[str, str]) -> str:
     """The document as a struct; null if it is no JSON object or does not fit the types.
 
     Its strings must pass through ``field_text``, since fragile numbers are read as marked strings.
-    Spark stops reading after the first value. So the document is put in an array before an end
-    marker, which is the second element only if the document is exactly one value.
     """
-    element = struct_type({**types, "_end": "string"})
-    wrapper = struct_type({"pair": f"array<{element}>", "misfit": "string"})
-    wrapped = f"""concat('{{"pair":[', {_marked(document)}, ',{{"_end":"{_MARK}"}}]}}')"""
-    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit')"
-    whole = f"it.misfit IS NULL AND size(it.pair) = 2 AND get(it.pair, 1)._end = '{_MARK}'"
-    parsed = f"from_json({wrapped}, {text(wrapper)}, {options})"
-    return f"transform(array({parsed}), it -> IF({whole}, it.pair[0], NULL))[0]"
+    return _parse(_marked(document), types)
 
 
-def parse_fields(document: str, names: Iterable[str]) -> str:
-    """``parse_document`` for top-level fields of any type, which are found by exact name."""
-    return parse_document(document, dict.fromkeys(names, "string"))
+def parse_fields(document: str, fields: Mapping[str, Kind]) -> str:
+    """``parse_document`` for top-level fields, found by exact name, with values of these kinds.
+
+    Marking costs a pass over the text, and only money is often a fragile number. Without any, a
+    document is marked and read again only if a field looks as if it had been respelt.
+    """
+    types = dict.fromkeys(fields, "string")
+    at_risk = [f"plain.{quoted(name)}" for name, kind in fields.items() if kind is not Kind.TIME]
+    if Kind.MONEY in fields.values():
+        return parse_document(document, types)
+    if not at_risk:
+        return _parse(document, types)
+    respelt = any_of(f"contains({f}, '.') OR contains({f}, 'Inf') OR {f} = '0'" for f in at_risk)
+    parsed = _parse(f"IF(again, {_marked(document)}, {document})", types)
+    attempt = f"(plain, again) -> IF(NOT again OR {respelt}, {parsed}, plain)"
+    return f"aggregate(array(false, true), CAST(NULL AS {_with_end(types)}), {attempt})"
 
 
 def all_fields(document: str) -> str:
@@ -58,14 +62,14 @@ def field_text(field: str, kind: Kind = Kind.TEXT) -> str:
     return f"IF(contains({field}, '{_MARK}'), {unmarked}, {field})"
 
 
-def text_field(document: str, name: str) -> str:
-    """One top-level field of a document, as text."""
-    field = f"{parse_fields(document, [name])}.{quoted(name)}"
-    return f"transform(array({field}), field -> {field_text('field')})[0]"
+def text_field(document: str, name: str, kind: Kind = Kind.TEXT) -> str:
+    """One top-level field of a document, as the text to read a value of that kind from."""
+    field = f"{parse_fields(document, {name: kind})}.{quoted(name)}"
+    return f"transform(array({field}), field -> {field_text('field', kind)})[0]"
 
 
 def is_object(document: str) -> str:
-    return f"({parse_fields(document, [])} IS NOT NULL)"
+    return f"({_parse(document, {})} IS NOT NULL)"
 
 
 def text_object(names: Iterable[str], within: str | None = None) -> str:
@@ -81,4 +85,21 @@ def row_object(tables: Sequence[TableSpec]) -> str:
 
 
 def _marked(document: str) -> str:
-    return f"""regexp_replace({document}, {text(_UP_TO_FRAGILE_NUMBER)}, '$1"{_MARK}$2"')"""
+    return f"""regexp_replace({document}, {text(_FRAGILE_FIELD)}, '":"{_MARK}$1"')"""
+
+
+def _with_end(types: Mapping[str, str]) -> str:
+    return struct_type({**types, "_end": "string"})
+
+
+def _parse(document: str, types: Mapping[str, str]) -> str:
+    """Spark stops reading after the first value, so the document is put in an array.
+
+    An end marker follows it, which is the second element only if it was exactly one value.
+    """
+    wrapper = struct_type({"pair": f"array<{_with_end(types)}>", "misfit": "string"})
+    wrapped = f"""concat('{{"pair":[', {document}, ',{{"_end":"{_MARK}"}}]}}')"""
+    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit')"
+    whole = f"it.misfit IS NULL AND size(it.pair) = 2 AND get(it.pair, 1)._end = '{_MARK}'"
+    parsed = f"from_json({wrapped}, {text(wrapper)}, {options})"
+    return f"transform(array({parsed}), it -> IF({whole}, it.pair[0], NULL))[0]"

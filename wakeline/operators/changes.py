@@ -91,7 +91,7 @@ def screened_changes(
 
 def with_commit_time(events: DataFrame) -> DataFrame:
     """Add just ``commit_ts`` to events of any table."""
-    stated = events.selectExpr("*", f"{text_field('payload', COMMIT_FIELD)} AS _stated")
+    stated = events.selectExpr("*", f"{text_field('payload', COMMIT_FIELD, Kind.TIME)} AS _stated")
     return stated.selectExpr(*events.columns, evaluated_once({"commit_ts": read_time("_stated")}))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.documents import field_text, parse_document, parse_fields, row_object
+from wakeline.functions.documents import field_text, parse_document, row_object
 from wakeline.functions.sql import by_table, evaluated_once, struct_type, text
 from wakeline.operators.rows import USABLE, has_column, typed_rows
 from wakeline.session import for_each, shuffle_partitions
@@ -53,7 +53,8 @@ def parse_batches(files: DataFrame, tables: Sequence[TableSpec] = _ANY_CONTENT)
         return f"transform(from_json(top.{name}, 'array<string>'), entry -> {entry}) AS {name}"
 
     arrays = f"IF(top IS NULL, NULL, struct({', '.join(map(salvaged, schema))}, top._end AS _end))"
-    by_level = f"transform(array({parse_fields('body', schema)}), top -> {arrays})[0]"
+    as_texts = parse_document("body", dict.fromkeys(schema, "string"))
+    by_level = f"transform(array({as_texts}), top -> {arrays})[0]"
     content = f"coalesce({parse_document('body', schema)}, {by_level})"
     return files.selectExpr("file_name", f"{BATCH_NO} AS batch_no", "body").selectExpr(
         "file_name", "batch_no", evaluated_once({"content": content})

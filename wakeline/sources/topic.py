@@ -8,7 +8,7 @@ itself, or the value's ``payload`` where the value also carries a schema.
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import from_micros
-from wakeline.functions.documents import field_text, parse_fields
+from wakeline.functions.documents import field_text, parse_document, parse_fields
 from wakeline.functions.sql import evaluated_once, quoted, struct_type, text
 from wakeline.functions.values import read_as
 from wakeline.tables import TableSpec
@@ -52,8 +52,8 @@ def decode_messages(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFram
     # As text, an object cannot be told from a string that holds one. As a struct it can.
     objects = dict.fromkeys(_OBJECTS, "struct<ts_ms: string>")
     shapes = text(struct_type({**objects, "payload": struct_type(objects)}))
-    fields = ["payload", "op", "before", "after"]
-    inner = parse_fields("_outer.payload", fields)
+    fields = dict.fromkeys(["payload", "op", "before", "after"], "string")
+    inner = parse_document("_outer.payload", fields)
 
     def shape(name: str) -> str:
         return f"IF(_shape.payload IS NULL, _shape.{name}, _shape.payload.{name})"
@@ -65,7 +65,7 @@ def decode_messages(messages: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFram
         messages.where(f"startswith(topic_name, {text(prefix)})")
         .selectExpr(
             "*",
-            f"{parse_fields('message_value', fields)} AS _outer",
+            f"{parse_document('message_value', fields)} AS _outer",
             f"from_json(message_value, {shapes}, map('mode', 'PERMISSIVE')) AS _shape",
         )
         .selectExpr("*", f"IF(_shape.payload IS NULL, _outer, {inner}) AS _envelope")

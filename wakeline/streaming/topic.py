@@ -17,7 +17,7 @@ from wakeline.sources.keyed import append_rows
 from wakeline.sources.store import Snapshot, Transaction
 from wakeline.sources.topic import TOPIC_PREFIX, decode_messages
 from wakeline.streaming.runner import apply_once, start
-from wakeline.tables import CUSTOMERS, ORDERS, TableSpec
+from wakeline.tables import CUSTOMERS, ORDERS, Kind, TableSpec
 
 DECODED_MESSAGES = "decoded_messages"
 REJECTED_MESSAGES = "rejected_messages"
@@ -73,7 +73,7 @@ def _store(log: RawLog, change: Transaction, decoded: DataFrame) -> None:
 
 def _decode(messages: DataFrame, prefix: str, tables: Sequence[TableSpec]) -> DataFrame:
     """The messages with their ``row_key`` and ``payload``; only rejected ones keep their value."""
-    keys = {key for table in tables for key in table.keys}
+    keys = {key: Kind.TEXT for table in tables for key in table.keys}
     row_fields = "nullif(substring(image, 2, length(image) - 2), '')"
     commit_field = f"""'"{COMMIT_FIELD}":"' || CAST(commit_ts AS STRING) || '"'"""
     payload = f"'{{' || concat_ws(',', {row_fields}, {commit_field}) || '}}'"
