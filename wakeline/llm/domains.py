@@ -39,8 +39,8 @@ def learn_domains(
 ) -> DomainModel:
     """Count tokens over all rows ``(text, domain)`` whose domain is one of those named.
 
-    A domain without any labelled token is left out of the model. The driver receives at most one
-    count per domain and token of the vocabulary.
+    A domain without any labelled token is left out of the model. At most one count per domain and
+    token of the vocabulary is collected.
     """
     ship_library(labelled.sparkSession)
     path = tokenizer or default_tokenizer()

@@ -4,7 +4,7 @@ import os
 import zlib
 from array import array
 from functools import cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ from wakeline.llm.tasks import map_texts, structs, utf8
 from wakeline.llm.words import Words
 
 # Larger chunks have fewer distinct words for their size, and only those are looked up.
-ENCODING_CHUNK_BYTES = 8 << 20
+ENCODING_CHUNK_BYTES = 4 << 20
 REMEMBERED_WORDS = 500_000
 
 _CALL_SIZE = 4096
+_SHORT_WORD_BYTES = 32
 _PROBE = "It's 42,  Größe\tof\nthe\r\n«été» .\x0b\x0c漢字 a"
 
 
@@ -41,7 +42,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
         self._by_word = whole == b"".join(words)
 
@@ -51,20 +52,21 @@ class Encoder:
             encoded = self._encode(utf8(texts))
             return np.frombuffer(b"".join(encoded), "I"), bounds_of([len(e) // 4 for e in encoded])
         words = Words.of(texts)
-        per_word = pa.array(self._recall(utf8(words.vocabulary)), pa.large_binary())
-        encoded = per_word.take(words.codes)
+        encoded = self._recall(words.vocabulary.cast(pa.large_binary())).take(words.codes)
         bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // 4
         return np.frombuffer(encoded.buffers()[2], "I", bounds[-1]), bounds
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, encoded, strict=True) if ids is None]
-        fresh = self._encode(new)
-        room = REMEMBERED_WORDS - len(self._known)
-        short = (pair for pair in zip(new, fresh, strict=True) if len(pair[0]) <= 32)
-        self._known.update(islice(short, room))
-        in_turn = iter(fresh)
-        return [next(in_turn) if ids is None else ids for ids in encoded]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Frequent words turn up early, so the first short ones are remembered."""
+        places = pc.index_in(words, self._known_words)
+        new = words.filter(places.is_null())
+        fresh = pa.array(self._encode(new.to_pylist()), pa.large_binary())
+        encoded = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), fresh)
+        if room := REMEMBERED_WORDS - len(self._known_words):
+            short = pc.less_equal(pc.binary_length(new), _SHORT_WORD_BYTES)
+            self._known_words = pa.concat_arrays([self._known_words, new.filter(short)[:room]])
+            self._known_ids = pa.concat_arrays([self._known_ids, fresh.filter(short)[:room]])
+        return encoded
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         encoded = []
