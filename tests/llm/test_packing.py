@@ -4,9 +4,10 @@ import os
 import struct
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,11 +17,16 @@ from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clashes
 from tests.support import bag, frame
 from wakeline.llm.packing import assemble_sequences, pack_pieces
 from wakeline.llm.packing_plan import fit_repeats, full_patterns, plan_sequences
-from wakeline.llm.tokens import cut_into_pieces
+from wakeline.llm.tokens import cut_into_pieces, default_tokenizer, task_encoder
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
+@pytest.fixture(scope="module")
+def plain_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(default_tokenizer())
+
+
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, vocabulary):
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
@@ -37,6 +43,14 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, vocabulary):
     assert bag(cut_into_pieces(docs, 16, tokenizer=path)) == bag(expected)
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.text("aJs'.,!&<|@[`{ \n\u030cİé7Σ", max_size=20), max_size=4))
+def test_sharing_work_between_words_changes_no_id(plain_tokenizer, texts):
+    ids, bounds = task_encoder(default_tokenizer())(pa.array(texts, pa.string()))
+    expected = [plain_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**12]), min_size=1, max_size=24))
 def test_a_plan_has_one_slot_for_each_piece(counts):

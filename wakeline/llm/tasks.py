@@ -56,13 +56,13 @@ def map_texts(
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, with nulls made empty.
 
-    Arrow's pool is emptied after each, or a Python worker would hold its peak for good.
+    Arrow's pool is emptied at the end, or a Python worker would hold its peak for good.
     """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // chunk_bytes)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts[start:end].fill_null("")
-        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

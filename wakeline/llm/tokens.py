@@ -23,7 +23,9 @@ REMEMBERED_WORDS = 500_000
 
 _CALL_SIZE = 4096
 _SHORT_WORD_BYTES = 32
-_PROBE = "It's 42,  Größe\tof\nthe\r\n«été» .\x0b\x0c漢字 a"
+_ENDINGS = ".,;:!?#$%&*"
+_PROBE = "".join(f"Word{mark} AND{mark * 3} " for mark in _ENDINGS)
+_PROBE += "It's 42,  Größe\tof\nthe\r\n«été» .\x0b\x0c漢字 a"
 
 
 def default_tokenizer() -> str:
@@ -34,7 +36,8 @@ class Encoder:
     """Gives the tokenizer's own ids.
 
     If it drops white space, a text's ids are those of its words in turn. Then each distinct word
-    is encoded once and remembered, which is many times faster.
+    is encoded once and remembered, which is many times faster. If it also ignores case and sets
+    punctuation apart, ``Word,`` and ``word`` share that work.
     """
 
     def __init__(self, path: str):
@@ -45,6 +48,7 @@ class Encoder:
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
         whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
         self._by_word = whole == b"".join(words)
+        self._by_stem = words == self._recall_by_stem(pa.array(_PROBE.split())).to_pylist()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -52,12 +56,20 @@ class Encoder:
             encoded = self._encode(utf8(texts))
             return np.frombuffer(b"".join(encoded), "I"), bounds_of([len(e) // 4 for e in encoded])
         words = Words.of(texts)
-        encoded = self._recall(words.vocabulary.cast(pa.large_binary())).take(words.codes)
+        recall = self._recall_by_stem if self._by_stem else self._recall
+        encoded = recall(words.vocabulary).take(words.codes)
         bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // 4
         return np.frombuffer(encoded.buffers()[2], "I", bounds[-1]), bounds
 
+    def _recall_by_stem(self, words: pa.Array) -> pa.Array:
+        halves = _stems_and_endings(words).dictionary_encode()
+        ids = self._recall(halves.dictionary).take(halves.indices)
+        nothing = pa.scalar(b"", ids.type)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], nothing)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """Each word's ids. Frequent words turn up early, so the first short ones are remembered."""
+        words = words.cast(pa.large_binary())
         places = pc.index_in(words, self._known_words)
         new = words.filter(places.is_null())
         fresh = pa.array(self._encode(new.to_pylist()), pa.large_binary())
@@ -77,6 +89,23 @@ class Encoder:
         return encoded
 
 
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """All words without the punctuation after a last ASCII letter, and then those endings.
+
+    Stems of only ASCII letters are lower-cased; with others, that could change how they compose.
+    """
+    sizes = pc.binary_length(words).to_numpy()
+    bounds = bounds_of(sizes)
+    data = words.buffers()[2]
+    cuts = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, _ENDINGS)).to_numpy()
+    after_letter = (np.frombuffer(data, np.uint8)[cuts - 1] | 0x20) - ord("a") < 26
+    offsets = np.repeat(bounds, 2)[:-1]
+    offsets[1::2] = np.where(after_letter & (cuts > bounds[:-1]), cuts, bounds[1:])
+    halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), data)
+    folded = pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves)
+    return folded.take(np.arange(len(halves)).reshape(-1, 2).T.ravel())
+
+
 @cache
 def task_encoder(path: str) -> Encoder:
     """The encoder of this Python worker. It keeps to one thread, as a task has one core."""
