@@ -57,14 +57,22 @@ def join_parent(
     hot = hot_keys(children, key) if hot is None else hot
     if not hot:
         return children.join(parents, key, how)
-    types = {key: dict(children.dtypes)[key], "_salts": "bigint"}
+    salt, count = (_unused(name, children, parents) for name in ("_salt", "_salts"))
+    types = {key: dict(children.dtypes)[key], count: "bigint"}
     salts = F.broadcast(literal_rows(children.sparkSession, types, hot.items()))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(salts, key, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+    def salted(rows: DataFrame, value: str) -> DataFrame:
+        return rows.join(salts, key, "left").selectExpr(f"* EXCEPT ({count})", f"{value} AS {salt}")
 
     # A null key matches no parent, so its children can go anywhere.
     lot = f"xxhash64({', '.join(spread_by)})"
-    spread = salted(children, f"IF({key} IS NULL, {lot}, pmod({lot}, coalesce(_salts, 1L)))")
-    copied = salted(parents, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    spread = salted(children, f"IF({key} IS NULL, {lot}, pmod({lot}, coalesce({count}, 1L)))")
+    copied = salted(parents, f"explode(sequence(0L, coalesce({count}, 1L) - 1))")
+    return spread.join(copied, [key, salt], how).drop(salt)
+
+
+def _unused(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
