@@ -50,5 +50,19 @@ def test_lines_that_a_host_repeats_go_and_may_deplete_a_document(spark, tiny_tas
     )
 
 
+def test_a_large_group_of_copies_is_cleaned_by_many_tasks(spark, tiny_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    body = {n: prose(80, min(n, 10)) for n in range(400)}
+    rows = [(n, "a", f"{text}\nAll rights reserved") for n, text in body.items()]
+    docs = with_clashes(frame(session, DOCS, rows), "_salt", "_salts", "copies")
+    judged = apply_quality_rules(docs)
+    assert judged.columns[: len(docs.columns)] == docs.columns
+    cleaned = judged.selectExpr("doc_id", "clean_text", "_salt", "spark_partition_id()").collect()
+    assert bag(row[:3] for row in cleaned) == bag((n, text, "given") for n, text in body.items())
+    assert max(Counter(row[3] for row in cleaned).values()) < len(rows) / 3
+
+
 def test_no_rows_give_none(spark):
     assert apply_quality_rules(frame(spark, DOCS, [])).isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.columns import let, spare_name, with_fields
 from wakeline.llm.tasks import map_texts, structs, utf8
 from wakeline.llm.words import Shingles, Words
-from wakeline.operators.joins import join_parent
+from wakeline.operators.joins import hot_keys, join_parent
 from wakeline.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -37,7 +37,7 @@ class QualityLimits:
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """Measure each ``text``, remove its boilerplate lines and decide whether it is ``kept``.
+    """Measure rows ``(doc_id, text)``, remove boilerplate lines and decide which are ``kept``.
 
     The added columns are:
 
@@ -49,20 +49,23 @@ def apply_quality_rules(
 
     Copies of one text count as one document of their host, so neither they nor repeated rows make
     their own lines frequent. Rows without a host share one. A value at a limit passes. A null or
-    empty text has no words, fails, and stays as it is. Texts of any length count whole. Columns
-    named like the results are replaced; others pass through.
+    empty text has no words, fails, and stays as it is. Texts of any length count whole. The id only
+    spreads a large group of copies over tasks, and may be null. Columns named like the results are
+    replaced; others pass through.
     """
     text = F.col("text").cast("string")
     host_key = F.xxhash64(F.col(host).cast("string"))
     document = F.unhex(F.md5(F.concat_ws(":", host_key, text)))
     texts = docs.select(document.alias("document"), host_key.alias("host"), text.alias("text"))
-    found = spare_name()
-    boilerplate = _boilerplate(texts, limits).select(F.struct("*").alias(found))
+    hashed = materialize(_hashed_lines(texts))
+    own, size, found = spare_name(), spare_name(), spare_name()
+    key = F.hex("document").alias(own)
+    boilerplate = _boilerplate(hashed, limits).select(key, F.struct("places", "chars").alias(found))
+    much_copied = hot_keys(hashed.select(key, "copies"), own, counted_as="copies")
     places = F.coalesce(F.col(found)["places"], F.array())
 
     measured = with_fields(docs, text_statistics(text), *STATISTICS)
-    own, size = spare_name(), spare_name()
-    keyed = measured.withColumns({own: document, size: F.length(text)})
+    keyed = measured.withColumns({own: F.hex(document), size: F.length(text)})
     removed = F.coalesce(F.col(found)["chars"], F.lit(0))
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < limits.min_words) | too_repetitive
@@ -74,7 +77,7 @@ def apply_quality_rules(
         "n_removed_chars": removed,
         "clean_text": F.when(removed == 0, text).otherwise(_without_lines(text, places)),
     }
-    joined = keyed.join(boilerplate, F.col(own) == F.col(found)["document"], "left")
+    joined = join_parent(keyed, boilerplate, own, "left", ["doc_id"], much_copied)
     return joined.withColumns(results).drop(found, own, size)
 
 
@@ -89,8 +92,8 @@ def text_statistics(text: Column) -> Column:
     return map_texts(text, _measure, f"struct<{fields}>")
 
 
-def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Per document that has boilerplate, the ``places`` of those lines and their ``chars``."""
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Per distinct document, its ``host``, its number of ``copies`` and its ``lines`` as hashes."""
 
     def describe(line: Column, place: Column) -> Column:
         content = normalised(line)
@@ -102,7 +105,12 @@ def _boilerplate(texts: DataFrame, limits: QualityLimits) -> DataFrame:
 
     described = F.transform(F.split("text", "\n"), describe)
     lines = F.filter(described, lambda entry: entry["line"].isNotNull()).alias("lines")
-    hashed = materialize(texts.select("document", "host", lines).dropDuplicates(["document"]))
+    copies = texts.select("document", "host", lines).groupBy("document", "host")
+    return copies.agg(F.count("*").alias("copies"), F.first("lines").alias("lines"))
+
+
+def _boilerplate(hashed: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per document that has boilerplate, the ``places`` of those lines and their ``chars``."""
     host_sizes = hashed.groupBy("host").agg(F.count("*").alias("host_documents"))
     repeated = materialize(
         hashed.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
