@@ -14,7 +14,14 @@ from wakeline.operators.asof import join_as_of
 from wakeline.operators.components import component_roots
 from wakeline.operators.joins import hot_keys, join_parent
 from wakeline.operators.latest import first_per_key, last_per_key
-from wakeline.operators.merge import as_versions, merge_versions, mirror_rows
+from wakeline.operators.merge import (
+    NEVER_STORED,
+    as_versions,
+    merge_versions,
+    mirror_rows,
+    overlay_rows,
+    overlay_versions,
+)
 from wakeline.operators.quantiles import exact_percentiles
 from wakeline.operators.rows import stack
 from wakeline.operators.sampling import draw
@@ -158,3 +165,24 @@ def test_versions_merge_alike_in_any_order_and_grouping(spark):
     pieces = [merged(as_versions(frame(spark, schema, changes[n::3]), "n")) for n in range(3)]
     rows = mirror_rows(merged(stack(pieces))).select("k", "v", "stamp", "_deleted")
     assert bag(rows) == bag(expected.values())
+
+
+def test_overlaying_newer_versions_equals_merging_and_shuffles_no_stored_row(spark, capsys):
+    def versions(numbers: range) -> DataFrame:
+        changes = [(rng.choice(keys), rng.choice("UD"), n % 3 or None, n, n) for n in numbers]
+        rows = frame(spark, "k string, op string, v int, stamp int, n int", changes)
+        return materialize(merge_versions(as_versions(rows, "n"), ["k"], ["stamp"]))
+
+    rng, keys, exists = random.Random(7), [None, *map(str, range(80))], f"NOT ({NEVER_STORED})"
+    stored, newer = versions(range(150)).where(exists), versions(range(150, 250))
+    overlaid = overlay_versions(stored, newer, ["k"], ["stamp"])
+    assert bag(overlaid) == bag(merge_versions(stored.union(newer), ["k"], ["stamp"]).where(exists))
+    overlaid.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_overlaid_rows_replace_those_of_their_key_even_if_it_is_null(spark):
+    stored = frame(spark, "k string, v int", [("a", 1), ("b", 1), (None, 1)])
+    newer = [("a", None), ("c", 2), (None, 2)]
+    overlaid = overlay_rows(stored, frame(spark, "k string, v int", newer), ["k"])
+    assert bag(overlaid) == bag([("b", 1), *newer])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.sql import quoted, struct_of
+from wakeline.operators.joins import join_null_safe
 
 # A key that has only ever been deleted has no image, and no row in the mirror.
 NEVER_STORED = "_image_rank IS NULL"
@@ -49,6 +50,27 @@ def merge_versions(versions: DataFrame, keys: Sequence[str], stamps: Sequence[st
     return merged.select(*keys, "_image.*", "_last.*").selectExpr(*map(quoted, versions.columns))
 
 
+def overlay_versions(
+    stored: DataFrame, newer: DataFrame, keys: Sequence[str], stamps: Sequence[str]
+) -> DataFrame:
+    """Merge two sides with one version per key, of which the ``newer`` always ranks higher.
+
+    That needs no aggregation: an image replaces the stored row, and a bare delete only marks it.
+    So of the newer side just the keys and marks are joined. Deletes of unknown keys are left out.
+    """
+    marks = ["_deleted", *stamps, "_rank"]
+    news = newer.selectExpr(*keys, f"{struct_of([*marks, '_image_rank'])} AS _newer")
+    remaining = join_null_safe(stored, news, keys, "left").where("_newer._image_rank IS NULL")
+    marked = {c: f"IF(_newer IS NULL, {c}, _newer.{c}) AS {c}" for c in map(quoted, marks)}
+    columns = [marked.get(c, c) for c in map(quoted, stored.columns)]
+    return remaining.selectExpr(*columns).unionByName(newer.where(f"NOT ({NEVER_STORED})"))
+
+
+def overlay_rows(stored: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newer rows, and the stored rows of all other keys."""
+    return join_null_safe(stored, newer.select(*keys), keys, "anti").unionByName(newer)
+
+
 def mirror_rows(versions: DataFrame) -> DataFrame:
     """Merged versions as readers see them."""
     return versions.where(f"NOT ({NEVER_STORED})").drop("_rank", "_image_rank")

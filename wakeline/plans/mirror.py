@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import moment, utc_now
 from wakeline.operators.changes import COMMIT_FIELD, screened_changes, typed_changes
 from wakeline.operators.latest import last_per_key
-from wakeline.operators.merge import NEVER_STORED, as_versions, merge_versions, version_columns
+from wakeline.operators.merge import (
+    NEVER_STORED,
+    as_versions,
+    merge_versions,
+    overlay_versions,
+    version_columns,
+)
 from wakeline.plans import savepoints
 from wakeline.plans.raw_log import (
     EVENTS,
@@ -58,7 +65,10 @@ _REJECTED = {name: type_ for name, type_ in QUARANTINE_COLUMNS.items() if name n
 # Commit order. Ties go by the place in the change files, since ids also reflect how a load was cut.
 _RUN_ORDER = ("commit_ts", "loaded_at", "_file", "row_no", "event_id")
 STORAGE = KeyedTables(
-    BY_ROW, lambda rows: merge_versions(rows, BY_ROW, ["_synced_at"]), removed=NEVER_STORED
+    BY_ROW,
+    partial(merge_versions, keys=BY_ROW, stamps=["_synced_at"]),
+    removed=NEVER_STORED,
+    overlay=partial(overlay_versions, stamps=["_synced_at"]),
 )
 
 
@@ -321,10 +331,14 @@ class Mirror:
             "IF(reason IS NULL, NULL, payload) AS payload",
             "IF(reason IS NULL, NULL, src_file) AS src_file",
             "IF(reason IS NULL, NULL, event_id) AS _alone",
+        )
+        # The run's time is added last, so that all runs share the compiled code for typing.
+        per_run = [] if run_time else ["loaded_at"]
+        stored = last_per_key(changes, [*BY_ROW, *per_run, "_alone"], _RUN_ORDER).selectExpr(
+            "* EXCEPT (commit_ts, _file, row_no)",
             f"{moment(run_time) if run_time else 'loaded_at'} AS _synced_at",
+            "event_id AS _event_id",
         )
-        winners = last_per_key(changes, [*BY_ROW, "_synced_at", "_alone"], _RUN_ORDER)
-        stored = winners.selectExpr("* EXCEPT (commit_ts, _file, row_no)", "event_id AS _event_id")
         versions = as_versions(stored, _rank(change))
         if not one_run:
             versions = merge_versions(versions, [*BY_ROW, "_alone"], ["_synced_at", *_REJECTED])

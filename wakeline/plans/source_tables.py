@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.clock import moment, utc_now
 from wakeline.operators.diff import snapshot_diff
 from wakeline.operators.latest import last_per_key
+from wakeline.operators.merge import overlay_rows
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import Part, Snapshot, TableStore, Transaction
 from wakeline.tables import ALL_TABLES, BY_ROW, ORDER_TABLES, TableSpec, names_of, sql_types
@@ -19,7 +20,10 @@ REPLAY_CURSOR = "replay.cursor"
 # ``cause`` is the key whose delete took a row with it.
 _CHANGE_COLUMNS = {"op": "string", "commit_ts": "timestamp_ntz", "cause": "string"}
 _STORAGE = KeyedTables(
-    BY_ROW, lambda rows: last_per_key(rows, BY_ROW, ["commit_ts"]), removed="op = 'D'"
+    BY_ROW,
+    lambda rows: last_per_key(rows, BY_ROW, ["commit_ts"]),
+    removed="op = 'D'",
+    overlay=overlay_rows,
 )
 
 

@@ -27,11 +27,15 @@ class KeyedTables:
     ``combine`` reduces rows to one per key and keeps their columns; combining its own output with
     further rows must give what combining all the rows at once gives. Combined rows that meet the
     condition ``removed`` stand for absent keys. Tables that are changed together have stacked rows.
+
+    Where a change always outranks what is stored, ``overlay(stored, changed, keys)`` can do the
+    work of ``combine`` in one pass over the stored rows.
     """
 
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     removed: str = "false"
+    overlay: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] | None = None
 
     def read(self, snapshot: Snapshot, *names: str, near: DataFrame | None = None) -> DataFrame:
         """The current rows of one table or of several stacked.
@@ -73,14 +77,15 @@ class KeyedTables:
             columns = change.columns(*counts)
             changed = change.scan(columns, [parts[name] for name in counts])
             folded = self._fold(change.scan(columns, touched), changed, combined)
-            self._write(change, folded, counts)
+            self._write(change, folded.where(f"NOT ({self.removed})"), counts)
 
     def _fold(self, stored: DataFrame, changed: DataFrame, combined: bool) -> DataFrame:
         """Only the rows of changed keys are combined. Spark broadcasts the keys if they are few."""
+        if self.overlay:
+            return self.overlay(stored, changed if combined else self.combine(changed), self.keys)
         keys = changed.select(*self.keys) if combined else changed.select(*self.keys).distinct()
         met, others = (join_null_safe(stored, keys, self.keys, how) for how in ("semi", "anti"))
-        folded = others.unionByName(self.combine(met.unionByName(changed)))
-        return folded.where(f"NOT ({self.removed})")
+        return others.unionByName(self.combine(met.unionByName(changed)))
 
     def _write(self, change: Transaction, rows: DataFrame, counts: Mapping[str, int]) -> None:
         routes = {name: f"{text(name)} || '.' || {self._bucket(n)}" for name, n in counts.items()}

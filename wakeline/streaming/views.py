@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.latest import last_per_key
+from wakeline.operators.merge import overlay_rows
 from wakeline.plans.raw_log import EVENT_COLUMNS, LAST_EVENT_ID, RawLog
 from wakeline.sources.keyed import KeyedTables
 from wakeline.sources.store import TableStore, Transaction
@@ -21,7 +22,7 @@ from wakeline.streaming.runner import follow, stream_commits
 
 def overwritten_by_key(keys: Sequence[str], removed: str = "false") -> KeyedTables:
     """Storage in which a key's row from the latest ``_version`` is the one that counts."""
-    return KeyedTables(keys, lambda rows: last_per_key(rows, keys, ["_version"]), removed)
+    return KeyedTables(keys, lambda rows: last_per_key(rows, keys, ["_version"]), removed, overlay_rows)
 
 
 class FoldedView(ABC):
