@@ -3,15 +3,16 @@
 No pairs are ever listed, however large a group is:
 
 1. Documents with equal sets of shingles are represented by one of them.
-2. Each document that shares a band bucket picks the best-connected one it meets as its *centre*.
-   Those with one centre form a *party*, which is cut into *blocks* of bounded size.
-3. A large party is compared with its centre first. Those linked to it are its *core*, a party of
+2. The documents of overfull band buckets move to buckets of their rarest shingles (``crowds``).
+3. Each document that shares a bucket picks the best-connected one it meets as its *centre*. Those
+   with one centre form a *party*, which is cut into *blocks* of bounded size.
+4. A large party is compared with its centre first. Those linked to it are its *core*, a party of
    their own, and need no comparing with each other.
-4. A document visits the blocks of the parties it shares a bucket with. The visits between two
+5. A document visits the blocks of the parties it shares a bucket with. The visits between two
    blocks are one *tile*, and a task returns only enough links to span the tile's groups.
 
-So the work is linear in a group that is near one original. It is quadratic only between documents
-that share a bucket without being linked to a common centre, as telling those apart must be.
+So the work is linear in a group that is near one original, and in one that merely shares a passage.
+It is quadratic only between documents that share even rare shingles, but no centre they link to.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.sql import struct_type
 from wakeline.llm.columns import with_fields
+from wakeline.llm.crowds import rare_shingle_seats
 from wakeline.llm.sketches import SKETCH_FIELDS, Sketcher
 from wakeline.llm.tasks import map_texts
 from wakeline.llm.tiles import compare_tiles
@@ -27,6 +29,7 @@ from wakeline.operators.joins import HotKeys, hot_keys, join_parent
 from wakeline.session import materialize
 
 BLOCK_SHINGLES = 250_000
+CROWD_SIZE = 1000
 
 # A document adds this to the load of its block beside its shingles, which limits their number.
 _DOCUMENT_LOAD = 100
@@ -34,7 +37,10 @@ _CHUNK_BYTES = 2 << 20
 
 
 def find_near_duplicates(
-    docs: DataFrame, sketcher: Sketcher = Sketcher(), block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    sketcher: Sketcher = Sketcher(),
+    block_shingles: int = BLOCK_SHINGLES,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, kept)`` per row ``(doc_id, text)``.
 
@@ -45,6 +51,8 @@ def find_near_duplicates(
     A text that is null or without words has an empty set and no links. Texts of any length count
     whole. Rows that share an id are one document, linked through any of its texts. A row without
     an id has no links and no component, and is kept. Other columns are ignored.
+
+    ``block_shingles`` and ``crowd_size``, above which a bucket is overfull, only divide the work.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sketch = map_texts(F.col("text"), sketcher.sketch, struct_type(SKETCH_FIELDS), _CHUNK_BYTES)
@@ -59,7 +67,8 @@ def find_near_duplicates(
         ["a"],
     )
     representatives = linkable.join(firsts, ["doc_id", "set_digest"], "left_semi")
-    near = _near_links(docs, representatives, sketcher, block_shingles)
+    seats = _seats(docs, representatives, sketcher, crowd_size)
+    near = _near_links(docs, representatives, seats, sketcher, block_shingles)
     roots = component_roots(copies.select("a", "b").unionByName(near))
     return sketches.join(roots, sketches["doc_id"] == roots["node"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
@@ -78,10 +87,9 @@ def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> Da
 
 
 def _near_links(
-    docs: DataFrame, sketches: DataFrame, sketcher: Sketcher, block_shingles: int
+    docs: DataFrame, sketches: DataFrame, seats: DataFrame, sketcher: Sketcher, block_shingles: int
 ) -> DataFrame:
     """Links ``(a, b)`` that connect whatever all the links between the sketched documents do."""
-    seats = _shared_buckets(sketches)
     hot_buckets = hot_keys(seats, "bucket")
     centred = _centres(seats, hot_buckets).join(sketches.drop("set_digest"), "doc_id")
     candidates = materialize(centred.join(docs, "doc_id"))
@@ -105,9 +113,19 @@ def _near_links(
     return core_links.unionByName(compare(visits))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``(bucket, doc_id, size)`` for the band buckets with more than one document."""
-    seats = sketches.select("doc_id", F.explode("bands").alias("bucket"))
+def _seats(docs: DataFrame, sketches: DataFrame, sketcher: Sketcher, crowd_size: int) -> DataFrame:
+    """``(bucket, doc_id, size)`` such that similar documents with an equal band share a bucket."""
+    banded = _shared_buckets(sketches.select("doc_id", F.explode("bands").alias("bucket")))
+    is_crowded = F.col("size") > crowd_size
+    if banded.where(is_crowded).isEmpty():
+        return banded
+    ids = materialize(banded.where(is_crowded).select("doc_id").distinct())
+    moved = materialize(rare_shingle_seats(docs.join(ids, "doc_id", "left_semi"), sketcher))
+    return banded.where(~is_crowded).unionByName(_shared_buckets(moved))
+
+
+def _shared_buckets(seats: DataFrame) -> DataFrame:
+    """The seats in buckets with more than one, and the ``size`` of their bucket."""
     sizes = materialize(seats.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     hot = hot_keys(sizes, "bucket", counted_as="size")
     return materialize(join_parent(seats, sizes, "bucket", "inner", ["doc_id"], hot))

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from wakeline.llm.arrays import odd_constants, scramble
+from wakeline.llm.arrays import bounds_of, odd_constants, scramble
 from wakeline.llm.tasks import structs
 from wakeline.llm.words import Shingles, Words
 
@@ -78,6 +78,13 @@ class Sketcher:
     def shingles(self, texts: pa.Array) -> Shingles:
         return Shingles(Words.of(pc.ascii_lower(texts)), self.width)
 
+    def hashed_sets(self, texts: pa.Array) -> pa.ListArray:
+        """The hashes of each text's distinct shingles."""
+        shingles = self.shingles(texts)
+        sets = shingles.sets(shingles.hashes())
+        bounds = bounds_of([len(own) for own in sets])
+        return pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """The ``SKETCH_FIELDS`` of each text; the digest is equal for equal sets of shingles."""
         shingles = self.shingles(texts)
