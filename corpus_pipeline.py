@@ -3,9 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the corpus folder.
 All but the last return the columns they were given, whatever further columns those include, and
 no rows give no rows. ``wakeline.llm`` describes the methods and their results in odd cases.
+
+As a job: ``spark-submit corpus_pipeline.py --corpus /data/corpus --out /data/prepared``.
 """
 
-from collections.abc import Callable
+import argparse
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,8 @@ from wakeline.llm.pii import find_personal_data
 from wakeline.llm.queries import DOMAIN_WEIGHTS, learn_labelled_domains, read_table
 from wakeline.llm.sketches import Sketcher
 from wakeline.llm.tokens import cut_into_pieces
-from wakeline.session import scratch_folder, scratch_scope
-from wakeline.sources.folder import literal_path
+from wakeline.session import build_session, scratch_folder, scratch_scope
+from wakeline.sources.folder import Folder, OwnFolder, literal_path
 
 # Below this score, most of a text's frequent n-grams occur in no learned language.
 MIN_LANGUAGE_SCORE = 0.3
@@ -95,13 +99,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each one's result as Parquet."""
-    rows = read_table(spark, sf_dir, "documents")
+    return run_into(spark, sf_dir, scratch_folder(spark, "pipeline"))[STAGES[-1][0]]
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """As ``run``, but keep every stage's result below ``out_dir``, and return them all by name.
+
+    A finished stage names its Parquet folder in ``<stage>.json``. Another call goes on after the
+    last of those, so a job that died repeats one stage at most. Changed documents need a new
+    ``out_dir``; one that was filled from another corpus folder raises ``ValueError``.
+    """
+    out, corpus = Folder(spark, out_dir), Folder(spark, sf_dir).path
+    rows, results = read_table(spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        path = f"{scratch_folder(spark, name)}/rows"
-        with scratch_scope(spark):
-            stage(spark, rows, sf_dir).write.parquet(path)
-        rows = spark.read.parquet(literal_path(path))
-    return rows
+        receipt = f"{name}.json"
+        if not out.exists(receipt):
+            attempt = OwnFolder(out, name)
+            with scratch_scope(spark):
+                stage(spark, rows, sf_dir).write.parquet(attempt.path)
+            out.publish(receipt, json.dumps({"corpus": corpus, "folder": attempt.name}).encode())
+        finished = json.loads(out.read_text(receipt))
+        if finished["corpus"] != corpus:
+            raise ValueError(f"{out.path} holds results for {finished['corpus']}")
+        rows = results[name] = spark.read.parquet(literal_path(f"{out.path}/{finished['folder']}"))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="the folder of documents and labels")
+    parser.add_argument("--out", required=True, help="the folder for the stages' results")
+    args = parser.parse_args(argv)
+    for name, rows in run_into(build_session(), args.corpus, args.out).items():
+        print(f"{name}: {rows.count()} rows")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -111,3 +142,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _select_rows(docs: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return select(_wrapped(docs)).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -69,6 +69,33 @@ def test_without_language_labels_only_texts_without_letters_go(spark, folder):
     assert bag(kept.select("text")) == bag([("é",)])
 
 
+def test_a_failed_job_resumes_at_the_stage_that_failed(folder, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def thin_out(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise OSError("made-up crash")
+        return docs.where(f"doc_id < {100 if len(calls) == 1 else 50}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", thin_out), ("second", thin_out)])
+    arguments = ["--corpus", folder, "--out", str(tmp_path)]
+    with pytest.raises(OSError):
+        corpus_pipeline.main(arguments)
+    for _ in range(2):
+        corpus_pipeline.main(arguments)
+        assert capsys.readouterr().out == "first: 101 rows\nsecond: 51 rows\n"
+    assert calls[1:] == [101, 101]
+
+
+def test_results_of_another_corpus_are_not_resumed(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", lambda spark, docs, sf_dir: docs)])
+    frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run_into(spark, folder, f"{tmp_path}/out")
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
