@@ -22,7 +22,9 @@ from wakeline.streaming.runner import follow, stream_commits
 
 def overwritten_by_key(keys: Sequence[str], removed: str = "false") -> KeyedTables:
     """Storage in which a key's row from the latest ``_version`` is the one that counts."""
-    return KeyedTables(keys, lambda rows: last_per_key(rows, keys, ["_version"]), removed, overlay_rows)
+    return KeyedTables(
+        keys, lambda rows: last_per_key(rows, keys, ["_version"]), removed, overlay_rows
+    )
 
 
 class FoldedView(ABC):
