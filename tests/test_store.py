@@ -1,6 +1,7 @@
 """Tables that change together, and scratch space."""
 
 import random
+import shutil
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
@@ -82,6 +83,22 @@ def test_old_versions_stay_readable_and_are_only_listed_as_obsolete(spark, store
     assert [store.snapshot(version).read("a").count() for version in (1, 2, 3)] == [1, 2, 3]
 
 
+def test_a_replaced_table_is_obsolete_though_one_written_with_it_lives_on(spark, store):
+    with store.transaction() as first:
+        schemas = dict.fromkeys("ab", {"id": "bigint"})
+        first.overwrite_routed(spark.range(5), "IF(id < 2, 'a', 'b')", schemas)
+    store.publish("a", spark.range(1))
+    (replaced,), together = first.parts["a"], [*first.parts["a"], *first.parts["b"]]
+    assert store.obsolete_folders() == [replaced.location(store.folder.path)]
+    assert store.obsolete_folders(keep_versions=2) == [] and store.holds(together)
+
+    # What a lifecycle rule would do.
+    shutil.rmtree(local_path(replaced.location(store.folder.path)))
+    now = store.snapshot()
+    assert not store.holds(together) and store.holds([*now.parts["a"], *now.parts["b"]])
+    assert (now.read("a").count(), now.read("b").count(), store.obsolete_folders()) == (1, 3, [])
+
+
 def test_a_column_can_be_added_but_not_retyped(spark, store):
     store.publish("a", spark.range(1))
     with store.transaction() as change:

@@ -54,8 +54,7 @@ def rewind(store: TableStore, change: Transaction, first_load: datetime) -> date
         if last_load < first_load or not _log_is_whole(change, point["position"]["through"]):
             break
         saved = {n.removesuffix(suffix): state.parts[n] for n in state.parts if n.endswith(suffix)}
-        folders = {"/".join(part.path.split("/")[:2]) for parts in saved.values() for part in parts}
-        if not all(map(store.folder.exists, folders)):
+        if not store.holds(part for parts in saved.values() for part in parts):
             break
         change.parts.update(saved)
         change.properties.update({MIRROR_POSITION: point["position"], _NEWEST: point["earlier"]})
