@@ -90,5 +90,14 @@ def test_dropping_keeps_all_columns_and_settles_odd_ids(spark):
     assert bag(result.select("doc_id", "text", "kept")) == bag((*row, "given") for row in kept)
 
 
+def test_dropping_settles_an_id_that_most_rows_share(spark, tiny_tasks):
+    kept = [(doc_id, prose(20, (doc_id, n))) for doc_id in (None, 7) for n in range(60)]
+    single = [(1, prose(20, 1)), (9, None)]
+    docs = texts_frame(spark, [*kept, *kept, *single, (8, kept[-1][1])]).select("text", "doc_id")
+    result = drop_near_duplicates(with_clashes(docs, "count", "_salt"))
+    assert result.columns[:4] == ["text", "doc_id", "count", "_salt"]
+    assert bag(result.select("doc_id", "text")) == bag(kept + single)
+
+
 def test_no_rows_give_none(spark):
     assert find_near_duplicates(texts_frame(spark, [])).isEmpty()

@@ -18,7 +18,7 @@ It is quadratic only between documents that share even rare shingles, but no cen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.sql import struct_type
+from wakeline.functions.sql import quoted, struct_type
 from wakeline.llm.columns import with_fields
 from wakeline.llm.crowds import rare_shingle_seats
 from wakeline.llm.sketches import SKETCH_FIELDS, Sketcher
@@ -78,12 +78,23 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns.
 
-    Of rows that are equal in id and text, one stays.
+    Of rows that are equal in id and text, one stays. Only rows whose id repeats or is null are
+    compared for that, and they are spread by their text.
     """
     dropped = find_near_duplicates(docs, sketcher).where("NOT kept").select("doc_id")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept.dropDuplicates(["doc_id", "text"]) if ids_repeat else kept
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1"))
+    hot = hot_keys(repeated, "doc_id", counted_as="count")
+
+    def by_id(ids: DataFrame, how: str, rows: DataFrame = docs) -> DataFrame:
+        found = join_parent(rows, ids.select("doc_id"), "doc_id", how, ["text"], hot)
+        return found.select(*map(quoted, docs.columns))
+
+    if repeated.isEmpty():
+        return by_id(dropped, "left_anti")
+    single = by_id(dropped.union(repeated.select("doc_id")), "left_anti")
+    several = by_id(repeated, "left_semi").union(docs.where("doc_id IS NULL"))
+    distinct = by_id(dropped, "left_anti", several.dropDuplicates(["doc_id", "text"]))
+    return single.where("doc_id IS NOT NULL").union(distinct)
 
 
 def _near_links(
