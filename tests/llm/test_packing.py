@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, prose, texts_frame, with_clashes
 from tests.support import bag, frame
+from wakeline.llm import tokens
 from wakeline.llm.packing import assemble_sequences, pack_pieces
 from wakeline.llm.packing_plan import fit_repeats, full_patterns, plan_sequences
 from wakeline.llm.tokens import cut_into_pieces, default_tokenizer, task_encoder
@@ -51,6 +52,25 @@ def test_sharing_work_between_words_changes_no_id(plain_tokenizer, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_bulk_encoding_changes_no_id_once_the_memory_is_full(plain_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    symbols = list(map(chr, range(0x600)))
+    shapes = ["{0}", "a{0}", "{0}é", "J{0}ß,", "{0}{0}σ", "a{0}"]
+    texts = [" ".join(map(shape.format, symbols)) for shape in shapes]
+    encoder = tokens.Encoder(default_tokenizer())
+    for text in [*texts, prose(30_000, 1, "de"), "é" * 5000, "42", ""]:
+        ids, _ = encoder(pa.array([text]))
+        assert ids.tolist() == plain_tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_an_added_token_inside_a_plain_word_is_still_found(tmp_path):
+    tokenizer, path = Tokenizer.from_file(default_tokenizer()), str(tmp_path / "added.json")
+    tokenizer.add_tokens(["qzx"])
+    tokenizer.save(path)
+    ids, _ = tokens.Encoder(path)(pa.array(["one aqzxb"]))
+    assert ids.tolist() == tokenizer.encode("one aqzxb", add_special_tokens=False).ids
+
+
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**12]), min_size=1, max_size=24))
 def test_a_plan_has_one_slot_for_each_piece(counts):

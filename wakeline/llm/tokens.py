@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a ``tokenizers`` vocabulary file that every executor can read."""
 
 import os
+import unicodedata
 import zlib
 from array import array
 from functools import cache
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from wakeline.llm.arrays import bounds_of, ranges
 from wakeline.llm.tasks import map_texts, structs, utf8
@@ -26,6 +28,13 @@ _SHORT_WORD_BYTES = 32
 _ENDINGS = ".,;:!?#$%&*"
 _PROBE = "".join(f"Word{mark} AND{mark * 3} " for mark in _ENDINGS)
 _PROBE += "It's 42,  Größe\tof\nthe\r\n«été» .\x0b\x0c漢字 a"
+# Small Latin, Greek and Cyrillic letters, which stay as they are beside each other.
+_PLAIN_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x500))
+    if unicodedata.category(letter) == "Ll" and unicodedata.is_normalized("NFC", letter)
+)
+_PLAIN_PROBE = [*_PLAIN_LETTERS, _PLAIN_LETTERS, "word", "its", "cannot", "größe"]
 
 
 def default_tokenizer() -> str:
@@ -46,6 +55,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size: int = self._tokenizer.get_vocab_size()
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._bare_model = _BareModel.of(self._tokenizer)
         whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
         self._by_word = whole == b"".join(words)
         self._by_stem = words == self._recall_by_stem(pa.array(_PROBE.split())).to_pylist()
@@ -68,11 +78,11 @@ class Encoder:
         return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], nothing)
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """Each word's ids. Frequent words turn up early, so the first short ones are remembered."""
+        """The ids of distinct words. Frequent ones come early, so the first short ones are kept."""
         words = words.cast(pa.large_binary())
-        places = pc.index_in(words, self._known_words)
+        places = _places(words, self._known_words)
         new = words.filter(places.is_null())
-        fresh = pa.array(self._encode(new.to_pylist()), pa.large_binary())
+        fresh = self._encode_words(new)
         encoded = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), fresh)
         if room := REMEMBERED_WORDS - len(self._known_words):
             short = pc.less_equal(pc.binary_length(new), _SHORT_WORD_BYTES)
@@ -80,6 +90,16 @@ class Encoder:
             self._known_ids = pa.concat_arrays([self._known_ids, fresh.filter(short)[:room]])
         return encoded
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._bare_model:
+            return pa.array(self._encode(words.to_pylist()), words.type)
+        texts = words.view(pa.large_string())
+        plain = _is_plain(texts)
+        others = pc.invert(plain)
+        singly = pa.array(self._encode(words.filter(others).to_pylist()), words.type)
+        in_bulk = self._bare_model.encode(texts.filter(plain))
+        return pc.replace_with_mask(pc.replace_with_mask(words, others, singly), plain, in_bulk)
+
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         encoded = []
         for start in range(0, len(texts), _CALL_SIZE):
@@ -89,10 +109,58 @@ class Encoder:
         return encoded
 
 
+class _BareModel:
+    """A tokenizer's model alone, for words of plain letters, which need no normalising.
+
+    Thousands of words go in as one text, and their ids are told apart by the tokens that end one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_BareModel | None":
+        """None unless the model marks word ends and reads such words as the tokenizer does."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if not suffix or any(mark.isalpha() for mark in (suffix, *added)):
+            return None
+        model = cls(tokenizer, suffix)
+        results = tokenizer.encode_batch_fast(_PLAIN_PROBE, add_special_tokens=False)
+        expected = [array("I", result.ids).tobytes() for result in results]
+        return model if model.encode(pa.array(_PLAIN_PROBE)).to_pylist() == expected else None
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        ids = array("I")
+        for start in range(0, len(words), _CALL_SIZE):
+            text = " ".join(words[start : start + _CALL_SIZE].to_numpy(zero_copy_only=False))
+            ids.extend(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, "I")]) + 1
+        buffers = [None, pa.py_buffer(np.append(0, ends * ids.itemsize)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+
+
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")
+
+
+def _places(words: pa.Array, known: pa.Array) -> pa.Array:
+    """Where each distinct word is among the known ones, or null. The hash table is of the few."""
+    found = pc.index_in(known, words)
+    places = np.full(len(words), -1)
+    places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+    return pa.array(places, mask=places < 0)
+
+
 def _stems_and_endings(words: pa.Array) -> pa.Array:
     """All words without the punctuation after a last ASCII letter, and then those endings.
 
-    Stems of only ASCII letters are lower-cased; with others, that could change how they compose.
+    A to Z are lower-cased among plain letters; beside others, that could change how they compose.
     """
     sizes = pc.binary_length(words).to_numpy()
     bounds = bounds_of(sizes)
@@ -102,7 +170,10 @@ def _stems_and_endings(words: pa.Array) -> pa.Array:
     offsets = np.repeat(bounds, 2)[:-1]
     offsets[1::2] = np.where(after_letter & (cuts > bounds[:-1]), cuts, bounds[1:])
     halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), data)
-    folded = pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves)
+    lowered = pc.ascii_lower(halves)
+    changed = pc.not_equal(lowered, halves)
+    safe = pc.replace_with_mask(changed, changed, _is_plain(lowered.filter(changed)))
+    folded = pc.if_else(safe, lowered, halves)
     return folded.take(np.arange(len(halves)).reshape(-1, 2).T.ravel())
 
 
