@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, split_words, texts_frame, with_clashes
-from tests.support import bag
+from tests.support import bag, frame
 from wakeline.llm import near_duplicates
 from wakeline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from wakeline.llm.sketches import Sketcher
@@ -90,10 +90,12 @@ def test_dropping_keeps_all_columns_and_settles_odd_ids(spark):
     assert bag(result.select("doc_id", "text", "kept")) == bag((*row, "given") for row in kept)
 
 
-def test_dropping_settles_an_id_that_most_rows_share(spark, tiny_tasks):
+def test_dropping_settles_an_id_that_most_rows_share(spark, tiny_tasks, monkeypatch):
+    verdicts = frame(spark, "doc_id bigint, kept boolean", [(7, True), (8, False), (8, False)])
+    monkeypatch.setattr(near_duplicates, "find_near_duplicates", lambda docs, sketcher: verdicts)
     kept = [(doc_id, prose(20, (doc_id, n))) for doc_id in (None, 7) for n in range(60)]
-    single = [(1, prose(20, 1)), (9, None)]
-    docs = texts_frame(spark, [*kept, *kept, *single, (8, kept[-1][1])]).select("text", "doc_id")
+    single, copies = [(1, prose(20, 1)), (9, None)], [(8, text) for _, text in kept[-10:]]
+    docs = texts_frame(spark, [*kept, *kept, *single, *copies]).select("text", "doc_id")
     result = drop_near_duplicates(with_clashes(docs, "count", "_salt"))
     assert result.columns[:4] == ["text", "doc_id", "count", "_salt"]
     assert bag(result.select("doc_id", "text")) == bag(kept + single)
