@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.sql import evaluated_once
 from wakeline.operators.joins import join_null_safe
 from wakeline.session import materialize, shuffle_partitions
 
@@ -184,7 +185,9 @@ class Timeline:
         for bit in reversed(range(most.bit_length())):
             passed = f"get(_cuts, _slice + {2**bit - 1}) <= {self._position}"
             rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {2**bit}, 0)"))
-        return replace(self, frame=rows.drop("_cuts"), is_cut=True)
+        # A filter on the slice would otherwise get a copy of the search that doubles at each step.
+        rows = rows.selectExpr("* EXCEPT (_cuts, _slice)", evaluated_once({"_slice": "_slice"}))
+        return replace(self, frame=rows, is_cut=True)
 
 
 def _slice_length(size: int, partitions: int) -> int:

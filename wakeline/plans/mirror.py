@@ -31,8 +31,9 @@ from wakeline.plans.raw_log import (
     RawLog,
 )
 from wakeline.plans.run_history import MERGE_TASK, SKIPPED, SUCCEEDED, RunHistory
+from wakeline.session import for_each
 from wakeline.sources.keyed import KeyedTables, append_part
-from wakeline.sources.store import Snapshot, Transaction
+from wakeline.sources.store import Part, Snapshot, Transaction
 from wakeline.tables import (
     ALL_TABLES,
     BY_ROW,
@@ -98,8 +99,9 @@ class UnreadableNumbers(ValueError):
 class Mirror:
     """Mirror tables in the same store as their raw log.
 
-    A run reduces the pending events of all tables in one pass, and folds the winners into the
-    buckets they touch. It commits the tables, the quarantine and the consumed position together.
+    A run reduces the pending events, those of busy tables side by side and the rest in one pass,
+    and folds the winners into the buckets they touch. It commits the tables, the quarantine and
+    the consumed position together.
     """
 
     def __init__(self, log: RawLog, tables: Sequence[TableSpec] = ALL_TABLES):
@@ -144,7 +146,7 @@ class Mirror:
             change.properties.setdefault(_ADDED_TABLES, {})[table.name] = table.keys
             events = self.log.events(at=change, tables=[table.name])
             consumed = events.where(self.position(change).condition())
-            self._merge(change, consumed, [table], run_time, one_run=True)
+            self._merge(change, {(table,): consumed}, run_time, one_run=True)
 
         self.store.retrying(backfill)
 
@@ -257,8 +259,8 @@ class Mirror:
         new = self._next_position(change, loaded_before)
         if new == self.position(change):
             return MergeRun(SKIPPED), None
-        taken = self.pending(change).where(new.condition())
-        counts = _check_numbers(self._due(change, new), self.tables(change)) if strict else {}
+        taken, tables = self.pending(change).where(new.condition()), self.tables(change)
+        counts = _check_numbers(self._due(change, new, tables), tables) if strict else {}
         if run_time:
             savepoints.seal(change)
             self._advance(change, new, run_time)
@@ -286,9 +288,9 @@ class Mirror:
         savepoints.save(change, names, max(last, undone or last))
         self._advance(change, new, one_run=first == last and not undone)
 
-    def _due(self, state: Snapshot, new: Position) -> DataFrame:
-        """The mirrored tables' events between the current position and a new one."""
-        pending = self.log.beyond(self.position(state), state, names_of(self.tables(state)))
+    def _due(self, state: Snapshot, new: Position, tables: Sequence[TableSpec]) -> DataFrame:
+        """The tables' events between the current position and a new one."""
+        pending = self.log.beyond(self.position(state), state, names_of(tables))
         return pending.where(new.condition())
 
     def _advance(
@@ -298,7 +300,9 @@ class Mirror:
         run_time: datetime | None = None,
         one_run: bool = True,
     ) -> None:
-        self._merge(change, self._due(change, new), self.tables(change), run_time, one_run)
+        passes = self.log.passes(self.position(change), change, self.tables(change))
+        due = {tables: self._due(change, new, tables) for tables in passes}
+        self._merge(change, due, run_time, one_run)
         change.properties[MIRROR_POSITION] = asdict(new)
 
     def _next_position(self, state: Snapshot, loaded_before: datetime | None) -> Position:
@@ -318,35 +322,51 @@ class Mirror:
     def _merge(
         self,
         change: Transaction,
-        events: DataFrame,
-        tables: Sequence[TableSpec],
+        events: Mapping[tuple[TableSpec, ...], DataFrame],
         run_time: datetime | None,
         one_run: bool,
     ) -> None:
-        # A rejected event keeps its text and forms a group of its own, so that it reaches the
-        # quarantine in the same pass. The others shed their text before the shuffle.
-        changes = screened_changes(events, tables).selectExpr(
-            "* EXCEPT (payload, src_file)",
-            "IF(row_no IS NULL, NULL, src_file) AS _file",
-            "IF(reason IS NULL, NULL, payload) AS payload",
-            "IF(reason IS NULL, NULL, src_file) AS src_file",
-            "IF(reason IS NULL, NULL, event_id) AS _alone",
-        )
-        # The run's time is added last, so that all runs share the compiled code for typing.
-        per_run = [] if run_time else ["loaded_at"]
-        stored = last_per_key(changes, [*BY_ROW, *per_run, "_alone"], _RUN_ORDER).selectExpr(
-            "* EXCEPT (commit_ts, _file, row_no)",
-            f"{moment(run_time) if run_time else 'loaded_at'} AS _synced_at",
-            "event_id AS _event_id",
-        )
-        versions = as_versions(stored, _rank(change))
-        if not one_run:
-            versions = merge_versions(versions, [*BY_ROW, "_alone"], ["_synced_at", *_REJECTED])
-        route = f"IF(reason IS NULL, src_table, '{QUARANTINE}')"
-        parts = change.write_routed(versions.drop("_alone"), route)
-        if QUARANTINE in parts:
-            append_part(change, QUARANTINE, parts.pop(QUARANTINE))
-        STORAGE.add_parts(change, parts, combined=True)
+        """Merge each group of tables with its events. All groups share the quarantine."""
+
+        def merge_group(tables: tuple[TableSpec, ...]) -> Part | None:
+            versions = _winners(events[tables], tables, _rank(change), run_time, one_run)
+            parts = change.write_routed(versions, f"IF(reason IS NULL, src_table, '{QUARANTINE}')")
+            rejected = parts.pop(QUARANTINE, None)
+            STORAGE.add_parts(change, parts, combined=True)
+            return rejected
+
+        for part in filter(None, for_each(self.store.spark, list(events), merge_group)):
+            append_part(change, QUARANTINE, part)
+
+
+def _winners(
+    events: DataFrame,
+    tables: Sequence[TableSpec],
+    rank: str,
+    run_time: datetime | None,
+    one_run: bool,
+) -> DataFrame:
+    """One version for each key of the events, and every rejected event with its ``reason``."""
+    # A rejected event keeps its text and forms a group of its own, so that it reaches the
+    # quarantine in the same pass. The others shed their text before the shuffle.
+    changes = screened_changes(events, tables).selectExpr(
+        "* EXCEPT (payload, src_file)",
+        "IF(row_no IS NULL, NULL, src_file) AS _file",
+        "IF(reason IS NULL, NULL, payload) AS payload",
+        "IF(reason IS NULL, NULL, src_file) AS src_file",
+        "IF(reason IS NULL, NULL, event_id) AS _alone",
+    )
+    # The run's time is added last, so that all runs share the compiled code for typing.
+    per_run = [] if run_time else ["loaded_at"]
+    stored = last_per_key(changes, [*BY_ROW, *per_run, "_alone"], _RUN_ORDER).selectExpr(
+        "* EXCEPT (commit_ts, _file, row_no)",
+        f"{moment(run_time) if run_time else 'loaded_at'} AS _synced_at",
+        "event_id AS _event_id",
+    )
+    versions = as_versions(stored, rank)
+    if not one_run:
+        versions = merge_versions(versions, [*BY_ROW, "_alone"], ["_synced_at", *_REJECTED])
+    return versions.drop("_alone")
 
 
 def _declaration(table: TableSpec) -> tuple:

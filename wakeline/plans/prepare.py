@@ -56,12 +56,17 @@ class Preparation:
     batches: int
     source_version: int
 
-    def rows(self, source: SourceTables) -> DataFrame:
-        """What was written, read back from the tables and the files, with ``batch_no``."""
+    def rows(self, source: SourceTables, columns: Sequence[str] | None = None) -> DataFrame:
+        """What was written, read back from the tables and the files, with ``batch_no``.
+
+        ``columns`` narrows the source columns that are read.
+        """
+        columns = list(columns_of(source.tables) if columns is None else columns)
         loaded = source.read(at=source.store.snapshot(self.source_version))
-        entries = batch_entries(read_batch_files(source.spark, self.batch_folder))
+        files = read_batch_files(source.spark, self.batch_folder)
+        entries = batch_entries(files, [table.narrowed(columns) for table in ORDER_TABLES])
         both = stack([loaded.selectExpr("*", "0L AS batch_no"), entries])
-        return both.select(*ROW_ID, "batch_no", *columns_of(source.tables))
+        return both.select(*ROW_ID, "batch_no", *columns)
 
 
 def _fates(lines: DataFrame, split: Split) -> DataFrame:
@@ -121,7 +126,8 @@ def prepare(
     batch_folder = OwnFolder(Folder(source.spark, output_folder), "batches")
     with source.store.transaction() as change:
         change.remove_on_failure(batch_folder)
-        lines = _fates(materialize(distinct_lines(export)), split)
+        # Stored, or each of the three writes would shuffle all lines to their orders again.
+        lines = materialize(_fates(materialize(distinct_lines(export)), split))
         initial, later = lines.where("batch_no = 0"), lines.where("batch_no > 0")
         writes = [
             lambda: write_batch_files(later, batch_folder.path, source.order_tables),

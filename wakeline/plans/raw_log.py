@@ -1,6 +1,7 @@
 """The raw log: every record of every change file, loaded once and kept as it came."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -9,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import interval_end, moment
-from wakeline.functions.documents import text_field
 from wakeline.functions.paths import DEFAULT_SCHEMA, is_loadable, table_of
 from wakeline.functions.sql import one_of, text
-from wakeline.operators.changes import OP_FIELD, load_winners, screened_changes, usable_changes
+from wakeline.operators.changes import load_winners, screened_changes, usable_changes
 from wakeline.operators.joins import hot_keys, join_parent
 from wakeline.operators.timeline import Timeline, running_sum
 from wakeline.session import materialize, spread_if_small
-from wakeline.sources.change_files import list_change_files, read_change_files
+from wakeline.sources.change_files import list_change_files, read_change_files, with_stated_op
 from wakeline.sources.folder import Folder
 from wakeline.sources.keyed import append_rows
 from wakeline.sources.store import Part, Snapshot, TableStore, Transaction
@@ -24,6 +24,8 @@ from wakeline.tables import ALL_TABLES, BY_ROW, TableSpec, names_of
 
 LOAD_INTERVAL = timedelta(minutes=10)
 RETENTION = timedelta(days=7)
+# From this size, a table's pending events repay a job of their own.
+OWN_PASS_BYTES = 16 << 20
 
 EVENTS = "raw_events"
 LOADED_FILES = "loaded_files"
@@ -121,6 +123,22 @@ class RawLog:
         """The events that a reader at that position has not consumed."""
         return self.events(position.through, at, tables).where(f"NOT {position.condition()}")
 
+    def passes(
+        self, position: Position, at: Snapshot, tables: Sequence[TableSpec]
+    ) -> list[tuple[TableSpec, ...]]:
+        """Group the tables for working off the events ``beyond`` a position.
+
+        A table with many events goes alone, so that its rows need not carry the columns of all
+        others. Where the tables share a part they stay together, and that part is read once.
+        """
+        sizes = Counter()
+        for part in at.parts[EVENTS]:
+            if position.through is None or part.notes["last_event_id"] > position.through:
+                sizes[part.notes.get("table")] += part.size
+        large = [] if None in sizes else [t for t in tables if sizes[t.name] >= OWN_PASS_BYTES]
+        others = tuple(table for table in tables if table not in large)
+        return [(table,) for table in large] + ([others] if others else [])
+
     def last_event_id(self) -> int | None:
         return self.store.snapshot().properties.get(LAST_EVENT_ID)
 
@@ -174,13 +192,13 @@ class RawLog:
         A record belongs to the load at the first clock mark after its arrival, whenever that load
         actually runs, so stops and restarts do not show in the log.
         """
-        op = text_field("payload", OP_FIELD)
         events = (
-            records.where(is_loadable("file_path", self.schema))
+            with_stated_op(records)
+            .where(is_loadable("file_path", self.schema))
             .withColumn("src_table", table_of("file_path", self.schema))
             .selectExpr(
                 "src_table",
-                f"coalesce({op}, 'I') AS op",
+                "coalesce(stated_op, 'I') AS op",
                 "payload",
                 "file_path AS src_file",
                 f"{interval_end('arrived_at', self.interval)} AS loaded_at",

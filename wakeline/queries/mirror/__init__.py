@@ -66,7 +66,7 @@ def csv_to_mirror_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order tables' mirror rows after the whole chain, each with the batch that brought it."""
     export = Dataset(spark, data_dir).export(ORDER_TABLES)
     chain = run_chain(spark, export, scratch_folder(spark, "chain"), Split(batch_size=50))
-    batches = chain.preparation.rows(chain.source).select(*ROW_ID, "batch_no")
+    batches = chain.preparation.rows(chain.source, columns=[])
     mirrored = chain.mirror.rows().join(batches, BY_ROW, "left")
     return mirrored.select(*ROW_ID, "batch_no", *columns_of(ORDER_TABLES), "_deleted")
 

@@ -6,6 +6,7 @@ Each is one JSON object with the arrays ``orders``, ``order_items`` and ``order_
 
 import json
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,26 @@ BATCH_NO = f"try_cast(regexp_extract(file_name, {_BATCH_NAME}, 1) AS BIGINT)"
 # Enough to tell whether a body can be read.
 _ANY_CONTENT = (ORDERS.narrowed([]),)
 
+# Spark counts every file as several megabytes, so its splits hold only a few dozen small batches.
+_SPLITS_PER_TASK = 8
+_TASKS_PER_CORE = 2
+_RENAMES_PER_ACTION = 100
+# Local checksum files would be left behind by the renaming, and cost as much to create as a batch.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def read_batch_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The folder's files as ``(file_name, body)``."""
     reader = spark.readStream.options(**EVERY_FILE) if streaming else spark.read
     files = reader.text(literal_path(folder), wholetext=True)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
+    files = files.selectExpr("_metadata.file_name AS file_name", "value AS body")
+    if streaming:
+        return files
+    fewest = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return files.coalesce(max(fewest, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
 
 def batch_schema(tables: Sequence[TableSpec]) -> dict[str, str]:
@@ -119,12 +134,16 @@ def write_batch_files(
     target = Folder(rows.sparkSession, folder)
     staging = OwnFolder(target, "_staging")
 
-    def give_name(partition: str) -> None:
-        (file,), number = staging.names(partition), int(partition.removeprefix("batch_no="))
-        staging.hand_over(f"{partition}/{file}", target, f"batch_{number:05d}.json")
+    def give_names(partitions: Sequence[str]) -> None:
+        for partition in partitions:
+            (file,), number = staging.names(partition), int(partition.removeprefix("batch_no="))
+            staging.hand_over(f"{partition}/{file}", target, f"batch_{number:05d}.json")
 
     try:
-        lines.write.option("maxRecordsPerFile", 0).partitionBy("batch_no").text(staging.path)
-        return len(for_each(rows.sparkSession, staging.names(), give_name))
+        writer = lines.write.options(**(_WITHOUT_CHECKSUMS if staging.is_local else {}))
+        writer.option("maxRecordsPerFile", 0).partitionBy("batch_no").text(staging.path)
+        written = staging.names()
+        for_each(rows.sparkSession, list(batched(written, _RENAMES_PER_ACTION)), give_names)
+        return len(written)
     finally:
         staging.remove()

@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.clock import from_micros
+from wakeline.functions.documents import text_field
 from wakeline.functions.paths import is_loadable, table_folder, table_of
 from wakeline.functions.sql import quoted
 from wakeline.operators.changes import COMMIT_FIELD, OP_FIELD
@@ -77,7 +78,8 @@ def list_change_files(landing: Folder, schema: str, streaming: bool = False) ->
 def read_change_files(files: DataFrame, landing: Folder, schema: str) -> Iterator[DataFrame]:
     """The listed files' records as ``(file_path, row_no, arrived_at, payload)``, in instalments.
 
-    The payload is the whole record, so columns that no table declares reach the raw log too.
+    The payload is the whole record, so columns that no table declares reach the raw log too. Each
+    record also has its ``stated_op``.
     """
     spark = landing.spark
     listed = files.select(table_of("src_file", schema), "path").orderBy("path").toLocalIterator()
@@ -89,6 +91,13 @@ def read_change_files(files: DataFrame, landing: Folder, schema: str) -> Iterato
         yield reduce(DataFrame.union, (_records(s, landing) for group in scans for s in group))
 
 
+def with_stated_op(records: DataFrame) -> DataFrame:
+    """Give records the op in their payload as ``stated_op``, unless they came with it."""
+    if "stated_op" in records.columns:
+        return records
+    return records.selectExpr("*", f"{text_field('payload', OP_FIELD)} AS stated_op")
+
+
 def _scan(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """Scan the files together, or apart where they disagree on the type of a column."""
     try:
@@ -101,17 +110,23 @@ def _scan(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
 
 
 def _records(scan: DataFrame, landing: Folder) -> DataFrame:
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    # This runs for every record, and most paths have nothing to decode.
+    uri = "_metadata.file_path"
+    path = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
     fields = [
         f"{_without_exponent(name)} AS {name}" if type_ in ("float", "double") else name
         for name, type_ in ((quoted(name), type_) for name, type_ in scan.dtypes)
     ]
-    return scan.selectExpr(
+    # Only an op of another type than text has to be read back from the payload.
+    op = {"string": OP_FIELD, None: "string(NULL)"}.get(dict(scan.dtypes).get(OP_FIELD))
+    records = scan.selectExpr(
         f"{_below(landing, path)} AS file_path",
         "_metadata.row_index + 1 AS row_no",
         f"{from_micros('unix_micros(_metadata.file_modification_time)')} AS arrived_at",
         f"to_json(struct({', '.join(fields)}), {_JSON_OPTIONS}) AS payload",
+        *([f"make_valid_utf8({op}) AS stated_op"] if op else []),
     )
+    return with_stated_op(records)
 
 
 def _without_exponent(number: str) -> str:

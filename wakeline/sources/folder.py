@@ -2,7 +2,9 @@
 
 import os
 import re
+import shutil
 import uuid
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -17,7 +19,10 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """Listings and small text files through the session's Hadoop file system."""
+    """Listings and small text files through the session's Hadoop file system.
+
+    A mounted folder is listed and renamed directly, which saves many calls into the JVM per file.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -33,6 +38,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    @cached_property
+    def _directory(self) -> str:
+        """The path without its scheme, as the operating system knows a mounted folder."""
+        return self._at().toUri().getPath()
+
     def create(self) -> None:
         self._files.mkdirs(self._at())
 
@@ -41,9 +51,11 @@ class Folder:
 
     def names(self, within: str = "") -> list[str]:
         """The entries of the folder or a subfolder, without those that Spark treats as hidden."""
-        if not self.exists(within):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._at(within)))
+        if self.is_local and os.path.isdir(directory := f"{self._directory}/{within}"):
+            names = os.listdir(directory)
+        else:
+            entries = self._files.listStatus(self._at(within)) if self.exists(within) else []
+            names = [status.getPath().getName() for status in entries]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, name: str = "") -> int:
@@ -74,7 +86,7 @@ class Folder:
             if self.is_local:
                 # A local rename would overwrite what another writer has just published.
                 os.link(*(self._at(own).toUri().getPath() for own in (draft, name)))
-            elif not self._files.rename(self._at(draft), self._at(name)):
+            elif not self._rename(draft, self, name):
                 raise OSError(f"cannot create {self.path}/{name}")
         except (OSError, Py4JJavaError) as error:
             if self.exists(name):
@@ -83,6 +95,9 @@ class Folder:
         finally:
             self._files.delete(self._at(draft), False)
 
+    def _rename(self, name: str, target: "Folder", new_name: str) -> bool:
+        return self._files.rename(self._at(name), target._at(new_name))
+
 
 class OwnFolder(Folder):
     """A uniquely named folder made by this process: the only kind that can be removed."""
@@ -96,9 +111,12 @@ class OwnFolder(Folder):
 
     def hand_over(self, name: str, target: Folder, new_name: str) -> None:
         """Give one of the folder's files a name of its own elsewhere, where it appears whole."""
-        # The local file system would take its checksum file along, and reject any later edit.
-        files = self._files.getRawFileSystem() if self.is_local else self._files
-        if target.exists(new_name) or not files.rename(self._at(name), target._at(new_name)):
+        if self.is_local and target.is_local:
+            # Hadoop's rename would take the checksum file along, and reject any later edit.
+            if os.path.exists(destination := f"{target._directory}/{new_name}"):
+                raise FileExistsError(f"cannot create {target.path}/{new_name}")
+            shutil.move(f"{self._directory}/{name}", destination)
+        elif target.exists(new_name) or not self._rename(name, target, new_name):
             raise OSError(f"cannot create {target.path}/{new_name}")
 
     def remove_at_exit(self) -> None:
