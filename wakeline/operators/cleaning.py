@@ -71,8 +71,14 @@ def agreed_rows(by_key: DataFrame) -> DataFrame:
 
 
 def clean_rows(export: Export) -> DataFrame:
-    """The export as stacked rows, one per key."""
-    return agreed_rows(rows_by_key(typed_lines(export), list(export)))
+    """The export as stacked rows, one per key.
+
+    The tables are stacked last, so that each is sorted and shuffled with only its own columns.
+    """
+    return stack(
+        agreed_rows(rows_by_key(typed_lines({table: lines}), [table]))
+        for table, lines in export.items()
+    )
 
 
 def distinct_lines(export: Export) -> DataFrame:

@@ -30,6 +30,9 @@ from wakeline.sources.folder import Folder, literal_path
 from wakeline.sources.store import TableStore
 from wakeline.tables import BY_ROW, ROW_ID, TableSpec, columns_of
 
+# A file is read by one task, so a full load is cut into files that spread evenly over the cores.
+FULL_LOAD_FILE_ROWS = 100_000
+
 # Per table, the number of its latest full load and the source version that it is captured up to.
 _PROGRESS = "capture.tables"
 _LAST_NUMBER = "capture.last_number"
@@ -76,7 +79,8 @@ class Capture:
             table: self.source.read(table, at=state).selectExpr("*", "'I' op", f"{as_of} commit_ts")
             for table in tables or self.tables
         }
-        write_change_files(inserts, self.landing, self.schema, f"{FULL_LOAD_PREFIX}{number:08d}")
+        prefix = f"{FULL_LOAD_PREFIX}{number:08d}"
+        write_change_files(inserts, self.landing, self.schema, prefix, FULL_LOAD_FILE_ROWS)
         with self.store.transaction() as change:
             progress = change.properties.setdefault(_PROGRESS, {})
             for table in inserts:

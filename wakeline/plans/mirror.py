@@ -214,6 +214,14 @@ class Mirror:
             self.history.record_loads(MERGE_TASK, taken, started)
         return run
 
+    def close_loads(self) -> None:
+        """Declare the loads that have been merged complete, so that they are never merged anew.
+
+        Events that still turn up in the same interval form a later run. That suits a new full
+        load, which is newer than all that came before it.
+        """
+        self.store.retrying(savepoints.seal)
+
     def rebuild(self, run_time: datetime, force: bool = False) -> None:
         """Replace all tables by a single run over the whole log, and mark the log as consumed.
 

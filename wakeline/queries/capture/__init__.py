@@ -44,6 +44,7 @@ def recapture_selected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     load_and_sync(full_load_snapshot(data.events(), ALL_TABLES), EVERY_TABLE)
     end_of_first = mirror.log.last_event_id() or 0
+    mirror.close_loads()
     retaken = names_of(load_and_sync(clean_rows(data.export()), RECAPTURE_RULES).tables)
     return STORAGE.read(mirror.store.snapshot(), *names_of(ALL_TABLES)).selectExpr(
         *ROW_ID,

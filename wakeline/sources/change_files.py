@@ -33,18 +33,24 @@ _JSON_OPTIONS = (
 
 
 def write_change_files(
-    changes: Mapping[TableSpec, DataFrame], landing: Folder, schema: str, prefix: str
+    changes: Mapping[TableSpec, DataFrame],
+    landing: Folder,
+    schema: str,
+    prefix: str,
+    rows_per_file: int = 0,
 ) -> None:
     """Add each table's changes, with ``op`` and ``commit_ts``, to its folder as ``<prefix>-…``.
 
     They are written out of sight first, so nothing lands unless every table could be written.
+    Without ``rows_per_file``, each partition becomes one file.
     """
     staging = OwnFolder(landing, "_staging")
 
     def write(table: TableSpec) -> None:
         header = [f"op AS {OP_FIELD}", f"commit_ts AS {COMMIT_FIELD}"]
         records = changes[table].selectExpr(*header, *table.columns)
-        records.write.parquet(f"{staging.path}/{table.name}")
+        writer = records.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{staging.path}/{table.name}")
 
     def land(table: TableSpec) -> None:
         target = landing / table_folder(schema, table.name)

@@ -3,6 +3,9 @@
 A table lies in *buckets* by the hash of its first key, a part for each. A change is folded into
 the buckets that it touches before it is committed. The buckets double in number as the table
 grows, so a change costs at most a bucket per key, however long the table's history is.
+
+A first fill, or a change of about the table's size, stays as it was written. The table is dealt
+into buckets by the next smaller change.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +21,8 @@ BUCKET_BYTES = 64 << 20
 # Every commit lists all parts. A table that needs more gets larger buckets, of several files each.
 MAX_BUCKETS = 1 << 14
 MAX_PARTS = 16
+# A change with this share of its table's bytes counts as a new fill.
+BULK_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,9 @@ class KeyedTables:
             if combined and not stored:
                 continue
             fitting = min(MAX_BUCKETS, 1 << (_size([*stored, part]) // BUCKET_BYTES).bit_length())
+            if combined and fitting > 1 and self._is_bulk(change, name, part, stored):
+                change.replace(name, [self._remainder(change, name, part, stored), part])
+                continue
             counts[name] = max([fitting, *map(_bucket_count, stored)])
             own = stored
             if all(_bucket_count(old) == counts[name] for old in stored):
@@ -79,6 +87,22 @@ class KeyedTables:
             folded = self._fold(change.scan(columns, touched), changed, combined)
             self._write(change, folded.where(f"NOT ({self.removed})"), counts)
 
+    def _is_bulk(self, change: Transaction, name: str, part: Part, stored: Sequence[Part]) -> bool:
+        """Whether the part holds only finished rows, and too many to be worth writing again."""
+        if not self.overlay or part.size < BULK_SHARE * _size(stored):
+            return False
+        return not change.scan(change.columns(name), [part]).where(self.removed).count()
+
+    def _remainder(
+        self, change: Transaction, name: str, part: Part, stored: Sequence[Part]
+    ) -> Part:
+        """Write the stored rows that the part does not replace."""
+        columns = change.columns(name)
+        old = change.scan(columns, stored).selectExpr("*", "true AS _was_stored")
+        new = change.scan(columns, [part]).selectExpr("*", "false AS _was_stored")
+        left = self.overlay(old, new, self.keys).where(f"_was_stored AND NOT ({self.removed})")
+        return change.write(left.drop("_was_stored"))
+
     def _fold(self, stored: DataFrame, changed: DataFrame, combined: bool) -> DataFrame:
         """Only the rows of changed keys are combined. Spark broadcasts the keys if they are few."""
         if self.overlay:
